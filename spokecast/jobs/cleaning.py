@@ -1,0 +1,38 @@
+"""From raw history to a clean, typed table."""
+
+from functools import partial
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from spokecast.concurrency import run_together
+from spokecast.operators.frames import cached
+from spokecast.operators.records import accepted, check_records, rejected, with_calendar_parts
+from spokecast.schema import HISTORY, require_columns
+from spokecast.settings import Settings
+
+BY_MONTH = ("year", "month")
+
+
+def clean(history: DataFrame, settings: Settings) -> DataFrame:
+    """Store each report once: by month if it is usable, else in quarantine. Return the clean table.
+
+    Corrections have ids of their own and stay. The `cleaning` report accounts for every row read.
+    """
+    require_columns(history, HISTORY)
+    reports = history.groupBy(*HISTORY).agg(F.count("*").alias("copies"))
+    with cached(check_records(reports)) as checked:
+        n_read = F.coalesce(F.sum("copies"), F.lit(0))
+        tally = checked.agg(
+            n_read.alias("n_read"),
+            (n_read - F.count("*")).alias("n_repeated"),
+            F.count_if(F.col("reason").isNull()).alias("n_kept"),
+            F.count("reason").alias("n_rejected"),
+        )
+        kept = with_calendar_parts(accepted(checked)).select(*HISTORY, *BY_MONTH).drop("loaded_at")
+        writes = [
+            partial(settings.table("clean_history").replace, kept, BY_MONTH),
+            partial(settings.quarantine("cleaning").replace, rejected(checked).drop("copies")),
+            partial(settings.report("cleaning").replace, tally),
+        ]
+        return run_together(settings.spark, writes)[0]

@@ -1,0 +1,30 @@
+"""The first look at training data: what is in it, and how it is spread over the calendar."""
+
+from functools import partial
+
+from pyspark.sql import DataFrame
+
+from spokecast.concurrency import run_together
+from spokecast.operators.demand import by_calendar_part
+from spokecast.operators.encoding import CodeEncoding
+from spokecast.operators.frames import cached
+from spokecast.operators.profiling import describe_columns, schema_report
+from spokecast.schema import RECORD
+from spokecast.settings import Settings
+
+PREVIEW_ROWS = 10
+
+
+def explore(history: DataFrame, settings: Settings) -> dict[str, DataFrame]:
+    """Write the exploration reports, and return them by name as they were stored."""
+    with cached(history):
+        preview = history.limit(PREVIEW_ROWS)
+        reports = {
+            "schema": schema_report(history),
+            "preview": preview,
+            "encoded_preview": CodeEncoding.fit(history).transform(preview),
+            "profile": describe_columns(history.select(*RECORD)),
+            "calendar": by_calendar_part(history),
+        }
+        writes = (partial(settings.report(name).replace, rows) for name, rows in reports.items())
+        return dict(zip(reports, run_together(settings.spark, writes), strict=True))

@@ -1,0 +1,52 @@
+"""The last step of a least-squares fit: from one group's covariance matrix to its coefficients."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+
+import numpy as np
+
+# Terms count as linearly dependent along directions with less than this share of the variance.
+DEPENDENCE = 1e-12
+
+
+class Moments:
+    """Means and population covariances of some terms, followed by the label."""
+
+    def __init__(self, n_rows: int, means: np.ndarray, covariance: np.ndarray):
+        self.n_rows, self.means, self.covariance = n_rows, means, covariance
+
+    @classmethod
+    def from_rows(cls, n_rows: int, matrix: Sequence[Mapping]) -> Moments:
+        """From the result of `least_squares.covariances`; a constant gets exact zeros."""
+        varies = np.array([row["varies"] for row in matrix])
+        covariance = np.array([row["covariances"] for row in matrix]) * np.outer(varies, varies)
+        return cls(n_rows, np.array([row["mean"] for row in matrix]), covariance)
+
+    def correlation(self, i: int, j: int) -> float | None:
+        spread = np.sqrt(self.covariance[i, i]) * np.sqrt(self.covariance[j, j])
+        return float(np.clip(self.covariance[i, j] / spread, -1, 1)) if 0 < spread < np.inf else None
+
+    def solve(self) -> np.ndarray:
+        """The intercept, then one slope per term. Among equally good fits, the smallest one."""
+        deviations = np.sqrt(np.diag(self.covariance)[:-1])
+        kept = np.flatnonzero(deviations)
+        scale = deviations[kept]
+        # Solved on the correlation scale, so that units do not decide what counts as dependent.
+        system = self.covariance[np.ix_(kept, kept)] / np.outer(scale, scale)
+        solution = np.linalg.lstsq(system, self.covariance[kept, -1] / scale, rcond=DEPENDENCE)[0]
+        slopes = np.zeros_like(deviations)
+        slopes[kept] = solution / scale
+        return np.r_[self.means[-1] - slopes @ self.means[:-1], slopes]
+
+    def rmse(self, coefficients: np.ndarray) -> float:
+        """The error of any linear model over the rows behind these moments."""
+        weights = np.r_[coefficients[1:], -1.0]
+        bias = coefficients[0] + weights @ self.means
+        return float(np.sqrt(max(weights @ self.covariance @ weights, 0.0) + bias**2))
+
+    def fit_against(self, rival: np.ndarray) -> tuple[np.ndarray, float, float, float]:
+        """The best coefficients with their error, that of `rival`, and that of the mean alone."""
+        own, others = self.solve(), (self.rmse(rival), float(np.sqrt(self.covariance[-1, -1])))
+        # The best fit cannot be worse than either of the others, except in the last digit.
+        return own, min(self.rmse(own), *others), *others
