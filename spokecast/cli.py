@@ -1,0 +1,311 @@
+"""The command line: one subcommand per application."""
+
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
+from collections.abc import Callable, Mapping, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+from spokecast.jobs import incremental, preparation, scoring, training, uploads
+from spokecast.jobs.explore import explore
+from spokecast.ml.regressors import MODEL_NAMES
+from spokecast.operators.splits import SEED, TRAIN_SHARE, with_random_side, with_stable_side
+from spokecast.operators.uploads import TRAINING_FOLDER
+from spokecast.plans.catalog import all_queries
+from spokecast.schema import FORECAST_LOG, HISTORY, REQUESTS, ddl
+from spokecast.session import build_session
+from spokecast.settings import Settings
+from spokecast.sources import topics
+from spokecast.sources.csv_files import read_csv, read_csv_inferred
+from spokecast.sources.upload_files import stream_raw_lines
+from spokecast.storage.relational import URL_VARIABLE, Database
+from spokecast.storage.tables import PERIODS, VersionedTable
+from spokecast.streaming import intake, monitoring
+from spokecast.streaming import scoring as live_scoring
+from spokecast.streaming.runner import INTERVAL_SECONDS, StreamRun
+
+SPLITS = {"random": with_random_side, "stable": with_stable_side}
+
+# Jobs that take one input and the settings, and return a table: command, job, input columns.
+TABLE_JOBS = (
+    ("clean", preparation.clean, HISTORY),
+    ("features", preparation.store_features, HISTORY),
+    ("promote", training.promote, HISTORY),
+    ("merge-history", incremental.merge_reports, HISTORY),
+    ("refresh-daily", incremental.refresh_daily_totals, HISTORY),
+    ("merge-forecasts", incremental.merge_forecasts, FORECAST_LOG),
+)
+
+# The same, for jobs on the history that also take a way to split it.
+SPLIT_JOBS = (
+    ("split", preparation.store_sides),
+    ("compare", training.compare),
+    ("tune", training.tune),
+)
+
+# Jobs that carry on a stored table, each with the job that starts that table from a forecast log.
+CONTINUING_JOBS = (
+    ("score-new", scoring.score_new, scoring.start_log),
+    ("rescore", scoring.rescore, scoring.start_serving),
+)
+
+MESSAGE_STREAMS = (
+    ("land", intake.start_landing),
+    ("parse-feed", intake.start_parsing),
+    ("encode-feed", intake.start_encoding),
+    ("sort-feed", intake.start_sorting),
+    ("station-forecasts", live_scoring.start_station_forecasts),
+    ("daily-totals", live_scoring.start_daily_totals),
+    ("watch-lag", monitoring.start_lag_monitor),
+    ("watch-profile", monitoring.start_profile_monitor),
+)
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    args = build_parser().parse_args(argv)
+    app_name = args.app_name or f"spokecast {args.command}"
+    args.handle(build_session(app_name, args.log_level, dict(args.conf)), args)
+
+
+def build_parser() -> ArgumentParser:
+    parser = ArgumentParser("spokecast", description="Forecast demand at cycle-hire stations.")
+    commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
+
+    def command(name: str, job: Callable, handle: Callable, *options: Callable) -> ArgumentParser:
+        summary = job.__doc__.partition("\n")[0]
+        sub = commands.add_parser(name, help=summary, description=summary)
+        sub.set_defaults(job=job, handle=handle)
+        for add_options in (*options, _session_options):
+            add_options(sub)
+        return sub
+
+    batch, stream = (_input_options, _location_options), (_pace_options, _location_options)
+    command("explore", explore, _explore, *batch)
+    train = command("train", training.train, _train, *batch)
+    train.add_argument("--regressor", choices=MODEL_NAMES, default="boosted")
+    train.add_argument("--split", choices=SPLITS, default="random")
+    predict = command("predict", scoring.predict, _predict, *batch)
+    predict.add_argument("--run-id", type=int, help="a retry under the same id adds no rows")
+    score = command("stream", live_scoring.start_scoring, _score_stream, _topic_options, *stream)
+    score.add_argument("--drop-redeliveries", action="store_true", help="score each message once")
+    score.add_argument("--follow-model", action="store_true", help="switch to newly saved models")
+
+    for name, job in SPLIT_JOBS:
+        command(name, job, _split_job, *batch).add_argument(
+            "--split", choices=SPLITS, help="default: stable if there is a record_id, else random"
+        )
+    for name, job, columns in TABLE_JOBS:
+        command(name, job, _table_job, *batch).set_defaults(columns=columns)
+    for name, job, start in CONTINUING_JOBS:
+        continuing = command(name, job, _continuing_job, *batch)
+        continuing.add_argument("--start-from", help="Parquet forecast log to start over from")
+        continuing.set_defaults(start=start)
+    deliver = command("deliver-batches", incremental.deliver_batches, _deliver, *batch)
+    deliver.set_defaults(table="forecast_batches")
+
+    load = command("load-uploads", uploads.load_uploads, _load_uploads, _location_options)
+    load.add_argument("--root", required=True, help="folder that holds the upload folders")
+    load.add_argument("--folder", default=TRAINING_FOLDER)
+    both = command("forecast-uploads", uploads.forecast_uploads, _from_uploads, _location_options)
+    both.add_argument("--root", required=True, help="folder that holds train/ and test/")
+    watch = command("watch-uploads", intake.start_loading_files, _watch_uploads, *stream)
+    watch.add_argument("--inbox", required=True, help="folder in which scoring files arrive")
+
+    for name, job in MESSAGE_STREAMS:
+        command(name, job, _message_stream, _topic_options, *stream)
+    command("log-batches", monitoring.start_batch_log, _log_batches, _topic_options, *stream)
+    errors = command("watch-errors", monitoring.start_error_monitor, _watch_errors, *stream)
+    errors.add_argument("--forecasts", required=True, help="folder of arriving forecast log files")
+    errors.add_argument("--history", required=True, help="folder of arriving history files")
+
+    query = command("query", _query, _query)
+    query.add_argument("name", choices=all_queries(), metavar="NAME")
+    query.add_argument("--tables", required=True, help="folder that holds the input tables")
+    query.add_argument("--output", help="new Parquet folder for the result; default: print it")
+    command("show", _show, _show).add_argument("path")
+    return parser
+
+
+def _key_value(text: str) -> tuple[str, str]:
+    key, separator, value = text.partition("=")
+    if not separator:
+        raise ArgumentTypeError("expected KEY=VALUE")
+    return key, value
+
+
+PAIRS = {"type": _key_value, "action": "append", "default": [], "metavar": "KEY=VALUE"}
+
+
+def _session_options(parser: ArgumentParser) -> None:
+    add = parser.add_argument_group("session").add_argument
+    add("--app-name")
+    add("--log-level", default="ERROR")
+    add("--conf", **PAIRS, help="a Spark setting")
+    add("--rows", type=int, default=20, help="how many rows of a result to print")
+
+
+def _input_options(parser: ArgumentParser) -> None:
+    add = parser.add_argument_group("input").add_argument
+    add("--input", required=True, help="file or folder")
+    add("--format", choices=("csv", "parquet"), default="csv")
+    add("--infer-types", action="store_true", help="infer CSV types, at the cost of one more pass")
+    add("--multiline", action="store_true", help="allow line breaks inside quoted CSV fields")
+
+
+def _location_options(parser: ArgumentParser) -> None:
+    add = parser.add_argument_group("locations and training").add_argument
+    add("--home", required=True, help="folder for everything that has no location of its own")
+    add("--model", help="where the serving model is saved and loaded")
+    add("--reports", help="where profiles and metrics go")
+    add("--quarantine", help="where rejected rows go")
+    add("--jdbc-url", help=f"database for the forecasts; default: ${URL_VARIABLE}")
+    add("--jdbc-option", **PAIRS, help="a JDBC option; credentials come from the environment")
+    add("--connections", type=int, default=Database.connections, help="tasks writing at once")
+    add("--table", default=Settings.predictions_name, help="name of the relational output table")
+    add("--period", choices=PERIODS, default=Settings.period, help="unit in which merges rewrite")
+    add("--seed", type=int, default=SEED)
+    add("--train-share", type=float, default=TRAIN_SHARE)
+
+
+def _topic_options(parser: ArgumentParser) -> None:
+    add = parser.add_argument_group("topic").add_argument
+    add("--topic", required=True, help="Kafka topic; without --servers, a Parquet folder")
+    add("--servers", help="Kafka bootstrap servers")
+    add("--group", help="Kafka consumer group")
+    add("--wait-limit-ms", type=int, default=topics.WAIT_LIMIT_MS)
+    add("--kafka-option", **PAIRS, help="an option of the Kafka connector")
+    add("--batch-limit", type=int, default=topics.BATCH_LIMIT, help="most messages per batch")
+    add("--file-rows", type=int, default=topics.FILE_ROWS, help="most messages in a folder's file")
+
+
+def _pace_options(parser: ArgumentParser) -> None:
+    add = parser.add_argument_group("stream").add_argument
+    add("--checkpoint", help="where progress is kept; default: below --home")
+    add("--interval", type=float, default=INTERVAL_SECONDS, help="seconds from batch to batch")
+    add("--drain", action="store_true", help="take what is there and stop")
+
+
+def _settings(spark: SparkSession, args: Namespace) -> Settings:
+    return Settings(
+        spark,
+        args.home,
+        model_path=args.model,
+        report_path=args.reports,
+        quarantine_path=args.quarantine,
+        database=Database.from_environment(args.jdbc_url, dict(args.jdbc_option), args.connections),
+        predictions_name=args.table,
+        period=args.period,
+        seed=args.seed,
+        train_share=args.train_share,
+    )
+
+
+def _input(spark: SparkSession, args: Namespace, columns: Mapping[str, str]) -> DataFrame:
+    if args.format == "parquet":
+        return spark.read.parquet(args.input)
+    if args.infer_types:
+        return read_csv_inferred(spark, args.input, args.multiline)
+    return read_csv(spark, args.input, columns, args.multiline)
+
+
+def _topic(args: Namespace) -> topics.Topic:
+    if not args.servers:
+        return topics.FolderTopic(args.topic, args.batch_limit, args.file_rows)
+    options = dict(args.kafka_option)
+    return topics.KafkaTopic(
+        args.servers, args.topic, args.group, args.batch_limit, args.wait_limit_ms, options
+    )
+
+
+def _print(result: DataFrame, args: Namespace) -> None:
+    result.show(args.rows, truncate=60)
+
+
+def _explore(spark: SparkSession, args: Namespace) -> None:
+    for name, report in explore(_input(spark, args, HISTORY), _settings(spark, args)).items():
+        print(name)
+        _print(report, args)
+
+
+def _train(spark: SparkSession, args: Namespace) -> None:
+    settings = _settings(spark, args)
+    training.train(_input(spark, args, HISTORY), settings, args.regressor, SPLITS[args.split])
+    _print(settings.report("training").read(), args)
+
+
+def _predict(spark: SparkSession, args: Namespace) -> None:
+    requests = _input(spark, args, REQUESTS)
+    _print(scoring.predict(requests, _settings(spark, args), args.run_id), args)
+
+
+def _table_job(spark: SparkSession, args: Namespace) -> None:
+    _print(args.job(_input(spark, args, args.columns), _settings(spark, args)), args)
+
+
+def _split_job(spark: SparkSession, args: Namespace) -> None:
+    history = _input(spark, args, HISTORY)
+    split = args.split or ("stable" if "record_id" in history.columns else "random")
+    _print(args.job(history, _settings(spark, args), SPLITS[split]), args)
+
+
+def _continuing_job(spark: SparkSession, args: Namespace) -> None:
+    settings = _settings(spark, args)
+    if args.start_from:
+        args.start(spark.read.parquet(args.start_from), settings)
+    _print(args.job(_input(spark, args, REQUESTS), settings), args)
+
+
+def _deliver(spark: SparkSession, args: Namespace) -> None:
+    args.job(_input(spark, args, FORECAST_LOG), _settings(spark, args), args.table)
+
+
+def _load_uploads(spark: SparkSession, args: Namespace) -> None:
+    _print(uploads.load_uploads(args.root, args.folder, _settings(spark, args)), args)
+
+
+def _from_uploads(spark: SparkSession, args: Namespace) -> None:
+    _print(uploads.forecast_uploads(args.root, _settings(spark, args)), args)
+
+
+def _run_stream(
+    spark: SparkSession, args: Namespace, *sources: DataFrame, **options: object
+) -> None:
+    settings = _settings(spark, args)
+    checkpoint = args.checkpoint or settings.path(f"checkpoints/{args.command}")
+    run = StreamRun(checkpoint, args.interval, args.drain)
+    args.job(*sources, settings, run, **options).awaitTermination()
+
+
+def _message_stream(spark: SparkSession, args: Namespace, **options: object) -> None:
+    _run_stream(spark, args, _topic(args).subscribe(spark), **options)
+
+
+def _score_stream(spark: SparkSession, args: Namespace) -> None:
+    options = {"drop_redeliveries": args.drop_redeliveries, "follow_model": args.follow_model}
+    _message_stream(spark, args, **options)
+
+
+def _log_batches(spark: SparkSession, args: Namespace) -> None:
+    _message_stream(spark, args, batch_limit=args.batch_limit)
+
+
+def _watch_uploads(spark: SparkSession, args: Namespace) -> None:
+    _run_stream(spark, args, stream_raw_lines(spark, args.inbox))
+
+
+def _watch_errors(spark: SparkSession, args: Namespace) -> None:
+    forecasts = spark.readStream.schema(ddl(FORECAST_LOG)).parquet(args.forecasts)
+    _run_stream(spark, args, forecasts, spark.readStream.schema(ddl(HISTORY)).parquet(args.history))
+
+
+def _query(spark: SparkSession, args: Namespace) -> None:
+    """Run a named query on a folder of input tables."""
+    result = all_queries()[args.name](spark, args.tables)
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        _print(result, args)
+
+
+def _show(spark: SparkSession, args: Namespace) -> None:
+    """Print a table, report or quarantine that a job has stored."""
+    _print(VersionedTable(spark, args.path).read(), args)

@@ -1,8 +1,11 @@
 """Tables that are kept current from increments. Any increment may be replayed without effect."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spokecast.concurrency import run_together
 from spokecast.functions.numbers import finite_or_null
 from spokecast.operators.demand import daily_by_city
 from spokecast.operators.frames import cached
@@ -23,24 +26,26 @@ from spokecast.operators.records import (
 from spokecast.schema import FORECAST_LOG, LABEL, SLOT
 from spokecast.settings import Settings
 from spokecast.storage.relational import RelationalTable
-from spokecast.storage.tables import PeriodTable
 
 
-def merge_reports(increment: DataFrame, settings: Settings) -> PeriodTable:
+def merge_reports(increment: DataFrame, settings: Settings) -> DataFrame:
     """Merge raw reports into the current history: per station and time, the latest one, whole.
 
     Reports without a readable time have no place there, and go to the quarantine once each.
     """
     current = settings.period_table("current_history", "datetime")
+    untimed = settings.period_quarantine("current_history", "loaded_at")
     checked = with_time_and_text(increment).withColumn("reason", column_fault("datetime"))
     with cached(checked):
-        current.merge(accepted(checked), latest_reports)
-        untimed = settings.period_quarantine("current_history", "loaded_at")
-        untimed.merge(rejected(checked), lambda rows: rows.distinct())
-    return current
+        merges = [
+            partial(current.merge, accepted(checked), latest_reports),
+            partial(untimed.merge, rejected(checked), lambda rows: rows.distinct()),
+        ]
+        run_together(settings.spark, merges)
+    return current.read()
 
 
-def refresh_daily_totals(history: DataFrame, settings: Settings) -> PeriodTable:
+def refresh_daily_totals(history: DataFrame, settings: Settings) -> DataFrame:
     """Bring the daily rentals per city up to date with the reports loaded since the last refresh.
 
     Only the periods that those reports describe are summed again. The load time reached is
@@ -56,14 +61,14 @@ def refresh_daily_totals(history: DataFrame, settings: Settings) -> PeriodTable:
         reached = new.agg(F.max("loaded_at").cast("string")).first()[0] or reached
     sums = daily_by_city(reports.read_periods(touched))
     summary.replace_periods(sums, touched, loaded_until=reached)
-    return summary
+    return summary.read()
 
 
-def merge_forecasts(increment: DataFrame, settings: Settings) -> PeriodTable:
+def merge_forecasts(increment: DataFrame, settings: Settings) -> DataFrame:
     """Merge logged forecasts into the serving table: per station and time, the latest sound one."""
     serving = settings.period_table("latest_forecasts", "datetime")
     serving.merge(sound_forecasts(increment).drop("batch_id"), latest_forecasts)
-    return serving
+    return serving.read()
 
 
 def deliver_batches(attempts: DataFrame, settings: Settings, table_name: str) -> RelationalTable:
@@ -73,5 +78,6 @@ def deliver_batches(attempts: DataFrame, settings: Settings, table_name: str) ->
     differ on NaN and infinity, so those counts are stored as null.
     """
     table = settings.relational_table(table_name, FORECAST_LOG, keys=["batch_id"])
-    table.replace_matching(latest_attempts(attempts).withColumn(LABEL, finite_or_null(F.col(LABEL))))
+    batches = latest_attempts(attempts).withColumn(LABEL, finite_or_null(F.col(LABEL)))
+    table.replace_matching(batches)
     return table

@@ -1,4 +1,4 @@
-"""From raw history to a clean, typed table."""
+"""From raw history to stored tables that are clean, split or encoded."""
 
 from functools import partial
 
@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokecast.concurrency import run_together
-from spokecast.operators.frames import cached
+from spokecast.ml.features import with_feature_array
+from spokecast.operators.frames import cached, spread
 from spokecast.operators.records import accepted, check_records, rejected, with_calendar_parts
-from spokecast.schema import HISTORY, require_columns
+from spokecast.operators.splits import Split
+from spokecast.schema import HISTORY, LABEL, require_columns
 from spokecast.settings import Settings
 
 BY_MONTH = ("year", "month")
@@ -30,9 +32,25 @@ def clean(history: DataFrame, settings: Settings) -> DataFrame:
             F.count("reason").alias("n_rejected"),
         )
         kept = with_calendar_parts(accepted(checked)).select(*HISTORY, *BY_MONTH).drop("loaded_at")
+        monthly = kept.hint("rebalance", *BY_MONTH)
         writes = [
-            partial(settings.table("clean_history").replace, kept, BY_MONTH),
+            partial(settings.table("clean_history").replace, monthly, BY_MONTH),
             partial(settings.quarantine("cleaning").replace, rejected(checked).drop("copies")),
             partial(settings.report("cleaning").replace, tally),
         ]
         return run_together(settings.spark, writes)[0]
+
+
+def store_sides(history: DataFrame, settings: Settings, split: Split) -> DataFrame:
+    """Store all rows in a training and a test folder, in one pass without a shuffle."""
+    sided = split(history, settings.train_share, settings.seed)
+    return settings.table("sides").replace(sided, ["side"])
+
+
+def store_features(history: DataFrame, settings: Settings) -> DataFrame:
+    """Store the labelled feature vector of every usable row; quarantine the other rows."""
+    with cached(check_records(spread(history))) as checked:
+        settings.quarantine("features").replace(rejected(checked))
+        vectors = with_feature_array(accepted(checked))
+        labelled = vectors.select("record_id", "datetime", "features", LABEL)
+        return settings.table("features").replace(labelled)

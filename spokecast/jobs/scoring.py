@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 from spokecast.concurrency import run_together
 from spokecast.ml.regressors import with_forecast
 from spokecast.operators.frames import cached
-from spokecast.operators.latest import latest_requests, sound_forecasts
+from spokecast.operators.latest import latest_forecasts, latest_requests, sound_forecasts
 from spokecast.operators.records import accepted, check_records, rejected
 from spokecast.schema import LABEL, SLOT
 from spokecast.settings import Settings
 from spokecast.storage.models import SavedModel
-from spokecast.storage.tables import PeriodTable, VersionedTable
+
+STORED_LOG = "forecast_log"
+SERVED_FORECASTS = "served_forecasts"
 
 
 def new_run_id() -> int:
@@ -32,62 +34,71 @@ def predict(requests: DataFrame, settings: Settings, run_id: int | None = None)
     """Append a forecast for every usable request to the predictions table; return them read back.
 
     The append is all or nothing. Repeating a run under the same `run_id` adds no rows, so a
-    scheduler can retry it blindly. Unusable requests go to the quarantine.
+    scheduler can retry it blindly. Unusable requests go to the run's quarantine.
     """
     run_id = new_run_id() if run_id is None else run_id
     model, predictions = settings.models().load(), settings.predictions()
     with cached(check_records(requests.drop(LABEL))) as checked:
+        forecasts = as_predictions(model, accepted(checked), run_id, batch_id=0)
         writes = [
-            partial(predictions.insert_missing, as_predictions(model, accepted(checked), run_id, 0)),
-            partial(settings.quarantine("scoring").replace, rejected(checked)),
+            partial(predictions.insert_missing, forecasts),
+            partial(settings.quarantine(f"scoring/{run_id}").replace, rejected(checked)),
         ]
         run_together(settings.spark, writes)
     split_by = "file_id" if "file_id" in requests.columns else "request_id"
     return predictions.read(split_by).where(F.col("run_id") == run_id)
 
 
-def score_new(requests: DataFrame, log: VersionedTable, settings: Settings) -> None:
-    """Append forecasts to `log` for the requested slots that have no sound forecast in it yet.
+def start_log(log: DataFrame, settings: Settings) -> None:
+    """Store a copy of an existing forecast log, for `score_new` to continue."""
+    settings.table(STORED_LOG).replace(log.withColumn("request_id", F.lit(None).cast("bigint")))
+
+
+def score_new(requests: DataFrame, settings: Settings) -> DataFrame:
+    """Append forecasts to the stored log for the slots that have no sound one yet; return the log.
 
     The new rows form one batch, continue the log's ids, and carry the `request_id` they answer.
     """
-    model, stored = settings.models().load(), log.read()
-    covered = sound_forecasts(stored).select(*SLOT).distinct()
-    uncovered = latest_requests(requests).join(covered, list(SLOT), "left_anti")
-    with cached(uncovered):
-        if uncovered.isEmpty():
-            return
-        last_forecast, last_batch = stored.agg(F.max("forecast_id"), F.max("batch_id")).first()
-        log.append(
-            with_forecast(model.pipeline, uncovered).select(
-                (F.monotonically_increasing_id() + (last_forecast or 0) + 1).alias("forecast_id"),
-                F.lit((last_batch or 0) + 1).cast("bigint").alias("batch_id"),
-                F.lit(model.name).alias("model_name"),
-                *SLOT,
-                LABEL,
-                F.localtimestamp().alias("written_at"),
-                "request_id",
-            )
-        )
-
-
-def start_serving(forecasts: DataFrame, serving: PeriodTable) -> None:
-    """Fill the table that `rescore` works on from forecasts that are one per slot."""
-    count = F.col(LABEL)
-    kept = forecasts.select(*SLOT, F.lit("kept").alias("outcome"), count.alias("old_count"), count)
-    serving.replace_periods(kept, serving.periods())
-
-
-def rescore(requests: DataFrame, serving: PeriodTable, settings: Settings) -> None:
-    """Score all requested slots anew and merge the forecasts over those in `serving`.
+    log = settings.table(STORED_LOG)
+    covered = sound_forecasts(log.read()).select(*SLOT).distinct()
+    with cached(latest_requests(requests).join(covered, list(SLOT), "left_anti")) as uncovered:
+        if not uncovered.isEmpty():
+            log.append(_next_batch(settings.models().load(), uncovered, log.read()))
+    return log.read()
+
+
+def _next_batch(model: SavedModel, requests: DataFrame, log: DataFrame) -> DataFrame:
+    last_forecast, last_batch = log.agg(F.max("forecast_id"), F.max("batch_id")).first()
+    return with_forecast(model.pipeline, requests).select(
+        (F.monotonically_increasing_id() + (last_forecast or 0) + 1).alias("forecast_id"),
+        F.lit((last_batch or 0) + 1).cast("bigint").alias("batch_id"),
+        F.lit(model.name).alias("model_name"),
+        *SLOT,
+        LABEL,
+        F.localtimestamp().alias("written_at"),
+        "request_id",
+    )
+
+
+def start_serving(log: DataFrame, settings: Settings) -> None:
+    """Fill the table that `rescore` works on with a log's latest sound forecast for each slot."""
+    count, outcome = F.col(LABEL), F.lit("kept").alias("outcome")
+    kept = latest_forecasts(log).select(*SLOT, outcome, count.alias("old_count"), count)
+    settings.period_table(SERVED_FORECASTS, "datetime").replace(kept)
+
+
+def rescore(requests: DataFrame, settings: Settings) -> DataFrame:
+    """Score all requested slots anew, merge them over the served forecasts, and return those.
 
     `outcome` says whether a slot was updated, inserted or kept when its period was last rescored,
     and `old_count` what it held before. Periods without requests are not rewritten.
     """
+    served = settings.period_table(SERVED_FORECASTS, "datetime")
     scored = with_forecast(settings.models().load().pipeline, latest_requests(requests))
     unmerged = {"outcome": F.lit(None).cast("string"), "old_count": F.lit(None).cast("double")}
     with cached(scored.select(*SLOT, LABEL).withColumns(unmerged)) as fresh:
-        serving.merge(fresh, _fresh_over_stored)
+        served.merge(fresh, _fresh_over_stored)
+    return served.read()
 
 
 def _fresh_over_stored(rows: DataFrame) -> DataFrame:

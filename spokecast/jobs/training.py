@@ -1,7 +1,5 @@
 """The applications that fit models and decide which one serves."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 
 from spokecast.ml import selection
@@ -9,13 +7,10 @@ from spokecast.ml.evaluation import METRICS, Holdout, Trial, best_trial, trainin
 from spokecast.ml.regressors import NoTrainingRows, fit_model
 from spokecast.operators.frames import report_frame, spread
 from spokecast.operators.records import accepted, check_records, rejected
-from spokecast.operators.splits import with_random_side, with_stable_side
+from spokecast.operators.splits import Split, with_random_side, with_stable_side
 from spokecast.settings import Settings
 from spokecast.storage.workspace import materialise
 
-# Adds `side` to a scan, given the training share and the seed.
-Split = Callable[[DataFrame, float, int], DataFrame]
-
 
 def hold_out(history: DataFrame, settings: Settings, split: Split) -> Holdout:
     """Read `history` once, quarantine what is unusable, and split the rest.
@@ -31,8 +26,8 @@ def hold_out(history: DataFrame, settings: Settings, split: Split) -> Holdout:
 def evaluate(history: DataFrame, settings: Settings, name: str, split: Split) -> Trial:
     """Fit one model on the training side, and write its held-out error to the `training` report."""
     trial = hold_out(history, settings, split).try_model(name, settings.seed)
-    metrics = report_frame(settings.spark, [(name, *trial.metrics())], f"model_name string, {METRICS}")
-    settings.report("training").replace(metrics)
+    rows, schema = [(name, *trial.metrics())], f"model_name string, {METRICS}"
+    settings.report("training").replace(report_frame(settings.spark, rows, schema))
     return trial
 
 
@@ -66,21 +61,22 @@ def tune(history: DataFrame, settings: Settings, split: Split = with_stable_side
 
 
 def promote(history: DataFrame, settings: Settings) -> DataFrame:
-    """Serve last year's model, and replace it only if newer history improves the latest quarter.
+    """Serve last year's model, unless newer history improves the forecast of the latest quarter.
 
+    Where no model serves yet, the incumbent is saved first, so that one does whatever happens next.
     Returns the stored errors of both candidates with the decision. A tie keeps the incumbent.
     """
     candidates = selection.challenge(training_table(history), settings.seed)
     if not candidates:
         raise NoTrainingRows("there are no usable rows before the latest quarter")
     winner, incumbent = best_trial(candidates.values()), candidates.get("incumbent")
-    if incumbent:
+    if incumbent and (winner is incumbent or not settings.models().serving_version()):
         _publish(incumbent, settings, candidate="incumbent")
     if winner is not incumbent:
         _publish(winner, settings, candidate="challenger")
     rows = [(name, *trial.metrics(), trial is winner) for name, trial in candidates.items()]
-    decision = report_frame(settings.spark, rows, f"candidate string, {METRICS}, is_serving boolean")
-    return settings.report("promotion").replace(decision)
+    schema = f"candidate string, {METRICS}, is_serving boolean"
+    return settings.report("promotion").replace(report_frame(settings.spark, rows, schema))
 
 
 def _publish(trial: Trial, settings: Settings, **notes: object) -> None:

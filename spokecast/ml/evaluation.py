@@ -29,7 +29,7 @@ def training_table(history: DataFrame, *keep: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class Holdout:
-    """Training and test rows. `baseline_rmse` is the test error of forecasting the training mean."""
+    """Both sides of a split; `baseline_rmse` is the error of forecasting the training mean."""
 
     records: DataFrame
     train: DataFrame

@@ -51,9 +51,10 @@ def model_inputs(records: DataFrame) -> DataFrame:
 def feature_stages() -> list:
     """The pipeline stages that lead from `model_inputs` to the `features` vector."""
     vectors = {name: f"{name}_vec" for name in CODED_COLUMNS}
+    columns = [vectors.get(name, name) for name in INPUTS]
     return [
         OneHotEncoder(inputCols=list(vectors), outputCols=list(vectors.values())),
-        VectorAssembler(inputCols=[vectors.get(name, name) for name in INPUTS], outputCol="features"),
+        VectorAssembler(inputCols=columns, outputCol="features"),
     ]
 
 

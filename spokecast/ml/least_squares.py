@@ -75,7 +75,7 @@ def _fit_variables() -> dict[str, Column]:
 
 
 def fit_coefficients(records: DataFrame) -> dict[str, float]:
-    """The intercept and each term's coefficient over all usable `records`; 0 for a constant term."""
+    """The intercept and each term's coefficient over usable `records`; 0 for a constant term."""
     moments = _overall_moments(records, _fit_variables())
     if moments is None:
         raise NoTrainingRows("no usable rows to fit the linear model on")

@@ -25,7 +25,9 @@ class Moments:
 
     def correlation(self, i: int, j: int) -> float | None:
         spread = np.sqrt(self.covariance[i, i]) * np.sqrt(self.covariance[j, j])
-        return float(np.clip(self.covariance[i, j] / spread, -1, 1)) if 0 < spread < np.inf else None
+        if not 0 < spread < np.inf:
+            return None
+        return float(np.clip(self.covariance[i, j] / spread, -1, 1))
 
     def solve(self) -> np.ndarray:
         """The intercept, then one slope per term. Among equally good fits, the smallest one."""

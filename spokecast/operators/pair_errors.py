@@ -19,6 +19,10 @@ from spokecast.schema import LABEL, SLOT
 HORIZON = timedelta(days=7)
 CROWDED_SLOT = 256
 
+DAILY_ERROR_COLUMNS = (
+    "model_name string, forecast_date date, n_pairs bigint, rmse double, mae double"
+)
+
 
 def as_events(log: DataFrame, history: DataFrame) -> DataFrame:
     """Both sides in one table or stream; `model_name` is null for a report.

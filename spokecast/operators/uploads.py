@@ -47,9 +47,9 @@ def describe_header(folder: Column, line_no: Column, line_text: Column) -> Colum
 
 def file_headers(lines: DataFrame) -> DataFrame:
     """`file_id` and `header` of each file in a table of lines; the lowest line is the header."""
-    first = F.min(F.struct("line_no", "folder", "line_text")).alias("first")
-    header = describe_header(F.col("first.folder"), F.col("first.line_no"), F.col("first.line_text"))
-    return lines.groupBy("file_id").agg(first).select("file_id", header)
+    top = F.min(F.struct("line_no", "folder", "line_text")).alias("top")
+    header = describe_header(F.col("top.folder"), F.col("top.line_no"), F.col("top.line_text"))
+    return lines.groupBy("file_id").agg(top).select("file_id", header)
 
 
 def with_headers(lines: DataFrame) -> DataFrame:
@@ -147,13 +147,13 @@ def infer_schemas(headed_lines: DataFrame) -> DataFrame:
         .agg(
             F.count_if(field != "").alias("n_values"),
             F.count_if(field == "").alias("n_empty"),
-            F.bit_and(F.when(field != "", _fitting_types(field))).alias("fitting"),
+            F.bit_and(F.when(field != "", _fitting_types(field))).alias("fits"),
         )
     )
     names = headed_lines.where(F.col("line_no") == F.col("header.line_no")).select(
         "file_id", F.posexplode(csv_fields(F.col("header.text"))).alias("position", "column_name")
     )
-    fitting = [F.when(F.col("fitting").bitwiseAND(bit) > 0, kind) for kind, bit in TYPE_BITS.items()]
+    fitting = [F.when(F.col("fits").bitwiseAND(bit) > 0, kind) for kind, bit in TYPE_BITS.items()]
     return names.join(tallies, ["file_id", "position"], "left").select(
         "file_id",
         (F.col("position") + 1).alias("column_no"),

@@ -80,7 +80,7 @@ GROUP BY ALL
     "n_multiple bigint, last_written_at timestamp_ntz",
 )
 def forecast_coverage(spark: SparkSession, tables: str) -> DataFrame:
-    """Reconcile requests with the output table: which station times have no forecast, or several."""
+    """Reconcile requests with the output table: which slots have no forecast, or several."""
     return accuracy.coverage(forecast_requests(spark, tables), forecast_log(spark, tables))
 
 

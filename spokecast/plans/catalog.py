@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from spokecast import plans
 from spokecast.ml.regressors import NoTrainingRows
 from spokecast.operators.frames import report_frame
-from spokecast.schema import CONDITIONS, RECORD, ddl, require_columns
+from spokecast.schema import CONDITIONS, RECORD, ddl, require_columns, types_of
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -34,7 +34,7 @@ def returns(*columns: str) -> Callable[[Query], Query]:
                 result = build(spark, tables)
             except NoTrainingRows:
                 return report_frame(spark, [], schema)
-            types = {f.name: f.dataType.simpleString() for f in StructType.fromDDL(schema)}
+            types = types_of(StructType.fromDDL(schema))
             require_columns(result, types)
             return result.select(*types)
 

@@ -39,7 +39,7 @@ def demand_by_conditions(spark: SparkSession, tables: str) -> DataFrame:
     return demand.by_conditions(rental_history(spark, tables))
 
 
-_GROUPED_NAMES = ", ".join(f"CASE WHEN grouping({name}) = 0 THEN '{name}' END" for name in CATEGORIES)
+_GROUPED_NAMES = ", ".join(f"CASE WHEN grouping({c}) = 0 THEN '{c}' END" for c in CATEGORIES)
 
 DEMAND_BY_CONDITIONS_SQL = f"""
 SELECT concat_ws(',', {_GROUPED_NAMES}) AS grouped_by, season, holiday, workingday, weather,

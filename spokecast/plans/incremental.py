@@ -25,7 +25,7 @@ def merge_history_corrections(spark: SparkSession, tables: str) -> DataFrame:
     first, second, third = increments(rental_history(spark, tables), "loaded_at", 3)
     for increment in (first, second, third, second):
         current = incremental.merge_reports(increment, settings)
-    return current.read()
+    return current
 
 
 CURRENT_HISTORY_SQL = f"""
@@ -39,7 +39,7 @@ def refresh_daily_demand(spark: SparkSession, tables: str) -> DataFrame:
     settings, history = fresh_settings(spark, "daily-demand"), rental_history(spark, tables)
     for moment in cut_points(history, "loaded_at", 3):
         incremental.refresh_daily_totals(history.where(F.col("loaded_at") <= moment), settings)
-    return incremental.refresh_daily_totals(history, settings).read()
+    return incremental.refresh_daily_totals(history, settings)
 
 
 DAILY_DEMAND_SQL = f"""
@@ -54,12 +54,12 @@ FROM {sql.ACTUALS} GROUP BY ALL
     "count double, written_at timestamp_ntz",
 )
 def upsert_latest_forecasts(spark: SparkSession, tables: str) -> DataFrame:
-    """Merge the log into a serving table in three increments, out of order and one of them twice."""
+    """Merge the log into a serving table in three increments, out of order and with a replay."""
     settings = fresh_settings(spark, "latest-forecasts")
     oldest, middle, newest = increments(forecast_log(spark, tables), "written_at", 3)
     for increment in (middle, newest, oldest, middle):
         serving = incremental.merge_forecasts(increment, settings)
-    return serving.read()
+    return serving
 
 
 LATEST_FORECASTS_SQL = f"""

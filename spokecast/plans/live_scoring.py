@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokecast.jobs import training
+from spokecast.ml.evaluation import training_table
+from spokecast.ml.regressors import fit_model
 from spokecast.operators.splits import increments
 from spokecast.plans.catalog import returns
 from spokecast.plans.rehearsal import Replay, fresh_settings
@@ -46,17 +48,21 @@ def resume_demand_stream(spark: SparkSession, tables: str) -> DataFrame:
     return _predictions_of(replay, once_per="message_id")
 
 
-@returns("message_id bigint, datetime timestamp_ntz, batch_id bigint, model_name string, count double")
+@returns(
+    "message_id bigint, datetime timestamp_ntz, batch_id bigint, model_name string, count double"
+)
 def stream_model_rollover(spark: SparkSession, tables: str) -> DataFrame:
     """Score the feed with the linear model, and publish the boosted one while the stream runs."""
-    settings, history = fresh_settings(spark, "rollover"), rental_history(spark, tables)
-    training.train_on_all(history, settings, "linear")
+    settings = fresh_settings(spark, "rollover")
+    models, records = settings.models(), training_table(rental_history(spark, tables))
+    models.publish("linear", fit_model("linear", records))
     replay = Replay(feed_messages(spark, tables), settings)
     earlier, later = increments(replay.backlog, "message_id", 2)
     with replay.live(partial(scoring.start_scoring, follow_model=True)) as stream:
         replay.topic.publish(earlier)
+        boosted = fit_model("boosted", records)
         catch_up(stream)
-        training.train_on_all(history, settings, "boosted")
+        models.publish("boosted", boosted)
         replay.topic.publish(later)
     return _predictions_of(replay)
 

@@ -105,7 +105,7 @@ def tune_boosted_trees(spark: SparkSession, tables: str) -> DataFrame:
     "rmse double, baseline_rmse double",
 )
 def backtest_by_quarter(spark: SparkSession, tables: str) -> DataFrame:
-    """Test forecasting the way it is used: train on the past, forecast the next quarter, move on."""
+    """Test forecasting as it is used: train on the past, forecast the next quarter, move on."""
     return selection.backtest(training_table(rental_history(spark, tables)))
 
 
@@ -120,7 +120,7 @@ def promote_better_model(spark: SparkSession, tables: str) -> DataFrame:
 
 @returns("term string, coefficient double")
 def linear_coefficients(spark: SparkSession, tables: str) -> DataFrame:
-    """Report the linear effect of each feature on hourly rentals; code 4 is each category's base."""
+    """Report the linear effect of each feature on hourly rentals; codes count against code 4."""
     records = usable_records(spread(rental_history(spark, tables)))
     coefficients = least_squares.fit_coefficients(records)
     return report_frame(spark, coefficients.items(), "term string, coefficient double")

@@ -3,25 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokecast.jobs.cleaning import clean
-from spokecast.ml.features import with_feature_array
+from spokecast.jobs.preparation import clean, store_features, store_sides
 from spokecast.operators.encoding import CodeEncoding, with_indicators
-from spokecast.operators.frames import cached, spread
 from spokecast.operators.imputation import fill_weather
-from spokecast.operators.records import (
-    accepted,
-    check_records,
-    rejected,
-    with_calendar_parts,
-    with_time,
-)
+from spokecast.operators.records import with_calendar_parts, with_time
 from spokecast.operators.splits import with_random_side, with_stable_side
 from spokecast.plans import sql_fragments as sql
 from spokecast.plans.catalog import CONDITION_COLUMNS, returns
 from spokecast.plans.rehearsal import fresh_settings
-from spokecast.schema import CODED_COLUMNS, CODES, LABEL
+from spokecast.schema import CODED_COLUMNS, CODES
 from spokecast.sources.tables import forecast_requests, rental_history
-from spokecast.storage.workspace import materialise
 
 
 @returns(
@@ -30,7 +21,7 @@ from spokecast.storage.workspace import materialise
     "count int, year int, month int",
 )
 def clean_history(spark: SparkSession, tables: str) -> DataFrame:
-    """Run the cleaning job; return its table of usable reports, each once and with a parsed time."""
+    """Run the cleaning job; return its table of usable reports, each once, with parsed times."""
     return clean(rental_history(spark, tables), fresh_settings(spark, "clean"))
 
 
@@ -127,7 +118,8 @@ def _filled_sql(name: str) -> str:
 
 FILLED_WEATHER_SQL = f"""
 WITH reports AS (
-    SELECT DISTINCT record_id, city_id, datetime::DATE AS day, weather, humidity::DOUBLE AS humidity,
+    SELECT DISTINCT record_id, city_id, datetime::DATE AS day, weather,
+        humidity::DOUBLE AS humidity,
         CASE WHEN isfinite(temp) THEN temp END AS temp,
         CASE WHEN isfinite(atemp) THEN atemp END AS atemp,
         CASE WHEN isfinite(windspeed) THEN windspeed END AS windspeed
@@ -154,13 +146,8 @@ FROM filled
 
 @returns("record_id bigint, datetime timestamp_ntz, features array<double>, count int")
 def assemble_features(spark: SparkSession, tables: str) -> DataFrame:
-    """Store the labelled feature vectors that the regressors train on, with their elements' names."""
-    settings = fresh_settings(spark, "features")
-    with cached(check_records(spread(rental_history(spark, tables)))) as checked:
-        settings.quarantine("features").replace(rejected(checked))
-        vectors = with_feature_array(accepted(checked))
-        labelled = vectors.select("record_id", "datetime", "features", LABEL)
-        return settings.table("features").replace(labelled)
+    """Store the labelled feature vectors that the regressors train on, elements named."""
+    return store_features(rental_history(spark, tables), fresh_settings(spark, "features"))
 
 
 LABELLED_FEATURES_SQL = f"""
@@ -171,13 +158,15 @@ SELECT record_id, datetime, {sql.FEATURE_ARRAY} AS features, count FROM {sql.USA
 @returns("record_id bigint, side string")
 def random_split(spark: SparkSession, tables: str) -> DataFrame:
     """Split the history 70/30 at random with a fixed seed, storing each side in its own folder."""
-    return materialise(with_random_side(rental_history(spark, tables)), partition_by=["side"])
+    settings = fresh_settings(spark, "random-split")
+    return store_sides(rental_history(spark, tables), settings, with_random_side)
 
 
 @returns("record_id bigint, bucket_no int, side string")
 def stable_split(spark: SparkSession, tables: str) -> DataFrame:
     """Split the history 70/30 by id, so that sides survive reruns and new data; store both."""
-    return materialise(with_stable_side(rental_history(spark, tables)), partition_by=["side"])
+    settings = fresh_settings(spark, "stable-split")
+    return store_sides(rental_history(spark, tables), settings, with_stable_side)
 
 
 STABLE_SPLIT_SQL = """

@@ -142,7 +142,7 @@ DATETIME_FORMAT_CENSUS_SQL = f"""
 WITH texts AS (
     SELECT 'history' AS input_name, datetime AS text FROM rental_history
     UNION ALL SELECT 'requests', datetime FROM forecast_requests
-    UNION ALL SELECT 'feed', string_split(decode(body, 'replace'), ',')[1] FROM feed_messages
+    UNION ALL SELECT 'feed', {sql.BODY_FIELDS}[1] FROM feed_messages
 ), spelled AS (
     SELECT input_name, time,
         CASE WHEN coalesce(text, '') = '' THEN 'missing' WHEN time IS NULL THEN 'unreadable'
@@ -177,7 +177,9 @@ FROM rental_history GROUP BY missing_columns
 """
 
 
-@returns("station_id bigint, last_seen timestamp_ntz, next_seen timestamp_ntz, missing_hours bigint")
+@returns(
+    "station_id bigint, last_seen timestamp_ntz, next_seen timestamp_ntz, missing_hours bigint"
+)
 def reporting_gaps(spark: SparkSession, tables: str) -> DataFrame:
     """List the stretches in which a station sent no report, which null counts cannot show."""
     return quality.station_gaps(rental_history(spark, tables))

@@ -31,11 +31,12 @@ def fresh_settings(spark: SparkSession, label: str) -> Settings:
     one_jvm = spark.sparkContext.master.partition("[")[0] == "local"
     if database is None and one_jvm and (local_home := Folder(spark, home).local_path()):
         database = Database.embedded(spark, f"{local_home}/database")
-    return Settings(spark, home, database=database)
+    # A replayed increment spans months, where a live one spans hours.
+    return Settings(spark, home, database=database, period="month")
 
 
 def through_csv(rows: DataFrame, types: Mapping[str, str], settings: Settings) -> DataFrame:
-    """The same rows, exported to CSV files and read from there as the batch jobs read their input."""
+    """The same rows, exported to CSV files and read back the way batch jobs read input."""
     path = new_workspace(settings.spark, "csv")
     write_csv(spread(rows), path)
     return read_csv(settings.spark, path, types, multiline=True)

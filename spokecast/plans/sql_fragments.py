@@ -39,8 +39,8 @@ def timed(table: str) -> str:
 
 def values_of(table: str, columns: tuple[str, ...]) -> str:
     """A relation: each row of `table` once per column, with `column_name` and `value`."""
-    selects = (f"SELECT '{c}' AS column_name, {c}::DOUBLE AS value, * FROM {table}" for c in columns)
-    return f"({' UNION ALL '.join(selects)})"
+    parts = (f"SELECT '{c}' AS column_name, {c}::DOUBLE AS value, * FROM {table}" for c in columns)
+    return f"({' UNION ALL '.join(parts)})"
 
 
 CONDITION_NAMES = f"(SELECT unnest({list(CONDITIONS)}) AS column_name)"
@@ -81,6 +81,10 @@ FEATURE_ARRAY = """[
     year(datetime), month(datetime), day(datetime), hour(datetime), minute(datetime)
 ]::DOUBLE[]"""
 
+# The cast escapes all but printable ASCII, and of the rest only white space can be well-formed.
+BODY_FIELDS = r"""string_split(
+    replace(replace(replace(body::VARCHAR, '\x09', e'\t'), '\x0A', e'\n'), '\x0D', e'\r'), ',')"""
+
 _MESSAGE_NUMBERS = ", ".join(
     f"{number_of(f'fields[{place}]', RECORD[name])} AS {name}"
     for place, name in enumerate(CONDITIONS, start=2)
@@ -96,6 +100,6 @@ PARSED_MESSAGES = f"""(
     END AS reason
     FROM (
         SELECT *, {time_of("fields[1]")} AS datetime, {_MESSAGE_NUMBERS}
-        FROM (SELECT *, string_split(decode(body, 'replace'), ',') AS fields FROM feed_messages)
+        FROM (SELECT *, {BODY_FIELDS} AS fields FROM feed_messages)
     )
 )"""

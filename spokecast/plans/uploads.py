@@ -70,7 +70,7 @@ def _lines_in(folder: str, spark: SparkSession, tables: str) -> DataFrame:
 
 @returns("file_id bigint, line_no bigint, datetime string", CONDITION_COLUMNS, "count int")
 def load_training_files(spark: SparkSession, tables: str) -> DataFrame:
-    """Load the training uploads from a folder of CSV files, whatever their headers, as one table."""
+    """Load the training uploads from a folder of CSV files, whatever their headers."""
     settings = fresh_settings(spark, "load-training")
     root = settings.path("uploads")
     restore_files(_lines_in(TRAINING_FOLDER, spark, tables), f"{root}/{TRAINING_FOLDER}")

@@ -3,6 +3,7 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 LABEL = "count"
 
@@ -86,6 +87,11 @@ def ddl(types: Mapping[str, str]) -> str:
     return ", ".join(f"{quoted(name)} {kind}" for name, kind in types.items())
 
 
+def types_of(schema: StructType) -> dict[str, str]:
+    """The column types of a Spark schema, in the form that this module uses."""
+    return {field.name: field.dataType.simpleString() for field in schema}
+
+
 def quoted(name: str) -> str:
     """Quote a column name, so that dots and spaces in it mean nothing to Spark."""
     return "`" + name.replace("`", "``") + "`"

@@ -1,4 +1,4 @@
-"""One set of settings for training, batch scoring and stream scoring, so they cannot drift apart."""
+"""One set of settings for training, batch scoring and streams, so they cannot drift apart."""
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -28,7 +28,7 @@ class Settings:
     quarantine_path: str | None = None
     database: Database | None = None
     predictions_name: str = "predictions"
-    period: str = "month"
+    period: str = "day"
     seed: int = SEED
     train_share: float = TRAIN_SHARE
 

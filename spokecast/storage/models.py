@@ -25,7 +25,7 @@ class ModelStore:
         self._log = CommitLog(spark, path)
 
     def publish(self, name: str, pipeline: PipelineModel, **settings: object) -> None:
-        """Save a fitted pipeline and, once all of it is written, make it replace the serving one."""
+        """Save a fitted pipeline and, once all of it is written, make it the serving model."""
         state = self._log.current()
         subfolder = self._log.new_subfolder(state)
         pipeline.save(self._log.folder.path_of(subfolder))

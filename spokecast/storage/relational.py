@@ -24,6 +24,7 @@ log = logging.getLogger(__name__)
 
 URL_VARIABLE = "SPOKECAST_JDBC_URL"
 OPTION_VARIABLES = {"user": "SPOKECAST_JDBC_USER", "password": "SPOKECAST_JDBC_PASSWORD"}
+CONNECTIONS = 8
 
 # Spark would declare text as a large object, which many databases cannot compare.
 TEXT_TYPE = "VARCHAR(4000)"
@@ -39,10 +40,15 @@ class Database:
 
     url: str = field(repr=False)
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
-    connections: int = 8
+    connections: int = CONNECTIONS
 
     @classmethod
-    def from_environment(cls, url: str | None = None, **options: str) -> Database | None:
+    def from_environment(
+        cls,
+        url: str | None = None,
+        options: Mapping[str, str] | None = None,
+        connections: int = CONNECTIONS,
+    ) -> Database | None:
         """The database at `url`, or at the one the environment names; None if there is neither."""
         url = url or os.environ.get(URL_VARIABLE)
         secrets = {
@@ -50,7 +56,7 @@ class Database:
             for option, variable in OPTION_VARIABLES.items()
             if variable in os.environ
         }
-        return cls(url, {**secrets, **options}) if url else None
+        return cls(url, {**secrets, **(options or {})}, connections) if url else None
 
     @classmethod
     def embedded(cls, spark: SparkSession, folder: str) -> Database:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from spokecast.schema import quoted, require_columns, types_of
 from spokecast.storage.commits import CommitLog, State
 
 # Given stored and new rows together, returns the rows to keep.
@@ -34,19 +35,23 @@ class _StoredTable:
         state = self._log.current()
         return self._read(state, state.parts)
 
+    def _state_for(self, rows: DataFrame) -> State:
+        """The state that `rows` are about to join, once it is clear that they fit."""
+        self.create_if_absent(rows.schema)
+        state = self._log.current()
+        require_columns(rows, types_of(StructType.fromJson(state.notes["schema"])))
+        return state
+
     def _read(self, state: State, parts: Iterable[str]) -> DataFrame:
         if not state.version:
             raise FileNotFoundError(f"no table has been written to {self._log.folder.path}")
         schema = StructType.fromJson(state.notes["schema"])
         subfolders = [state.parts[name] for name in parts if name in state.parts]
         rows = self._spark.read.schema(schema).parquet(*map(self._log.folder.path_of, subfolders))
-        return rows.select(*schema.names)
+        return rows.select(*map(quoted, schema.names))
 
     def _write(self, state: State, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
         subfolder = self._log.new_subfolder(state)
-        if partition_by:
-            # Gathers each partition into few files, yet splits a large one over many tasks.
-            rows = rows.hint("rebalance", *partition_by)
         rows.write.partitionBy(*partition_by).parquet(self._log.folder.path_of(subfolder))
         return subfolder
 
@@ -61,14 +66,13 @@ class VersionedTable(_StoredTable):
 
     def append(self, rows: DataFrame, tag: str | None = None) -> None:
         """Add `rows`. Under a `tag` that was used before, they replace that earlier append."""
-        state = self._log.current()
+        state = self._state_for(rows)
         subfolder = self._write(state, rows)
-        self._log.commit(state, {tag or subfolder: subfolder}, schema=rows.schema.jsonValue())
+        self._log.commit(state, {tag or subfolder: subfolder})
 
     def merge(self, rows: DataFrame, rule: MergeRule) -> None:
         """Rewrite the table with `rows` merged in. For a large table, use `PeriodTable`."""
-        self.create_if_absent(rows.schema)
-        state = self._log.current()
+        state = self._state_for(rows)
         self._replace(state, rule(self._read(state, state.parts).unionByName(rows)))
 
     def _replace(self, state: State, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
@@ -78,13 +82,13 @@ class VersionedTable(_StoredTable):
 
 
 class PeriodTable(_StoredTable):
-    """A table divided by the period of a time column; a change rewrites only the periods it touches.
+    """A table divided by the period of a time column; a change rewrites only its own periods.
 
     A period is named by its first day. Keep one `period` for the life of a table: the shorter it
     is, the less a small change rewrites, and the more files there are.
     """
 
-    def __init__(self, spark: SparkSession, path: str, time_column: str, period: str = "month"):
+    def __init__(self, spark: SparkSession, path: str, time_column: str, period: str = "day"):
         if period not in PERIODS:
             raise ValueError(f"period must be one of {', '.join(PERIODS)}")
         super().__init__(spark, path)
@@ -92,14 +96,16 @@ class PeriodTable(_StoredTable):
             raise ValueError(f"{path} is divided by {self.note('period')}, not by {period}")
         self._time_column, self._period = time_column, period
 
-    def periods(self) -> list[str]:
-        """The periods that hold rows."""
-        return sorted(self._log.current().parts)
-
     def read_periods(self, periods: Collection[str]) -> DataFrame:
         """The rows of these periods; the files of the others are not even listed."""
         return self._read(self._log.current(), periods)
 
+    def replace(self, rows: DataFrame) -> None:
+        """Make `rows` the whole table."""
+        state = self._log.current()
+        written = self._write_periods(state, rows)
+        self._commit(state, rows, {**dict.fromkeys(state.parts), **written})
+
     def replace_periods(self, rows: DataFrame, periods: Collection[str], **notes: object) -> None:
         """Make `rows` the content of `periods`, emptying those in which it has none."""
         self._replace_periods(self._log.current(), rows, periods, **notes)
@@ -109,11 +115,11 @@ class PeriodTable(_StoredTable):
 
         Rows that compete under `rule` must have their times in the same period.
         """
-        self.create_if_absent(rows.schema)
-        state = self._log.current()
+        state = self._state_for(rows)
         touched = rows.agg(F.collect_set(self._period_of_row())).first()[0]
         if touched:
-            self._replace_periods(state, rule(self._read(state, touched).unionByName(rows)), touched)
+            merged = rule(self._read(state, touched).unionByName(rows))
+            self._replace_periods(state, merged, touched)
         return touched
 
     def _period_of_row(self) -> Column:
@@ -123,11 +129,21 @@ class PeriodTable(_StoredTable):
     def _replace_periods(
         self, state: State, rows: DataFrame, periods: Collection[str], **notes: object
     ) -> None:
-        subfolder = self._write(state, rows.withColumn("period", self._period_of_row()), ["period"])
-        written = {
+        written = self._write_periods(state, rows)
+        if strays := sorted(written.keys() - set(periods)):
+            raise ValueError(f"rows lie outside the periods that they are to replace: {strays}")
+        self._commit(state, rows, {**dict.fromkeys(periods), **written}, **notes)
+
+    def _write_periods(self, state: State, rows: DataFrame) -> dict[str, str]:
+        # Rebalancing gathers each period into few files, yet splits a large one over many tasks.
+        divided = rows.withColumn("period", self._period_of_row()).hint("rebalance", "period")
+        subfolder = self._write(state, divided, ["period"])
+        return {
             name.removeprefix("period="): f"{subfolder}/{name}"
             for name in self._log.folder.names_in(subfolder)
             if name.startswith("period=")
         }
-        notes.update(schema=rows.schema.jsonValue(), period=self._period)
-        self._log.commit(state, {**dict.fromkeys(periods), **written}, **notes)
+
+    def _commit(self, state: State, rows: DataFrame, changes: dict, **notes: object) -> None:
+        schema = rows.schema.jsonValue()
+        self._log.commit(state, changes, schema=schema, period=self._period, **notes)

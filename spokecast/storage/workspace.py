@@ -2,7 +2,6 @@
 
 import tempfile
 import uuid
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,7 +29,7 @@ def new_workspace(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/spokecast-{label}-{uuid.uuid4().hex[:12]}"
 
 
-def materialise(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+def materialise(frame: DataFrame) -> DataFrame:
     """Write `frame` to the shared folder and read it back.
 
     This cuts the lineage in a way that outlives any executor. Unlike a checkpoint it is columnar,
@@ -38,5 +37,5 @@ def materialise(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame
     """
     spark = frame.sparkSession
     path = new_workspace(spark, "rows")
-    frame.write.partitionBy(*partition_by).parquet(path)
+    frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)

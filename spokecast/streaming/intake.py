@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from spokecast.jobs.uploads import classified_uploads
 from spokecast.ml.features import with_feature_array
@@ -15,7 +16,7 @@ from spokecast.operators.messages import (
 )
 from spokecast.operators.records import with_time
 from spokecast.operators.uploads import SCORING_FOLDER, loadable_records, set_aside_lines
-from spokecast.schema import LABEL
+from spokecast.schema import LABEL, UNLABELLED_RECORD, ddl
 from spokecast.settings import Settings
 from spokecast.streaming.runner import StreamRun
 
@@ -26,6 +27,13 @@ SOUND_MESSAGES = "sound_messages"
 REJECTED_MESSAGES = "feed"
 SCORING_FILES = "scoring_files"
 
+SCORING_FILE_COLUMNS = {
+    "file_id": "bigint",
+    "line_no": "bigint",
+    **UNLABELLED_RECORD,
+    "datetime": "timestamp_ntz",
+}
+
 
 def start_landing(messages: DataFrame, settings: Settings, run: StreamRun) -> StreamingQuery:
     """Relay every delivery to a folder per day, with its bytes, its text and when it was taken."""
@@ -40,8 +48,9 @@ def start_parsing(messages: DataFrame, settings: Settings, run: StreamRun) -> St
 
 def start_encoding(messages: DataFrame, settings: Settings, run: StreamRun) -> StreamingQuery:
     """Append the feature vector of every usable message, built by the stages that training uses."""
-    vectors = with_feature_array(usable_messages(parse_messages(messages)))
-    return run.into_folder(vectors.select("message_id", "datetime", "features"), settings.path(FEATURES))
+    encoded = with_feature_array(usable_messages(parse_messages(messages)))
+    vectors = encoded.select("message_id", "datetime", "features")
+    return run.into_folder(vectors, settings.path(FEATURES))
 
 
 def start_sorting(messages: DataFrame, settings: Settings, run: StreamRun) -> StreamingQuery:
@@ -69,6 +78,7 @@ def start_loading_files(raw_lines: DataFrame, settings: Settings, run: StreamRun
     """
     run_id = run.run_id(settings.spark)
     table, quarantine = settings.table(SCORING_FILES), settings.quarantine(SCORING_FILES)
+    table.create_if_absent(StructType.fromDDL(ddl(SCORING_FILE_COLUMNS)))
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
         tag = f"{run_id}/{batch_id}"

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -44,24 +45,31 @@ class StreamRun:
         return self._writer(stream).start(path, "parquet", partitionBy=list(partition_by))
 
     def each_batch(self, stream: DataFrame, handle: BatchHandler) -> StreamingQuery:
-        """Call `handle` for every batch of new rows that is not empty."""
-        return self._writer(stream).foreachBatch(self._guarded(handle)).start()
+        """Call `handle` for every batch that is not empty. It may read the batch many times."""
+
+        def unless_empty(batch: DataFrame, batch_id: int) -> None:
+            with cached(batch):
+                if not batch.isEmpty():
+                    self._handle(handle, batch, batch_id)
+
+        return self._writer(stream).foreachBatch(unless_empty).start()
 
     def each_update(
         self, aggregate: DataFrame, handle: BatchHandler, state_partitions: int | None = None
     ) -> StreamingQuery:
         """Call `handle` with the groups of a streaming aggregation that each batch changed.
 
+        `handle` should read them once, because each read computes and commits the state again.
         Every state partition writes a file per batch, so an aggregation with few groups should ask
         for few `state_partitions` and not take the session's shuffle width.
         """
         conf = aggregate.sparkSession.conf
-        writer = self._writer(aggregate).outputMode("update").foreachBatch(self._guarded(handle))
+        writer = self._writer(aggregate).foreachBatch(partial(self._handle, handle))
         usual = conf.get(SHUFFLE_PARTITIONS)
         # A query copies the session's settings when it starts.
         conf.set(SHUFFLE_PARTITIONS, state_partitions or usual)
         try:
-            return writer.start()
+            return writer.start(outputMode="update")
         finally:
             conf.set(SHUFFLE_PARTITIONS, usual)
 
@@ -71,16 +79,10 @@ class StreamRun:
             return writer.trigger(availableNow=True)
         return writer.trigger(processingTime=f"{int(self.interval_seconds * 1000)} milliseconds")
 
-    def _guarded(self, handle: BatchHandler) -> BatchHandler:
-        def guarded(batch: DataFrame, batch_id: int) -> None:
-            with cached(batch):
-                if batch.isEmpty():
-                    return
-                handle(batch, batch_id)
-            if self.after_batch:
-                self.after_batch(batch_id)
-
-        return guarded
+    def _handle(self, handle: BatchHandler, batch: DataFrame, batch_id: int) -> None:
+        handle(batch, batch_id)
+        if self.after_batch:
+            self.after_batch(batch_id)
 
 
 def catch_up(stream: StreamingQuery) -> None:

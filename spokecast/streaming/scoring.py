@@ -54,7 +54,8 @@ def start_scoring(
         nonlocal model
         if follow_model and models.serving_version() != model.version:
             model = models.load()
-        run_together(settings.spark, (partial(step, batch, batch_id) for step in (score, set_aside)))
+        writes = [partial(write, batch, batch_id) for write in (score, set_aside)]
+        run_together(settings.spark, writes)
 
     return run.each_batch(parse_messages(messages), handle)
 
