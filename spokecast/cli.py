@@ -1,5 +1,6 @@
 """The command line: one subcommand per application."""
 
+import logging
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Mapping, Sequence
 
@@ -17,6 +18,7 @@ from spokecast.settings import Settings
 from spokecast.sources import topics
 from spokecast.sources.csv_files import read_csv, read_csv_inferred
 from spokecast.sources.upload_files import stream_raw_lines
+from spokecast.storage.commits import CommitLog
 from spokecast.storage.relational import URL_VARIABLE, Database
 from spokecast.storage.tables import PERIODS, VersionedTable
 from spokecast.streaming import intake, monitoring
@@ -62,6 +64,8 @@ MESSAGE_STREAMS = (
 
 def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("spokecast").setLevel(logging.INFO)
     app_name = args.app_name or f"spokecast {args.command}"
     args.handle(build_session(app_name, args.log_level, dict(args.conf)), args)
 
@@ -122,6 +126,7 @@ def build_parser() -> ArgumentParser:
     query.add_argument("--tables", required=True, help="folder that holds the input tables")
     query.add_argument("--output", help="new Parquet folder for the result; default: print it")
     command("show", _show, _show).add_argument("path")
+    command("superseded", _superseded, _superseded).add_argument("path")
     return parser
 
 
@@ -138,7 +143,7 @@ PAIRS = {"type": _key_value, "action": "append", "default": [], "metavar": "KEY=
 def _session_options(parser: ArgumentParser) -> None:
     add = parser.add_argument_group("session").add_argument
     add("--app-name")
-    add("--log-level", default="ERROR")
+    add("--log-level", default="ERROR", help="level of Spark's own log")
     add("--conf", **PAIRS, help="a Spark setting")
     add("--rows", type=int, default=20, help="how many rows of a result to print")
 
@@ -170,7 +175,7 @@ def _topic_options(parser: ArgumentParser) -> None:
     add = parser.add_argument_group("topic").add_argument
     add("--topic", required=True, help="Kafka topic; without --servers, a Parquet folder")
     add("--servers", help="Kafka bootstrap servers")
-    add("--group", help="Kafka consumer group")
+    add("--group", help="consumer group; each one keeps its own place in the topic")
     add("--wait-limit-ms", type=int, default=topics.WAIT_LIMIT_MS)
     add("--kafka-option", **PAIRS, help="an option of the Kafka connector")
     add("--batch-limit", type=int, default=topics.BATCH_LIMIT, help="most messages per batch")
@@ -270,8 +275,9 @@ def _run_stream(
     spark: SparkSession, args: Namespace, *sources: DataFrame, **options: object
 ) -> None:
     settings = _settings(spark, args)
-    checkpoint = args.checkpoint or settings.path(f"checkpoints/{args.command}")
-    run = StreamRun(checkpoint, args.interval, args.drain)
+    group = getattr(args, "group", None)
+    consumer = f"{args.command}-{group}" if group else args.command
+    run = StreamRun(args.checkpoint or settings.checkpoint(consumer), args.interval, args.drain)
     args.job(*sources, settings, run, **options).awaitTermination()
 
 
@@ -309,3 +315,9 @@ def _query(spark: SparkSession, args: Namespace) -> None:
 def _show(spark: SparkSession, args: Namespace) -> None:
     """Print a table, report or quarantine that a job has stored."""
     _print(VersionedTable(spark, args.path).read(), args)
+
+
+def _superseded(spark: SparkSession, args: Namespace) -> None:
+    """List the folders of a stored table or model that only older versions use."""
+    for path in CommitLog(spark, args.path).superseded():
+        print(path)

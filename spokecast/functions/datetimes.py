@@ -5,6 +5,8 @@ pass through the session's time zone, which moves the hour that daylight saving
 module avoids them.
 """
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -54,6 +56,11 @@ def spelling(text: Column, time: Column) -> Column:
     )
 
 
+def wall_clock(moment: date | str | None) -> Column:
+    """A literal time. `F.lit` would read a Python `datetime` in the zone of the machine."""
+    return F.lit(None if moment is None else str(moment)).cast("timestamp_ntz")
+
+
 def calendar_parts(time: Column) -> dict[str, Column]:
     """Year, month, day of the month, hour and minute of `time`, by name."""
     return {
@@ -77,5 +84,4 @@ def seconds_between(earlier: Column, later: Column) -> Column:
 
 def epoch_micros(time: Column) -> Column:
     """Microseconds from the start of 1970 on the same wall clock."""
-    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    return (seconds_between(epoch, time) * 1_000_000).cast("bigint")
+    return (seconds_between(wall_clock("1970-01-01"), time) * 1_000_000).cast("bigint")

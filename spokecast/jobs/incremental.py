@@ -1,11 +1,13 @@
 """Tables that are kept current from increments. Any increment may be replayed without effect."""
 
+import logging
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokecast.concurrency import run_together
+from spokecast.functions.datetimes import wall_clock
 from spokecast.functions.numbers import finite_or_null
 from spokecast.operators.demand import daily_by_city
 from spokecast.operators.frames import cached
@@ -16,17 +18,13 @@ from spokecast.operators.latest import (
     latest_reports,
     sound_forecasts,
 )
-from spokecast.operators.records import (
-    accepted,
-    column_fault,
-    rejected,
-    timed_records,
-    with_time_and_text,
-)
+from spokecast.operators.records import timed_records, untimed_records
 from spokecast.schema import FORECAST_LOG, LABEL, SLOT
 from spokecast.settings import Settings
 from spokecast.storage.relational import RelationalTable
 
+log = logging.getLogger(__name__)
+
 
 def merge_reports(increment: DataFrame, settings: Settings) -> DataFrame:
     """Merge raw reports into the current history: per station and time, the latest one, whole.
@@ -34,12 +32,11 @@ def merge_reports(increment: DataFrame, settings: Settings) -> DataFrame:
     Reports without a readable time have no place there, and go to the quarantine once each.
     """
     current = settings.period_table("current_history", "datetime")
-    untimed = settings.period_quarantine("current_history", "loaded_at")
-    checked = with_time_and_text(increment).withColumn("reason", column_fault("datetime"))
-    with cached(checked):
+    quarantine = settings.period_quarantine("current_history", "loaded_at")
+    with cached(untimed_records(increment)) as untimed:
         merges = [
-            partial(current.merge, accepted(checked), latest_reports),
-            partial(untimed.merge, rejected(checked), lambda rows: rows.distinct()),
+            partial(current.merge, timed_records(increment), latest_reports),
+            partial(quarantine.merge, untimed, DataFrame.distinct),
         ]
         run_together(settings.spark, merges)
     return current.read()
@@ -55,12 +52,13 @@ def refresh_daily_totals(history: DataFrame, settings: Settings) -> DataFrame:
     reports = settings.period_table("daily_demand_reports", "datetime")
     summary = settings.period_table("daily_demand", "rental_date")
     if reached := summary.note("loaded_until"):
-        history = history.where(F.col("loaded_at") > F.lit(reached).cast("timestamp_ntz"))
-    with cached(timed_records(history.select("city_id", *SLOT, *REPORT_ORDER, LABEL))) as new:
-        touched = reports.merge(new, latest_reports)
-        reached = new.agg(F.max("loaded_at").cast("string")).first()[0] or reached
+        history = history.where(F.col("loaded_at") > wall_clock(reached))
+    new = timed_records(history.select("city_id", *SLOT, *REPORT_ORDER, LABEL))
+    touched = reports.merge(new, latest_reports)
+    reached = history.agg(F.max("loaded_at").cast("string")).first()[0] or reached
     sums = daily_by_city(reports.read_periods(touched))
     summary.replace_periods(sums, touched, loaded_until=reached)
+    log.info("refreshed %d periods with the reports loaded until %s", len(touched), reached)
     return summary.read()
 
 

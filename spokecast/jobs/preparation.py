@@ -1,19 +1,22 @@
 """From raw history to stored tables that are clean, split or encoded."""
 
+import logging
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from spokecast.concurrency import run_together
 from spokecast.ml.features import with_feature_array
-from spokecast.operators.frames import cached, spread
-from spokecast.operators.records import accepted, check_records, rejected, with_calendar_parts
+from spokecast.operators.frames import report_frame
+from spokecast.operators.records import unusable_records, usable_records, with_calendar_parts
 from spokecast.operators.splits import Split
 from spokecast.schema import HISTORY, LABEL, require_columns
 from spokecast.settings import Settings
 
+log = logging.getLogger(__name__)
+
 BY_MONTH = ("year", "month")
+TALLY_COLUMNS = "n_read bigint, n_repeated bigint, n_kept bigint, n_rejected bigint"
 
 
 def clean(history: DataFrame, settings: Settings) -> DataFrame:
@@ -22,23 +25,21 @@ def clean(history: DataFrame, settings: Settings) -> DataFrame:
     Corrections have ids of their own and stay. The `cleaning` report accounts for every row read.
     """
     require_columns(history, HISTORY)
-    reports = history.groupBy(*HISTORY).agg(F.count("*").alias("copies"))
-    with cached(check_records(reports)) as checked:
-        n_read = F.coalesce(F.sum("copies"), F.lit(0))
-        tally = checked.agg(
-            n_read.alias("n_read"),
-            (n_read - F.count("*")).alias("n_repeated"),
-            F.count_if(F.col("reason").isNull()).alias("n_kept"),
-            F.count("reason").alias("n_rejected"),
-        )
-        kept = with_calendar_parts(accepted(checked)).select(*HISTORY, *BY_MONTH).drop("loaded_at")
-        monthly = kept.hint("rebalance", *BY_MONTH)
-        writes = [
-            partial(settings.table("clean_history").replace, monthly, BY_MONTH),
-            partial(settings.quarantine("cleaning").replace, rejected(checked).drop("copies")),
-            partial(settings.report("cleaning").replace, tally),
-        ]
-        return run_together(settings.spark, writes)[0]
+    history = history.select(*HISTORY)
+    usable = usable_records(history.drop("loaded_at")).distinct()
+    monthly = with_calendar_parts(usable).hint("rebalance", *BY_MONTH)
+    writes = [
+        partial(settings.table("clean_history").replace, monthly, BY_MONTH),
+        partial(settings.quarantine("cleaning").replace, unusable_records(history).distinct()),
+    ]
+    kept, rejected = run_together(settings.spark, writes)
+
+    counts = (rows.count for rows in (history, kept, rejected))
+    n_read, n_kept, n_rejected = run_together(settings.spark, counts)
+    tally = (n_read, n_read - n_kept - n_rejected, n_kept, n_rejected)
+    settings.report("cleaning").replace(report_frame(settings.spark, [tally], TALLY_COLUMNS))
+    log.info("read %d rows: %d repeated, %d kept, %d rejected", *tally)
+    return kept
 
 
 def store_sides(history: DataFrame, settings: Settings, split: Split) -> DataFrame:
@@ -49,8 +50,10 @@ def store_sides(history: DataFrame, settings: Settings, split: Split) -> DataFra
 
 def store_features(history: DataFrame, settings: Settings) -> DataFrame:
     """Store the labelled feature vector of every usable row; quarantine the other rows."""
-    with cached(check_records(spread(history))) as checked:
-        settings.quarantine("features").replace(rejected(checked))
-        vectors = with_feature_array(accepted(checked))
-        labelled = vectors.select("record_id", "datetime", "features", LABEL)
-        return settings.table("features").replace(labelled)
+    vectors = with_feature_array(usable_records(history))
+    labelled = vectors.select("record_id", "datetime", "features", LABEL)
+    writes = [
+        partial(settings.table("features").replace, labelled),
+        partial(settings.quarantine("features").replace, unusable_records(history)),
+    ]
+    return run_together(settings.spark, writes)[0]

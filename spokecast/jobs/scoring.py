@@ -1,5 +1,6 @@
 """The applications that score expected conditions with the serving model. They fit nothing."""
 
+import logging
 import secrets
 from functools import partial
 
@@ -7,14 +8,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokecast.concurrency import run_together
+from spokecast.functions.datetimes import wall_clock
 from spokecast.ml.regressors import with_forecast
 from spokecast.operators.frames import cached
 from spokecast.operators.latest import latest_forecasts, latest_requests, sound_forecasts
-from spokecast.operators.records import accepted, check_records, rejected
+from spokecast.operators.records import unusable_records, usable_records
 from spokecast.schema import LABEL, SLOT
 from spokecast.settings import Settings
 from spokecast.storage.models import SavedModel
 
+log = logging.getLogger(__name__)
+
 STORED_LOG = "forecast_log"
 SERVED_FORECASTS = "served_forecasts"
 
@@ -38,20 +42,22 @@ def predict(requests: DataFrame, settings: Settings, run_id: int | None = None)
     """
     run_id = new_run_id() if run_id is None else run_id
     model, predictions = settings.models().load(), settings.predictions()
-    with cached(check_records(requests.drop(LABEL))) as checked:
-        forecasts = as_predictions(model, accepted(checked), run_id, batch_id=0)
-        writes = [
-            partial(predictions.insert_missing, forecasts),
-            partial(settings.quarantine(f"scoring/{run_id}").replace, rejected(checked)),
-        ]
-        run_together(settings.spark, writes)
+    requests = requests.drop(LABEL)
+    forecasts = as_predictions(model, usable_records(requests), run_id, batch_id=0)
+    writes = [
+        partial(predictions.insert_missing, forecasts),
+        partial(settings.quarantine(f"scoring/{run_id}").replace, unusable_records(requests)),
+    ]
+    run_together(settings.spark, writes)
+    log.info("stored run %d, scored by model version %d", run_id, model.version)
     split_by = "file_id" if "file_id" in requests.columns else "request_id"
     return predictions.read(split_by).where(F.col("run_id") == run_id)
 
 
-def start_log(log: DataFrame, settings: Settings) -> None:
+def start_log(forecasts: DataFrame, settings: Settings) -> None:
     """Store a copy of an existing forecast log, for `score_new` to continue."""
-    settings.table(STORED_LOG).replace(log.withColumn("request_id", F.lit(None).cast("bigint")))
+    unanswered = forecasts.withColumn("request_id", F.lit(None).cast("bigint"))
+    settings.table(STORED_LOG).replace(unanswered)
 
 
 def score_new(requests: DataFrame, settings: Settings) -> DataFrame:
@@ -59,16 +65,20 @@ def score_new(requests: DataFrame, settings: Settings) -> DataFrame:
 
     The new rows form one batch, continue the log's ids, and carry the `request_id` they answer.
     """
-    log = settings.table(STORED_LOG)
-    covered = sound_forecasts(log.read()).select(*SLOT).distinct()
+    stored = settings.table(STORED_LOG)
+    # The log goes back years, and only the stretch that is asked about has to be shuffled.
+    span = usable_records(requests).agg(F.min("datetime"), F.max("datetime")).first()
+    nearby = stored.read().where(F.col("datetime").between(*map(wall_clock, span)))
+    covered = sound_forecasts(nearby).select(*SLOT).distinct()
     with cached(latest_requests(requests).join(covered, list(SLOT), "left_anti")) as uncovered:
-        if not uncovered.isEmpty():
-            log.append(_next_batch(settings.models().load(), uncovered, log.read()))
-    return log.read()
+        if n_uncovered := uncovered.count():
+            stored.append(_next_batch(settings.models().load(), uncovered, stored.read()))
+    log.info("scored %d slots that had no forecast", n_uncovered)
+    return stored.read()
 
 
-def _next_batch(model: SavedModel, requests: DataFrame, log: DataFrame) -> DataFrame:
-    last_forecast, last_batch = log.agg(F.max("forecast_id"), F.max("batch_id")).first()
+def _next_batch(model: SavedModel, requests: DataFrame, earlier: DataFrame) -> DataFrame:
+    last_forecast, last_batch = earlier.agg(F.max("forecast_id"), F.max("batch_id")).first()
     return with_forecast(model.pipeline, requests).select(
         (F.monotonically_increasing_id() + (last_forecast or 0) + 1).alias("forecast_id"),
         F.lit((last_batch or 0) + 1).cast("bigint").alias("batch_id"),
@@ -80,10 +90,10 @@ def _next_batch(model: SavedModel, requests: DataFrame, log: DataFrame) -> DataF
     )
 
 
-def start_serving(log: DataFrame, settings: Settings) -> None:
+def start_serving(forecasts: DataFrame, settings: Settings) -> None:
     """Fill the table that `rescore` works on with a log's latest sound forecast for each slot."""
     count, outcome = F.col(LABEL), F.lit("kept").alias("outcome")
-    kept = latest_forecasts(log).select(*SLOT, outcome, count.alias("old_count"), count)
+    kept = latest_forecasts(forecasts).select(*SLOT, outcome, count.alias("old_count"), count)
     settings.period_table(SERVED_FORECASTS, "datetime").replace(kept)
 
 

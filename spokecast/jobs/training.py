@@ -1,26 +1,35 @@
 """The applications that fit models and decide which one serves."""
 
+import logging
+from functools import partial
+
 from pyspark.sql import DataFrame
 
+from spokecast.concurrency import run_together
 from spokecast.ml import selection
 from spokecast.ml.evaluation import METRICS, Holdout, Trial, best_trial, training_table
 from spokecast.ml.regressors import NoTrainingRows, fit_model
 from spokecast.operators.frames import report_frame, spread
-from spokecast.operators.records import accepted, check_records, rejected
+from spokecast.operators.records import unusable_records, usable_records
 from spokecast.operators.splits import Split, with_random_side, with_stable_side
 from spokecast.settings import Settings
 from spokecast.storage.workspace import materialise
 
+log = logging.getLogger(__name__)
+
 
 def hold_out(history: DataFrame, settings: Settings, split: Split) -> Holdout:
-    """Read `history` once, quarantine what is unusable, and split the rest.
+    """Quarantine what is unusable in `history`, and split the rest.
 
     The sides are stored with the rows, so no retry or later pass can draw them differently.
     """
     sided = split(history, settings.train_share, settings.seed)
-    checked = materialise(check_records(spread(sided)))
-    settings.quarantine("training").replace(rejected(checked).select(*history.columns, "reason"))
-    return Holdout.by_side(accepted(checked))
+    writes = [
+        partial(materialise, usable_records(spread(sided))),
+        partial(settings.quarantine("training").replace, unusable_records(history)),
+    ]
+    records, _ = run_together(settings.spark, writes)
+    return Holdout.by_side(records)
 
 
 def evaluate(history: DataFrame, settings: Settings, name: str, split: Split) -> Trial:
@@ -28,6 +37,7 @@ def evaluate(history: DataFrame, settings: Settings, name: str, split: Split) ->
     trial = hold_out(history, settings, split).try_model(name, settings.seed)
     rows, schema = [(name, *trial.metrics())], f"model_name string, {METRICS}"
     settings.report("training").replace(report_frame(settings.spark, rows, schema))
+    log.info("%s, fitted on %d rows, tested on %d: RMSE %s against %s for the mean", *rows[0])
     return trial
 
 

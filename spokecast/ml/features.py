@@ -1,8 +1,6 @@
 """The feature vector that every regressor trains on and scores."""
 
-from pyspark.ml import Pipeline
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -58,25 +56,26 @@ def feature_stages() -> list:
     ]
 
 
-def with_feature_vector(records: DataFrame) -> DataFrame:
-    """Add `features` to a table or stream of usable records, as a Spark ML vector."""
-    inputs = model_inputs(records)
-    encoded = Pipeline(stages=feature_stages()).fit(inputs).transform(inputs)
-    return encoded.select(*records.columns, "features")
-
-
-def with_feature_array(records: DataFrame) -> DataFrame:
-    """Add `features` as a plain array, with the name of each element in the column's metadata."""
-    array = vector_to_array(F.col("features"))
-    named = array.alias("features", metadata={"slot_names": list(ELEMENT_NAMES)})
-    return with_feature_vector(records).select(*records.columns, named)
-
-
-def linear_terms() -> dict[str, Column]:
-    """The elements that a usable record can set, as expressions over it. None has code 0."""
+def element_values() -> dict[str, Column]:
+    """Each element of the vector by name, as an expression over a usable record."""
     parts = calendar_parts(F.col("datetime"))
     return {
         term: (parts.get(name, F.col(name)) if code is None else F.col(name) == code).cast("double")
         for term, (name, code) in zip(ELEMENT_NAMES, ELEMENTS, strict=True)
-        if code != 0
     }
+
+
+def linear_terms() -> dict[str, Column]:
+    """The elements that a usable record can set. None has code 0."""
+    unused = {f"{name}_0" for name in CODED_COLUMNS}
+    return {term: value for term, value in element_values().items() if term not in unused}
+
+
+def with_feature_array(records: DataFrame) -> DataFrame:
+    """Add `features` to a table or stream of usable records: the vector as a plain array.
+
+    It equals what `feature_stages` build, but stays in generated code. The name of each element is
+    in the column's metadata.
+    """
+    array = F.array(*element_values().values())
+    return records.select("*", array.alias("features", metadata={"slot_names": ELEMENT_NAMES}))

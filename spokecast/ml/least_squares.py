@@ -1,69 +1,64 @@
 """Correlations and exact linear fits, for the whole table or for any number of groups.
 
-Spark aggregates each group to its means and covariances, with partial aggregation in every task.
-Only that small matrix reaches Python, so a group may hold any share of the rows.
+Each task reduces its rows to one small matrix per group, and only those matrices are shuffled and
+merged, so a group may hold any share of the rows. The reduction is a matrix product in numpy:
+as SQL it takes an aggregate for each of 171 cells, at four times the cost.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping
 from itertools import combinations
 
-import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokecast.functions.datetimes import calendar_parts
-from spokecast.ml import normal_equations
+from spokecast.ml import moments
 from spokecast.ml.features import linear_terms
-from spokecast.ml.normal_equations import Moments
+from spokecast.ml.moments import SUMMARY_COLUMNS, Moments, read_summaries
 from spokecast.ml.regressors import NoTrainingRows
 from spokecast.operators.frames import report_frame
-from spokecast.schema import CODED_COLUMNS, CONDITIONS, LABEL
+from spokecast.schema import CODED_COLUMNS, LABEL, NUMBERS
+from spokecast.storage.workspace import materialise
 
 MIN_CITY_ROWS = 50
 
-# Tasks receive the solver with their closure, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(normal_equations)
+# Tasks receive that module with their closure, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(moments)
 
 
-def covariances(
-    records: DataFrame, variables: Mapping[str, Column], keys: Sequence[str] = ()
+def summarise_groups(
+    records: DataFrame, variables: Mapping[str, Column], group: Column
 ) -> DataFrame:
-    """Per group: `n_rows`, and `matrix` with each variable's mean and covariances, in order.
+    """The moments of `variables` for each value of the integer `group`, as `SUMMARY_COLUMNS`."""
+    numbers = [value.cast("double").alias(name) for name, value in variables.items()]
+    rows = records.select(group.cast("bigint").alias("group"), *numbers)
+    in_order = rows.sortWithinPartitions("group")
+    return _merge_across_tasks(in_order.mapInPandas(moments.summarise_rows, SUMMARY_COLUMNS))
+
+
+def _merge_within_tasks(summaries: DataFrame) -> DataFrame:
+    in_order = summaries.sortWithinPartitions("group")
+    return in_order.mapInPandas(moments.merge_summaries, SUMMARY_COLUMNS)
+
+
+def _merge_across_tasks(summaries: DataFrame) -> DataFrame:
+    return _merge_within_tasks(summaries.repartition("group"))
 
-    The aggregation has one group per row of the matrix. That keeps it narrow enough for generated
-    code, which one aggregate per cell would not be.
-    """
-    value = F.col("value")
-    numbers = records.select(*keys, *(v.cast("double").alias(n) for n, v in variables.items()))
-    matrix_row = F.struct(
-        "position",
-        F.avg(value).alias("mean"),
-        (F.min(value) < F.max(value)).alias("varies"),
-        F.array(*(F.covar_pop(value, name) for name in variables)).alias("covariances"),
-    )
-    return (
-        numbers.select("*", F.posexplode(F.array(*variables)).alias("position", "value"))
-        .groupBy(*keys, "position")
-        .agg(F.count("*").alias("n_rows"), matrix_row.alias("row"))
-        .groupBy(*keys, "n_rows")
-        .agg(F.sort_array(F.collect_list("row")).alias("matrix"))
-    )
-
-
-def _overall_moments(records: DataFrame, variables: Mapping[str, Column]) -> Moments | None:
-    summary = covariances(records, variables).first()
-    return Moments.from_rows(summary.n_rows, summary.matrix) if summary else None
+
+def _only_group(summaries: DataFrame) -> Moments | None:
+    rows = summaries.drop("group").collect()
+    return Moments(*rows[0]) if rows else None
 
 
 def correlations(records: DataFrame) -> DataFrame:
     """Pearson's coefficient for each pair of numeric inputs and label; null for a constant one."""
-    variables = {name: F.col(name) for name in (*CONDITIONS, LABEL) if name not in CODED_COLUMNS}
+    variables = {name: F.col(name) for name in NUMBERS if name not in CODED_COLUMNS}
     variables = dict(sorted({**variables, **calendar_parts(F.col("datetime"))}.items()))
-    moments = _overall_moments(records, variables)
+    overall = _only_group(summarise_groups(records, variables, F.lit(0)))
     rows = [
-        (a, b, moments.n_rows, moments.correlation(i, j)) if moments else (a, b, 0, None)
+        (a, b, overall.n_rows, overall.correlation(i, j)) if overall else (a, b, 0, None)
         for (i, a), (j, b) in combinations(enumerate(variables), 2)
     ]
     schema = "column_a string, column_b string, n_rows bigint, correlation double"
@@ -74,33 +69,38 @@ def _fit_variables() -> dict[str, Column]:
     return {**linear_terms(), LABEL: F.col(LABEL)}
 
 
+def _coefficients(overall: Moments | None) -> dict[str, float]:
+    if overall is None:
+        raise NoTrainingRows("no usable rows to fit the linear model on")
+    return dict(zip(["intercept", *linear_terms()], overall.solve().tolist(), strict=True))
+
+
 def fit_coefficients(records: DataFrame) -> dict[str, float]:
     """The intercept and each term's coefficient over usable `records`; 0 for a constant term."""
-    moments = _overall_moments(records, _fit_variables())
-    if moments is None:
-        raise NoTrainingRows("no usable rows to fit the linear model on")
-    return dict(zip(["intercept", *linear_terms()], moments.solve().tolist(), strict=True))
+    return _coefficients(_only_group(summarise_groups(records, _fit_variables(), F.lit(0))))
 
 
 def fit_by_city(records: DataFrame, min_rows: int = MIN_CITY_ROWS) -> DataFrame:
     """One linear fit per city with enough usable rows, measured against the fit over all rows.
 
     The errors are over the city's own rows. `coefficients` maps each term to the city's value.
+    All of it comes from one pass, because the moments of the cities add up to those of the table.
     """
-    shared_fit = fit_coefficients(records)
-    shared = np.array(list(shared_fit.values()))
-
-    @F.pandas_udf("own array<double>, own_rmse double, shared_rmse double, baseline_rmse double")
-    def solve(sizes: pd.Series, matrices: pd.Series) -> pd.DataFrame:
-        cities = map(Moments.from_rows, sizes, matrices)
-        return pd.DataFrame([city.fit_against(shared) for city in cities], columns=range(4))
-
-    terms = F.array(*map(F.lit, shared_fit))
-    return (
-        covariances(records, _fit_variables(), ["city_id"])
-        .where(F.col("n_rows") >= min_rows)
-        .select("city_id", "n_rows", solve("n_rows", "matrix").alias("fit"))
-        .select("city_id", "n_rows", "fit.*")
-        .withColumn("coefficients", F.map_from_arrays(terms, "own"))
-        .drop("own")
-    )
+    cities = materialise(summarise_groups(records, _fit_variables(), F.col("city_id")))
+    pooled = _merge_within_tasks(cities.withColumn("group", F.lit(0).cast("bigint")))
+    shared = _coefficients(_only_group(_merge_across_tasks(pooled)))
+
+    def fit(city_id: int, city: Moments) -> tuple:
+        own = city.solve()
+        rivals = city.rmse(list(shared.values())), city.rmse_of_mean()
+        # The best fit cannot be worse than either of the others, except in the last digit.
+        return city_id, city.n_rows, min(city.rmse(own), *rivals), *rivals, own
+
+    def fit_all(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield pd.DataFrame([fit(*city) for city in read_summaries(batch)])
+
+    errors = "own_rmse double, shared_rmse double, baseline_rmse double"
+    schema = f"city_id bigint, n_rows bigint, {errors}, coefficients array<double>"
+    fits = cities.where(F.col("n_rows") >= min_rows).mapInPandas(fit_all, schema)
+    return fits.withColumn("coefficients", F.map_from_arrays(F.lit(list(shared)), "coefficients"))

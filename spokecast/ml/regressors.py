@@ -1,5 +1,7 @@
 """The four regressors, each fitted as one pipeline with its encoding."""
 
+from math import ceil
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorSlicer
 from pyspark.ml.regression import (
@@ -25,6 +27,13 @@ TREE_MODELS = {
     "tree": (DecisionTreeRegressor, {}),
 }
 
+# Boosting runs every task a hundred times. With fewer rows than this, starting it is most of that.
+MIN_ROWS_PER_TASK = 40_000
+
+# Spark's trees refuse a single row, and a forest can draw an empty sample from a handful. Below
+# these sizes all rows are repeated alike, which favours none of them.
+MIN_TREE_ROWS = {"boosted": 2, "forest": 32, "tree": 2}
+
 
 class NoTrainingRows(ValueError):
     """There is nothing to fit a model on."""
@@ -37,16 +46,25 @@ def fit_model(name: str, records: DataFrame, seed: int = SEED, **params: object)
     """
     if name not in MODEL_NAMES:
         raise ValueError(f"unknown model {name!r}; choose from {', '.join(MODEL_NAMES)}")
-    if records.isEmpty():
+    n_rows = records.count()
+    if not n_rows:
         raise NoTrainingRows(f"no usable rows to fit the {name} model on")
+    records = records.coalesce(ceil(n_rows / MIN_ROWS_PER_TASK))
     if name == "linear":
         regressor = _linear_stages(records, params)
     else:
         estimator, standard = TREE_MODELS[name]
         regressor = [estimator(labelCol=LABEL, seed=seed, **{**TREE_SHAPE, **standard, **params})]
+        records = _repeated(records, ceil(MIN_TREE_ROWS[name] / n_rows))
     return Pipeline(stages=[*feature_stages(), *regressor]).fit(model_inputs(records))
 
 
+def _repeated(records: DataFrame, times: int) -> DataFrame:
+    if times == 1:
+        return records
+    return records.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(times))))
+
+
 def _linear_stages(records: DataFrame, params: dict) -> list:
     # A constant element makes the normal equations singular. Without those Spark solves them
     # exactly; the tight tolerance is for its fallback when elements still depend on each other.

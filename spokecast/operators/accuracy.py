@@ -4,6 +4,8 @@ Each side is reduced to one row per station and time, or per model of those, bef
 No join key can therefore be hot, and no join multiplies rows.
 """
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -48,6 +50,42 @@ def accuracy_by_model(log: DataFrame, history: DataFrame) -> DataFrame:
     )
 
 
+def skill_by_model(
+    log: DataFrame, history: DataFrame, lag: timedelta = timedelta(days=1)
+) -> DataFrame:
+    """Each model's RMSE beside that of simply repeating the station's count from `lag` earlier.
+
+    Both cover the same slots. `skill` is the share of the naive error that the model removes, so a
+    model below 0 is not worth running.
+    """
+    time, count, unknown = F.col("datetime"), F.col(LABEL).cast("double"), F.lit(None)
+
+    def role(at: Column, actual: Column, naive: Column) -> Column:
+        return F.struct(at.alias("datetime"), actual.alias("actual"), naive.alias("naive"))
+
+    # A count is the actual of its own slot and the naive forecast of a later one. A self-join
+    # would find the latest reports twice.
+    roles = F.array(role(time, count, unknown), role(time + lag, unknown, count))
+    counts = (
+        actual_demand(history)
+        .select("station_id", F.inline(roles))
+        .groupBy(*SLOT)
+        .agg(F.max("actual").alias("actual"), F.max("naive").alias("naive"))
+        .dropna()
+    )
+    return (
+        _forecasts(log, "model_name")
+        .join(counts, list(SLOT))
+        .groupBy("model_name")
+        .agg(
+            F.count("*").alias("n_pairs"),
+            root_mean_square(_error()).alias("rmse"),
+            root_mean_square(F.col("naive") - F.col("actual")).alias("naive_rmse"),
+        )
+        .withColumn("skill", 1 - F.try_divide("rmse", "naive_rmse"))
+    )
+
+
 def rank_models_by_city(log: DataFrame, history: DataFrame) -> DataFrame:
     """Rank each city's models by RMSE over the slots that all of them forecast."""
     pairs = _forecasts(log, "model_name").join(_actuals(history, "city_id"), list(SLOT))

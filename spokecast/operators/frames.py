@@ -1,9 +1,9 @@
 """Small DataFrame idioms that the other operators share."""
 
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import reduce
-from operator import or_
+from operator import and_, or_
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,12 +19,18 @@ def any_of(conditions: Iterable[Column]) -> Column:
     return reduce(or_, conditions)
 
 
+def all_of(conditions: Iterable[Column]) -> Column:
+    """True where every one of `conditions` is."""
+    return reduce(and_, conditions)
+
+
 def with_columns_once(frame: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     """Like `withColumns`, but each expression is evaluated exactly once per row.
 
     Catalyst copies a projected expression into every later filter that names it, so a line would
     be parsed again for each check on its fields. It does not look inside a generator, and this
-    one-row generator stays within whole-stage code generation.
+    one-row generator stays within whole-stage code generation. Each call also gets a generated
+    method of its own, which keeps a long parse below the size at which the JVM stops compiling.
     """
     kept = [quoted(name) for name in frame.columns if name not in columns]
     values = F.struct(*(value.alias(name) for name, value in columns.items()))
@@ -38,6 +44,23 @@ def column_values(frame: DataFrame, columns: Sequence[str], keep: Sequence[str]
     return frame.unpivot(list(keep), doubles, "column_name", "value")
 
 
+def summarise_columns(
+    frame: DataFrame,
+    columns: Sequence[str],
+    measures: Callable[[str], Sequence[Column]],
+    keys: Sequence[str] = (),
+) -> DataFrame:
+    """One row per group and column: `keys`, `column_name` and the aggregates `measures(name)`.
+
+    The columns are aggregated side by side, and only the result is turned into rows. That is
+    several times cheaper than aggregating `column_values`, above all for sketches, for which
+    Spark sorts its input.
+    """
+    summaries = [F.struct(F.lit(name).alias("column_name"), *measures(name)) for name in columns]
+    groups = frame.groupBy(*keys).agg(F.array(*summaries).alias("summaries"))
+    return groups.select(*keys, F.inline("summaries"))
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Deal a file scan out over all cores if it has fewer splits than that; never a large one."""
     cores = scan.sparkSession.sparkContext.defaultParallelism

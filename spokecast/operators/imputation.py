@@ -25,15 +25,14 @@ def fill_weather(history: DataFrame) -> DataFrame:
     from reported values only, never from other fills.
     """
     day_no = F.coalesce(F.unix_date(F.col("datetime").cast("date")), F.lit(NO_DAY))
-    readings = [finite_or_null(F.col(name)).cast("double").alias(name) for name in READINGS]
-    reports = (
-        with_time(history)
-        .select("record_id", "city_id", day_no.alias("day_no"), "weather", *readings)
-        .distinct()
-    )
+    readings = {name: finite_or_null(F.col(name)).cast("double") for name in READINGS}
+    history = history.withColumns(readings)
     has_gap = any_of(F.col(name).isNull() for name in FILLED)
-    complete = reports.where(~has_gap).select("record_id", *FILLED, F.lit(0).alias("n_filled"))
+    # Most reports are complete. They need neither their time parsed nor a join.
+    complete = history.where(~has_gap).select("record_id", *FILLED).distinct()
 
+    dated = with_time(history).select("record_id", "city_id", day_no.alias("day_no"), *FILLED)
+    reports = dated.distinct()
     with_fills = salted_join(
         reports.where(has_gap), _fills(reports), ["city_id", "day_no"], spread_by=["record_id"]
     )
@@ -43,7 +42,7 @@ def fill_weather(history: DataFrame) -> DataFrame:
         *(F.coalesce(name, f"{name}_fill").alias(name) for name in FILLED),
         sum(flag.cast("int") for flag in got_one).alias("n_filled"),
     )
-    return complete.unionByName(repaired)
+    return complete.withColumn("n_filled", F.lit(0)).unionByName(repaired)
 
 
 def _fills(reports: DataFrame) -> DataFrame:

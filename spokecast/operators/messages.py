@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from spokecast.functions.datetimes import hour_start, parse_datetime, seconds_between
 from spokecast.functions.numbers import parse_number
 from spokecast.functions.text import decode_utf8
-from spokecast.operators.frames import any_of, column_values, with_columns_once
+from spokecast.operators.frames import any_of, summarise_columns, with_columns_once
 from spokecast.operators.profiling import distinct_estimate
 from spokecast.schema import CODED_COLUMNS, CODES, CONDITIONS, MESSAGES, UNLABELLED_RECORD
 
@@ -110,16 +110,17 @@ def hourly_lag(messages: DataFrame) -> DataFrame:
 
 def daily_profile(messages: DataFrame) -> DataFrame:
     """Per day of intake and condition: size, mean, range and distinct values of usable messages."""
+
+    def measures(name: str) -> list[Column]:
+        value = F.col(name).cast("double")
+        return [
+            F.count("*").alias("n_values"),
+            F.avg(value).alias("mean_value"),
+            F.min(value).alias("min_value"),
+            F.max(value).alias("max_value"),
+            distinct_estimate(value).alias("approx_distinct"),
+        ]
+
     usable = usable_messages(parse_messages(messages))
     dated = usable.withColumn("received_date", F.col("received_at").cast("date"))
-    return (
-        column_values(dated, CONDITIONS, keep=["received_date"])
-        .groupBy("received_date", "column_name")
-        .agg(
-            F.count("*").alias("n_values"),
-            F.avg("value").alias("mean_value"),
-            F.min("value").alias("min_value"),
-            F.max("value").alias("max_value"),
-            distinct_estimate(F.col("value")).alias("approx_distinct"),
-        )
-    )
+    return summarise_columns(dated, CONDITIONS, measures, keys=["received_date"])

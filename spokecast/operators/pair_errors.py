@@ -1,8 +1,9 @@
 """Errors of every forecast against every report of its slot that arrives within a horizon.
 
 Retried forecasts and corrected reports each form pairs of their own, so a slot with many of both
-has a quadratic number of pairs. Ordinary slots, which are small by definition, are joined. The
-pairs of a crowded slot are never formed: their sums are worked out from sums over blocks of time.
+has a quadratic number of pairs. In an ordinary slot, a forecast is joined to a bounded number of
+reports. The pairs of a slot that is crowded with reports are never formed: their sums are worked
+out from sums over blocks of time.
 """
 
 from datetime import timedelta
@@ -17,7 +18,9 @@ from spokecast.operators.skew import salted_join
 from spokecast.schema import LABEL, SLOT
 
 HORIZON = timedelta(days=7)
-CROWDED_SLOT = 256
+
+# The blocks shuffle about forty rows per event. Up to this many reports, joining costs less.
+CROWDED_SLOT = 1_000
 
 DAILY_ERROR_COLUMNS = (
     "model_name string, forecast_date date, n_pairs bigint, rmse double, mae double"
@@ -49,20 +52,20 @@ def daily_pair_errors(
     """Pairs, RMSE and mean absolute error per model and forecast day, from distinct `events`.
 
     A report pairs with a forecast if it arrived from the forecast's writing up to `horizon` later,
-    both ends included. A slot is crowded if it has more than `crowded_slot` events; that number
+    both ends included. A slot is crowded if it has more than `crowded_slot` reports; that number
     only chooses the method and does not change the result.
     """
     span = horizon // timedelta(microseconds=1)
     events = events.withColumn("tick", epoch_micros(F.col("known_at")))
-    crowded = (
-        events.groupBy(*SLOT).agg((F.count("*") > crowded_slot).alias("crowded")).where("crowded")
-    )
+    forecasts, reports = events.where(~_is_report()), events.where(_is_report())
+    crowded = reports.groupBy(*SLOT).count().where(F.col("count") > crowded_slot)
     if crowded.isEmpty():
-        sums = _sums_by_join(events, span)
+        sums = _sums_by_join(forecasts, reports, span)
     else:
-        marked = salted_join(events, crowded, SLOT, spread_by=["event_id"], how="left")
-        sums = _sums_by_join(marked.where(F.col("crowded").isNull()), span).unionByName(
-            _sums_by_blocks(marked.where("crowded"), span)
+        ordinary_reports = salted_join(reports, crowded, SLOT, ["event_id"], "left_anti")
+        crowded_events = salted_join(events, crowded, SLOT, ["event_id"], "left_semi")
+        sums = _sums_by_join(forecasts, ordinary_reports, span).unionByName(
+            _sums_by_blocks(crowded_events, span)
         )
     n_pairs = F.sum("n_pairs")
     return sums.groupBy("model_name", F.col("datetime").cast("date").alias("forecast_date")).agg(
@@ -76,14 +79,11 @@ def _is_report() -> Column:
     return F.col("model_name").isNull()
 
 
-def _sums_by_join(events: DataFrame, span: int) -> DataFrame:
-    reports = events.where(_is_report()).select(
-        *SLOT, F.col("tick").alias("arrival"), F.col("value").alias("actual")
-    )
+def _sums_by_join(forecasts: DataFrame, reports: DataFrame, span: int) -> DataFrame:
+    actuals = reports.select(*SLOT, F.col("tick").alias("arrival"), F.col("value").alias("actual"))
     error = F.col("value") - F.col("actual")
     return (
-        events.where(~_is_report())
-        .join(reports, list(SLOT))
+        salted_join(forecasts, actuals, SLOT, spread_by=["event_id"])
         .where((F.col("arrival") - F.col("tick")).between(0, span))
         .select(
             "model_name",

@@ -4,10 +4,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StringType, StructField
+from pyspark.sql.types import NumericType, StringType
 
 from spokecast.functions.numbers import finite_or_null, is_finite
-from spokecast.operators.frames import column_values, report_frame
+from spokecast.operators.frames import column_values, report_frame, summarise_columns
 from spokecast.schema import quoted
 
 # Quantiles are off by at most one rank in this many.
@@ -41,27 +41,25 @@ def describe_columns(frame: DataFrame) -> DataFrame:
     NaN counts as a value, but the statistics cover finite numbers only. Text columns get neither
     statistics nor a distinct count.
     """
-    summaries = F.array(*(_column_summary(field) for field in frame.schema.fields))
-    return frame.agg(summaries.alias("summaries")).select(F.inline("summaries"))
-
-
-def _column_summary(field: StructField) -> Column:
-    value = F.col(quoted(field.name))
-    number = (value if isinstance(field.dataType, NumericType) else F.lit(None)).cast("double")
-    finite = finite_or_null(number)
-    distinct = F.lit(None) if isinstance(field.dataType, StringType) else distinct_estimate(value)
-    return F.struct(
-        F.lit(field.name).alias("column_name"),
-        F.lit(field.dataType.simpleString()).alias("data_type"),
-        F.count(value).alias("n_values"),
-        F.count_if(value.isNull()).alias("n_nulls"),
-        (F.count(number) - F.count(finite)).alias("n_nonfinite"),
-        F.avg(finite).alias("mean_value"),
-        F.stddev_samp(finite).alias("stddev_value"),
-        F.min(finite).alias("min_value"),
-        F.max(finite).alias("max_value"),
-        distinct.cast("bigint").alias("approx_distinct"),
-    )
+
+    def measures(name: str) -> list[Column]:
+        value, kind = F.col(quoted(name)), frame.schema[name].dataType
+        number = (value if isinstance(kind, NumericType) else F.lit(None)).cast("double")
+        finite = finite_or_null(number)
+        distinct = F.lit(None) if isinstance(kind, StringType) else distinct_estimate(value)
+        return [
+            F.lit(kind.simpleString()).alias("data_type"),
+            F.count(value).alias("n_values"),
+            (F.count("*") - F.count(value)).alias("n_nulls"),
+            (F.count(number) - F.count(finite)).alias("n_nonfinite"),
+            F.avg(finite).alias("mean_value"),
+            F.stddev_samp(finite).alias("stddev_value"),
+            F.min(finite).alias("min_value"),
+            F.max(finite).alias("max_value"),
+            distinct.cast("bigint").alias("approx_distinct"),
+        ]
+
+    return summarise_columns(frame, frame.columns, measures)
 
 
 def describe_groups(frame: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
@@ -69,19 +67,20 @@ def describe_groups(frame: DataFrame, keys: Sequence[str], columns: Sequence[str
 
     Both estimates are sketches that merge across tasks, so a group may be of any size.
     """
-    finite = finite_or_null(F.col("value"))
-    return (
-        column_values(frame, columns, keep=keys)
-        .groupBy(*keys, "column_name")
-        .agg(
-            F.count(finite).alias("n_finite"),
-            F.count_if(finite.isNull()).alias("n_missing"),
-            F.min(finite).alias("min_value"),
-            F.max(finite).alias("max_value"),
-            distinct_estimate(finite).alias("approx_distinct"),
-            F.percentile_approx(finite, 0.5, QUANTILE_ACCURACY).alias("approx_median"),
-        )
-    )
+
+    def measures(name: str) -> list[Column]:
+        value = F.col(name)
+        return [
+            F.count(value).alias("n_finite"),
+            (F.count("*") - F.count(value)).alias("n_missing"),
+            F.min(value).alias("min_value"),
+            F.max(value).alias("max_value"),
+            distinct_estimate(value).alias("approx_distinct"),
+            F.percentile_approx(value, 0.5, QUANTILE_ACCURACY).alias("approx_median"),
+        ]
+
+    finite = {name: finite_or_null(F.col(name)).cast("double") for name in columns}
+    return summarise_columns(frame.withColumns(finite), columns, measures, keys)
 
 
 def suggest_treatments(

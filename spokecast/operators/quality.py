@@ -1,4 +1,4 @@
-"""Finding what is missing, misspelled or shifted in the inputs."""
+"""Finding what is missing, misspelled or implausible in the inputs."""
 
 from collections.abc import Mapping
 from functools import reduce
@@ -7,28 +7,32 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokecast.functions.datetimes import seconds_between, spelling
-from spokecast.functions.numbers import band_start, is_finite
-from spokecast.operators.demand import BAND_WIDTH
-from spokecast.operators.frames import column_values, report_frame
+from spokecast.functions.numbers import is_finite
+from spokecast.operators.latest import actual_demand
 from spokecast.operators.records import (
     column_fault,
     timed_records,
     usable_records,
     with_time_and_text,
 )
-from spokecast.schema import CODED_COLUMNS, CONDITIONS, READINGS, RECORD, UNLABELLED_RECORD
+from spokecast.schema import CODED_COLUMNS, LABEL, RECORD, SLOT, UNLABELLED_RECORD
 
 HOUR_SECONDS = 3600
 
+# A spike exceeds this multiple of the usual count, plus a margin that quiet hours reach by chance.
+SPIKE_FACTOR = 3
+SPIKE_MARGIN = 10
+MIN_SPIKE_PEERS = 3
+
 
 def request_faults(requests: DataFrame, history: DataFrame) -> DataFrame:
     """One row per request and column that would stop it from being scored.
 
     A code is unseen if no usable history row has it, even if it is a valid code.
     """
-    # Usable rows have at most four codes per column, so these sets are tiny.
-    seen = usable_records(history).agg(*(F.collect_set(name).alias(name) for name in CODED_COLUMNS))
-    codes = seen.first().asDict()
+    # Usable rows have four codes per column at most, so there are no more than 16 combinations.
+    seen = usable_records(history).select(*CODED_COLUMNS).distinct().collect()
+    codes = {name: sorted({row[name] for row in seen}) for name in CODED_COLUMNS}
     findings = [
         F.struct(
             F.lit(name).alias("column_name"),
@@ -122,46 +126,20 @@ def _missing_hours(stretch: Column) -> Column:
     return F.ceil(seconds / HOUR_SECONDS) - 1
 
 
-def condition_drift(history: DataFrame, requests: DataFrame) -> DataFrame:
-    """Per condition: how far its finite values in `requests` lie from those in `history`.
+def count_spikes(history: DataFrame) -> DataFrame:
+    """The latest reports whose count lies far above what is usual for their station and hour.
 
-    `distance` is the total variation distance between the two histograms, from 0 to 1, and
-    `n_outside` counts requests beyond the range that the history covers.
+    A report's peers are its station's other reports for the same hour on the same kind of day, and
+    `usual_count` is their mean. It is not its own peer, so a large spike cannot hide itself. Each
+    time occurs once, so the calendar bounds the window however often a station reports again.
     """
-    value, requested = F.col("value"), F.col("requested")
-    values = (
-        column_values(history, CONDITIONS)
-        .withColumn("requested", F.lit(False))
-        .unionByName(column_values(requests, CONDITIONS).withColumn("requested", F.lit(True)))
-        .where(is_finite(value))
-    )
-    # One row per condition, here and in `shifts`.
-    totals = F.broadcast(
-        values.groupBy("column_name").agg(
-            F.count_if(~requested).alias("n_history"),
-            F.count_if(requested).alias("n_requests"),
-            F.avg(F.when(~requested, value)).alias("history_mean"),
-            F.avg(F.when(requested, value)).alias("request_mean"),
-            F.min(F.when(~requested, value)).alias("lowest"),
-            F.max(F.when(~requested, value)).alias("highest"),
-        )
-    )
-    binned = F.when(F.col("column_name").isin(*READINGS), band_start(value, BAND_WIDTH))
-    outside = requested & ~value.between(F.col("lowest"), F.col("highest"))
-    history_share = F.try_divide(F.count_if(~requested), F.max("n_history"))
-    request_share = F.try_divide(F.count_if(requested), F.max("n_requests"))
-    shifts = (
-        values.join(totals, "column_name")
-        .groupBy("column_name", binned.otherwise(value))
-        .agg(F.abs(history_share - request_share).alias("gap"), F.count_if(outside).alias("n"))
-        .where(F.col("gap").isNotNull())
-        .groupBy("column_name")
-        .agg(F.least(F.sum("gap") / 2, F.lit(1.0)).alias("distance"), F.sum("n").alias("n_outside"))
-    )
+    count = F.col(LABEL)
+    alike = Window.partitionBy("station_id", "workingday", F.hour("datetime"))
+    n_peers = F.count("*").over(alike) - 1
+    usual = F.try_divide(F.sum(count).over(alike) - count, n_peers)
     return (
-        report_frame(history.sparkSession, zip(CONDITIONS), "column_name string")
-        .join(totals, "column_name", "left")
-        .join(F.broadcast(shifts), "column_name", "left")
-        .drop("lowest", "highest")
-        .fillna(0, ["n_history", "n_requests"])
+        actual_demand(history, "city_id", "workingday")
+        .select("city_id", *SLOT, LABEL, n_peers.alias("n_peers"), usual.alias("usual_count"))
+        .where(F.col("n_peers") >= MIN_SPIKE_PEERS)
+        .where(count > SPIKE_FACTOR * F.col("usual_count") + SPIKE_MARGIN)
     )

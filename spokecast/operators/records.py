@@ -1,7 +1,7 @@
 """Turning raw records into ones that a model can use, and saying why the others are not.
 
 A record is usable if its datetime is readable, its season and weather are known codes, and none
-of its numbers is null, NaN or infinite.
+of its numbers is null, NaN or infinite. The label is checked if it is there.
 """
 
 from collections.abc import Collection, Mapping
@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 
 from spokecast.functions.datetimes import calendar_parts, parse_datetime
 from spokecast.functions.numbers import is_finite
-from spokecast.operators.frames import with_columns_once
-from spokecast.schema import CODED_COLUMNS, CODES, RECORD
+from spokecast.operators.frames import all_of, with_columns_once
+from spokecast.schema import CODED_COLUMNS, CODES, NUMBERS, RECORD
+
+Codes = Mapping[str, Collection[int]]
 
 KNOWN_CODES = dict.fromkeys(CODED_COLUMNS, CODES)
 
@@ -22,9 +24,9 @@ def with_time(records: DataFrame) -> DataFrame:
     return with_columns_once(records, {"datetime": parse_datetime(F.col("datetime"))})
 
 
-def timed_records(records: DataFrame) -> DataFrame:
-    """The records with a readable datetime, parsed."""
-    return with_time(records).where(F.col("datetime").isNotNull())
+def with_time_and_text(records: DataFrame) -> DataFrame:
+    """Parse `datetime`, keeping what was written as `datetime_text`."""
+    return with_time(records.withColumn("datetime_text", F.col("datetime")))
 
 
 def with_calendar_parts(records: DataFrame) -> DataFrame:
@@ -32,46 +34,45 @@ def with_calendar_parts(records: DataFrame) -> DataFrame:
     return records.withColumns(calendar_parts(F.col("datetime")))
 
 
-def with_time_and_text(records: DataFrame) -> DataFrame:
-    """Parse `datetime`, keeping what was written as `datetime_text`."""
-    return with_time(records.withColumn("datetime_text", F.col("datetime")))
+def timed_records(records: DataFrame) -> DataFrame:
+    """The records with a readable datetime, parsed."""
+    return with_time(records).where(F.col("datetime").isNotNull())
 
 
-def column_fault(name: str, codes: Mapping[str, Collection[int]] = KNOWN_CODES) -> Column:
-    """What is wrong with one record column after `with_time_and_text`; null if nothing is."""
-    value = F.col(name)
-    if name == "datetime":
-        return F.when(F.col("datetime_text").isNull(), "missing").when(value.isNull(), "unreadable")
-    fault = F.when(value.isNull(), "missing")
-    if name in codes:
-        return fault.when(~value.isin(list(codes[name])), "unseen_code")
-    return fault.when(~is_finite(value), "not_finite")
+def untimed_records(records: DataFrame) -> DataFrame:
+    """The records that `timed_records` leaves out, as they came in, with a `reason`."""
+    return _faulty_in(records, ["datetime"])
 
 
-def check_records(records: DataFrame) -> DataFrame:
-    """Parse the records and add `reason`: the first fault, such as "temp: missing", or null.
+def usable_records(records: DataFrame) -> DataFrame:
+    """The usable records, with `datetime` parsed. Repeated rows stay."""
+    checks = [_is_sound(name, KNOWN_CODES) for name in NUMBERS if name in records.columns]
+    return timed_records(records.where(all_of(checks)))
 
-    The label is checked if it is there. `accepted` and `rejected` split the result.
-    """
-    faults = [
-        F.concat(F.lit(f"{name}: "), column_fault(name))
-        for name in RECORD
-        if name in records.columns
-    ]
-    return with_time_and_text(records).withColumn("reason", F.coalesce(*faults))
 
+def unusable_records(records: DataFrame) -> DataFrame:
+    """The other records, as they came in. `reason` is the first fault, such as "temp: missing"."""
+    return _faulty_in(records, [name for name in RECORD if name in records.columns])
 
-def accepted(checked: DataFrame) -> DataFrame:
-    """The usable rows of `check_records`, with `datetime` parsed."""
-    return checked.where(F.col("reason").isNull()).drop("reason", "datetime_text")
 
+def column_fault(name: str, codes: Codes = KNOWN_CODES) -> Column:
+    """What is wrong with one record column after `with_time_and_text`; null if nothing is."""
+    value = F.col(name)
+    if name == "datetime":
+        return F.when(F.col("datetime_text").isNull(), "missing").when(value.isNull(), "unreadable")
+    fault = "unseen_code" if name in codes else "not_finite"
+    return F.when(value.isNull(), "missing").when(~_is_sound(name, codes), fault)
 
-def rejected(checked: DataFrame) -> DataFrame:
-    """The other rows of `check_records`, as they came in, with their `reason`."""
-    faulty = checked.where(F.col("reason").isNotNull())
-    return faulty.withColumn("datetime", F.col("datetime_text")).drop("datetime_text")
 
+def _is_sound(name: str, codes: Codes) -> Column:
+    return F.col(name).isin(list(codes[name])) if name in codes else is_finite(F.col(name))
 
-def usable_records(records: DataFrame) -> DataFrame:
-    """The usable records, with `datetime` parsed. Repeated rows stay."""
-    return accepted(check_records(records))
+
+def _faulty_in(records: DataFrame, columns: Collection[str]) -> DataFrame:
+    reason = F.coalesce(*(F.concat(F.lit(f"{name}: "), column_fault(name)) for name in columns))
+    return (
+        with_columns_once(with_time_and_text(records), {"reason": reason})
+        .where(F.col("reason").isNotNull())
+        .withColumn("datetime", F.col("datetime_text"))
+        .drop("datetime_text")
+    )

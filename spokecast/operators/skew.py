@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-ROWS_PER_TASK = 1_000_000
+ROWS_PER_SALT = 10_000
+MAX_SALTS = 50_000
 MAX_SALTED_KEYS = 100_000
 
 
@@ -15,27 +16,27 @@ def salted_join(
     keys: Sequence[str],
     spread_by: Sequence[str],
     how: str = "inner",
-    rows_per_task: int = ROWS_PER_TASK,
+    rows_per_salt: int = ROWS_PER_SALT,
 ) -> DataFrame:
     """`rows.join(lookup, keys, how)`, with each hot key of `rows` split over many tasks.
 
     Adaptive execution does not split a skewed join whose other side comes straight from an
-    aggregation, and that is where lookups come from. So a key with more than `rows_per_task` rows
-    gets one salt per that many, its rows pick a salt by hashing `spread_by`, and only its lookup
-    rows are copied. The broadcast list holds the `MAX_SALTED_KEYS` largest keys at most; any other
-    key is joined unsalted and has less than one in that many of the rows.
+    aggregation, and that is where lookups come from. So a key gets one salt per `rows_per_salt`
+    rows, its rows pick a salt by hashing `spread_by`, and only its lookup rows are copied. The
+    broadcast list holds the `MAX_SALTED_KEYS` largest keys at most; any other key is joined
+    unsalted and has less than one in that many of the rows.
 
     `how` is an inner, left, left semi or left anti join. The result does not depend on the salts.
     """
     keys = list(keys)
     hot_keys = F.broadcast(
         rows.groupBy(*keys)
-        .agg(F.ceil(F.count("*") / rows_per_task).alias("_salts"))
+        .agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts"))
         .where(F.col("_salts") > 1)
         .orderBy(F.desc("_salts"), *keys)
         .limit(MAX_SALTED_KEYS)
     )
-    salts = F.coalesce("_salts", F.lit(1))
+    salts = F.least(F.coalesce("_salts", F.lit(1)), F.lit(MAX_SALTS))
     salted_rows = rows.join(hot_keys, keys, "left").select(
         *rows.columns, F.pmod(F.xxhash64(*spread_by), salts).alias("_salt")
     )

@@ -13,7 +13,7 @@ from spokecast.functions.numbers import parse_number
 from spokecast.functions.text import ascii_lower, csv_fields, without_byte_order_mark
 from spokecast.operators.frames import with_columns_once
 from spokecast.operators.skew import salted_join
-from spokecast.schema import LABEL, RECORD
+from spokecast.schema import NUMBERS, RECORD, UNLABELLED_RECORD
 
 # Files in the training folder need the label; files in any other folder do not.
 TRAINING_FOLDER, SCORING_FOLDER = "train", "test"
@@ -22,87 +22,96 @@ TRAINING_FOLDER, SCORING_FOLDER = "train", "test"
 TYPE_BITS = {"int": 1, "bigint": 2, "double": 4, "timestamp": 8}
 
 
-def describe_header(folder: Column, line_no: Column, line_text: Column) -> Column:
-    """The `header` struct that tells how to read a file's other lines, from its first line.
+def describe_headers(headers: DataFrame) -> DataFrame:
+    """Add how to read a file's other lines to its `folder`, `header_no` and `header_text`.
 
-    `positions` holds each record column's place counting from 1: 0 if the header lacks the column,
-    and null if the folder does not need it.
+    `names` are the header's fields as written. `positions` holds the place of each record column
+    that the folder needs, in record order and counting from 0; it is -1 for `missing_columns`.
     """
-    text = without_byte_order_mark(line_text)
-    names = csv_fields(ascii_lower(text))
-    positions = F.transform(
-        F.array(*map(F.lit, RECORD)),
-        lambda name: F.when(
-            (name != LABEL) | (folder == TRAINING_FOLDER), F.array_position(names, name).cast("int")
-        ),
+    text = without_byte_order_mark(F.col("header_text"))
+    known = csv_fields(ascii_lower(text))
+    trains = F.col("folder") == TRAINING_FOLDER
+    needed = F.when(trains, F.lit(list(RECORD))).otherwise(F.lit(list(UNLABELLED_RECORD)))
+    positions = F.transform(needed, lambda name: F.array_position(known, name).cast("int") - 1)
+    return headers.withColumns(
+        {
+            "header_text": text,
+            "names": csv_fields(text),
+            "positions": positions,
+            "missing_columns": F.array_join(F.array_except(needed, known), ","),
+        }
     )
-    return F.struct(
-        folder.alias("folder"),
-        line_no.alias("line_no"),
-        text.alias("text"),
-        F.size(names).alias("width"),
-        positions.alias("positions"),
-    ).alias("header")
-
-
-def file_headers(lines: DataFrame) -> DataFrame:
-    """`file_id` and `header` of each file in a table of lines; the lowest line is the header."""
-    top = F.min(F.struct("line_no", "folder", "line_text")).alias("top")
-    header = describe_header(F.col("top.folder"), F.col("top.line_no"), F.col("top.line_text"))
-    return lines.groupBy("file_id").agg(top).select("file_id", header)
 
 
 def with_headers(lines: DataFrame) -> DataFrame:
-    """`file_id`, `line_no`, `line_text` and `header` for each row of a table of lines."""
+    """Each row of a table of lines with `describe_headers` of its file's lowest line."""
+    top = F.struct(
+        F.col("line_no").alias("header_no"), "folder", F.col("line_text").alias("header_text")
+    )
+    headers = lines.groupBy("file_id").agg(F.min(top).alias("top")).select("file_id", "top.*")
     texts = lines.select("file_id", "line_no", "line_text")
-    return salted_join(texts, file_headers(lines), ["file_id"], spread_by=["line_no"])
+    return salted_join(texts, describe_headers(headers), ["file_id"], spread_by=["line_no"])
+
+
+def _is_header() -> Column:
+    return F.col("line_no") == F.col("header_no")
+
+
+def _has_header_width() -> Column:
+    return F.array_size("fields") == F.array_size("names")
 
 
 def _with_fields(headed_lines: DataFrame) -> DataFrame:
     """Add `fields`, which is null for the header, its copies and blank lines."""
     text = without_byte_order_mark(F.col("line_text"))
-    is_data = (F.trim(text) != "") & (text != F.col("header.text"))
+    is_data = (F.trim(text) != "") & (text != F.col("header_text"))
     return with_columns_once(headed_lines, {"fields": F.when(is_data, csv_fields(text))})
 
 
+def _with_record(cut_lines: DataFrame) -> DataFrame:
+    """Add each record column twice: as written in `<name>_text`, and typed."""
+    texts = {
+        f"{name}_text": F.get("fields", F.get("positions", place))
+        for place, name in enumerate(RECORD)
+    }
+    values = {name: parse_number(F.col(f"{name}_text"), RECORD[name]) for name in NUMBERS}
+    values["datetime"] = F.when(F.col("datetime_text") != "", F.col("datetime_text"))
+    return with_columns_once(with_columns_once(cut_lines, texts), values)
+
+
+def _malformation() -> Column:
+    """What is wrong with the fields of a data line; null if nothing is, and for other lines."""
+    fault = F.when(~_has_header_width(), "wrong number of fields")
+    for name in NUMBERS:
+        unreadable = F.col(name).isNull() & (F.col(f"{name}_text") != "")
+        fault = fault.when(unreadable, f"{name}: bad_number")
+    return fault
+
+
 def classify_lines(headed_lines: DataFrame) -> DataFrame:
     """Give each line its typed record, a `status` and, if it is set aside, a `reason`.
 
     The status is `header`; `skipped` for a blank line or a copy of the header; `refused` if the
     file lacks a needed column; `malformed` for a wrong number of fields or a number that cannot be
     read; else `loadable`. Empty fields become null. Datetimes and codes are not checked here.
+    Only the lines that are set aside keep their `line_text`.
     """
-    positions = {name: F.col("header.positions")[at] for at, name in enumerate(RECORD)}
-    texts = {name: F.get("fields", position - 1) for name, position in positions.items()}
-    values = {
-        name: F.when(text != "", text) if name == "datetime" else parse_number(text, RECORD[name])
-        for name, text in texts.items()
-    }
-    missing = F.concat_ws(",", *(F.when(place == 0, name) for name, place in positions.items()))
-    malformed = F.coalesce(
-        F.when(F.size("fields") != F.col("header.width"), "wrong number of fields"),
-        *(
-            F.when(F.col(name).isNull() & (text != ""), f"{name}: bad_number")
-            for name, text in texts.items()
-        ),
-    )
-    refused = F.array_contains("header.positions", 0)
+    missing, fault = F.col("missing_columns"), F.col("fault")
     status = (
-        F.when(F.col("line_no") == F.col("header.line_no"), "header")
+        F.when(_is_header(), "header")
         .when(F.col("fields").isNull(), "skipped")
-        .when(refused, "refused")
-        .when(malformed.isNotNull(), "malformed")
+        .when(missing != "", "refused")
+        .when(fault.isNotNull(), "malformed")
         .otherwise("loadable")
     )
-    reason = F.when(refused, F.concat(F.lit("header lacks "), missing)).when(
-        F.col("fields").isNotNull(), malformed
-    )
-    return with_columns_once(_with_fields(headed_lines), values).select(
+    reason = F.when(missing != "", F.concat(F.lit("header lacks "), missing)).otherwise(fault)
+    records = _with_record(_with_fields(headed_lines))
+    return with_columns_once(records, {"fault": _malformation()}).select(
         "file_id",
         "line_no",
-        "header.folder",
-        "line_text",
-        missing.alias("missing_columns"),
+        "folder",
+        missing,
+        F.when(reason.isNotNull(), F.col("line_text")).alias("line_text"),
         status.alias("status"),
         reason.alias("reason"),
         *RECORD,
@@ -139,37 +148,30 @@ def infer_schemas(headed_lines: DataFrame) -> DataFrame:
     a string column.
     """
     field = F.col("field")
-    tallies = (
+    # The header takes part with null fields, so that a file without data still lists its columns.
+    cells = (
         _with_fields(headed_lines)
-        .where(F.size("fields") == F.col("header.width"))
-        .select("file_id", F.posexplode("fields").alias("position", "field"))
-        .groupBy("file_id", "position")
-        .agg(
-            F.count_if(field != "").alias("n_values"),
-            F.count_if(field == "").alias("n_empty"),
-            F.bit_and(F.when(field != "", _fitting_types(field))).alias("fits"),
-        )
+        .where(_is_header() | _has_header_width())
+        .select("file_id", "fields", F.posexplode("names").alias("place", "column_name"))
+        .withColumns({"column_no": F.col("place") + 1, "field": F.get("fields", "place")})
     )
-    names = headed_lines.where(F.col("line_no") == F.col("header.line_no")).select(
-        "file_id", F.posexplode(csv_fields(F.col("header.text"))).alias("position", "column_name")
-    )
-    fitting = [F.when(F.col("fits").bitwiseAND(bit) > 0, kind) for kind, bit in TYPE_BITS.items()]
-    return names.join(tallies, ["file_id", "position"], "left").select(
-        "file_id",
-        (F.col("position") + 1).alias("column_no"),
-        "column_name",
+    fits = F.bit_and(F.when(field != "", _fitting_types(field)))
+    fitting = [F.when(fits.bitwiseAND(bit) > 0, kind) for kind, bit in TYPE_BITS.items()]
+    return cells.groupBy("file_id", "column_no", "column_name").agg(
         F.coalesce(*fitting, F.lit("string")).alias("data_type"),
-        F.coalesce("n_values", F.lit(0)).alias("n_values"),
-        F.coalesce("n_empty", F.lit(0)).alias("n_empty"),
+        F.count_if(field != "").alias("n_values"),
+        F.count_if(field == "").alias("n_empty"),
     )
 
 
 def _fitting_types(field: Column) -> Column:
     as_int, as_bigint, as_double, as_timestamp = TYPE_BITS.values()
-    return (
-        F.when(parse_number(field, "int").isNotNull(), as_int | as_bigint | as_double)
-        .when(parse_number(field, "bigint").isNotNull(), as_bigint | as_double)
-        .when(parse_number(field, "double").isNotNull(), as_double)
-        .when(is_year_first(field), as_timestamp)
-        .otherwise(0)
+    whole = parse_number(field, "bigint")
+    # Null unless the field is a bigint, so the slower checks run for the other fields only.
+    as_whole = whole.between(-(2**31), 2**31 - 1).cast("int") * as_int + (as_bigint | as_double)
+    return F.coalesce(
+        as_whole,
+        F.when(parse_number(field, "double").isNotNull(), as_double),
+        F.when(is_year_first(field), as_timestamp),
+        F.lit(0),
     )

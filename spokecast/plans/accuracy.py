@@ -31,6 +31,25 @@ GROUP BY model_name
 """
 
 
+@returns("model_name string, n_pairs bigint, rmse double, naive_rmse double, skill double")
+def forecast_skill(spark: SparkSession, tables: str) -> DataFrame:
+    """Tell whether each model beats simply repeating the station's count of the day before."""
+    return accuracy.skill_by_model(forecast_log(spark, tables), rental_history(spark, tables))
+
+
+FORECAST_SKILL_SQL = f"""
+SELECT model_name, count(*) AS n_pairs, sqrt(avg((forecast.count - actual.count) ^ 2)) AS rmse,
+    sqrt(avg((earlier.count::DOUBLE - actual.count) ^ 2)) AS naive_rmse,
+    1 - rmse / nullif(naive_rmse, 0) AS skill
+FROM {_FORECASTS_PER_MODEL} forecast
+JOIN {sql.ACTUALS} actual USING (station_id, datetime)
+JOIN {sql.ACTUALS} earlier
+    ON earlier.station_id = actual.station_id
+    AND earlier.datetime = actual.datetime - INTERVAL 1 DAY
+GROUP BY model_name
+"""
+
+
 @returns("city_id bigint, model_name string, n_slots bigint, rmse double, place int")
 def best_model_per_city(spark: SparkSession, tables: str) -> DataFrame:
     """Rank each city's models on equal terms: over the station times that all of them forecast."""

@@ -1,7 +1,5 @@
 """Queries that build a stored table from increments, replaying some of them on the way."""
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +7,7 @@ from spokecast.jobs import incremental
 from spokecast.operators.splits import cut_points, increments
 from spokecast.plans import sql_fragments as sql
 from spokecast.plans.catalog import CONDITION_COLUMNS, returns
-from spokecast.plans.rehearsal import fresh_settings
+from spokecast.plans.rehearsal import fresh_settings, new_table_name
 from spokecast.schema import FORECAST_LOG, ddl
 from spokecast.sources.tables import forecast_log, rental_history
 
@@ -71,7 +69,7 @@ FROM {sql.latest_forecasts_by("station_id, datetime")}
 @returns(ddl(FORECAST_LOG))
 def append_forecast_batches(spark: SparkSession, tables: str) -> DataFrame:
     """Deliver the log's batches to a new relational table in two runs, and repeat the second."""
-    settings, name = fresh_settings(spark, "batches"), f"batches_{uuid.uuid4().hex[:12]}"
+    settings, name = fresh_settings(spark, "batches"), new_table_name("batches")
     earlier, later = increments(forecast_log(spark, tables), "written_at", 2)
     for attempts in (earlier, later, later):
         table = incremental.deliver_batches(attempts, settings, name)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from spokecast.concurrency import run_together
 from spokecast.jobs import training
-from spokecast.ml import explain, least_squares, selection
+from spokecast.ml import calibration, explain, least_squares, selection
 from spokecast.ml.evaluation import Holdout, Trial, training_table
 from spokecast.ml.regressors import TREE_MODELS, fit_model, with_forecast
 from spokecast.operators.frames import report_frame, spread
@@ -133,11 +133,22 @@ def city_linear_models(spark: SparkSession, tables: str) -> DataFrame:
     return fresh_settings(spark, "city-models").table("city_models").replace(fits)
 
 
+@returns(
+    "station_id bigint, n_train bigint, n_test bigint",
+    "factor double, shared_rmse double, scaled_rmse double",
+)
+def station_demand_factors(spark: SparkSession, tables: str) -> DataFrame:
+    """Scale the shared boosted model to each station's size; store the factors and their gain."""
+    sided = with_stable_side(rental_history(spark, tables))
+    holdout = Holdout.by_side(training_table(sided, "station_id", "side"))
+    factors = calibration.station_factors(fit_model("boosted", holdout.train), holdout.records)
+    return fresh_settings(spark, "station-factors").table("station_factors").replace(factors)
+
+
 @returns("node_no int, feature string, threshold double, n_rows bigint, mean_count double")
 def decision_tree_rules(spark: SparkSession, tables: str) -> DataFrame:
     """Fit one regression tree, and list its nodes as rules that explain the demand pattern."""
-    tree = fit_model("tree", training_table(rental_history(spark, tables)))
-    return explain.tree_rules(spark, tree)
+    return explain.tree_rules(training_table(rental_history(spark, tables)))
 
 
 @returns("model_name string, feature string, importance double, place int")

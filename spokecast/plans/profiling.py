@@ -5,14 +5,14 @@ from pyspark.sql import functions as F
 
 from spokecast.jobs.explore import explore
 from spokecast.ml.least_squares import correlations
-from spokecast.operators import profiling, quality
+from spokecast.operators import drift, profiling, quality
 from spokecast.operators.frames import spread
 from spokecast.operators.messages import datetime_text
 from spokecast.operators.records import usable_records
 from spokecast.plans import sql_fragments as sql
 from spokecast.plans.catalog import returns
 from spokecast.plans.rehearsal import fresh_settings, through_csv
-from spokecast.schema import CONDITIONS, HISTORY, LABEL, RECORD
+from spokecast.schema import CONDITIONS, HISTORY, NUMBERS
 from spokecast.sources.tables import feed_messages, forecast_requests, rental_history
 
 
@@ -35,7 +35,7 @@ def explore_history(spark: SparkSession, tables: str) -> DataFrame:
 def profile_by_city(spark: SparkSession, tables: str) -> DataFrame:
     """Profile every number per city, to spot a city whose sensors or exports have gone wrong."""
     history = spread(rental_history(spark, tables))
-    return profiling.describe_groups(history, ["city_id"], [*CONDITIONS, LABEL])
+    return profiling.describe_groups(history, ["city_id"], NUMBERS)
 
 
 @returns("column_name string, n_levels bigint, treatment string, levels array<double>")
@@ -165,7 +165,7 @@ def missing_value_patterns(spark: SparkSession, tables: str) -> DataFrame:
 
 
 _MISSING_NUMBERS = ", ".join(
-    f"CASE WHEN isfinite({name}::DOUBLE) IS NOT TRUE THEN '{name}' END" for name in list(RECORD)[1:]
+    f"CASE WHEN isfinite({name}::DOUBLE) IS NOT TRUE THEN '{name}' END" for name in NUMBERS
 )
 
 MISSING_VALUE_PATTERNS_SQL = f"""
@@ -196,13 +196,33 @@ WHERE next_seen > last_seen + INTERVAL 1 HOUR
 """
 
 
+@returns(
+    "city_id bigint, station_id bigint, datetime timestamp_ntz, count int",
+    "n_peers bigint, usual_count double",
+)
+def demand_spikes(spark: SparkSession, tables: str) -> DataFrame:
+    """List counts far above their station's usual for that hour; they distort a squared error."""
+    return quality.count_spikes(rental_history(spark, tables))
+
+
+DEMAND_SPIKES_SQL = f"""
+SELECT city_id, station_id, datetime, count, count(*) OVER peers AS n_peers,
+    avg(count) OVER peers AS usual_count
+FROM {sql.ACTUALS}
+WINDOW peers AS (
+    PARTITION BY station_id, workingday, hour(datetime)
+    ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING EXCLUDE CURRENT ROW)
+QUALIFY n_peers >= 3 AND count > 3 * usual_count + 10
+"""
+
+
 @returns(
     "column_name string, n_history bigint, n_requests bigint",
     "history_mean double, request_mean double, distance double, n_outside bigint",
 )
 def scoring_input_drift(spark: SparkSession, tables: str) -> DataFrame:
     """Measure how far the requested conditions lie from those that the model learned on."""
-    return quality.condition_drift(rental_history(spark, tables), forecast_requests(spark, tables))
+    return drift.condition_drift(rental_history(spark, tables), forecast_requests(spark, tables))
 
 
 SCORING_INPUT_DRIFT_SQL = f"""

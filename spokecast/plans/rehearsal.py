@@ -1,5 +1,6 @@
 """Running a job on stored tables, away from its real inputs and outputs."""
 
+import uuid
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import replace
@@ -23,16 +24,23 @@ StreamJob = Callable[[DataFrame, Settings, StreamRun], StreamingQuery]
 def fresh_settings(spark: SparkSession, label: str) -> Settings:
     """Settings whose locations are all new.
 
-    The database is the one that the environment names. Failing that, a session in one JVM gets an
-    embedded database; executors of a cluster could not open it, so there the tables are Parquet.
+    If the environment names a database, forecasts go to a new table there. Failing that, a session
+    in one JVM gets an embedded database; executors of a cluster could not open it, so there the
+    relational tables are Parquet.
     """
-    home = new_workspace(spark, label)
-    database = Database.from_environment()
-    one_jvm = spark.sparkContext.master.partition("[")[0] == "local"
-    if database is None and one_jvm and (local_home := Folder(spark, home).local_path()):
-        database = Database.embedded(spark, f"{local_home}/database")
     # A replayed increment spans months, where a live one spans hours.
-    return Settings(spark, home, database=database, period="month")
+    settings = Settings(spark, new_workspace(spark, label), period="month")
+    if shared := Database.from_environment():
+        return replace(settings, database=shared, predictions_name=new_table_name("predictions"))
+    one_jvm = spark.sparkContext.master.partition("[")[0] == "local"
+    if one_jvm and (local_home := Folder(spark, settings.home).local_path()):
+        return replace(settings, database=Database.embedded(spark, f"{local_home}/database"))
+    return settings
+
+
+def new_table_name(label: str) -> str:
+    """A name that no other table in a shared database has."""
+    return f"{label}_{uuid.uuid4().hex[:12]}"
 
 
 def through_csv(rows: DataFrame, types: Mapping[str, str], settings: Settings) -> DataFrame:
@@ -49,13 +57,16 @@ class PlannedFailure(Exception):
 class Replay:
     """Feeds a stored table to a streaming job through a folder topic, in about `batches` batches.
 
-    All runs of one replay share a checkpoint, so each continues where the one before it stopped.
+    All runs of one replay belong to one consumer `group`, whose progress is kept in a checkpoint,
+    so each continues where the one before it stopped.
     """
 
-    def __init__(self, backlog: DataFrame, settings: Settings, batches: int = 3):
+    def __init__(
+        self, backlog: DataFrame, settings: Settings, batches: int = 3, group: str = "replay"
+    ):
         self.backlog, self.settings = backlog, settings
         self.topic = FolderTopic.sized_for(backlog, settings.path("topic"), batches)
-        self.run = StreamRun(settings.path("checkpoint"), drain=True)
+        self.run = StreamRun(settings.checkpoint(group), drain=True)
 
     def play(self, job: StreamJob) -> None:
         """Publish the whole backlog and run `job` until it has taken all of it."""

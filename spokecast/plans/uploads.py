@@ -11,7 +11,7 @@ from spokecast.operators.uploads import SCORING_FOLDER, TRAINING_FOLDER
 from spokecast.plans import sql_fragments as sql
 from spokecast.plans.catalog import CONDITION_COLUMNS, returns
 from spokecast.plans.rehearsal import fresh_settings
-from spokecast.schema import CONDITIONS, LABEL, RECORD
+from spokecast.schema import CONDITIONS, NUMBERS, RECORD
 from spokecast.sources.tables import upload_lines
 from spokecast.sources.upload_files import restore_files, stream_raw_lines
 from spokecast.streaming.intake import SCORING_FILES, start_loading_files
@@ -33,14 +33,13 @@ _HEADED_LINES = r"""(
     FROM lines line JOIN headers header USING (file_id)
 )"""
 
-_NUMBERS = (*CONDITIONS, LABEL)
 _FIELD_TEXTS = ", ".join(
     f"CASE WHEN '{name}' IN needed THEN nullif(fields[list_position(known, '{name}')], '') END"
     f" AS {name}_text"
     for name in RECORD
 )
-_FIELD_VALUES = ", ".join(f"{sql.number_of(f'{n}_text', RECORD[n])} AS {n}" for n in _NUMBERS)
-_BAD_NUMBER = " OR ".join(f"({name}_text IS NOT NULL AND {name} IS NULL)" for name in _NUMBERS)
+_FIELD_VALUES = ", ".join(f"{sql.number_of(f'{n}_text', RECORD[n])} AS {n}" for n in NUMBERS)
+_BAD_NUMBER = " OR ".join(f"({name}_text IS NOT NULL AND {name} IS NULL)" for name in NUMBERS)
 
 _CLASSIFIED_LINES = f"""(
     WITH named AS (
@@ -65,7 +64,7 @@ _CLASSIFIED_LINES = f"""(
 
 def _lines_in(folder: str, spark: SparkSession, tables: str) -> DataFrame:
     lines = uploads.with_headers(upload_lines(spark, tables))
-    return lines.where(F.col("header.folder") == folder)
+    return lines.where(F.col("folder") == folder)
 
 
 @returns("file_id bigint, line_no bigint, datetime string", CONDITION_COLUMNS, "count int")
@@ -78,7 +77,7 @@ def load_training_files(spark: SparkSession, tables: str) -> DataFrame:
 
 
 TRAINING_FILE_RECORDS_SQL = f"""
-SELECT file_id, line_no, datetime_text AS datetime, {", ".join(_NUMBERS)}
+SELECT file_id, line_no, datetime_text AS datetime, {", ".join(NUMBERS)}
 FROM {_CLASSIFIED_LINES} WHERE folder = 'train' AND status = 'loadable'
 """
 
@@ -87,7 +86,7 @@ FROM {_CLASSIFIED_LINES} WHERE folder = 'train' AND status = 'loadable'
 def load_scoring_files(spark: SparkSession, tables: str) -> DataFrame:
     """Let the scoring uploads arrive in a watched folder over two runs; each file loads once."""
     settings = fresh_settings(spark, "load-scoring")
-    inbox, run = settings.path("inbox"), StreamRun(settings.path("checkpoint"), drain=True)
+    inbox, run = settings.path("inbox"), StreamRun(settings.checkpoint("inbox"), drain=True)
     with cached(_lines_in(SCORING_FOLDER, spark, tables)) as lines:
         for arrivals in increments(lines, "file_id", 2):
             restore_files(arrivals, inbox)

@@ -23,6 +23,7 @@ RECORD = {
 UNLABELLED_RECORD = {name: kind for name, kind in RECORD.items() if name != LABEL}
 
 CONDITIONS = tuple(name for name in UNLABELLED_RECORD if name != "datetime")
+NUMBERS = (*CONDITIONS, LABEL)
 CATEGORIES = ("season", "holiday", "workingday", "weather")
 READINGS = ("temp", "atemp", "humidity", "windspeed")
 CALENDAR_PARTS = ("year", "month", "day", "hour", "minute")

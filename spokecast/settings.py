@@ -35,6 +35,10 @@ class Settings:
     def path(self, name: str) -> str:
         return f"{self.home}/{name}"
 
+    def checkpoint(self, consumer: str) -> str:
+        """Where the stream called `consumer` keeps its progress."""
+        return self.path(f"checkpoints/{consumer}")
+
     def models(self) -> ModelStore:
         return ModelStore(self.spark, self.model_path or self.path("model"))
 

@@ -8,15 +8,19 @@ of a larger upload that starts at that line.
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spokecast.operators.uploads import describe_header
+from spokecast.operators.uploads import describe_headers
 
 READ_OPTIONS = {"recursiveFileLookup": True, "lineSep": "\n"}
 LINE_END = "\r\n"
-PIECE_LINES = 1_000_000
+PIECE_LINES = 100_000
 
 # A split is the stretch of one file that one task reads.
 SPLIT = ["file_path", "file_block_start"]
 
+# A run is up to this many consecutive lines of one split.
+RUN = [*SPLIT, "run_no"]
+RUN_LINES = 100_000
+
 
 def read_raw_lines(spark: SparkSession, path: str) -> DataFrame:
     """Every line of every file below `path`, with the split that it came from."""
@@ -40,30 +44,34 @@ def with_positions(raw_lines: DataFrame) -> DataFrame:
 
 
 def number_lines(positioned: DataFrame, folder: str) -> DataFrame:
-    """`file_id`, `line_no`, `line_text` and `header` for each line of uploads in `folder`.
+    """Each line of uploads in `folder` with its `file_id`, `line_no` and `describe_headers`.
 
-    A line's number is its place in its split plus the lengths of the splits before it. The windows
-    see one row per split and the join key is the split, so no task ever holds a whole file.
+    A line's number is its place in its run plus the lengths of the runs before it. The windows see
+    one row per run and the join key is the run, so no task ever holds a whole file.
     """
-    splits = (
-        positioned.groupBy(*SPLIT)
+    lines = positioned.withColumn("run_no", F.expr(f"position div {RUN_LINES}"))
+    runs = (
+        lines.groupBy(*RUN)
         .agg(F.count("*").alias("n_lines"), F.min(F.struct("position", "line_text")).alias("top"))
         .withColumn("file_id", F.coalesce(_path_number("file_id"), F.xxhash64("file_path")))
         .withColumn("first_line", F.coalesce(_path_number("first_line"), F.lit(1)))
     )
-    in_upload = Window.partitionBy("file_id").orderBy("first_line", "file_block_start")
-    in_piece = Window.partitionBy("file_id", "first_line").orderBy("file_block_start")
+    in_upload = Window.partitionBy("file_id").orderBy("first_line", "file_block_start", "run_no")
+    in_piece = Window.partitionBy("file_id", "first_line").orderBy("file_block_start", "run_no")
     top_line_no = F.col("first_line") + F.sum("n_lines").over(in_piece) - F.col("n_lines")
-    splits = splits.select(
-        *SPLIT,
+    runs = runs.select(
+        *RUN,
         "file_id",
+        F.lit(folder).alias("folder"),
         F.first("first_line").over(in_upload).alias("header_no"),
         F.first("top.line_text").over(in_upload).alias("header_text"),
         (top_line_no - F.col("top.position")).alias("shift"),
     )
-    header = describe_header(F.lit(folder), F.col("header_no"), F.col("header_text"))
-    return positioned.join(splits.select(*SPLIT, "file_id", "shift", header), SPLIT).select(
-        "file_id", (F.col("position") + F.col("shift")).alias("line_no"), "line_text", "header"
+    # Spark hands the largest files to one reading task; the shuffle deals their runs out again.
+    return (
+        lines.join(describe_headers(runs).hint("shuffle_hash"), RUN)
+        .withColumn("line_no", F.col("position") + F.col("shift"))
+        .drop(*RUN, "position", "shift")
     )
 
 

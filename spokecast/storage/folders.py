@@ -30,8 +30,9 @@ class Folder:
     def has(self, name: str = "") -> bool:
         return self._files.exists(self._at(name))
 
-    def names_in(self, name: str) -> list[str]:
-        return [entry.getPath().getName() for entry in self._files.listStatus(self._at(name))]
+    def subfolders(self, name: str = "") -> list[str]:
+        entries = self._files.listStatus(self._at(name))
+        return [entry.getPath().getName() for entry in entries if entry.isDirectory()]
 
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._at(name))

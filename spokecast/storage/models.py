@@ -1,5 +1,6 @@
 """Saved models: encoding, feature order and regressor as one unit, in numbered versions."""
 
+import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -8,6 +9,8 @@ from pyspark.sql import SparkSession
 
 from spokecast.storage.commits import CommitLog
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class SavedModel:
@@ -30,6 +33,7 @@ class ModelStore:
         subfolder = self._log.new_subfolder(state)
         pipeline.save(self._log.folder.path_of(subfolder))
         self._log.commit(state, {"serving": subfolder}, name=name, settings=settings)
+        log.info("version %d at %s is a %s model", state.version + 1, self._log.folder.path, name)
 
     def serving_version(self) -> int:
         """Rises with every published model; 0 before the first. Cheap enough to ask per batch."""

@@ -11,11 +11,11 @@ from dataclasses import dataclass, field
 from typing import Protocol
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from spokecast.operators.frames import report_frame
+from spokecast.operators.frames import all_of, cached, report_frame
 from spokecast.operators.skew import salted_join
 from spokecast.schema import ddl
 from spokecast.storage.tables import VersionedTable
@@ -25,6 +25,7 @@ log = logging.getLogger(__name__)
 URL_VARIABLE = "SPOKECAST_JDBC_URL"
 OPTION_VARIABLES = {"user": "SPOKECAST_JDBC_USER", "password": "SPOKECAST_JDBC_PASSWORD"}
 CONNECTIONS = 8
+ROWS_PER_TRIP = 10_000
 
 # Spark would declare text as a large object, which many databases cannot compare.
 TEXT_TYPE = "VARCHAR(4000)"
@@ -64,7 +65,7 @@ class Database:
         properties = spark._jvm.java.lang.System.getProperties()
         properties.putIfAbsent("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
         properties.putIfAbsent("derby.storage.pageCacheSize", "20000")
-        return cls(f"jdbc:derby:{folder};create=true", connections=2)
+        return cls(f"jdbc:derby:{folder};create=true", connections=4)
 
 
 class RelationalTable(Protocol):
@@ -124,14 +125,10 @@ class JdbcTable:
 
     def read(self, split_by: str) -> DataFrame:
         column = self._listed([split_by])
-        bounds = f"SELECT MIN({column}) AS lowest, MAX({column}) AS highest FROM {self._name}"
-        lowest, highest = self._reader().option("query", bounds).load().first()
-        return self._reader().load(
-            dbtable=self._name,
-            partitionColumn=split_by,
-            lowerBound=lowest or 0,
-            upperBound=highest or 0,
-            numPartitions=self._database.connections,
+        lowest, highest = self._numbers(self._name, f"MIN({column})", f"MAX({column})")
+        options = {"fetchsize": ROWS_PER_TRIP, **self._database.options, "preferTimestampNTZ": True}
+        return self._spark.read.options(**options).jdbc(
+            self._database.url, self._name, split_by, lowest, highest, self._database.connections
         )
 
     @contextmanager
@@ -153,11 +150,12 @@ class JdbcTable:
             self._transact(f"DROP TABLE {staging}")
 
     def _insert_from(self, staging: str) -> str:
+        # Sorting out whole rows doubles the cost of the insert, and is needed only after a retry.
+        row_no = self._listed(["row_no"])
+        n_rows, n_distinct = self._numbers(staging, "COUNT(*)", f"COUNT(DISTINCT {row_no})")
+        source = staging if n_rows == n_distinct else f"(SELECT DISTINCT * FROM {staging})"
         columns = self._listed(self._columns)
-        return (
-            f"INSERT INTO {self._name} ({columns}) "
-            f"SELECT {columns} FROM (SELECT DISTINCT * FROM {staging}) fresh"
-        )
+        return f"INSERT INTO {self._name} ({columns}) SELECT {columns} FROM {source} fresh"
 
     def _index_on(self, table: str) -> str:
         index = f"{table.rpartition('.')[2]}_{self._keys[-1]}"
@@ -177,12 +175,8 @@ class JdbcTable:
         keys = [self._listed([key]) for key in self._keys]
         return " AND ".join(f"{left}.{key} = {right}.{key}" for key in keys)
 
-    def _reader(self) -> DataFrameReader:
-        options = {"fetchsize": 10_000, **self._database.options, "preferTimestampNTZ": True}
-        return self._spark.read.format("jdbc").options(url=self._database.url, **options)
-
     def _write(self, rows: DataFrame, table: str, mode: str) -> None:
-        options = {"batchsize": 10_000, **self._database.options}
+        options = {"batchsize": ROWS_PER_TRIP, **self._database.options}
         texts = [f"{name} {TEXT_TYPE}" for name, kind in self._columns.items() if kind == "string"]
         if texts:
             options["createTableColumnTypes"] = ", ".join(texts)
@@ -195,6 +189,14 @@ class JdbcTable:
             properties.setProperty(option, str(value))
         return closing(java.sql.DriverManager.getConnection(self._database.url, properties))
 
+    def _numbers(self, table: str, *aggregates: str) -> list[int]:
+        """The values of whole-number aggregates over `table`, with 0 for null."""
+        with self._connect() as connection:
+            query = f"SELECT {', '.join(aggregates)} FROM {table}"
+            result = connection.createStatement().executeQuery(query)
+            result.next()
+            return [result.getLong(place) for place, _ in enumerate(aggregates, start=1)]
+
     def _transact(self, *statements: str) -> None:
         with self._connect() as connection:
             connection.setAutoCommit(False)
@@ -218,16 +220,35 @@ class KeyedParquetTable:
         self._table.create_if_absent(StructType.fromDDL(ddl(columns)))
 
     def insert_missing(self, rows: DataFrame) -> None:
-        self._table.append(self._without(_conform(rows, self._columns), self._table.read()))
+        rows = _conform(rows, self._columns)
+        with cached(self._groups(rows)) as incoming, cached(self._stored_among(incoming)) as known:
+            # Nearly always all groups are new, or all are a replay, and no row has to be shuffled.
+            if known.isEmpty():
+                self._table.append(rows)
+            elif known.count() < incoming.count():
+                self._table.append(self._without(rows, known))
 
     def replace_matching(self, rows: DataFrame) -> None:
         rows = _conform(rows, self._columns)
-        self._table.replace(rows.unionByName(self._without(self._table.read(), rows)))
+        with cached(self._groups(rows)) as incoming:
+            self._table.rewrite_appends(
+                incoming, lambda stored: self._without(stored, incoming).unionByName(rows)
+            )
 
     def read(self, split_by: str) -> DataFrame:
         return self._table.read()
 
-    def _without(self, rows: DataFrame, others: DataFrame) -> DataFrame:
-        taken = others.select(*self._keys).distinct()
-        left = salted_join(rows, taken, self._keys, spread_by=rows.columns, how="left_anti")
+    def _groups(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*self._keys).distinct()
+
+    def _stored_among(self, groups: DataFrame) -> DataFrame:
+        # Ids mostly rise, so their range lets Parquet skip the bulk of a long table.
+        ranges = [F.array(F.min(key), F.max(key)).alias(key) for key in self._keys]
+        ends = groups.agg(*ranges).first()
+        in_range = all_of(F.col(key).between(*ends[key]) for key in self._keys)
+        nearby = self._groups(self._table.read().where(in_range))
+        return nearby.join(groups, list(self._keys), "left_semi")
+
+    def _without(self, rows: DataFrame, groups: DataFrame) -> DataFrame:
+        left = salted_join(rows, groups, self._keys, spread_by=rows.columns, how="left_anti")
         return left.select(*rows.columns)

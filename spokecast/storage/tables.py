@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from spokecast.operators.latest import keep_latest
 from spokecast.schema import quoted, require_columns, types_of
 from spokecast.storage.commits import CommitLog, State
 
@@ -75,6 +76,24 @@ class VersionedTable(_StoredTable):
         state = self._state_for(rows)
         self._replace(state, rule(self._read(state, state.parts).unionByName(rows)))
 
+    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        """Like `merge`, with each of `rows` in place of the stored row that has its `keys`."""
+        state = self._state_for(rows)
+        stored = self._read(state, state.parts).withColumn("_is_new", F.lit(False))
+        both = stored.unionByName(rows.withColumn("_is_new", F.lit(True)))
+        self._replace(state, keep_latest(both, keys, ["_is_new"]).drop("_is_new"))
+
+    def rewrite_appends(self, keys: DataFrame, rewrite: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the appends that hold any of the distinct `keys` by `rewrite` of their rows."""
+        state = self._log.current()
+        subfolder = F.element_at(F.split("_metadata.file_path", "/"), -2).alias("_subfolder")
+        places = self._read(state, state.parts).select(subfolder, *keys.columns).distinct()
+        hit = places.join(keys, keys.columns, "left_semi").agg(F.collect_set("_subfolder"))
+        subfolders = set(hit.first()[0])
+        parts = [name for name, subfolder in state.parts.items() if subfolder in subfolders]
+        written = self._write(state, rewrite(self._read(state, parts)))
+        self._log.commit(state, {**dict.fromkeys(parts), written: written})
+
     def _replace(self, state: State, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         subfolder = self._write(state, rows, partition_by)
         changes = {**dict.fromkeys(state.parts), subfolder: subfolder}
@@ -113,7 +132,8 @@ class PeriodTable(_StoredTable):
     def merge(self, rows: DataFrame, rule: MergeRule) -> list[str]:
         """Merge `rows`, whose times are not null, into their periods; return those periods.
 
-        Rows that compete under `rule` must have their times in the same period.
+        Rows that compete under `rule` must have their times in the same period. `rows` are read
+        twice, the first time for their time column alone.
         """
         state = self._state_for(rows)
         touched = rows.agg(F.collect_set(self._period_of_row())).first()[0]
@@ -140,8 +160,7 @@ class PeriodTable(_StoredTable):
         subfolder = self._write(state, divided, ["period"])
         return {
             name.removeprefix("period="): f"{subfolder}/{name}"
-            for name in self._log.folder.names_in(subfolder)
-            if name.startswith("period=")
+            for name in self._log.folder.subfolders(subfolder)
         }
 
     def _commit(self, state: State, rows: DataFrame, changes: dict, **notes: object) -> None:

@@ -47,7 +47,7 @@ def start_parsing(messages: DataFrame, settings: Settings, run: StreamRun) -> St
 
 
 def start_encoding(messages: DataFrame, settings: Settings, run: StreamRun) -> StreamingQuery:
-    """Append the feature vector of every usable message, built by the stages that training uses."""
+    """Append the feature vector of every usable message, laid out as it is for training."""
     encoded = with_feature_array(usable_messages(parse_messages(messages)))
     vectors = encoded.select("message_id", "datetime", "features")
     return run.into_folder(vectors, settings.path(FEATURES))
@@ -66,7 +66,7 @@ def start_sorting(messages: DataFrame, settings: Settings, run: StreamRun) -> St
 
     def sort_batch(batch: DataFrame, batch_id: int) -> None:
         sound.append(usable_messages(batch), tag=f"{run_id}/{batch_id}")
-        quarantine.merge(rejected_messages(batch), lambda rows: rows.distinct())
+        quarantine.merge(rejected_messages(batch), DataFrame.distinct)
 
     return run.each_batch(parsed, sort_batch)
 

@@ -1,5 +1,6 @@
 """Starting a streaming query: its checkpoint, its pace and its sink."""
 
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -11,6 +12,8 @@ from spokecast.jobs.scoring import new_run_id
 from spokecast.operators.frames import cached
 from spokecast.storage.folders import Folder
 
+log = logging.getLogger(__name__)
+
 INTERVAL_SECONDS = 2.0
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
@@ -49,13 +52,15 @@ class StreamRun:
 
         def unless_empty(batch: DataFrame, batch_id: int) -> None:
             with cached(batch):
-                if not batch.isEmpty():
+                # Counting fills the cache on all cores; `isEmpty` would fill one partition first.
+                if n_rows := batch.count():
+                    log.info("batch %d has %d rows", batch_id, n_rows)
                     self._handle(handle, batch, batch_id)
 
         return self._writer(stream).foreachBatch(unless_empty).start()
 
     def each_update(
-        self, aggregate: DataFrame, handle: BatchHandler, state_partitions: int | None = None
+        self, aggregate: DataFrame, handle: BatchHandler, state_partitions: int
     ) -> StreamingQuery:
         """Call `handle` with the groups of a streaming aggregation that each batch changed.
 
@@ -67,7 +72,7 @@ class StreamRun:
         writer = self._writer(aggregate).foreachBatch(partial(self._handle, handle))
         usual = conf.get(SHUFFLE_PARTITIONS)
         # A query copies the session's settings when it starts.
-        conf.set(SHUFFLE_PARTITIONS, state_partitions or usual)
+        conf.set(SHUFFLE_PARTITIONS, state_partitions)
         try:
             return writer.start(outputMode="update")
         finally:

@@ -69,19 +69,19 @@ def start_station_forecasts(
 ) -> StreamingQuery:
     """Keep one row per station: the conditions for its latest time, and their forecast.
 
-    The stream's state is that one message per station, so a late message for an older time changes
-    nothing. Only the stations that a batch mentions are scored, not all its messages.
+    The table is the only state. A batch scores just its newest message per station, and that one
+    competes with the stored row, so a late message for an older time changes nothing.
     """
     model, table = settings.models().load().pipeline, settings.table(STATION_FORECASTS)
     newest = partial(keep_latest, keys=["station_id"], order=["datetime", "message_id"])
-    stations = newest(_from_known_stations(messages))
+    usable = _from_known_stations(messages)
 
-    def scored(rows: DataFrame) -> DataFrame:
+    def scored(batch: DataFrame) -> DataFrame:
         shown = ("station_id", "message_id", "datetime", "weather", "temp", LABEL)
-        return with_forecast(model, rows).select(*shown)
+        return with_forecast(model, newest(batch)).select(*shown)
 
-    table.create_if_absent(scored(stations).schema)
-    return run.each_update(stations, lambda changed, _: table.merge(scored(changed), newest))
+    table.create_if_absent(scored(usable).schema)
+    return run.each_batch(usable, lambda batch, _: table.merge(scored(batch), newest))
 
 
 def start_daily_totals(messages: DataFrame, settings: Settings, run: StreamRun) -> StreamingQuery:

@@ -82,7 +82,8 @@ def write_tables(folder, rows):
 
 def _time(chance):
     seconds = chance.choice([0] * 12 + [1, 1800, 3599])
-    return chance.choice(DAYS) + timedelta(hours=chance.choice([0, 1, 2, 3, 8, 23]), seconds=seconds)
+    day, hour = chance.choice(DAYS), chance.choice([0, 1, 2, 3, 8, 23])
+    return day + timedelta(hours=hour, seconds=seconds)
 
 
 def _spelled(chance, time):
@@ -129,17 +130,21 @@ def _history(chance):
         count = chance.choice([None, 0, -3, *(4 * time.hour + extra for extra in range(20))])
         loaded_at = time + timedelta(days=chance.choice([0, 0, 6, 40]))
         values = {**_place(chance), **_conditions(chance), "count": count, "loaded_at": loaded_at}
-        rows.append(report(chance.choice([-BIG, 0, BIG]) + number, _spelled(chance, time), **values))
+        if count and values["weather"] == 1:
+            values["count"] += 30
+        record_id = chance.choice([-BIG, 0, BIG]) + number
+        rows.append(report(record_id, _spelled(chance, time), **values))
     blind = {"city_id": 3, "station_id": 30, "weather": None, "temp": NAN, "count": 0}
-    rows += [report(1000, **blind), report(1001, "5-1-2023 8:00", **blind), report(1002, None, **blind)]
-    rows += [report(1003 + extra, station_id=40 + extra, count=2**31 - 1, temp=None) for extra in (0, 1)]
+    blind_times = ["5-1-2024 8:00", "5-1-2023 8:00", None]
+    rows += [report(1000 + n, time, **blind) for n, time in enumerate(blind_times)]
+    rows += [report(1003 + n, station_id=40 + n, count=2**31 - 1, temp=None) for n in (0, 1)]
     return _with_repeats(chance, rows)
 
 
 def _requests(chance):
     rows = [
-        request(BIG + number, _spelled(chance, _time(chance)), **_place(chance), **_conditions(chance))
-        for number in range(300)
+        request(BIG + n, _spelled(chance, _time(chance)), **_place(chance), **_conditions(chance))
+        for n in range(300)
     ]
     rows += [request(1, weather=4), request(2, season=5, weather=12), request(3, None, temp=None)]
     return _with_repeats(chance, rows)
@@ -149,7 +154,8 @@ def _forecasts(chance):
     rows = []
     for number in range(900):
         time = _time(chance)
-        ahead = timedelta(days=chance.choice([0, 1, 1, 7]), microseconds=chance.choice([0, 0, 1, -1]))
+        days, microseconds = chance.choice([0, 1, 1, 7]), chance.choice([0, 0, 1, -1])
+        ahead = timedelta(days=days, microseconds=microseconds)
         count = chance.choice([None, NAN, INF, -2.5, *(chance.uniform(0, 90) for _ in range(20))])
         values = {
             "batch_id": chance.choice([BIG, *range(150)]),
@@ -176,7 +182,8 @@ def _messages(chance):
     bodies = [(_record_text(chance) + chance.choice(["", "", "\r\n", ",x,y"])) for _ in range(400)]
     bodies += [None, b"", b",", b"," * 8, b"5-1-2025 8:00", sound[:-5], HEADER, '{"temp": 3}']
     bodies += [b"\xff" + sound, sound + b"\xc3", sound + b",\xe2\x82", b"\xe2" + sound[13:]]
-    bodies += ["\ufeff" + line(), f'"{line()}"', line().replace(",", ";"), line() + "," + "z" * 70_000]
+    bodies += ["\ufeff" + line(), f'"{line()}"', line().replace(",", ";")]
+    bodies += [line() + "," + "z" * 70_000]
     rows = [
         message(
             BIG + number,
@@ -201,7 +208,8 @@ def _upload_lines(chance):
         return ",".join(reversed(text.split(",")))
 
     labelled = f"{HEADER},count"
-    stray = ["", "   ", "\t", ",", labelled, f"\ufeff{labelled}", labelled.upper(), line(), f"{line()},"]
+    headers_again = [labelled, f"\ufeff{labelled}", labelled.upper()]
+    stray = ["", "   ", "\t", ",", *headers_again, line(), f"{line()},"]
     files = [
         ("train", [labelled, *records(150, ",17"), *stray, f"\ufeff{line()},3", f"{line()},4,5"]),
         ("train", [f"\ufeff{quoted(labelled.title())}", *map(quoted, records(40, ",31"))]),

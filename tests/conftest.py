@@ -13,7 +13,8 @@ from tests import awkward
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     conf = {
-        "spark.master": "local[*]",
+        # As on a cluster, a failed task is tried again.
+        "spark.master": "local[*,2]",
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
         "spark.default.parallelism": "3",

@@ -8,13 +8,23 @@ from spokecast.schema import MESSAGES
 from spokecast.settings import Settings
 from spokecast.sources.topics import FolderTopic
 from tests import awkward
-from tests.helpers import HEADER, column_of, forecast, frame, line, message, report, request, rows_of
+from tests.helpers import (
+    HEADER,
+    column_of,
+    forecast,
+    frame,
+    line,
+    message,
+    report,
+    request,
+    rows_of,
+)
 
 
 @pytest.fixture
 def run(spark, tmp_path):
     def command(name, *arguments):
-        home = [] if name in ("query", "show") else ["--home", tmp_path / "home"]
+        home = [] if name in ("query", "show", "superseded") else ["--home", tmp_path / "home"]
         main([str(argument) for argument in (name, *arguments, *home, "--log-level", "OFF")])
 
     return command
@@ -22,7 +32,9 @@ def run(spark, tmp_path):
 
 @pytest.fixture
 def uploads(tmp_path):
-    hours = [f"{line(f'{day}-1-2024 {hour}:00')},{5 * hour}" for day in (1, 2) for hour in range(24)]
+    hours = [
+        line(f"{day}-1-2024 {hour}:00", count=5 * hour) for day in (1, 2) for hour in range(24)
+    ]
     files = {"train": [f"{HEADER},count", *hours], "test": [HEADER, line("1/20/2025 6:00")]}
     for folder, texts in files.items():
         (tmp_path / "uploads" / folder).mkdir(parents=True)
@@ -47,7 +59,9 @@ def tables(tmp_path):
     return awkward.write_tables(tmp_path, rows)
 
 
-def test_train_then_predict_and_stream_into_one_table(spark, run, uploads, topic, database, tmp_path):
+def test_train_then_predict_and_stream_into_one_table(
+    spark, run, uploads, topic, database, tmp_path
+):
     shared = ("--model", tmp_path / "model", "--jdbc-url", database.url)
     run("train", "--input", uploads / "train", "--regressor", "linear", "--infer-types", *shared)
     run("predict", "--input", uploads / "test", *shared)
@@ -92,7 +106,9 @@ def test_batch_commands_write_their_table(run, tables, settings, command, source
 @pytest.mark.parametrize(
     ("command", "written"), [("score-new", "forecast_log"), ("rescore", "served_forecasts")]
 )
-def test_scoring_commands_carry_on_a_log(run, tables, settings, linear_model_path, command, written):
+def test_scoring_commands_carry_on_a_log(
+    run, tables, settings, linear_model_path, command, written
+):
     requests = ("--input", f"{tables}/forecast_requests.parquet", "--format", "parquet")
     log = ("--start-from", f"{tables}/forecast_log.parquet")
     run(command, *requests, *log, "--model", linear_model_path)
@@ -113,6 +129,21 @@ def test_stream_commands_drain_a_topic(run, topic, linear_model_path, tmp_path,
     assert (tmp_path / "home" / "checkpoints" / command / "commits" / "0").exists()
 
 
+def test_each_consumer_group_keeps_its_own_place(run, topic, settings):
+    for group in ("north", "north", "south"):
+        run("log-batches", "--topic", topic, "--drain", "--group", group)
+    assert column_of(settings.table("batch_log").read(), "n_messages") == [2, 2]
+
+
+def test_superseded_lists_the_older_version_of_a_table(run, tables, settings, capsys):
+    for _ in range(2):
+        run("split", "--input", f"{tables}/rental_history.parquet", "--format", "parquet")
+    capsys.readouterr()
+    run("superseded", settings.path("sides"))
+    (path,) = capsys.readouterr().out.splitlines()
+    assert path.startswith(settings.path("sides/v1-"))
+
+
 def test_streams_take_ten_thousand_messages_every_two_seconds_by_default():
     args = build_parser().parse_args(["stream", "--topic", "feed", "--home", "home"])
     assert (args.batch_limit, args.interval, args.table) == (10_000, 2, "predictions")

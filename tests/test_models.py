@@ -6,12 +6,21 @@ from datetime import date
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml import Pipeline
 from pyspark.ml.evaluation import RegressionEvaluator
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import functions as F
 
 from spokecast.jobs import training
-from spokecast.ml import least_squares, selection
+from spokecast.ml import calibration, explain, least_squares, selection
 from spokecast.ml.evaluation import Holdout, rmse_by_tree_count, training_table
-from spokecast.ml.features import ELEMENT_NAMES, INPUTS, with_feature_array
+from spokecast.ml.features import (
+    ELEMENT_NAMES,
+    INPUTS,
+    feature_stages,
+    model_inputs,
+    with_feature_array,
+)
 from spokecast.ml.regressors import MODEL_NAMES, fit_model, with_forecast
 from spokecast.operators.records import usable_records
 from spokecast.operators.splits import with_stable_side
@@ -75,7 +84,8 @@ def test_training_job_beats_the_mean_on_held_out_rows(spark, medium_tables, hist
 
 
 def test_comparison_ranks_four_models_on_the_stable_split(spark, medium_tables, history):
-    board = {row.model_name: row for row in modelling.compare_models(spark, medium_tables).collect()}
+    rows = modelling.compare_models(spark, medium_tables).collect()
+    board = {row.model_name: row for row in rows}
     train, test = stable_sides(history)
 
     assert sorted(board) == list(MODEL_NAMES)
@@ -205,9 +215,10 @@ def test_cross_validation_tests_each_fold_on_the_other_two(spark, medium_tables,
     assert np.allclose(result.mean_rmse, result.groupby("model_name").rmse.transform("mean"))
     for row in result.itertuples():
         held_out = history.digest % 3 == row.fold
-        assert_measured_on(row, history[~held_out], history[held_out])
+        train, test = history[~held_out], history[held_out]
+        assert_measured_on(row, train, test)
         if row.model_name == "linear":
-            assert row.rmse == pytest.approx(exact_linear_rmse(history[~held_out], history[held_out]))
+            assert row.rmse == pytest.approx(exact_linear_rmse(train, test))
         else:
             assert row.rmse <= 0.8 * row.baseline_rmse
 
@@ -229,7 +240,8 @@ def test_a_smaller_boosted_model_is_the_start_of_a_larger_one(spark, small_table
         with_forecast(large.model, holdout.test, "prediction")
     )
 
-    assert rmse_by_tree_count(large.model, holdout.test)[1::2] == pytest.approx([small.rmse, large.rmse])
+    curve = rmse_by_tree_count(large.model, holdout.test)
+    assert curve[1::2] == pytest.approx([small.rmse, large.rmse])
     assert large.rmse == pytest.approx(by_evaluator)
 
 
@@ -260,16 +272,17 @@ def test_backtest_trains_on_everything_before_each_quarter(spark, medium_tables,
 def test_later_rows_never_change_an_earlier_backtest(spark):
     past = seasonal_reports([(2023, 1), (2023, 8), (2024, 2)])
     later = [{**row, "count": 999} for row in seasonal_reports([(2024, 5)], first_id=500)]
+    tables = (training_table(frame(spark, HISTORY, rows)) for rows in (past, past + later))
     without, with_later = (
-        selection.backtest(training_table(frame(spark, HISTORY, rows)), ["linear", "tree"]).toPandas()
-        for rows in (past, past + later)
+        selection.backtest(records, ["linear", "tree"]).toPandas() for records in tables
     )
     assert set(without.quarter_start) == {date(2024, 1, 1)}
     assert np.allclose(with_later[with_later.quarter_start == date(2024, 1, 1)].rmse, without.rmse)
 
 
 def test_promotion_serves_the_better_candidate(spark, settings, medium_tables, history):
-    decision = training.promote(rental_history(spark, medium_tables), settings).sort("rmse").collect()
+    stored = training.promote(rental_history(spark, medium_tables), settings)
+    decision = stored.sort("rmse").collect()
     latest = history.datetime.max().to_period("Q").start_time
     cutoffs = {"incumbent": latest.replace(month=1), "challenger": latest}
 
@@ -302,8 +315,78 @@ def test_a_model_fitted_on_one_row_scores_codes_that_it_never_saw(spark, name):
     assert column_of(with_forecast(model, unseen, "prediction"), "prediction") == [20]
 
 
+def test_a_tree_on_one_row_is_a_leaf_with_one_row(spark):
+    rules = explain.tree_rules(usable_records(frame(spark, HISTORY, [report(1)])))
+    assert rows_of(rules) == [(1, None, None, 1, 20)]
+
+
 def test_feature_arrays_name_their_elements(spark):
     vectors = with_feature_array(usable_records(frame(spark, HISTORY, [report(1, season=4)])))
     named = dict(zip(vectors.schema["features"].metadata["slot_names"], vectors.first().features))
     assert [name for name, value in named.items() if "_" in name and value] == ["weather_2"]
     assert (len(named), named["temp"], named["hour"]) == (19, 9.5, 8)
+
+
+def test_feature_arrays_equal_the_vectors_that_models_are_fitted_on(spark, awkward_tables):
+    records = usable_records(rental_history(spark, awkward_tables))
+    inputs = model_inputs(records)
+    vectors = Pipeline(stages=feature_stages()).fit(inputs).transform(inputs)
+    expected = vectors.select("record_id", vector_to_array(F.col("features")))
+    assert rows_of(with_feature_array(records), "record_id", "features") == rows_of(expected)
+
+
+def test_moments_do_not_depend_on_how_tasks_and_batches_divide_a_group(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    number = F.col("id")
+    variables = {"constant": F.lit(0.1), "far": number % 11 + 1e9, "wide": number * number}
+    rows = session.range(200, numPartitions=5).withColumn("own", F.least(number % 9, F.lit(2)))
+    values = rows.withColumns(variables).toPandas().groupby("own")[list(variables)]
+
+    summaries = least_squares.summarise_groups(rows, variables, F.col("own")).collect()
+
+    assert sorted(summary.group for summary in summaries) == [0, 1, 2]
+    for summary in summaries:
+        own = values.get_group(summary.group)
+        scatter = np.cov(own.T, ddof=0).ravel() * len(own)
+        assert (summary.n_rows, summary.means) == (len(own), pytest.approx(list(own.mean())))
+        assert summary.scatter == pytest.approx(scatter, rel=1e-5, abs=1e-9)
+        assert summary.scatter[:3] == [0, 0, 0]
+
+
+def test_bounds_hold_their_share_of_rows_that_neither_fit_nor_measurement_saw(spark, medium_tables):
+    records = training_table(with_stable_side(rental_history(spark, medium_tables)), "bucket_no")
+    fitted_on, measured_on, unseen = (records.where(f"bucket_no % 3 = {k}") for k in range(3))
+    model = fit_model("tree", fitted_on)
+    forecasts = with_forecast(model, unseen, "prediction")
+
+    for coverage in (0.5, 0.8):
+        errors = calibration.ErrorRange.measure(model, measured_on, coverage)
+        rows = errors.with_bounds(forecasts, "prediction").toPandas()
+        within = rows["count"].between(rows.lower_bound, rows.upper_bound)
+        assert within.mean() == pytest.approx(coverage, abs=0.03)
+
+
+def test_station_factors_match_row_by_row_scaling(spark, awkward_tables):
+    sided = with_stable_side(rental_history(spark, awkward_tables))
+    records = training_table(sided, "station_id", "side").where("station_id <> 2 OR side = 'test'")
+    model = fit_model("linear", records)
+    scored = with_forecast(model, records, "prediction").drop("datetime")
+    stations = scored.toPandas().groupby("station_id")
+
+    result = {row.station_id: row for row in calibration.station_factors(model, records).collect()}
+
+    assert result.keys() == stations.groups.keys() and result[2].factor == 1
+    for station_id, rows in stations:
+        train, test = rows[rows.side == "train"], rows[rows.side == "test"]
+        totals = train[["count", "prediction"]].clip(lower=0).sum() + calibration.PRIOR_RENTALS
+        factor = totals["count"] / totals["prediction"]
+        errors = [rmse(scale * test.prediction, test["count"]) for scale in (1, factor)]
+        assert result[station_id][1:] == pytest.approx((len(train), len(test), factor, *errors))
+
+
+def test_scaling_to_the_station_lowers_the_held_out_error(spark, medium_tables, history):
+    result = modelling.station_demand_factors(spark, medium_tables).toPandas()
+    squared = result[["shared_rmse", "scaled_rmse"]].pow(2).mul(result.n_test, axis=0).sum()
+    assert [result.n_train.sum(), result.n_test.sum()] == list(map(len, stable_sides(history)))
+    assert squared.scaled_rmse < 0.9 * squared.shared_rmse

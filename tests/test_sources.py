@@ -6,14 +6,20 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
+from spokecast.functions.text import without_byte_order_mark
 from spokecast.jobs.uploads import classified_uploads, load_uploads
 from spokecast.operators.frames import report_frame
-from spokecast.operators.uploads import with_headers
+from spokecast.operators.uploads import classify_lines, with_headers
 from spokecast.schema import HISTORY, MESSAGES, REQUESTS, SchemaError
 from spokecast.sources.csv_files import read_csv, read_csv_inferred, write_csv
 from spokecast.sources.tables import rental_history, upload_lines
 from spokecast.sources.topics import FolderTopic, KafkaTopic, kafka_messages
-from spokecast.sources.upload_files import read_raw_lines, restore_files
+from spokecast.sources.upload_files import (
+    number_lines,
+    read_raw_lines,
+    restore_files,
+    with_positions,
+)
 from tests.helpers import HEADER, assert_same_rows, column_of, line, rows_of
 
 
@@ -44,12 +50,14 @@ def test_csv_files_with_different_headers_are_not_misread(spark, tmp_path):
 
 
 def test_inferred_types_leave_the_datetime_as_text(spark, tmp_path):
-    (tmp_path / "a.csv").write_text(f"{HEADER},docks\n{line('2024-03-10 02:00:00', humidity=5.5)},3\n")
+    record = line("2024-03-10 02:00:00", humidity=5.5, docks=3)
+    (tmp_path / "a.csv").write_text(f"{HEADER},docks\n{record}\n")
     records = read_csv_inferred(spark, str(tmp_path))
     assert rows_of(records, "datetime", "humidity", "docks") == [("2024-03-10 02:00:00", 5.5, 3)]
 
 
-def test_lines_keep_their_numbers_when_many_tasks_read_one_file(spark, tmp_path):
+def test_lines_keep_their_numbers_when_many_tasks_read_one_file(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("spokecast.sources.upload_files.RUN_LINES", 25)
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", 3000)
     for name in ("a.csv", "b.csv"):
@@ -68,11 +76,15 @@ def test_a_long_upload_is_restored_in_pieces_and_read_as_one(spark, awkward_tabl
     stored = upload_lines(spark, awkward_tables).where("file_id = 0")
     restore_files(with_headers(stored), str(tmp_path), piece_lines=40)
 
-    with classified_uploads(read_raw_lines(spark, str(tmp_path)), "train") as lines:
-        assert len(list(tmp_path.glob("file_id=0/first_line=*"))) > 3
-        assert lines.where("status = 'header'").count() == 1
-        texts = [rows.where("line_text <> ''").select("line_no") for rows in (lines, stored)]
-        assert rows_of(texts[0]) == rows_of(texts[1])
+    lines = number_lines(with_positions(read_raw_lines(spark, str(tmp_path))), "train")
+
+    def texts(rows):
+        bare = without_byte_order_mark(F.col("line_text"))
+        return rows_of(rows.where("line_text <> ''").select("line_no", bare))
+
+    assert len(list(tmp_path.glob("file_id=0/first_line=*"))) > 3
+    assert classify_lines(lines).where("status = 'header'").count() == 1
+    assert texts(lines) == texts(stored)
 
 
 def test_refused_files_and_malformed_lines_are_quarantined_with_their_text(settings, tmp_path):
@@ -84,7 +96,8 @@ def test_refused_files_and_malformed_lines_are_quarantined_with_their_text(setti
     loaded = load_uploads(str(folder.parent), "train", settings)
 
     assert column_of(loaded, "count") == [3]
-    assert rows_of(settings.quarantine("train_uploads").read(), "line_no", "line_text", "reason") == [
+    quarantine = settings.quarantine("train_uploads").read()
+    assert rows_of(quarantine, "line_no", "line_text", "reason") == [
         (1, HEADER, "header lacks count"),
         (2, line(), "header lacks count"),
         (4, f"{line()},x", "count: bad_number"),

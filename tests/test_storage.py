@@ -1,7 +1,9 @@
 """Tables, models and relational outputs under replays and failures."""
 
 from datetime import date, datetime
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -57,6 +59,13 @@ def test_an_append_under_a_known_tag_replaces_the_earlier_one(spark, tmp_path):
     assert column_of(VersionedTable(spark, tmp_path).read(), "value") == [2, 3, 4, 4]
 
 
+def test_upserted_rows_win_whatever_their_values(spark, tmp_path):
+    table = VersionedTable(spark, tmp_path)
+    table.upsert(days(spark, (JANUARY, 5), (FEBRUARY, 5)), ["day"])
+    table.upsert(days(spark, (FEBRUARY, 1), (MARCH, None)), ["day"])
+    assert rows_of(table.read()) == [(JANUARY, 5), (FEBRUARY, 1), (MARCH, None)]
+
+
 def test_rows_of_another_shape_are_refused(spark, tmp_path):
     table = VersionedTable(spark, tmp_path)
     table.append(days(spark, (JANUARY, 1)))
@@ -94,6 +103,23 @@ def test_replacing_periods_can_empty_them_but_not_reach_beyond_them(spark, tmp_p
     assert table.note("reached") == "the end"
 
 
+def test_superseded_folders_hold_exactly_the_files_that_the_table_has_left(spark, tmp_path):
+    table = PeriodTable(spark, tmp_path, "day")
+    table.replace(days(spark, (FEBRUARY, 0)))
+    table.replace(days(spark, (JANUARY, 1), (MARCH, 1)))
+    table.merge(days(spark, (MARCH, 2)), highest_per_day)
+    log = CommitLog(spark, tmp_path)
+    being_written = tmp_path / log.new_subfolder(log.current())
+    being_written.mkdir()
+
+    superseded = [Path(path) for path in log.superseded()]
+
+    left = {file for folder in superseded for file in folder.rglob("*.parquet")}
+    in_use = {Path(urlparse(address).path) for address in table.read().inputFiles()}
+    assert len(superseded) == 2 and being_written not in superseded
+    assert left == set(tmp_path.rglob("*.parquet")) - in_use
+
+
 def test_a_table_keeps_its_period(spark, tmp_path):
     PeriodTable(spark, tmp_path, "day", "week").replace(days(spark, (JANUARY, 1)))
     with pytest.raises(ValueError, match="divided by week"):
@@ -121,7 +147,8 @@ def test_the_second_of_two_writers_is_refused(spark, tmp_path):
 
 
 def test_a_half_saved_model_never_serves(spark, tmp_path, linear_model_path):
-    pipeline, store = ModelStore(spark, linear_model_path).load().pipeline, ModelStore(spark, tmp_path)
+    pipeline = ModelStore(spark, linear_model_path).load().pipeline
+    store = ModelStore(spark, tmp_path)
 
     def save_half(path):
         pipeline.stages[0].save(f"{path}/stages/0")
@@ -169,6 +196,17 @@ def test_replacing_swaps_whole_groups_and_leaves_the_others(spark, open_table):
     assert column_of(table.read("batch_id"), "name") == ["c", "d", "e"]
 
 
+def test_replacing_a_group_in_parquet_leaves_the_files_of_other_appends(spark, tmp_path):
+    table = KeyedParquetTable(spark, tmp_path, BATCH_COLUMNS, ["batch_id"])
+    table.insert_missing(batches(spark, (1, "a")))
+    untouched = set(table.read("batch_id").inputFiles())
+    table.insert_missing(batches(spark, (2, "b"), (3, "c")))
+    table.replace_matching(batches(spark, (2, "d")))
+
+    assert column_of(table.read("batch_id"), "name") == ["a", "c", "d"]
+    assert untouched < set(table.read("batch_id").inputFiles())
+
+
 def test_odd_values_come_back_unchanged(spark, open_table):
     rows = [
         (-(2**63), "", datetime(1, 1, 1)),

@@ -53,7 +53,8 @@ def with_conditions(result, feed):
 
 
 def scored_in_batch(messages, settings):
-    return with_forecast(settings.models().load().pipeline, usable_messages(parse_messages(messages)))
+    model = settings.models().load().pipeline
+    return with_forecast(model, usable_messages(parse_messages(messages)))
 
 
 def one_run_each(job, settings, *arrivals):
@@ -150,7 +151,8 @@ def test_daily_totals_sum_the_exact_linear_forecasts(spark, medium_tables, histo
 
 def test_a_resent_message_revises_its_day_and_does_not_add_to_it(spark, serving):
     counted = [message(5, line(temp=30)), message(2, line("5-1-2025 9:00"))]
-    one_run_each(scoring.start_daily_totals, serving, [message(3)], counted, [message(4), counted[0]])
+    arrivals = [message(3)], counted, [message(4), counted[0]]
+    one_run_each(scoring.start_daily_totals, serving, *arrivals)
 
     total = sum(column_of(scored_in_batch(frame(spark, MESSAGES, counted), serving), "count"))
     stored = serving.table(scoring.DAILY_TOTALS).read()
@@ -158,8 +160,11 @@ def test_a_resent_message_revises_its_day_and_does_not_add_to_it(spark, serving)
 
 
 def test_landing_keeps_every_delivery_with_its_text(spark, awkward_tables):
+    def text_and_size(body):
+        return (None, None) if body is None else (body.decode(errors="replace"), len(body))
+
     expected = [
-        (*ids, stamp, stamp.date(), *((None, None) if body is None else (body.decode(errors="replace"), len(body))))
+        (*ids, stamp, stamp.date(), *text_and_size(body))
         for *ids, stamp, body in rows_of(feed_messages(spark, awkward_tables))
     ]
     assert rows_of(feed_queries.land_feed_messages(spark, awkward_tables)) == expected
@@ -175,7 +180,8 @@ def test_landed_messages_keep_their_bytes_in_a_folder_per_day(spark, settings):
 
 def test_a_live_subscriber_takes_and_stamps_every_message(spark, awkward_tables):
     taken = feed_queries.consume_live_topic(spark, awkward_tables)
-    assert rows_of(taken, "message_id") == rows_of(feed_messages(spark, awkward_tables), "message_id")
+    published = feed_messages(spark, awkward_tables)
+    assert rows_of(taken, "message_id") == rows_of(published, "message_id")
     assert None not in column_of(taken, "taken_at")
 
 
