@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokecast.functions.numbers import root_mean_square
-from spokecast.ml.features import model_inputs
+from spokecast.ml.features import labelled_vectors
 from spokecast.ml.regressors import fit_model, with_forecast
 from spokecast.operators.frames import spread
 from spokecast.operators.records import usable_records
@@ -82,9 +82,8 @@ def best_trial(trials: Iterable[Trial]) -> Trial:
 
 def rmse_by_tree_count(boosted: PipelineModel, records: DataFrame) -> list[float | None]:
     """The error of a boosted model's first tree, first two trees and so on, all from one pass."""
-    *encoding, ensemble = boosted.stages
+    ensemble = boosted.stages[-1]
     if records.isEmpty():
         return [None] * ensemble.getNumTrees
-    encoded = PipelineModel(encoding).transform(model_inputs(records))
-    labelled = encoded.withColumn(LABEL, F.col(LABEL).cast("double"))
-    return [sqrt(error) for error in ensemble.evaluateEachIteration(labelled, "squared")]
+    squared_errors = ensemble.evaluateEachIteration(labelled_vectors(records), "squared")
+    return [sqrt(error) for error in squared_errors]

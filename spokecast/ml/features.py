@@ -1,12 +1,19 @@
-"""The feature vector that every regressor trains on and scores."""
+"""The feature vector that every regressor trains on and scores.
 
+There are two ways to the same vector. Saved models carry Spark ML's own encoder and assembler, so
+that any Spark program can load them. Fits and feature tables use column expressions, which cost a
+fraction of that per row; a tree model computes its input three times.
+"""
+
+from pyspark.ml import Pipeline, Transformer
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokecast.functions.datetimes import calendar_parts
 from spokecast.operators.records import with_calendar_parts
-from spokecast.schema import CODED_COLUMNS, CODES
+from spokecast.schema import CODED_COLUMNS, CODES, LABEL
 
 # The thirteen inputs of a model, in the order of the feature vector.
 INPUTS = (
@@ -46,14 +53,13 @@ def model_inputs(records: DataFrame) -> DataFrame:
     return with_calendar_parts(records.select(*(declared.get(c, c) for c in records.columns)))
 
 
-def feature_stages() -> list:
-    """The pipeline stages that lead from `model_inputs` to the `features` vector."""
+def encoding_stages(records: DataFrame) -> list[Transformer]:
+    """The fitted pipeline stages that lead from `model_inputs` to the `features` vector."""
     vectors = {name: f"{name}_vec" for name in CODED_COLUMNS}
+    encoder = OneHotEncoder(inputCols=list(vectors), outputCols=list(vectors.values()))
     columns = [vectors.get(name, name) for name in INPUTS]
-    return [
-        OneHotEncoder(inputCols=list(vectors), outputCols=list(vectors.values())),
-        VectorAssembler(inputCols=columns, outputCol="features"),
-    ]
+    assembler = VectorAssembler(inputCols=columns, outputCol="features")
+    return Pipeline(stages=[encoder, assembler]).fit(model_inputs(records)).stages
 
 
 def element_values() -> dict[str, Column]:
@@ -72,10 +78,15 @@ def linear_terms() -> dict[str, Column]:
 
 
 def with_feature_array(records: DataFrame) -> DataFrame:
-    """Add `features` to a table or stream of usable records: the vector as a plain array.
+    """Add `features` to a table or stream of usable records, as a plain array.
 
-    It equals what `feature_stages` build, but stays in generated code. The name of each element is
-    in the column's metadata.
+    The name of each element is in the column's metadata.
     """
     array = F.array(*element_values().values())
     return records.select("*", array.alias("features", metadata={"slot_names": ELEMENT_NAMES}))
+
+
+def labelled_vectors(records: DataFrame) -> DataFrame:
+    """The `features` vector and the label of usable records, as a regressor is fitted on them."""
+    vector = array_to_vector(F.array(*element_values().values()))
+    return records.select(vector.alias("features"), F.col(LABEL).cast("double"))

@@ -13,7 +13,13 @@ from pyspark.ml.regression import (
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokecast.ml.features import ELEMENT_NAMES, feature_stages, linear_terms, model_inputs
+from spokecast.ml.features import (
+    ELEMENT_NAMES,
+    encoding_stages,
+    labelled_vectors,
+    linear_terms,
+    model_inputs,
+)
 from spokecast.operators.splits import SEED
 from spokecast.schema import LABEL
 
@@ -30,9 +36,8 @@ TREE_MODELS = {
 # Boosting runs every task a hundred times. With fewer rows than this, starting it is most of that.
 MIN_ROWS_PER_TASK = 40_000
 
-# Spark's trees refuse a single row, and a forest can draw an empty sample from a handful. Below
-# these sizes all rows are repeated alike, which favours none of them.
-MIN_TREE_ROWS = {"boosted": 2, "forest": 32, "tree": 2}
+# From fewer rows than this, a tree of the forest might draw none at all and forecast 0.
+MIN_BOOTSTRAP_ROWS = 32
 
 
 class NoTrainingRows(ValueError):
@@ -54,15 +59,11 @@ def fit_model(name: str, records: DataFrame, seed: int = SEED, **params: object)
         regressor = _linear_stages(records, params)
     else:
         estimator, standard = TREE_MODELS[name]
+        if name == "forest":
+            standard = {**standard, "bootstrap": n_rows >= MIN_BOOTSTRAP_ROWS}
         regressor = [estimator(labelCol=LABEL, seed=seed, **{**TREE_SHAPE, **standard, **params})]
-        records = _repeated(records, ceil(MIN_TREE_ROWS[name] / n_rows))
-    return Pipeline(stages=[*feature_stages(), *regressor]).fit(model_inputs(records))
-
-
-def _repeated(records: DataFrame, times: int) -> DataFrame:
-    if times == 1:
-        return records
-    return records.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(times))))
+    fitted = Pipeline(stages=regressor).fit(labelled_vectors(records))
+    return PipelineModel([*encoding_stages(records), *fitted.stages])
 
 
 def _linear_stages(records: DataFrame, params: dict) -> list:

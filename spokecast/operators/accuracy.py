@@ -122,6 +122,28 @@ def error_by_segment(log: DataFrame, history: DataFrame) -> DataFrame:
     )
 
 
+def revisions_by_model(log: DataFrame) -> DataFrame:
+    """Per model: how many slots it forecast in several batches, and how far their forecast moved.
+
+    The change is from the first sound forecast to the latest. A retried batch is no revision.
+    """
+    order = F.struct(*FORECAST_ORDER)
+    revised = F.min("batch_id") < F.max("batch_id")
+    change = F.when(revised, F.max_by(LABEL, order) - F.min_by(LABEL, order))
+    return (
+        sound_forecasts(log)
+        .groupBy(*SLOT, "model_name")
+        .agg(change.alias("change"))
+        .groupBy("model_name")
+        .agg(
+            F.count("*").alias("n_slots"),
+            F.count("change").alias("n_revised"),
+            F.avg("change").alias("mean_change"),
+            F.avg(F.abs("change")).alias("mean_abs_change"),
+        )
+    )
+
+
 def coverage(requests: DataFrame, log: DataFrame) -> DataFrame:
     """Per city and day: how many requested slots have no forecast, one, or several."""
     slots = timed_records(requests.select("city_id", *SLOT)).distinct()

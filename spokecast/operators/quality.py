@@ -126,6 +126,39 @@ def _missing_hours(stretch: Column) -> Column:
     return F.ceil(seconds / HOUR_SECONDS) - 1
 
 
+def arrival_delays(history: DataFrame) -> DataFrame:
+    """Slots by the number of calendar days that their first report took to arrive.
+
+    `n_corrected` counts those that have a second report, not merely a repeat of the first, and
+    `max_settled_days` is the longest that any of them waited for its last one.
+    """
+
+    def days_until(arrival: Column) -> Column:
+        return F.datediff(arrival.cast("date"), F.col("datetime").cast("date"))
+
+    slots = timed_records(history).groupBy(*SLOT)
+    return (
+        slots.agg(
+            days_until(F.min("loaded_at")).alias("delay_days"),
+            days_until(F.max("loaded_at")).alias("settled_days"),
+            (F.min("record_id") < F.max("record_id")).alias("corrected"),
+        )
+        .groupBy("delay_days")
+        .agg(
+            F.count("*").alias("n_slots"),
+            F.count_if("corrected").alias("n_corrected"),
+            F.max("settled_days").alias("max_settled_days"),
+        )
+    )
+
+
+def unknown_stations(requests: DataFrame, history: DataFrame) -> DataFrame:
+    """The requested stations that have no usable history, with their distinct requests counted."""
+    asked = requests.groupBy("station_id").agg(F.count_distinct("request_id").alias("n_requests"))
+    known = usable_records(history).select("station_id").distinct()
+    return asked.join(known, "station_id", "left_anti")
+
+
 def count_spikes(history: DataFrame) -> DataFrame:
     """The latest reports whose count lies far above what is usual for their station and hour.
 

@@ -94,6 +94,27 @@ GROUP BY ALL
 """
 
 
+@returns(
+    "model_name string, n_slots bigint, n_revised bigint",
+    "mean_change double, mean_abs_change double",
+)
+def forecast_revisions(spark: SparkSession, tables: str) -> DataFrame:
+    """Show how often each model's forecasts are made anew, and by how much they then change."""
+    return accuracy.revisions_by_model(forecast_log(spark, tables))
+
+
+FORECAST_REVISIONS_SQL = f"""
+SELECT model_name, count(*) AS n_slots, count(change) AS n_revised, avg(change) AS mean_change,
+    avg(abs(change)) AS mean_abs_change
+FROM (
+    SELECT model_name, list(count ORDER BY written_at, forecast_id) AS made,
+        CASE WHEN count(DISTINCT batch_id) > 1 THEN made[-1] - made[1] END AS change
+    FROM {sql.SOUND_FORECASTS} GROUP BY model_name, station_id, datetime
+)
+GROUP BY model_name
+"""
+
+
 @returns(
     "city_id bigint, forecast_date date, n_slots bigint, n_missing bigint, n_single bigint",
     "n_multiple bigint, last_written_at timestamp_ntz",

@@ -25,7 +25,7 @@ FOLDS = 3
 def train_demand_model(spark: SparkSession, tables: str) -> DataFrame:
     """Run the training job on the history as CSV; forecast both sides with the model it saved."""
     settings = fresh_settings(spark, "train")
-    trial = training.train(through_csv(rental_history(spark, tables), HISTORY, settings), settings)
+    trial = training.train(through_csv(rental_history(spark, tables), HISTORY), settings)
     saved = settings.models().load().pipeline
     return _with_test_rmse(with_forecast(saved, trial.holdout.records, "prediction"), trial)
 
@@ -36,8 +36,8 @@ def train_demand_model(spark: SparkSession, tables: str) -> DataFrame:
 )
 def compare_models(spark: SparkSession, tables: str) -> DataFrame:
     """Run the comparison job on the history as CSV: four regressors, one split, the best saved."""
-    settings = fresh_settings(spark, "compare")
-    return training.compare(through_csv(rental_history(spark, tables), HISTORY, settings), settings)
+    history = through_csv(rental_history(spark, tables), HISTORY)
+    return training.compare(history, fresh_settings(spark, "compare"))
 
 
 def _stable_trial(name: str, spark: SparkSession, tables: str) -> Trial:
@@ -148,7 +148,8 @@ def station_demand_factors(spark: SparkSession, tables: str) -> DataFrame:
 @returns("node_no int, feature string, threshold double, n_rows bigint, mean_count double")
 def decision_tree_rules(spark: SparkSession, tables: str) -> DataFrame:
     """Fit one regression tree, and list its nodes as rules that explain the demand pattern."""
-    return explain.tree_rules(training_table(rental_history(spark, tables)))
+    tree = fit_model("tree", training_table(rental_history(spark, tables)))
+    return explain.tree_rules(spark, tree)
 
 
 @returns("model_name string, feature string, importance double, place int")

@@ -11,8 +11,9 @@ from spokecast.operators.messages import datetime_text
 from spokecast.operators.records import usable_records
 from spokecast.plans import sql_fragments as sql
 from spokecast.plans.catalog import returns
-from spokecast.plans.rehearsal import fresh_settings, through_csv
+from spokecast.plans.rehearsal import export_csv, fresh_settings, through_csv
 from spokecast.schema import CONDITIONS, HISTORY, NUMBERS
+from spokecast.sources.csv_files import read_csv_inferred
 from spokecast.sources.tables import feed_messages, forecast_requests, rental_history
 
 
@@ -23,9 +24,15 @@ from spokecast.sources.tables import feed_messages, forecast_requests, rental_hi
 )
 def explore_history(spark: SparkSession, tables: str) -> DataFrame:
     """Run the exploration job on the history as CSV; return its profile of the record columns."""
-    settings = fresh_settings(spark, "explore")
-    history = through_csv(rental_history(spark, tables), HISTORY, settings)
-    return explore(history, settings)["profile"]
+    history = through_csv(rental_history(spark, tables), HISTORY)
+    return explore(history, fresh_settings(spark, "explore"))["profile"]
+
+
+@returns("column_no int, column_name string, data_type string")
+def infer_history_schema(spark: SparkSession, tables: str) -> DataFrame:
+    """List the columns of the history as CSV, with the types that all of its rows suggest."""
+    path = export_csv(rental_history(spark, tables))
+    return profiling.schema_report(read_csv_inferred(spark, path, multiline=True))
 
 
 @returns(
@@ -196,6 +203,38 @@ WHERE next_seen > last_seen + INTERVAL 1 HOUR
 """
 
 
+@returns("delay_days int, n_slots bigint, n_corrected bigint, max_settled_days int")
+def report_delays(spark: SparkSession, tables: str) -> DataFrame:
+    """Show how late reports and corrections arrive, and so how long a day's totals can change."""
+    return quality.arrival_delays(rental_history(spark, tables))
+
+
+REPORT_DELAYS_SQL = f"""
+SELECT delay_days, count(*) AS n_slots, count(*) FILTER (n_reports > 1) AS n_corrected,
+    max(settled_days) AS max_settled_days
+FROM (
+    SELECT min(days) AS delay_days, max(days) AS settled_days,
+        count(DISTINCT record_id) AS n_reports
+    FROM (SELECT *, (loaded_at::DATE - datetime::DATE)::INT AS days FROM {sql.TIMED_HISTORY})
+    WHERE datetime IS NOT NULL GROUP BY station_id, datetime
+)
+GROUP BY delay_days
+"""
+
+
+@returns("station_id bigint, n_requests bigint")
+def stations_without_history(spark: SparkSession, tables: str) -> DataFrame:
+    """List the requested stations that training never saw; no past error vouches for them."""
+    return quality.unknown_stations(forecast_requests(spark, tables), rental_history(spark, tables))
+
+
+UNKNOWN_STATIONS_SQL = f"""
+SELECT station_id, count(DISTINCT request_id) AS n_requests FROM forecast_requests
+WHERE station_id NOT IN (SELECT station_id FROM {sql.USABLE_HISTORY})
+GROUP BY station_id
+"""
+
+
 @returns(
     "city_id bigint, station_id bigint, datetime timestamp_ntz, count int",
     "n_peers bigint, usual_count double",

@@ -43,11 +43,16 @@ def new_table_name(label: str) -> str:
     return f"{label}_{uuid.uuid4().hex[:12]}"
 
 
-def through_csv(rows: DataFrame, types: Mapping[str, str], settings: Settings) -> DataFrame:
-    """The same rows, exported to CSV files and read back the way batch jobs read input."""
-    path = new_workspace(settings.spark, "csv")
+def export_csv(rows: DataFrame) -> str:
+    """Write `rows` to a new folder of CSV files, and return its path."""
+    path = new_workspace(rows.sparkSession, "csv")
     write_csv(spread(rows), path)
-    return read_csv(settings.spark, path, types, multiline=True)
+    return path
+
+
+def through_csv(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    """The same rows, exported to CSV files and read back the way batch jobs read input."""
+    return read_csv(rows.sparkSession, export_csv(rows), types, multiline=True)
 
 
 class PlannedFailure(Exception):

@@ -64,7 +64,7 @@ class Database:
         """A Derby database in a local folder. It opens no port; only this one JVM can see it."""
         properties = spark._jvm.java.lang.System.getProperties()
         properties.putIfAbsent("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
-        properties.putIfAbsent("derby.storage.pageCacheSize", "20000")
+        properties.putIfAbsent("derby.storage.pageCacheSize", "4000")
         return cls(f"jdbc:derby:{folder};create=true", connections=4)
 
 

@@ -147,6 +147,7 @@ def _requests(chance):
         for n in range(300)
     ]
     rows += [request(1, weather=4), request(2, season=5, weather=12), request(3, None, temp=None)]
+    rows += [request(4, station_id=30), *[request(5, station_id=99)] * 2]
     return _with_repeats(chance, rows)
 
 

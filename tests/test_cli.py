@@ -158,6 +158,7 @@ def test_a_named_query_can_be_written_out(spark, run, tables, tmp_path):
 def test_every_query_runs_on_empty_tables(spark, tmp_path, name):
     fixed_sizes = {
         "explore_history": 10,
+        "infer_history_schema": 14,
         "categorical_candidates": 8,
         "scoring_input_drift": 8,
         "feature_correlations": 66,

@@ -6,7 +6,7 @@ from datetime import date
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.ml import Pipeline
+from pyspark.ml import PipelineModel
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
@@ -17,7 +17,8 @@ from spokecast.ml.evaluation import Holdout, rmse_by_tree_count, training_table
 from spokecast.ml.features import (
     ELEMENT_NAMES,
     INPUTS,
-    feature_stages,
+    encoding_stages,
+    labelled_vectors,
     model_inputs,
     with_feature_array,
 )
@@ -316,8 +317,8 @@ def test_a_model_fitted_on_one_row_scores_codes_that_it_never_saw(spark, name):
 
 
 def test_a_tree_on_one_row_is_a_leaf_with_one_row(spark):
-    rules = explain.tree_rules(usable_records(frame(spark, HISTORY, [report(1)])))
-    assert rows_of(rules) == [(1, None, None, 1, 20)]
+    tree = fit_model("tree", usable_records(frame(spark, HISTORY, [report(1)])))
+    assert rows_of(explain.tree_rules(spark, tree)) == [(1, None, None, 1, 20)]
 
 
 def test_feature_arrays_name_their_elements(spark):
@@ -327,12 +328,12 @@ def test_feature_arrays_name_their_elements(spark):
     assert (len(named), named["temp"], named["hour"]) == (19, 9.5, 8)
 
 
-def test_feature_arrays_equal_the_vectors_that_models_are_fitted_on(spark, awkward_tables):
+def test_fits_feature_tables_and_saved_models_build_the_same_vector(spark, awkward_tables):
     records = usable_records(rental_history(spark, awkward_tables))
-    inputs = model_inputs(records)
-    vectors = Pipeline(stages=feature_stages()).fit(inputs).transform(inputs)
-    expected = vectors.select("record_id", vector_to_array(F.col("features")))
-    assert rows_of(with_feature_array(records), "record_id", "features") == rows_of(expected)
+    as_scored = PipelineModel(encoding_stages(records)).transform(model_inputs(records))
+    stored = rows_of(with_feature_array(records), "count", "features")
+    for vectors in (labelled_vectors(records), as_scored):
+        assert rows_of(vectors.select("count", vector_to_array(F.col("features")))) == stored
 
 
 def test_moments_do_not_depend_on_how_tasks_and_batches_divide_a_group(spark):
