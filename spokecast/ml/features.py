@@ -1,8 +1,8 @@
 """The feature vector that every regressor trains on and scores.
 
 There are two ways to the same vector. Saved models carry Spark ML's own encoder and assembler, so
-that any Spark program can load them. Fits and feature tables use column expressions, which cost a
-fraction of that per row; a tree model computes its input three times.
+that any Spark program can load them. Fits and feature tables use column expressions, which are
+cheaper per row; a tree model computes its input three times.
 """
 
 from pyspark.ml import Pipeline, Transformer

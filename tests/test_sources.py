@@ -120,6 +120,7 @@ def test_kafka_options_carry_group_and_limits():
 
 
 def test_kafka_records_become_messages(spark):
+    # Made-up records, one of them with a corrupt key.
     rows = [(b"17", b"a", 0, 5), (b"\xffdock", None, 1, 5), (None, b"", 0, 6)]
     records = report_frame(spark, rows, "key binary, value binary, partition int, offset bigint")
     stamp = F.lit("2025-01-05 08:00:00").cast("timestamp")
