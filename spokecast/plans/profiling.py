@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokecast.jobs.explore import explore
+from spokecast.jobs.exploration import explore
 from spokecast.ml.least_squares import correlations
 from spokecast.operators import drift, profiling, quality
 from spokecast.operators.frames import spread

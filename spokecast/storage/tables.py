@@ -21,6 +21,9 @@ class _StoredTable:
         self._spark = spark
         self._log = CommitLog(spark, path)
 
+    def exists(self) -> bool:
+        return self._log.current().version > 0
+
     def create_if_absent(self, schema: StructType) -> None:
         """Start the table empty, so that readers find it before the first rows do."""
         state = self._log.current()

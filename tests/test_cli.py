@@ -1,10 +1,12 @@
 """The commands, from plain files that have the record columns and nothing else."""
 
+from datetime import datetime
+
 import pytest
 
-from spokecast.cli import MESSAGE_STREAMS, build_parser, main
+from spokecast.cli import build_parser, main
 from spokecast.plans.catalog import all_queries
-from spokecast.schema import MESSAGES
+from spokecast.schema import FORECAST_LOG, HISTORY, MESSAGES
 from spokecast.settings import Settings
 from spokecast.sources.topics import FolderTopic
 from tests import awkward
@@ -123,10 +125,43 @@ def test_upload_commands(run, uploads, settings):
     assert [settings.table(name).read().count() for name in written] == [48, 1, 1]
 
 
-@pytest.mark.parametrize("command", [*dict(MESSAGE_STREAMS), "log-batches"])
-def test_stream_commands_drain_a_topic(run, topic, linear_model_path, tmp_path, command):
+@pytest.mark.parametrize(
+    ("command", "written", "column"),
+    [
+        ("land", "landing", "body_text"),
+        ("parse-feed", "feed_records", "windspeed"),
+        ("encode-feed", "feed_features", "features"),
+        ("sort-feed", "quarantine/feed", "reason"),
+        ("station-forecasts", "station_forecasts", "count"),
+        ("daily-totals", "daily_forecast_totals", "forecast_total"),
+        ("log-batches", "batch_log", "n_rejected"),
+        ("watch-lag", "intake_lag", "n_late"),
+        ("watch-profile", "running_profile", "mean_value"),
+    ],
+)
+def test_stream_commands_drain_a_topic(
+    run, topic, linear_model_path, tmp_path, capsys, command, written, column
+):
     run(command, "--topic", topic, "--drain", "--model", linear_model_path)
+    run("show", tmp_path / "home" / written)
     assert (tmp_path / "home" / "checkpoints" / command / "commits" / "0").exists()
+    assert column in capsys.readouterr().out
+
+
+def test_watching_errors_pairs_two_folders(spark, run, tmp_path, settings):
+    log, history = str(tmp_path / "log"), str(tmp_path / "history")
+    arrived = report(1, "5-1-2025 8:00", loaded_at=datetime(2025, 1, 6))
+    frame(spark, FORECAST_LOG, [forecast(1)]).write.parquet(log)
+    frame(spark, HISTORY, [arrived]).write.parquet(history)
+    run("watch-errors", "--forecasts", log, "--history", history, "--drain")
+    assert column_of(settings.table("daily_forecast_errors").read(), "mae") == [5]
+
+
+def test_a_missing_model_or_column_ends_the_command_with_one_line(run, uploads):
+    with pytest.raises(SystemExit, match="^spokecast predict: no model has been published"):
+        run("predict", "--input", uploads / "test")
+    with pytest.raises(SystemExit, match="^spokecast train: count should be int but is missing"):
+        run("train", "--input", uploads / "test")
 
 
 def test_each_consumer_group_keeps_its_own_place(run, topic, settings):
