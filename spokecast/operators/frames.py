@@ -61,10 +61,15 @@ def summarise_columns(
     return groups.select(*keys, F.inline("summaries"))
 
 
+def partition_count(scan: DataFrame) -> int:
+    """The number of tasks that read a file scan. On a plan with a shuffle, asking runs it."""
+    return scan.rdd.getNumPartitions()
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Deal a file scan out over all cores if it has fewer splits than that; never a large one."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+    return scan.repartition(cores) if partition_count(scan) < cores else scan
 
 
 @contextmanager

@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -41,6 +42,26 @@ def awkward_tables(tmp_path_factory):
     return awkward.write_tables(tmp_path_factory.mktemp("awkward"), awkward.rows_by_table())
 
 
+@pytest.fixture(scope="module")
+def run_ahead(spark):
+    """Start queries on a folder side by side, and get a function that waits for one's result.
+
+    On small tables a query keeps little more than one core busy.
+    """
+    pool = ThreadPoolExecutor(4)
+
+    def run(query, folder):
+        result = query(spark, folder)
+        return spark.createDataFrame(result.toArrow(), result.schema)
+
+    def start(queries, folder):
+        running = {query: pool.submit(run, query, folder) for query in queries}
+        return lambda query: running[query].result()
+
+    yield start
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture
 def settings(spark, tmp_path):
     return Settings(spark, str(tmp_path / "home"))

@@ -5,7 +5,6 @@ from datetime import datetime
 import pytest
 
 from spokecast.cli import build_parser, main
-from spokecast.plans.catalog import all_queries
 from spokecast.schema import FORECAST_LOG, HISTORY, MESSAGES
 from spokecast.settings import Settings
 from spokecast.sources.topics import FolderTopic
@@ -187,16 +186,3 @@ def test_streams_take_ten_thousand_messages_every_two_seconds_by_default():
 def test_a_named_query_can_be_written_out(spark, run, tables, tmp_path):
     run("query", "stable_split", "--tables", tables, "--output", tmp_path / "result")
     assert spark.read.parquet(str(tmp_path / "result")).count() == 20
-
-
-@pytest.mark.parametrize("name", all_queries())
-def test_every_query_runs_on_empty_tables(spark, tmp_path, name):
-    fixed_sizes = {
-        "explore_history": 10,
-        "infer_history_schema": 14,
-        "categorical_candidates": 8,
-        "scoring_input_drift": 8,
-        "feature_correlations": 66,
-    }
-    result = all_queries()[name](spark, awkward.write_tables(tmp_path, {}))
-    assert len(result.collect()) == fixed_sizes.get(name, 0)

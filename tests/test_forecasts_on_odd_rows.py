@@ -4,13 +4,10 @@ A tree's forecasts cannot be stated in advance. Which rows get one can, and so c
 baselines, so those are worked out in pandas here.
 """
 
-from functools import partial
-
 import numpy as np
 import pandas as pd
 import pytest
 
-from spokecast.concurrency import run_together
 from spokecast.ml.regressors import MODEL_NAMES
 from spokecast.plans import live_scoring, modelling, scoring
 from spokecast.schema import CODES, SLOT
@@ -159,27 +156,22 @@ def expected(awkward_tables):
 
 
 @pytest.fixture(scope="module")
-def results(spark, awkward_tables):
-    """All results at once: on so few rows, one fit keeps only one core busy."""
-
-    def result_of(query):
-        return query(spark, awkward_tables).toArrow().to_pandas()
-
-    frames = run_together(spark, (partial(result_of, query) for query in QUERIES))
-    return dict(zip(QUERIES, frames, strict=True))
+def result_of(run_ahead, awkward_tables):
+    return run_ahead(QUERIES, awkward_tables)
 
 
 @pytest.mark.parametrize("query", QUERIES)
-def test_the_right_rows_get_finite_figures(results, expected, query):
-    result, stated = results[query], pd.DataFrame(getattr(expected, query.__name__)())
+def test_the_right_rows_get_finite_figures(result_of, expected, query):
+    result = result_of(query).toArrow().to_pandas()
+    stated = pd.DataFrame(getattr(expected, query.__name__)())
     rows = (table[stated.columns].itertuples(index=False) for table in (result, stated))
+    fitted = result.drop(columns=[*stated.columns, "station_id"], errors="ignore")
 
     assert len(result)
     assert_same_rows(*rows)
-    fitted = result.drop(columns=[*stated.columns, "station_id"], errors="ignore")
     assert np.isfinite(fitted.select_dtypes(float)).all(axis=None)
 
 
-def test_every_model_beats_the_mean_on_held_out_rows(results):
-    for query in (modelling.compare_models, modelling.cross_validate_models):
-        assert (results[query].rmse < results[query].baseline_rmse).all()
+@pytest.mark.parametrize("query", [modelling.compare_models, modelling.cross_validate_models])
+def test_every_model_beats_the_mean_on_held_out_rows(result_of, query):
+    assert all(row.rmse < row.baseline_rmse for row in result_of(query).collect())

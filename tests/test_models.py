@@ -45,6 +45,24 @@ def history(medium_tables):
     return usable_history(medium_tables)
 
 
+@pytest.fixture(scope="module")
+def result_of(run_ahead, medium_tables):
+    queries = [
+        modelling.train_demand_model,
+        modelling.compare_models,
+        modelling.linear_coefficients,
+        modelling.decision_tree_holdout,
+        modelling.random_forest_holdout,
+        modelling.boosting_error_curve,
+        modelling.feature_importance,
+        modelling.cross_validate_models,
+        modelling.tune_boosted_trees,
+        modelling.backtest_by_quarter,
+        modelling.station_demand_factors,
+    ]
+    return run_ahead(queries, medium_tables)
+
+
 def stable_sides(rows):
     trains = rows.digest % 10 < 7
     return rows[trains], rows[~trains]
@@ -73,8 +91,8 @@ def seasonal_reports(months, first_id=0):
     ]
 
 
-def test_training_job_beats_the_mean_on_held_out_rows(spark, medium_tables, history):
-    result = modelling.train_demand_model(spark, medium_tables).toPandas()
+def test_training_job_beats_the_mean_on_held_out_rows(result_of, history):
+    result = result_of(modelling.train_demand_model).toPandas()
     train, test = result[result.side == "train"], result[result.side == "test"]
 
     assert sorted(result.record_id) == sorted(history.record_id)
@@ -84,8 +102,8 @@ def test_training_job_beats_the_mean_on_held_out_rows(spark, medium_tables, hist
     assert result.test_rmse[0] <= 0.7 * rmse(train["count"].mean(), test["count"])
 
 
-def test_comparison_ranks_four_models_on_the_stable_split(spark, medium_tables, history):
-    rows = modelling.compare_models(spark, medium_tables).collect()
+def test_comparison_ranks_four_models_on_the_stable_split(result_of, history):
+    rows = result_of(modelling.compare_models).collect()
     board = {row.model_name: row for row in rows}
     train, test = stable_sides(history)
 
@@ -128,8 +146,8 @@ def test_linear_fits_survive_constant_and_dependent_features(spark, tmp_path):
     assert terms["holiday"] == terms["windspeed"] == terms["minute"] == 0
 
 
-def test_linear_coefficients_reproduce_the_exact_fit(spark, medium_tables, history):
-    terms = dict(modelling.linear_coefficients(spark, medium_tables).collect())
+def test_linear_coefficients_reproduce_the_exact_fit(result_of, history):
+    terms = dict(result_of(modelling.linear_coefficients).collect())
     slopes = [terms.get(name, 0) for name in ELEMENT_NAMES]
     forecasts = np.stack(history.features) @ slopes + terms["intercept"]
     assert len(terms) == 18
@@ -152,8 +170,8 @@ def test_city_models_match_one_numpy_fit_per_city(spark, request, tables):
         assert row[1:] == pytest.approx((len(own), *errors))
 
 
-def test_each_leaf_forecasts_the_mean_of_its_training_rows(spark, medium_tables, history):
-    result = modelling.decision_tree_holdout(spark, medium_tables).toPandas()
+def test_each_leaf_forecasts_the_mean_of_its_training_rows(result_of, history):
+    result = result_of(modelling.decision_tree_holdout).toPandas()
     train, test = result[result.side == "train"], result[result.side == "test"]
     leaves = train.groupby("prediction")["count"].mean()
 
@@ -179,8 +197,8 @@ def test_tree_rules_route_the_rows_that_they_claim(spark, request, tables):
     assert not reaching
 
 
-def test_forest_beats_the_mean_and_stays_in_range(spark, medium_tables, history):
-    result = modelling.random_forest_holdout(spark, medium_tables).toPandas()
+def test_forest_beats_the_mean_and_stays_in_range(result_of, history):
+    result = result_of(modelling.random_forest_holdout).toPandas()
     train, test = stable_sides(history)
 
     assert sorted(result.record_id) == sorted(test.record_id)
@@ -190,8 +208,8 @@ def test_forest_beats_the_mean_and_stays_in_range(spark, medium_tables, history)
     assert rmse(result.prediction, result["count"]) <= 0.8 * baseline
 
 
-def test_boosting_error_falls_from_tree_to_tree(spark, medium_tables, history):
-    curve = modelling.boosting_error_curve(spark, medium_tables).sort("n_trees").toPandas()
+def test_boosting_error_falls_from_tree_to_tree(result_of, history):
+    curve = result_of(modelling.boosting_error_curve).sort("n_trees").toPandas()
     first, last = curve.iloc[0], curve.iloc[-1]
 
     assert list(curve.n_trees) == list(range(1, 21))
@@ -200,8 +218,8 @@ def test_boosting_error_falls_from_tree_to_tree(spark, medium_tables, history):
     assert last.test_rmse < first.test_rmse and last.test_rmse <= 0.7 * last.baseline_rmse
 
 
-def test_hour_is_the_most_important_input(spark, medium_tables):
-    ranking = modelling.feature_importance(spark, medium_tables).sort("place").toPandas()
+def test_hour_is_the_most_important_input(result_of):
+    ranking = result_of(modelling.feature_importance).sort("place").toPandas()
     assert ranking.model_name.nunique() == 3
     for _, ranked in ranking.groupby("model_name"):
         assert sorted(ranked.feature) == sorted(INPUTS) and ranked.feature.iloc[0] == "hour"
@@ -209,8 +227,8 @@ def test_hour_is_the_most_important_input(spark, medium_tables):
         assert ranked.importance.sum() == pytest.approx(1)
 
 
-def test_cross_validation_tests_each_fold_on_the_other_two(spark, medium_tables, history):
-    result = modelling.cross_validate_models(spark, medium_tables).toPandas()
+def test_cross_validation_tests_each_fold_on_the_other_two(result_of, history):
+    result = result_of(modelling.cross_validate_models).toPandas()
 
     assert len(result) == len(result.groupby(["model_name", "fold"])) == 12
     assert np.allclose(result.mean_rmse, result.groupby("model_name").rmse.transform("mean"))
@@ -224,8 +242,8 @@ def test_cross_validation_tests_each_fold_on_the_other_two(spark, medium_tables,
             assert row.rmse <= 0.8 * row.baseline_rmse
 
 
-def test_tuning_marks_the_setting_with_the_lowest_error(spark, medium_tables, history):
-    grid = modelling.tune_boosted_trees(spark, medium_tables).sort("rmse").collect()
+def test_tuning_marks_the_setting_with_the_lowest_error(result_of, history):
+    grid = result_of(modelling.tune_boosted_trees).sort("rmse").collect()
 
     assert {row[:2] for row in grid} == {(depth, n) for depth in (3, 5, 7) for n in (10, 20)}
     assert [row.is_best for row in grid] == [True] + [False] * 5
@@ -254,8 +272,8 @@ def test_tuning_ties_go_to_the_smallest_model_which_is_fitted_as_such(spark):
     assert best.model.stages[-1].getNumTrees == 2
 
 
-def test_backtest_trains_on_everything_before_each_quarter(spark, medium_tables, history):
-    result = modelling.backtest_by_quarter(spark, medium_tables).toPandas()
+def test_backtest_trains_on_everything_before_each_quarter(result_of, history):
+    result = result_of(modelling.backtest_by_quarter).toPandas()
     quarters = history.datetime.dt.to_period("Q").dt.start_time
     eligible = quarters[(quarters - history.datetime.min().normalize()).dt.days >= 300]
 
@@ -386,8 +404,8 @@ def test_station_factors_match_row_by_row_scaling(spark, awkward_tables):
         assert result[station_id][1:] == pytest.approx((len(train), len(test), factor, *errors))
 
 
-def test_scaling_to_the_station_lowers_the_held_out_error(spark, medium_tables, history):
-    result = modelling.station_demand_factors(spark, medium_tables).toPandas()
+def test_scaling_to_the_station_lowers_the_held_out_error(result_of, history):
+    result = result_of(modelling.station_demand_factors).toPandas()
     squared = result[["shared_rmse", "scaled_rmse"]].pow(2).mul(result.n_test, axis=0).sum()
     assert [result.n_train.sum(), result.n_test.sum()] == list(map(len, stable_sides(history)))
     assert squared.scaled_rmse < 0.9 * squared.shared_rmse

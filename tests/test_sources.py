@@ -134,6 +134,15 @@ def test_kafka_records_become_messages(spark):
     ]
 
 
+@pytest.mark.parametrize("partitions", [1, 7, 40])
+def test_a_backlog_takes_a_few_batches_however_many_tasks_publish_it(spark, tmp_path, partitions):
+    backlog = spark.range(1000, numPartitions=partitions)
+    topic = FolderTopic.sized_for(backlog, str(tmp_path), batches=3)
+    topic.publish(backlog)
+    files_per_batch = topic.batch_limit // topic.file_rows
+    assert 2 < len(list(tmp_path.glob("*.parquet"))) / files_per_batch <= 6
+
+
 def test_a_folder_topic_refuses_files_larger_than_a_batch(tmp_path):
     with pytest.raises(ValueError, match="at least one file"):
         FolderTopic(str(tmp_path), batch_limit=10, file_rows=11)

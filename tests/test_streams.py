@@ -48,6 +48,18 @@ def feed(medium_tables):
     return usable_feed(medium_tables)
 
 
+@pytest.fixture(scope="module")
+def result_of(run_ahead, medium_tables):
+    queries = [
+        live_scoring.predict_demand_stream,
+        live_scoring.resume_demand_stream,
+        live_scoring.stream_model_rollover,
+        live_scoring.stream_latest_forecast,
+        live_scoring.stream_daily_forecast_totals,
+    ]
+    return run_ahead(queries, medium_tables)
+
+
 def with_conditions(result, feed):
     return result.merge(feed[["message_id", "datetime", "workingday", "hour"]].drop_duplicates())
 
@@ -97,20 +109,20 @@ def test_two_streams_share_a_table_although_their_batch_ids_collide(serving):
     assert rows_of(stored, "message_id", "batch_id") == [(1, 0), (2, 0)]
 
 
-def test_every_usable_delivery_is_forecast(spark, medium_tables, history, feed):
-    result = live_scoring.predict_demand_stream(spark, medium_tables).toPandas()
+def test_every_usable_delivery_is_forecast(result_of, history, feed):
+    result = result_of(live_scoring.predict_demand_stream).toPandas()
     assert sorted(with_conditions(result, feed).message_id) == sorted(feed.message_id)
     assert_follows_demand(with_conditions(result, feed), history)
 
 
-def test_the_recovery_drill_leaves_one_forecast_per_message(spark, medium_tables, history, feed):
-    result = live_scoring.resume_demand_stream(spark, medium_tables).toPandas()
+def test_the_recovery_drill_leaves_one_forecast_per_message(result_of, history, feed):
+    result = result_of(live_scoring.resume_demand_stream).toPandas()
     assert sorted(result.message_id) == sorted(set(feed.message_id))
     assert_follows_demand(with_conditions(result, feed), history)
 
 
-def test_a_published_model_takes_over_between_batches(spark, medium_tables, history, feed):
-    result = live_scoring.stream_model_rollover(spark, medium_tables).toPandas()
+def test_a_published_model_takes_over_between_batches(result_of, history, feed):
+    result = result_of(live_scoring.stream_model_rollover).toPandas()
     linear, boosted = (result[result.model_name == name] for name in ("linear", "boosted"))
     once = feed.drop_duplicates("message_id").set_index("message_id")
     exact = exact_linear_model(history)(once)
@@ -121,8 +133,8 @@ def test_a_published_model_takes_over_between_batches(spark, medium_tables, hist
     assert_follows_demand(with_conditions(boosted, feed), history, correlation=0.4)
 
 
-def test_each_station_shows_its_newest_message(spark, medium_tables, feed):
-    result = live_scoring.stream_latest_forecast(spark, medium_tables).sort("station_id").toPandas()
+def test_each_station_shows_its_newest_message(result_of, feed):
+    result = result_of(live_scoring.stream_latest_forecast).sort("station_id").toPandas()
     newest = feed.sort_values(["datetime", "message_id"]).groupby("station_id").last().reset_index()
     shown = ["station_id", "message_id", "datetime", "weather", "temp"]
     assert result[shown].values.tolist() == newest[shown].values.tolist()
@@ -139,10 +151,10 @@ def test_a_late_message_for_an_older_time_does_not_replace_the_newest(spark, ser
     assert rows_of(table) == rows_of(expected, *table.columns)
 
 
-def test_daily_totals_sum_the_exact_linear_forecasts(spark, medium_tables, history, feed):
+def test_daily_totals_sum_the_exact_linear_forecasts(result_of, history, feed):
     slots = feed.sort_values("message_id").drop_duplicates(list(SLOT), keep="last")
     by_day = exact_linear_model(history)(slots).groupby([slots.station_id, slots.datetime.dt.date])
-    result = live_scoring.stream_daily_forecast_totals(spark, medium_tables).toPandas()
+    result = result_of(live_scoring.stream_daily_forecast_totals).toPandas()
     totals = result.set_index(["station_id", "forecast_date"])
 
     assert totals.index.is_unique and totals.n_slots.to_dict() == by_day.size().to_dict()
