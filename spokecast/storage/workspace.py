@@ -5,6 +5,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spokecast.storage.folders import Folder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -29,13 +31,22 @@ def new_workspace(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/spokecast-{label}-{uuid.uuid4().hex[:12]}"
 
 
+class ScratchFolder(Folder):
+    """A new, empty folder in the shared one. It is removed when the application ends."""
+
+    def __init__(self, spark: SparkSession, label: str):
+        super().__init__(spark, new_workspace(spark, label))
+        self.create()
+        self._files.deleteOnExit(self._at(""))
+
+
 def materialise(frame: DataFrame) -> DataFrame:
-    """Write `frame` to the shared folder and read it back.
+    """Write `frame` to a `ScratchFolder` and read it back.
 
     This cuts the lineage in a way that outlives any executor. Unlike a checkpoint it is columnar,
     so each later pass reads only the columns that it needs.
     """
     spark = frame.sparkSession
-    path = new_workspace(spark, "rows")
+    path = ScratchFolder(spark, "rows").path_of("table")
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
