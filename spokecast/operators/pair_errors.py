@@ -63,9 +63,8 @@ def daily_pair_errors(
         sums = _sums_by_join(forecasts, reports, span)
     else:
         ordinary_reports = salted_join(reports, crowded, SLOT, ["event_id"], "left_anti")
-        crowded_events = salted_join(events, crowded, SLOT, ["event_id"], "left_semi")
         sums = _sums_by_join(forecasts, ordinary_reports, span).unionByName(
-            _sums_by_blocks(crowded_events, span)
+            _sums_by_blocks(_within_reach(events, crowded, span), span)
         )
     n_pairs = F.sum("n_pairs")
     return sums.groupBy("model_name", F.col("datetime").cast("date").alias("forecast_date")).agg(
@@ -95,6 +94,18 @@ def _sums_by_join(forecasts: DataFrame, reports: DataFrame, span: int) -> DataFr
     )
 
 
+def _within_reach(events: DataFrame, slots: DataFrame, span: int) -> DataFrame:
+    """The events of `slots`, but for reports that come too early or too late for every forecast."""
+    reach = (
+        events.where(~_is_report())
+        .groupBy(*SLOT)
+        .agg(F.min("tick").alias("opens"), (F.max("tick") + span).alias("closes"))
+        .join(slots, list(SLOT), "left_semi")
+    )
+    placed = salted_join(events, reach, SLOT, spread_by=["event_id"])
+    return placed.where(F.col("tick").between(F.col("opens"), F.col("closes")))
+
+
 def _in_blocks(events: DataFrame, span: int) -> DataFrame:
     """Place events in aligned blocks of 2**level ticks, as in a segment tree.
 
