@@ -10,6 +10,7 @@ from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 from typing import Protocol
 
+from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -87,6 +88,13 @@ def _conform(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     return rows.select(*(values[name].cast(kind).alias(name) for name, kind in columns.items()))
 
 
+def _numbers(sql: JavaObject, table: str, *aggregates: str) -> list[int]:
+    """The values of whole-number aggregates over `table`, with 0 for null."""
+    result = sql.executeQuery(f"SELECT {', '.join(aggregates)} FROM {table}")
+    result.next()
+    return [result.getLong(place) for place, _ in enumerate(aggregates, start=1)]
+
+
 class JdbcTable:
     """A `RelationalTable` in a database. It is created, with an index on `keys`, if it is absent.
 
@@ -113,19 +121,18 @@ class JdbcTable:
     def insert_missing(self, rows: DataFrame) -> None:
         with self._staged(rows) as staging:
             stored = f"SELECT 1 FROM {self._name} kept WHERE {self._same_key('kept', 'fresh')}"
-            self._transact(f"{self._insert_from(staging)} WHERE NOT EXISTS ({stored})")
+            self._move(staging, only=f"WHERE NOT EXISTS ({stored})")
 
     def replace_matching(self, rows: DataFrame) -> None:
         with self._staged(rows) as staging:
-            self._transact(self._index_on(staging))
+            self._execute(self._index_on(staging))
             incoming = f"SELECT 1 FROM {staging} fresh WHERE {self._same_key('fresh', self._name)}"
-            self._transact(
-                f"DELETE FROM {self._name} WHERE EXISTS ({incoming})", self._insert_from(staging)
-            )
+            self._move(staging, before=[f"DELETE FROM {self._name} WHERE EXISTS ({incoming})"])
 
     def read(self, split_by: str) -> DataFrame:
         column = self._listed([split_by])
-        lowest, highest = self._numbers(self._name, f"MIN({column})", f"MAX({column})")
+        with self._transaction() as sql:
+            lowest, highest = _numbers(sql, self._name, f"MIN({column})", f"MAX({column})")
         options = {"fetchsize": ROWS_PER_TRIP, **self._database.options, "preferTimestampNTZ": True}
         return self._spark.read.options(**options).jdbc(
             self._database.url, self._name, split_by, lowest, highest, self._database.connections
@@ -147,15 +154,25 @@ class JdbcTable:
             self._write(numbered, staging, "append")
             yield staging
         finally:
-            self._transact(f"DROP TABLE {staging}")
-
-    def _insert_from(self, staging: str) -> str:
-        # Sorting out whole rows doubles the cost of the insert, and is needed only after a retry.
-        row_no = self._listed(["row_no"])
-        n_rows, n_distinct = self._numbers(staging, "COUNT(*)", f"COUNT(DISTINCT {row_no})")
-        source = staging if n_rows == n_distinct else f"(SELECT DISTINCT * FROM {staging})"
-        columns = self._listed(self._columns)
-        return f"INSERT INTO {self._name} ({columns}) SELECT {columns} FROM {source} fresh"
+            self._execute(f"DROP TABLE {staging}")
+
+    def _move(self, staging: str, before: Sequence[str] = (), only: str = "") -> None:
+        """In one transaction, run the statements `before` and insert each staged row once."""
+        columns, row_no = self._listed(self._columns), self._listed(["row_no"])
+
+        def insert_from(source: str, sql: JavaObject) -> None:
+            rows = f"SELECT {columns} FROM {source} fresh {only}"
+            for statement in (*before, f"INSERT INTO {self._name} ({columns}) {rows}"):
+                sql.execute(statement)
+
+        with self._transaction() as sql:
+            insert_from(staging, sql)
+            # DISTINCT doubles the cost, and only a retry calls for it. Looking for one afterwards
+            # also catches a task that was given up as lost, yet commits while the insert starts.
+            n_rows, n_distinct = _numbers(sql, staging, "COUNT(*)", f"COUNT(DISTINCT {row_no})")
+            if n_rows > n_distinct:
+                sql.getConnection().rollback()
+                insert_from(f"(SELECT DISTINCT * FROM {staging})", sql)
 
     def _index_on(self, table: str) -> str:
         index = f"{table.rpartition('.')[2]}_{self._keys[-1]}"
@@ -163,7 +180,7 @@ class JdbcTable:
 
     def _ensure_index(self) -> None:
         try:
-            self._transact(self._index_on(self._name))
+            self._execute(self._index_on(self._name))
         except Py4JJavaError as refusal:
             # SQL has no portable "if not exists". Results are the same without the index.
             log.info("no new index on %s: %s", self._name, refusal.java_exception.getMessage())
@@ -189,25 +206,23 @@ class JdbcTable:
             properties.setProperty(option, str(value))
         return closing(java.sql.DriverManager.getConnection(self._database.url, properties))
 
-    def _numbers(self, table: str, *aggregates: str) -> list[int]:
-        """The values of whole-number aggregates over `table`, with 0 for null."""
-        with self._connect() as connection:
-            query = f"SELECT {', '.join(aggregates)} FROM {table}"
-            result = connection.createStatement().executeQuery(query)
-            result.next()
-            return [result.getLong(place) for place, _ in enumerate(aggregates, start=1)]
-
-    def _transact(self, *statements: str) -> None:
+    @contextmanager
+    def _transaction(self) -> Iterator[JavaObject]:
+        """A JDBC statement whose work is committed if the block ends without an error."""
         with self._connect() as connection:
             connection.setAutoCommit(False)
             try:
-                for statement in statements:
-                    connection.createStatement().execute(statement)
+                with closing(connection.createStatement()) as sql:
+                    yield sql
                 connection.commit()
             except BaseException:
                 connection.rollback()
                 raise
 
+    def _execute(self, statement: str) -> None:
+        with self._transaction() as sql:
+            sql.execute(statement)
+
 
 class KeyedParquetTable:
     """A `RelationalTable` in a shared folder, for a cluster that has no database to write to."""

@@ -89,11 +89,11 @@ class VersionedTable(_StoredTable):
     def rewrite_appends(self, keys: DataFrame, rewrite: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the appends that hold any of the distinct `keys` by `rewrite` of their rows."""
         state = self._log.current()
-        subfolder = F.element_at(F.split("_metadata.file_path", "/"), -2).alias("_subfolder")
-        places = self._read(state, state.parts).select(subfolder, *keys.columns).distinct()
-        hit = places.join(keys, keys.columns, "left_semi").agg(F.collect_set("_subfolder"))
-        subfolders = set(hit.first()[0])
-        parts = [name for name, subfolder in state.parts.items() if subfolder in subfolders]
+        holder = F.element_at(F.split("_metadata.file_path", "/"), -2).alias("_subfolder")
+        places = self._read(state, state.parts).select(holder, *keys.columns).distinct()
+        matches = places.join(keys, keys.columns, "left_semi")
+        affected = set(matches.agg(F.collect_set("_subfolder")).first()[0])
+        parts = [name for name, subfolder in state.parts.items() if subfolder in affected]
         written = self._write(state, rewrite(self._read(state, parts)))
         self._log.commit(state, {**dict.fromkeys(parts), written: written})
 

@@ -227,14 +227,16 @@ def test_a_failed_write_changes_nothing(spark, open_table):
     assert column_of(table.read("batch_id"), "name") == ["a"]
 
 
-def test_tasks_that_commit_twice_leave_their_rows_once(spark, database):
+@pytest.mark.parametrize("write", [JdbcTable.insert_missing, JdbcTable.replace_matching])
+def test_tasks_that_commit_twice_leave_their_rows_once(spark, database, write):
     class EveryTaskRetried(JdbcTable):
         def _write(self, rows, table, mode):
             for _ in range(2 if mode == "append" else 1):
                 super()._write(rows, table, mode)
 
     table = EveryTaskRetried(spark, database, "batches", BATCH_COLUMNS, ["batch_id"])
-    table.insert_missing(batches(spark, *[(1, "same")] * 5, (1, "other")))
+    for _ in range(2):
+        write(table, batches(spark, *[(1, "same")] * 5, (1, "other")))
     names = spark.read.jdbc(database.url, "sys.systables").where("tabletype = 'T'")
 
     assert column_of(table.read("batch_id"), "name") == ["other", *["same"] * 5]
