@@ -1,8 +1,9 @@
-"""The Spark session that the command line runs on."""
+"""The Spark session that the command line runs on, and private copies of a session."""
 
+import uuid
 from collections.abc import Mapping
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.ui.enabled": "false",
@@ -24,3 +25,20 @@ def build_session(
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel(log_level)
     return spark
+
+
+def with_settings(frame: DataFrame, overrides: Mapping[str, str]) -> DataFrame:
+    """`frame` in a copy of its session with `overrides`, which no other user of the session sees."""
+    spark = frame.sparkSession
+    copy = spark.newSession()
+    inherited = copy.conf.getAll
+    for key, value in {**spark.conf.getAll, **overrides}.items():
+        if inherited.get(key) != value and (key not in inherited or spark.conf.isModifiable(key)):
+            copy.conf.set(key, value)
+
+    view = f"spokecast_{uuid.uuid4().hex}"
+    frame.createGlobalTempView(view)
+    try:
+        return copy.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)

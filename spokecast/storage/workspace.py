@@ -5,9 +5,11 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spokecast.session import with_settings
 from spokecast.storage.folders import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -40,13 +42,15 @@ class ScratchFolder(Folder):
         self._files.deleteOnExit(self._at(""))
 
 
-def materialise(frame: DataFrame) -> DataFrame:
+def materialise(frame: DataFrame, release_shuffles: bool = False) -> DataFrame:
     """Write `frame` to a `ScratchFolder` and read it back.
 
     This cuts the lineage in a way that outlives any executor. Unlike a checkpoint it is columnar,
-    so each later pass reads only the columns that it needs.
+    so each later pass reads only the columns that it needs. With `release_shuffles`, Spark frees the
+    write's shuffle files at once, and not at some later garbage collection.
     """
     spark = frame.sparkSession
     path = ScratchFolder(spark, "rows").path_of("table")
-    frame.write.parquet(path)
+    source = with_settings(frame, {SHUFFLE_CLEANUP_SETTING: "true"}) if release_shuffles else frame
+    source.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
