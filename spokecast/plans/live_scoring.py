@@ -10,15 +10,16 @@ from spokecast.ml.evaluation import training_table
 from spokecast.ml.regressors import fit_model
 from spokecast.operators.splits import increments
 from spokecast.plans.catalog import returns
-from spokecast.plans.rehearsal import Replay, fresh_settings
+from spokecast.plans.rehearsal import Replay, fresh_settings, replay_feed
+from spokecast.settings import Settings
 from spokecast.sources.tables import feed_messages, rental_history
 from spokecast.streaming import scoring
-from spokecast.streaming.runner import catch_up
+from spokecast.streaming.runner import StreamRun, catch_up
 
 
-def _predictions_of(replay: Replay, once_per: str = "batch_id") -> DataFrame:
-    table = replay.settings.predictions(once_per).read(split_by="message_id")
-    return table.where(F.col("run_id") == replay.run.run_id(replay.settings.spark))
+def _predictions_of(run: StreamRun, settings: Settings, once_per: str = "batch_id") -> DataFrame:
+    table = settings.predictions(once_per).read(split_by="message_id")
+    return table.where(F.col("run_id") == run.run_id(settings.spark))
 
 
 @returns("message_id bigint, station_id bigint, datetime timestamp_ntz, count double")
@@ -26,9 +27,7 @@ def predict_demand_stream(spark: SparkSession, tables: str) -> DataFrame:
     """Train, then run the scoring stream over the feed; return the rows it appended."""
     settings = fresh_settings(spark, "stream")
     training.train(rental_history(spark, tables), settings)
-    replay = Replay(feed_messages(spark, tables), settings)
-    replay.play(scoring.start_scoring)
-    return _predictions_of(replay)
+    return _predictions_of(replay_feed(scoring.start_scoring, tables, settings), settings)
 
 
 @returns("message_id bigint, station_id bigint, datetime timestamp_ntz, count double")
@@ -39,13 +38,16 @@ def resume_demand_stream(spark: SparkSession, tables: str) -> DataFrame:
     """
     settings = fresh_settings(spark, "resume")
     training.train_on_all(rental_history(spark, tables), settings)
-    replay = Replay(feed_messages(spark, tables), settings)
-    job = partial(scoring.start_scoring, drop_redeliveries=True)
-    replay.topic.publish(replay.backlog)
+    replay, job = Replay(settings), partial(scoring.start_scoring, drop_redeliveries=True)
+    first, second, third = increments(feed_messages(spark, tables), "received_at", 3)
+    replay.topic.publish(first)
+    replay.drain(job)
+    replay.topic.publish(second)
     replay.fail_midway(job)
+    replay.topic.publish(third)
     for _ in range(2):
         replay.drain(job)
-    return _predictions_of(replay, once_per="message_id")
+    return _predictions_of(replay.run, settings, once_per="message_id")
 
 
 @returns(
@@ -56,15 +58,15 @@ def stream_model_rollover(spark: SparkSession, tables: str) -> DataFrame:
     settings = fresh_settings(spark, "rollover")
     models, records = settings.models(), training_table(rental_history(spark, tables))
     models.publish("linear", fit_model("linear", records))
-    replay = Replay(feed_messages(spark, tables), settings)
-    earlier, later = increments(replay.backlog, "message_id", 2)
+    replay = Replay(settings)
+    earlier, later = increments(feed_messages(spark, tables), "message_id", 2)
     with replay.live(partial(scoring.start_scoring, follow_model=True)) as stream:
         replay.topic.publish(earlier)
         boosted = fit_model("boosted", records)
         catch_up(stream)
         models.publish("boosted", boosted)
         replay.topic.publish(later)
-    return _predictions_of(replay)
+    return _predictions_of(replay.run, settings)
 
 
 @returns(
@@ -75,7 +77,7 @@ def stream_latest_forecast(spark: SparkSession, tables: str) -> DataFrame:
     """Keep a live table of each station's newest conditions and their forecast."""
     settings = fresh_settings(spark, "stations")
     training.train_on_all(rental_history(spark, tables), settings)
-    Replay(feed_messages(spark, tables), settings).play(scoring.start_station_forecasts)
+    replay_feed(scoring.start_station_forecasts, tables, settings)
     return settings.table(scoring.STATION_FORECASTS).read()
 
 
@@ -84,5 +86,5 @@ def stream_daily_forecast_totals(spark: SparkSession, tables: str) -> DataFrame:
     """Sum the linear model's live forecasts per station and day, revised as messages come late."""
     settings = fresh_settings(spark, "totals")
     training.train_on_all(rental_history(spark, tables), settings, "linear")
-    Replay(feed_messages(spark, tables), settings).play(scoring.start_daily_totals)
+    replay_feed(scoring.start_daily_totals, tables, settings)
     return settings.period_table(scoring.DAILY_TOTALS, "forecast_date").read()

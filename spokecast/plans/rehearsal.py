@@ -12,12 +12,16 @@ from pyspark.sql.streaming import StreamingQuery
 from spokecast.operators.frames import spread
 from spokecast.settings import Settings
 from spokecast.sources.csv_files import read_csv, write_csv
-from spokecast.sources.topics import WAIT_LIMIT_MS, FolderTopic
+from spokecast.sources.tables import replayed
+from spokecast.sources.topics import BATCH_LIMIT, WAIT_LIMIT_MS, FolderTopic
 from spokecast.storage.folders import Folder
 from spokecast.storage.relational import Database
 from spokecast.storage.workspace import new_workspace
 from spokecast.streaming.runner import StreamRun, catch_up
 
+BATCH_LIMIT_SETTING = "spark.spokecast.batchLimit"
+FILES_PER_BATCH = 4
+
 StreamJob = Callable[[DataFrame, Settings, StreamRun], StreamingQuery]
 
 
@@ -59,25 +63,31 @@ class PlannedFailure(Exception):
     """Stops a stream in a recovery drill."""
 
 
+def replay_feed(job: StreamJob, tables: str, settings: Settings) -> StreamRun:
+    """Run `job` over the stored feed, without copying it, until it has taken all of it."""
+    run = StreamRun(settings.checkpoint("replay"), drain=True)
+    job(replayed(settings.spark, tables, "feed_messages"), settings, run).awaitTermination()
+    return run
+
+
+def batch_limit(spark: SparkSession) -> int:
+    """The most messages that a batch of a `Replay` takes, unless it is told otherwise."""
+    return int(spark.conf.get(BATCH_LIMIT_SETTING, str(BATCH_LIMIT)))
+
+
 class Replay:
-    """Feeds a stored table to a streaming job through a folder topic, in about `batches` batches.
+    """A folder topic with one consumer, for drills in which rows arrive while a job runs or rests.
 
     All runs of one replay belong to one consumer `group`, whose progress is kept in a checkpoint,
-    so each continues where the one before it stopped.
+    so each continues where the one before it stopped. No batch has more than `limit` messages.
     """
 
-    def __init__(
-        self, backlog: DataFrame, settings: Settings, batches: int = 3, group: str = "replay"
-    ):
-        self.backlog, self.settings = backlog, settings
-        self.topic = FolderTopic.sized_for(backlog, settings.path("topic"), batches)
+    def __init__(self, settings: Settings, limit: int | None = None, group: str = "replay"):
+        limit = limit or batch_limit(settings.spark)
+        self.settings = settings
+        self.topic = FolderTopic(settings.path("topic"), limit, max(limit // FILES_PER_BATCH, 1))
         self.run = StreamRun(settings.checkpoint(group), drain=True)
 
-    def play(self, job: StreamJob) -> None:
-        """Publish the whole backlog and run `job` until it has taken all of it."""
-        self.topic.publish(self.backlog)
-        self.drain(job)
-
     def start(self, job: StreamJob, **pace: object) -> StreamingQuery:
         """Start `job` on the topic; `pace` overrides fields of the `StreamRun`."""
         stream = self.topic.subscribe(self.settings.spark)

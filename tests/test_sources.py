@@ -12,7 +12,7 @@ from spokecast.operators.frames import report_frame
 from spokecast.operators.uploads import classify_lines, with_headers
 from spokecast.schema import HISTORY, MESSAGES, REQUESTS, SchemaError
 from spokecast.sources.csv_files import read_csv, read_csv_inferred, write_csv
-from spokecast.sources.tables import rental_history, upload_lines
+from spokecast.sources.tables import REPLAY_BYTES_SETTING, rental_history, replayed, upload_lines
 from spokecast.sources.topics import FolderTopic, KafkaTopic, kafka_messages
 from spokecast.sources.upload_files import (
     number_lines,
@@ -20,6 +20,7 @@ from spokecast.sources.upload_files import (
     restore_files,
     with_positions,
 )
+from spokecast.streaming.runner import StreamRun
 from tests.helpers import HEADER, assert_same_rows, column_of, line, rows_of
 
 
@@ -134,13 +135,15 @@ def test_kafka_records_become_messages(spark):
     ]
 
 
-@pytest.mark.parametrize("partitions", [1, 7, 40])
-def test_a_backlog_takes_a_few_batches_however_many_tasks_publish_it(spark, tmp_path, partitions):
-    backlog = spark.range(1000, numPartitions=partitions)
-    topic = FolderTopic.sized_for(backlog, str(tmp_path), batches=3)
-    topic.publish(backlog)
-    files_per_batch = topic.batch_limit // topic.file_rows
-    assert 2 < len(list(tmp_path.glob("*.parquet"))) / files_per_batch <= 6
+@pytest.mark.parametrize(("limit", "sizes"), [(1, [250] * 4), (10**6, [1000])])
+def test_a_stored_table_is_streamed_in_place_under_a_fixed_limit(spark, tmp_path, limit, sizes):
+    spark.range(1000, numPartitions=4).write.parquet(f"{tmp_path}/ids.parquet")
+    session = spark.newSession()
+    session.conf.set(REPLAY_BYTES_SETTING, limit)
+    run = StreamRun(f"{tmp_path}/checkpoint", drain=True)
+    stream = run.into_folder(replayed(session, str(tmp_path), "ids"), f"{tmp_path}/copy")
+    stream.awaitTermination()
+    assert [batch.numInputRows for batch in stream.recentProgress] == sizes
 
 
 def test_a_folder_topic_refuses_files_larger_than_a_batch(tmp_path):
