@@ -1,17 +1,16 @@
 """Starting a streaming query: its checkpoint, its pace and its sink."""
 
 import logging
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
-from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from spokecast.jobs.scoring import new_run_id
 from spokecast.operators.frames import cached
+from spokecast.session import with_settings
 from spokecast.storage.folders import Folder
 
 log = logging.getLogger(__name__)
@@ -22,8 +21,6 @@ SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 # Takes a batch and its id. After a failure it is called again with the same two.
 BatchHandler = Callable[[DataFrame, int], None]
 
-_changing_width = Lock()
-
 
 @dataclass(frozen=True)
 class StreamRun:
@@ -72,10 +69,9 @@ class StreamRun:
         Every state partition writes a file per batch, so an aggregation with few groups should ask
         for few `state_partitions` and not take the session's shuffle width.
         """
-        writer = self._writer(aggregate).foreachBatch(partial(self._handle, handle))
-        # A query copies the session's settings when it starts.
-        with _shuffle_width(aggregate.sparkSession, state_partitions):
-            return writer.start(outputMode="update")
+        narrow = with_settings(aggregate, {SHUFFLE_PARTITIONS: str(state_partitions)})
+        writer = self._writer(narrow).foreachBatch(partial(self._handle, handle))
+        return writer.start(outputMode="update")
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         writer = stream.writeStream.option("checkpointLocation", self.checkpoint)
@@ -89,17 +85,6 @@ class StreamRun:
             self.after_batch(batch_id)
 
 
-@contextmanager
-def _shuffle_width(spark: SparkSession, partitions: int) -> Iterator[None]:
-    with _changing_width:
-        usual = spark.conf.get(SHUFFLE_PARTITIONS)
-        spark.conf.set(SHUFFLE_PARTITIONS, partitions)
-        try:
-            yield
-        finally:
-            spark.conf.set(SHUFFLE_PARTITIONS, usual)
-
-
 def catch_up(stream: StreamingQuery) -> None:
     """Wait until a running stream has handled everything that was published before this call."""
     # The first wait can be ended by a poll that looked at the source before the last rows came.

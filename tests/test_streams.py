@@ -7,6 +7,7 @@ from functools import partial
 import numpy as np
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.streaming import DataStreamWriter
 
 from spokecast.ml.regressors import with_forecast
 from spokecast.operators.messages import parse_messages, rejected_messages, usable_messages
@@ -263,6 +264,19 @@ def test_a_monitor_leaves_the_shuffle_width_of_the_session_alone(spark, settings
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
 
 
+def test_other_threads_never_see_the_shuffle_width_of_a_monitor(spark, settings, monkeypatch):
+    widths, start = [], DataStreamWriter.start
+
+    def watched_start(*arguments, **options):
+        widths.append(spark.conf.get("spark.sql.shuffle.partitions"))
+        return start(*arguments, **options)
+
+    monkeypatch.setattr(DataStreamWriter, "start", watched_start)
+    one_run_each(monitoring.start_lag_monitor, settings, [message(1)])
+    state = Folder(spark, settings.path("checkpoint/state/0"))
+    assert widths == ["8"] and state.has("3") and not state.has("4")
+
+
 @pytest.mark.parametrize("order", [("forecasts", "reports"), ("reports", "forecasts")])
 def test_no_pair_is_lost_whichever_stream_comes_first(spark, settings, order):
     written, week = datetime(2025, 1, 1), timedelta(days=7)
