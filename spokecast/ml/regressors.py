@@ -3,7 +3,7 @@
 from math import ceil
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import VectorSlicer
+from pyspark.ml.feature import SQLTransformer, VectorSlicer
 from pyspark.ml.regression import (
     DecisionTreeRegressor,
     GBTRegressor,
@@ -33,39 +33,48 @@ TREE_MODELS = {
     "tree": (DecisionTreeRegressor, {}),
 }
 
-# Boosting runs every task a hundred times. With fewer rows than this, starting it is most of that.
-MIN_ROWS_PER_TASK = 40_000
-
-# From fewer rows than this, a tree of the forest might draw none at all and forecast 0.
-MIN_BOOTSTRAP_ROWS = 32
+# Boosting runs every task a hundred times. With far fewer rows, starting it is most of that.
+TASK_ROWS_SETTING = "spark.spokecast.rowsPerFitTask"
+TASK_ROWS = 40_000
 
 
 class NoTrainingRows(ValueError):
     """There is nothing to fit a model on."""
 
 
-def fit_model(name: str, records: DataFrame, seed: int = SEED, **params: object) -> PipelineModel:
+def fit_model(
+    name: str, records: DataFrame, seed: int = SEED, *, n_rows: int | None = None, **params: object
+) -> PipelineModel:
     """Fit the regressor `name` to usable, labelled records. `params` override its settings.
 
-    Fitting passes over `records` several times, so hand it a stored table, not a long plan.
+    Fitting passes over `records` several times, so hand it a stored table, not a long plan. Giving
+    their number as `n_rows` saves one pass.
     """
     if name not in MODEL_NAMES:
         raise ValueError(f"unknown model {name!r}; choose from {', '.join(MODEL_NAMES)}")
-    n_rows = records.count()
+    n_rows = records.count() if n_rows is None else n_rows
     if not n_rows:
         raise NoTrainingRows(f"no usable rows to fit the {name} model on")
-    records = records.coalesce(ceil(n_rows / MIN_ROWS_PER_TASK))
+    task_rows = int(records.sparkSession.conf.get(TASK_ROWS_SETTING, str(TASK_ROWS)))
+    records = records.coalesce(ceil(n_rows / task_rows))
     if name == "linear":
         regressor = _linear_stages(records, params)
     else:
         estimator, standard = TREE_MODELS[name]
-        if name == "forest":
-            standard = {**standard, "bootstrap": n_rows >= MIN_BOOTSTRAP_ROWS}
         regressor = [estimator(labelCol=LABEL, seed=seed, **{**TREE_SHAPE, **standard, **params})]
+    if name == "forest":
+        regressor = _held_to_label_range(*regressor, records)
     fitted = Pipeline(stages=regressor).fit(labelled_vectors(records))
     return PipelineModel([*encoding_stages(records), *fitted.stages])
 
 
+def _held_to_label_range(forest: RandomForestRegressor, records: DataFrame) -> list:
+    # A tree whose bootstrap sample is empty forecasts 0. Nothing else can leave the range.
+    low, high = records.agg(F.min(LABEL), F.max(LABEL)).first()
+    held = f"SELECT *, least(greatest(tree_mean, {low}D), {high}D) AS prediction FROM __THIS__"
+    return [forest.setPredictionCol("tree_mean"), SQLTransformer(statement=held)]
+
+
 def _linear_stages(records: DataFrame, params: dict) -> list:
     # A constant element makes the normal equations singular. Without those Spark solves them
     # exactly; the tight tolerance is for its fallback when elements still depend on each other.

@@ -9,7 +9,6 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from spokecast.operators.frames import spread
 from spokecast.settings import Settings
 from spokecast.sources.csv_files import read_csv, write_csv
 from spokecast.sources.tables import replayed
@@ -21,6 +20,7 @@ from spokecast.streaming.runner import StreamRun, catch_up
 
 BATCH_LIMIT_SETTING = "spark.spokecast.batchLimit"
 FILES_PER_BATCH = 4
+CSV_FILE_ROWS = 50_000
 
 StreamJob = Callable[[DataFrame, Settings, StreamRun], StreamingQuery]
 
@@ -50,7 +50,7 @@ def new_table_name(label: str) -> str:
 def export_csv(rows: DataFrame) -> str:
     """Write `rows` to a new folder of CSV files, and return its path."""
     path = new_workspace(rows.sparkSession, "csv")
-    write_csv(spread(rows), path)
+    write_csv(rows, path, CSV_FILE_ROWS)
     return path
 
 

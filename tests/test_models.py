@@ -334,6 +334,15 @@ def test_a_model_fitted_on_one_row_scores_codes_that_it_never_saw(spark, name):
     assert column_of(with_forecast(model, unseen, "prediction"), "prediction") == [20]
 
 
+def test_the_forest_has_the_same_settings_at_every_size(spark):
+    def settings_at(n_rows):
+        records = usable_records(frame(spark, HISTORY, map(report, range(n_rows))))
+        forest = fit_model("forest", records).stages[-2]
+        return {param.name: value for param, value in forest.extractParamMap().items()}
+
+    assert (few := settings_at(10)) == settings_at(10_000) and few["bootstrap"]
+
+
 def test_a_tree_on_one_row_is_a_leaf_with_one_row(spark):
     tree = fit_model("tree", usable_records(frame(spark, HISTORY, [report(1)])))
     assert rows_of(explain.tree_rules(spark, tree)) == [(1, None, None, 1, 20)]
