@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from math import inf, sqrt
 
 from pyspark.ml import PipelineModel
@@ -52,12 +52,23 @@ class Holdout:
         """The holdout that the `side` column describes."""
         return cls.of(records, F.col("side") == TRAIN, F.col("side") == TEST)
 
+    def fit(self, name: str, seed: int = SEED, **params: object) -> PipelineModel:
+        """Fit a regressor on the training rows."""
+        return fit_model(name, self.train, seed, n_rows=self.n_train, **params)
+
+    def measure(self, models: Mapping[str, PipelineModel]) -> list[Trial]:
+        """The error of each named model, all from one pass over the test rows."""
+        scored, errors = self.test, []
+        for name, model in models.items():
+            scored = with_forecast(model, scored, f"{name}_forecast")
+            errors.append(root_mean_square(F.col(f"{name}_forecast") - F.col(LABEL)))
+        measured = zip(models.items(), scored.agg(*errors).first(), strict=True)
+        return [Trial(name, {}, model, self, rmse) for (name, model), rmse in measured]
+
     def try_model(self, name: str, seed: int = SEED, **params: object) -> Trial:
         """Fit on the training rows and measure on the test rows."""
-        model = fit_model(name, self.train, seed, **params)
-        scored = with_forecast(model, self.test, "prediction")
-        rmse = scored.agg(root_mean_square(F.col("prediction") - F.col(LABEL))).first()[0]
-        return Trial(name, params, model, self, rmse)
+        (trial,) = self.measure({name: self.fit(name, seed, **params)})
+        return replace(trial, params=params)
 
 
 @dataclass(frozen=True)
