@@ -99,7 +99,7 @@ def tune(call: Call) -> None:
 
 @command(*BATCH)
 def promote(call: Call) -> None:
-    """Serve last year's model, unless newer history forecasts the latest quarter better."""
+    """Retrain, and replace the serving model only if the latest quarter is forecast better."""
     call.show(training.promote(call.input(HISTORY), call.settings))
 
 

@@ -2,6 +2,7 @@
 
 import logging
 from functools import partial
+from math import isclose
 
 from pyspark.sql import DataFrame
 
@@ -71,18 +72,30 @@ def tune(history: DataFrame, settings: Settings, split: Split = with_stable_side
 
 
 def promote(history: DataFrame, settings: Settings) -> DataFrame:
-    """Serve last year's model, unless newer history improves the forecast of the latest quarter.
+    """Replace the serving model only if one fitted on newer history forecasts better.
 
-    Where no model serves yet, the incumbent is saved first, so that one does whatever happens next.
-    Returns the stored errors of both candidates with the decision. A tie keeps the incumbent.
+    The challenger learns from all rows before the latest quarter, and both are tested on that
+    quarter; a tie keeps the incumbent. Where no model serves yet, one is first fitted on the
+    earlier years and saved, so that it serves whatever happens next. A serving model that has seen
+    the latest quarter is at an advantage. Returns the stored errors with the decision.
     """
-    candidates = selection.challenge(training_table(history), settings.seed)
-    if not candidates:
+    earlier_years, all_before = selection.challenge(training_table(history))
+    if not all_before.n_train:
         raise NoTrainingRows("there are no usable rows before the latest quarter")
-    winner, incumbent = best_trial(candidates.values()), candidates.get("incumbent")
-    if incumbent and (winner is incumbent or not settings.models().serving_version()):
-        _publish(incumbent, settings, candidate="incumbent")
-    if winner is not incumbent:
+    candidates = {}
+    if settings.models().serving_version():
+        serving = settings.models().load()
+        known = replace(all_before, n_train=serving.settings.get("n_train"), baseline_rmse=None)
+        (candidates["incumbent"],) = known.measure({"incumbent": serving.pipeline})
+    elif earlier_years.n_train:
+        candidates["incumbent"] = earlier_years.try_model("boosted", settings.seed)
+        _publish(candidates["incumbent"], settings, candidate="incumbent")
+
+    winner = candidates["challenger"] = all_before.try_model("boosted", settings.seed)
+    incumbent = candidates.get("incumbent")
+    if incumbent and (incumbent.rmse < winner.rmse or isclose(incumbent.rmse, winner.rmse)):
+        winner = incumbent
+    else:
         _publish(winner, settings, candidate="challenger")
     rows = [(name, *trial.metrics(), trial is winner) for name, trial in candidates.items()]
     schema = f"candidate string, {METRICS}, is_serving boolean"
@@ -90,6 +103,5 @@ def promote(history: DataFrame, settings: Settings) -> DataFrame:
 
 
 def _publish(trial: Trial, settings: Settings, **notes: object) -> None:
-    settings.models().publish(
-        trial.name, trial.model, seed=settings.seed, rmse=trial.rmse, **trial.params, **notes
-    )
+    figures = {"seed": settings.seed, "n_train": trial.holdout.n_train, "rmse": trial.rmse}
+    settings.models().publish(trial.name, trial.model, **figures, **trial.params, **notes)

@@ -327,6 +327,30 @@ def test_promotion_with_little_history(spark, settings, months, expected):
     assert settings.models().serving_version() == 1
 
 
+@pytest.mark.parametrize("served_on", [slice(24), slice(24, 48)], ids=["tie", "loss"])
+def test_a_challenger_that_does_not_win_leaves_the_serving_version(spark, settings, served_on):
+    reports = seasonal_reports([(2023, 5), (2024, 2)])
+    training.train_on_all(frame(spark, HISTORY, reports[served_on]), settings)
+    decision = training.promote(frame(spark, HISTORY, reports), settings)
+    assert column_of(decision.where("is_serving"), "candidate") == ["incumbent"]
+    assert settings.models().serving_version() == 1
+
+
+def test_the_incumbent_serves_although_the_challenger_cannot_be_fitted(spark, settings, monkeypatch):
+    fit = Holdout.fit
+
+    def fit_only_the_first_year(holdout, *arguments):
+        if holdout.n_train > 24:
+            raise MemoryError
+        return fit(holdout, *arguments, maxIter=2)
+
+    monkeypatch.setattr(Holdout, "fit", fit_only_the_first_year)
+    history = frame(spark, HISTORY, seasonal_reports([(2023, 5), (2024, 2), (2024, 5)]))
+    with pytest.raises(MemoryError):
+        training.promote(history, settings)
+    assert settings.models().load().settings["candidate"] == "incumbent"
+
+
 @pytest.mark.parametrize("name", MODEL_NAMES)
 def test_a_model_fitted_on_one_row_scores_codes_that_it_never_saw(spark, name):
     model = fit_model(name, usable_records(frame(spark, HISTORY, [report(1, season=1, weather=1)])))
