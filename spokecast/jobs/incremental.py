@@ -47,12 +47,12 @@ def refresh_daily_totals(history: DataFrame, settings: Settings) -> DataFrame:
 
     Only the periods that those reports describe are summed again. The load time reached is
     committed together with the sums, so a refresh that fails halfway is simply done again.
-    Reports must not turn up later with a `loaded_at` that a refresh has already passed.
+    A report that turns up later may have that very `loaded_at`, but no earlier one.
     """
     reports = settings.period_table("daily_demand_reports", "datetime")
     summary = settings.period_table("daily_demand", "rental_date")
     if reached := summary.note("loaded_until"):
-        history = history.where(F.col("loaded_at") > wall_clock(reached))
+        history = history.where(F.col("loaded_at") >= wall_clock(reached))
     new = timed_records(history.select("city_id", *SLOT, *REPORT_ORDER, LABEL))
     touched = reports.merge(new, latest_reports)
     reached = history.agg(F.max("loaded_at").cast("string")).first()[0] or reached
