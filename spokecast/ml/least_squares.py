@@ -23,6 +23,7 @@ from spokecast.schema import CODED_COLUMNS, LABEL, NUMBERS
 from spokecast.storage.workspace import materialise
 
 MIN_CITY_ROWS = 50
+ROUNDING = 1e-6
 
 # Tasks receive that module with their closure, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(moments)
@@ -93,8 +94,11 @@ def fit_by_city(records: DataFrame, min_rows: int = MIN_CITY_ROWS) -> DataFrame:
     def fit(city_id: int, city: Moments) -> tuple:
         own = city.solve()
         rivals = city.rmse(list(shared.values())), city.rmse_of_mean()
-        # The best fit cannot be worse than either of the others, except in the last digit.
-        return city_id, city.n_rows, min(city.rmse(own), *rivals), *rivals, own
+        error, least = city.rmse(own), min(rivals)
+        # The best fit cannot be worse than either of the others, except by rounding.
+        if error - least > ROUNDING * (1 + city.rmse_of_mean()):
+            raise ArithmeticError(f"city {city_id} fits with RMSE {error}, but {least} is possible")
+        return city_id, city.n_rows, min(error, least), *rivals, own
 
     def fit_all(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

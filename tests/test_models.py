@@ -6,6 +6,7 @@ from datetime import date
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.errors import PythonException
 from pyspark.ml import PipelineModel
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.functions import vector_to_array
@@ -170,6 +171,14 @@ def test_city_models_match_one_numpy_fit_per_city(spark, request, tables):
         assert row[1:] == pytest.approx((len(own), *errors))
 
 
+def test_a_bad_city_fit_fails_instead_of_showing_another_error(spark, monkeypatch):
+    solve = least_squares.Moments.solve
+    monkeypatch.setattr(least_squares.Moments, "solve", lambda moments: 2 * solve(moments))
+    records = usable_records(frame(spark, HISTORY, seasonal_reports([(2023, 5), (2024, 2)])))
+    with pytest.raises(PythonException, match="city 1 fits with RMSE"):
+        least_squares.fit_by_city(records, min_rows=1).collect()
+
+
 def test_each_leaf_forecasts_the_mean_of_its_training_rows(result_of, history):
     result = result_of(modelling.decision_tree_holdout).toPandas()
     train, test = result[result.side == "train"], result[result.side == "test"]
