@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokecast.ml.regressors import NoTrainingRows, with_forecast
+from spokecast.ml.regressors import with_forecast
 from spokecast.operators.profiling import QUANTILE_ACCURACY
 from spokecast.operators.splits import TEST, TRAIN
 from spokecast.schema import LABEL
 
+log = logging.getLogger(__name__)
+
 COVERAGE = 0.9
 
 # Errors grow with the forecast, but do not shrink any further below this many rentals.
@@ -24,10 +27,10 @@ PRIOR_RENTALS = 50.0
 
 @dataclass(frozen=True)
 class ErrorRange:
-    """The range of a model's relative errors that holds a given share of unseen rows."""
+    """The range of a model's relative errors that holds a given share of unseen rows, if any."""
 
-    low: float
-    high: float
+    low: float | None = None
+    high: float | None = None
 
     @classmethod
     def measure(
@@ -39,17 +42,23 @@ class ErrorRange:
         quantiles = F.percentile_approx(error, [tail, 1 - tail], QUANTILE_ACCURACY)
         bounds = with_forecast(model, held_out, "prediction").agg(quantiles).first()[0]
         if bounds is None:
-            raise NoTrainingRows("no held-out rows to measure the range of errors on")
-        return cls(*bounds)
+            log.warning("no held-out rows to measure errors on, so forecasts get no bounds")
+        return cls(*bounds or ())
 
     def with_bounds(self, forecasts: DataFrame, column: str = LABEL) -> DataFrame:
-        """Add `lower_bound` and `upper_bound` for the forecast in `column`; neither is negative."""
+        """Add `lower_bound` and `upper_bound` around the forecast in `column`, or nulls.
+
+        Rentals are never negative, so the forecast and both bounds are raised to 0.
+        """
         forecast = F.col(column)
-        bounds = {
-            name: F.greatest(forecast + error * _error_scale(forecast), F.lit(0.0))
-            for name, error in (("lower_bound", self.low), ("upper_bound", self.high))
-        }
-        return forecasts.withColumns(bounds)
+
+        def shifted(error: float | None) -> Column:
+            if error is None:
+                return F.lit(None).cast("double")
+            return F.greatest(forecast + error * _error_scale(forecast), F.lit(0.0))
+
+        errors = {column: 0.0, "lower_bound": self.low, "upper_bound": self.high}
+        return forecasts.withColumns({name: shifted(error) for name, error in errors.items()})
 
 
 def _error_scale(forecast: Column) -> Column:

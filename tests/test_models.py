@@ -415,13 +415,16 @@ def test_moments_do_not_depend_on_how_tasks_and_batches_divide_a_group(spark):
         assert summary.scatter[:3] == [0, 0, 0]
 
 
-def test_bounds_hold_their_share_of_rows_that_neither_fit_nor_measurement_saw(spark, medium_tables):
+@pytest.mark.parametrize("name", ["tree", "boosted"])
+def test_bounds_hold_their_share_of_rows_that_neither_fit_nor_measurement_saw(
+    spark, medium_tables, name
+):
     records = training_table(with_stable_side(rental_history(spark, medium_tables)), "bucket_no")
     fitted_on, measured_on, unseen = (records.where(f"bucket_no % 3 = {k}") for k in range(3))
-    model = fit_model("tree", fitted_on)
+    model = fit_model(name, fitted_on)
     forecasts = with_forecast(model, unseen, "prediction")
 
-    for coverage in (0.5, 0.8):
+    for coverage in (0.5, 0.8, 0.9):
         errors = calibration.ErrorRange.measure(model, measured_on, coverage)
         rows = errors.with_bounds(forecasts, "prediction").toPandas()
         within = rows["count"].between(rows.lower_bound, rows.upper_bound)
