@@ -1,5 +1,6 @@
 """Declaring named queries, and finding them again."""
 
+import logging
 from collections.abc import Callable
 from functools import wraps
 from importlib import import_module
@@ -13,6 +14,8 @@ from spokecast.ml.regressors import NoTrainingRows
 from spokecast.operators.frames import report_frame
 from spokecast.schema import CONDITIONS, RECORD, ddl, require_columns, types_of
 
+log = logging.getLogger(__name__)
+
 Query = Callable[[SparkSession, str], DataFrame]
 
 CONDITION_COLUMNS = ddl({name: RECORD[name] for name in CONDITIONS})
@@ -23,7 +26,7 @@ _declared: dict[str, Query] = {}
 def returns(*columns: str) -> Callable[[Query], Query]:
     """Declare a query with its result columns, each as "name type". Their types are checked.
 
-    A query that needs a model has an empty result if there is nothing to train it on.
+    A query that needs a model, with nothing to train it on, logs a warning and has no rows.
     """
     schema = ", ".join(columns)
 
@@ -32,7 +35,8 @@ def returns(*columns: str) -> Callable[[Query], Query]:
         def query(spark: SparkSession, tables: str) -> DataFrame:
             try:
                 result = build(spark, tables)
-            except NoTrainingRows:
+            except NoTrainingRows as reason:
+                log.warning("%s has no rows: %s", build.__name__, reason)
                 return report_frame(spark, [], schema)
             types = types_of(StructType.fromDDL(schema))
             require_columns(result, types)
