@@ -15,6 +15,7 @@ from spokecast.operators.records import (
     usable_records,
     with_time_and_text,
 )
+from spokecast.operators.skew import salted_join
 from spokecast.schema import CODED_COLUMNS, LABEL, RECORD, SLOT, UNLABELLED_RECORD
 
 HOUR_SECONDS = 3600
@@ -160,19 +161,33 @@ def unknown_stations(requests: DataFrame, history: DataFrame) -> DataFrame:
 
 
 def count_spikes(history: DataFrame) -> DataFrame:
-    """The latest reports whose count lies far above what is usual for their station and hour.
+    """The latest reports whose count lies far above what is usual, and those that cannot be judged.
 
     A report's peers are its station's other reports for the same hour on the same kind of day, and
-    `usual_count` is their mean. It is not its own peer, so a large spike cannot hide itself. Each
-    time occurs once, so the calendar bounds the window however often a station reports again.
+    `usual_count` is their mean. It is not its own peer, so a large spike cannot hide itself. With
+    too few of them, its whole city's take their place, as `judged_by` says. If those are too few as
+    well, the report is listed with neither `judged_by` nor `usual_count`.
+
+    Each time occurs once, so the calendar bounds the window however often a station reports again.
     """
-    count = F.col(LABEL)
-    alike = Window.partitionBy("station_id", "workingday", F.hour("datetime"))
-    n_peers = F.count("*").over(alike) - 1
-    usual = F.try_divide(F.sum(count).over(alike) - count, n_peers)
-    return (
-        actual_demand(history, "city_id", "workingday")
-        .select("city_id", *SLOT, LABEL, n_peers.alias("n_peers"), usual.alias("usual_count"))
-        .where(F.col("n_peers") >= MIN_SPIKE_PEERS)
-        .where(count > SPIKE_FACTOR * F.col("usual_count") + SPIKE_MARGIN)
-    )
+    count, n_peers = F.col(LABEL), F.col("n_peers")
+    hour = F.concat_ws(" ", F.hour("datetime"), "workingday")
+    reports = actual_demand(history, "city_id", "workingday").withColumn("hour_kind", hour)
+
+    def judged(rows: DataFrame, level: str, n_reports: Column, total: Column) -> DataFrame:
+        enough = n_reports > MIN_SPIKE_PEERS
+        verdict = {
+            "n_peers": n_reports - 1,
+            "usual_count": F.when(enough, F.try_divide(total - count, n_reports - 1)),
+            "judged_by": F.when(enough, level),
+        }
+        return rows.withColumns(verdict).select("city_id", *SLOT, LABEL, *verdict, "hour_kind")
+
+    alike, city_hour = Window.partitionBy("station_id", "hour_kind"), ["city_id", "hour_kind"]
+    by_station = judged(reports, "station", F.count("*").over(alike), F.sum(count).over(alike))
+    cities = reports.groupBy(*city_hour).agg(F.count("*").alias("n"), F.sum(count).alias("total"))
+    sparse = salted_join(by_station.where(n_peers < MIN_SPIKE_PEERS), cities, city_hour, SLOT)
+    by_city = judged(sparse, "city", F.col("n"), F.col("total"))
+    is_spike = count > SPIKE_FACTOR * F.col("usual_count") + SPIKE_MARGIN
+    all_reports = by_station.where(n_peers >= MIN_SPIKE_PEERS).union(by_city).drop("hour_kind")
+    return all_reports.where(is_spike | F.col("judged_by").isNull())

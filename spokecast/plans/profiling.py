@@ -237,21 +237,30 @@ GROUP BY station_id
 
 @returns(
     "city_id bigint, station_id bigint, datetime timestamp_ntz, count int",
-    "n_peers bigint, usual_count double",
+    "n_peers bigint, usual_count double, judged_by string",
 )
 def demand_spikes(spark: SparkSession, tables: str) -> DataFrame:
-    """List counts far above their station's usual for that hour; they distort a squared error."""
+    """List counts far above the usual for their hour, and those with too few peers to judge."""
     return quality.count_spikes(rental_history(spark, tables))
 
 
 DEMAND_SPIKES_SQL = f"""
-SELECT city_id, station_id, datetime, count, count(*) OVER peers AS n_peers,
-    avg(count) OVER peers AS usual_count
-FROM {sql.ACTUALS}
-WINDOW peers AS (
-    PARTITION BY station_id, workingday, hour(datetime)
-    ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING EXCLUDE CURRENT ROW)
-QUALIFY n_peers >= 3 AND count > 3 * usual_count + 10
+WITH compared AS (
+    SELECT *, count(*) OVER station >= 3 AS by_station,
+        if(by_station, count(*) OVER station, count(*) OVER city) AS n_peers,
+        if(by_station, avg(count) OVER station, avg(count) OVER city) AS mean
+    FROM {sql.ACTUALS}
+    WINDOW station AS (
+        PARTITION BY station_id, workingday, hour(datetime)
+        ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING EXCLUDE CURRENT ROW
+    ), city AS (
+        PARTITION BY city_id, workingday, hour(datetime)
+        ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING EXCLUDE CURRENT ROW)
+)
+SELECT city_id, station_id, datetime, count, n_peers,
+    CASE WHEN n_peers >= 3 THEN mean END AS usual_count,
+    CASE WHEN by_station THEN 'station' WHEN n_peers >= 3 THEN 'city' END AS judged_by
+FROM compared WHERE n_peers < 3 OR count > 3 * mean + 10
 """
 
 
