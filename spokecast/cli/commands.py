@@ -54,7 +54,7 @@ def explore(call: Call) -> None:
 @command(*BATCH)
 def clean(call: Call) -> None:
     """Store each usable report once, by month, and quarantine the others."""
-    call.show(preparation.clean(call.input(HISTORY), call.settings))
+    call.show(preparation.clean(call.input(HISTORY, with_faults=True), call.settings))
 
 
 @command(*BATCH, split_options)
@@ -67,7 +67,7 @@ def split(call: Call) -> None:
 @command(*BATCH)
 def features(call: Call) -> None:
     """Store the feature vector and the count of every usable report."""
-    call.show(preparation.store_features(call.input(HISTORY), call.settings))
+    call.show(preparation.store_features(call.input(HISTORY, with_faults=True), call.settings))
 
 
 @command(
@@ -78,7 +78,7 @@ def features(call: Call) -> None:
 )
 def train(call: Call) -> None:
     """Fit a model, by default on a random split, report its error, and make it the serving one."""
-    history = call.input(HISTORY)
+    history = call.input(HISTORY, with_faults=True)
     training.train(history, call.settings, call.args.regressor, call.split_for(history))
     call.show(call.settings.report("training").read())
 
@@ -86,14 +86,14 @@ def train(call: Call) -> None:
 @command(*BATCH, split_options)
 def compare(call: Call) -> None:
     """Fit all four regressors on one split, and make the best the serving model."""
-    history = call.input(HISTORY)
+    history = call.input(HISTORY, with_faults=True)
     call.show(training.compare(history, call.settings, call.split_for(history)))
 
 
 @command(*BATCH, split_options)
 def tune(call: Call) -> None:
     """Try depths and tree counts for boosting, and make the best the serving model."""
-    history = call.input(HISTORY)
+    history = call.input(HISTORY, with_faults=True)
     call.show(training.tune(history, call.settings, call.split_for(history)))
 
 
@@ -106,7 +106,8 @@ def promote(call: Call) -> None:
 @command(*BATCH, option("--run-id", type=int, help="a retry under the same id adds no rows"))
 def predict(call: Call) -> None:
     """Score expected conditions, and append the forecasts to the output table."""
-    call.show(scoring.predict(call.input(REQUESTS), call.settings, call.args.run_id))
+    requests = call.input(REQUESTS, with_faults=True)
+    call.show(scoring.predict(requests, call.settings, call.args.run_id))
 
 
 @command(*BATCH, option("--start-from", help="Parquet forecast log to start the stored log from"))

@@ -118,14 +118,14 @@ class Call:
             train_share=args.train_share,
         )
 
-    def input(self, columns: Mapping[str, str]) -> DataFrame:
-        """The `--input`, read with the types of `columns` if it is CSV."""
+    def input(self, columns: Mapping[str, str], with_faults: bool = False) -> DataFrame:
+        """The `--input`. If it is CSV, `read_csv` gets the types `columns` and `with_faults`."""
         args = self.args
         if args.format == "parquet":
             return self.spark.read.parquet(args.input)
         if args.infer_types:
-            return read_csv_inferred(self.spark, args.input, args.multiline)
-        return read_csv(self.spark, args.input, columns, args.multiline)
+            return read_csv_inferred(self.spark, args.input, args.multiline, with_faults)
+        return read_csv(self.spark, args.input, columns, args.multiline, with_faults)
 
     def split_for(self, history: DataFrame) -> Split:
         return SPLITS[self.args.split or ("stable" if "record_id" in history.columns else "random")]

@@ -10,7 +10,7 @@ from spokecast.ml.features import with_feature_array
 from spokecast.operators.frames import report_frame
 from spokecast.operators.records import unusable_records, usable_records, with_calendar_parts
 from spokecast.operators.splits import Split
-from spokecast.schema import HISTORY, LABEL, require_columns
+from spokecast.schema import HISTORY, LABEL, LINE_COLUMNS, require_columns
 from spokecast.settings import Settings
 
 log = logging.getLogger(__name__)
@@ -25,7 +25,7 @@ def clean(history: DataFrame, settings: Settings) -> DataFrame:
     Corrections have ids of their own and stay. The `cleaning` report accounts for every row read.
     """
     require_columns(history, HISTORY)
-    history = history.select(*HISTORY)
+    history = history.select(*HISTORY, *(name for name in LINE_COLUMNS if name in history.columns))
     usable = usable_records(history.drop("loaded_at")).distinct()
     monthly = with_calendar_parts(usable).hint("rebalance", *BY_MONTH)
     writes = [

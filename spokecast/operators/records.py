@@ -1,7 +1,8 @@
 """Turning raw records into ones that a model can use, and saying why the others are not.
 
 A record is usable if its datetime is readable, its season and weather are known codes, and none
-of its numbers is null, NaN or infinite. The label is checked if it is there.
+of its numbers is null, NaN or infinite. The label is checked if it is there, and so is the
+fault that the CSV reader found in its line.
 """
 
 from collections.abc import Collection, Mapping
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from spokecast.functions.datetimes import calendar_parts, parse_datetime
 from spokecast.functions.numbers import is_finite
 from spokecast.operators.frames import all_of, with_columns_once
-from spokecast.schema import CODED_COLUMNS, CODES, NUMBERS, RECORD
+from spokecast.schema import CODED_COLUMNS, CODES, LINE_COLUMNS, LINE_FAULT, NUMBERS, RECORD
 
 Codes = Mapping[str, Collection[int]]
 
@@ -47,7 +48,9 @@ def untimed_records(records: DataFrame) -> DataFrame:
 def usable_records(records: DataFrame) -> DataFrame:
     """The usable records, with `datetime` parsed. Repeated rows stay."""
     checks = [_is_sound(name, KNOWN_CODES) for name in NUMBERS if name in records.columns]
-    return timed_records(records.where(all_of(checks)))
+    if LINE_FAULT in records.columns:
+        checks.append(F.col(LINE_FAULT).isNull())
+    return timed_records(records.where(all_of(checks)).drop(*LINE_COLUMNS))
 
 
 def unusable_records(records: DataFrame) -> DataFrame:
@@ -70,6 +73,8 @@ def _is_sound(name: str, codes: Codes) -> Column:
 
 def _faulty_in(records: DataFrame, columns: Collection[str]) -> DataFrame:
     reason = F.coalesce(*(F.concat(F.lit(f"{name}: "), column_fault(name)) for name in columns))
+    if LINE_FAULT in records.columns:
+        reason = F.coalesce(LINE_FAULT, reason)
     return (
         with_columns_once(with_time_and_text(records), {"reason": reason})
         .where(F.col("reason").isNotNull())

@@ -24,7 +24,7 @@ from spokecast.sources.tables import feed_messages, forecast_requests, rental_hi
 )
 def explore_history(spark: SparkSession, tables: str) -> DataFrame:
     """Run the exploration job on the history as CSV; return its profile of the record columns."""
-    history = through_csv(rental_history(spark, tables), HISTORY)
+    history = through_csv(rental_history(spark, tables), HISTORY, with_faults=False)
     return explore(history, fresh_settings(spark, "explore"))["profile"]
 
 

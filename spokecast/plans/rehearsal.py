@@ -54,9 +54,10 @@ def export_csv(rows: DataFrame) -> str:
     return path
 
 
-def through_csv(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
+def through_csv(rows: DataFrame, types: Mapping[str, str], with_faults: bool = True) -> DataFrame:
     """The same rows, exported to CSV files and read back the way batch jobs read input."""
-    return read_csv(rows.sparkSession, export_csv(rows), types, multiline=True)
+    path = export_csv(rows)
+    return read_csv(rows.sparkSession, path, types, multiline=True, with_faults=with_faults)
 
 
 class PlannedFailure(Exception):

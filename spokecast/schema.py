@@ -32,6 +32,10 @@ CALENDAR_PARTS = ("year", "month", "day", "hour", "minute")
 CODED_COLUMNS = ("season", "weather")
 CODES = (1, 2, 3, 4)
 
+# Records read from CSV may carry what was wrong with their line, and then that line's text.
+LINE_FAULT = "line_fault"
+LINE_COLUMNS = (LINE_FAULT, "faulty_line")
+
 # A slot is what one report describes and one forecast predicts.
 SLOT = ("station_id", "datetime")
 

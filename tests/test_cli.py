@@ -72,6 +72,28 @@ def test_train_then_predict_and_stream_into_one_table(
     assert column_of(stored, "count") == pytest.approx([30, 40])
 
 
+def test_malformed_lines_reach_the_quarantine_with_their_text(run, uploads, settings):
+    # Made-up corrupt lines. The first has a decimal comma.
+    reasons = {
+        line(temp="10,66"): "wrong number of fields",
+        "5-1-2025 8:00,1,0": "wrong number of fields",
+        line(temp="10d"): "temp: malformed",
+        line(atemp="0x1p3"): "atemp: malformed",
+        line(humidity="56.0"): "humidity: malformed",
+    }
+    for folder, label in (("train", ",7"), ("test", "")):
+        with open(uploads / folder / "rentals.csv", "a") as file:
+            file.writelines(f"\n{text}{label}" for text in [*reasons, line(temp="NaN")])
+    run("train", "--input", uploads / "train", "--regressor", "linear")
+    run("predict", "--input", uploads / "test", "--run-id", 1)
+
+    for name, label in (("training", ",7"), ("scoring/1", "")):
+        expected = {text + label: reason for text, reason in reasons.items()}
+        found = dict(rows_of(settings.quarantine(name).read(), "faulty_line", "reason"))
+        assert found == {**expected, None: "temp: not_finite"}
+    assert settings.table("predictions").read().count() == 1
+
+
 def test_explore_prints_and_show_reads_back(run, uploads, tmp_path, capsys):
     run("explore", "--input", uploads / "train", "--reports", tmp_path / "reports")
     assert "encoded_preview" in capsys.readouterr().out
