@@ -2,12 +2,12 @@
 
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from spokecast.concurrency import run_together
 from spokecast.operators.demand import by_calendar_part
-from spokecast.operators.encoding import CodeEncoding
-from spokecast.operators.frames import cached
+from spokecast.operators.encoding import CodeEncoding, largest_code
 from spokecast.operators.profiling import describe_columns, schema_report
 from spokecast.schema import RECORD
 from spokecast.settings import Settings
@@ -16,15 +16,40 @@ PREVIEW_ROWS = 10
 
 
 def explore(history: DataFrame, settings: Settings) -> dict[str, DataFrame]:
-    """Write the exploration reports, and return them by name as they were stored."""
-    with cached(history):
-        preview = history.limit(PREVIEW_ROWS)
-        reports = {
-            "schema": schema_report(history),
-            "preview": preview,
-            "encoded_preview": CodeEncoding.fit(history).transform(preview),
-            "profile": describe_columns(history.select(*RECORD)),
-            "calendar": by_calendar_part(history),
-        }
-        writes = (partial(settings.report(name).replace, rows) for name, rows in reports.items())
-        return dict(zip(reports, run_together(settings.spark, writes), strict=True))
+    """Write the exploration reports, and return them by name as they were stored.
+
+    Two of them scan the history, side by side, and nothing is cached.
+    """
+
+    def store(name: str, rows: DataFrame) -> dict[str, DataFrame]:
+        return {name: settings.report(name).replace(rows)}
+
+    def profile() -> pa.Table:
+        # One row per record column.
+        return describe_columns(history.select(*RECORD), largest_code=largest_code).toArrow()
+
+    described, calendar, schema, preview = run_together(
+        settings.spark,
+        [
+            profile,
+            partial(store, "calendar", by_calendar_part(history)),
+            partial(store, "schema", schema_report(history)),
+            partial(store, "preview", _first_rows(history)),
+        ],
+    )
+    codes = {row["column_name"]: row["largest_code"] for row in described.to_pylist()}
+    encoding = CodeEncoding({name: codes[name] for name in CODED_COLUMNS})
+    statistics = settings.spark.createDataFrame(described.drop_columns("largest_code"))
+    encoded, profiled = run_together(
+        settings.spark,
+        [
+            partial(store, "encoded_preview", encoding.transform(preview["preview"])),
+            partial(store, "profile", statistics.coalesce(1)),
+        ],
+    )
+    return schema | preview | encoded | profiled | calendar
+
+
+def _first_rows(history: DataFrame) -> DataFrame:
+    # Writing a plain limit would start a task for every split. One task stops after the first.
+    return history.coalesce(1).limit(PREVIEW_ROWS)

@@ -29,10 +29,7 @@ class CodeEncoding:
     @classmethod
     def fit(cls, frame: DataFrame, columns: Sequence[str] = CODED_COLUMNS) -> CodeEncoding:
         """Find the largest code of all `columns` in one pass."""
-        largest = [
-            F.max(F.when(F.col(name).between(0, MAX_CODE), F.col(name))).alias(name)
-            for name in columns
-        ]
+        largest = [largest_code(F.col(name)).alias(name) for name in columns]
         return cls(frame.agg(*largest).first().asDict())
 
     def transform(self, frame: DataFrame) -> DataFrame:
@@ -54,6 +51,11 @@ class CodeEncoding:
         return cls(stored.first().asDict())
 
 
+def largest_code(code: Column) -> Column:
+    """The aggregate that fixes the width of a column's encoding."""
+    return F.max(F.when(code.between(0, MAX_CODE), code)).cast("int")
+
+
 def _one_hot(code: Column, largest: int | None) -> Column:
     if largest is None:
         return F.lit(None).cast("array<double>")

@@ -1,6 +1,6 @@
 """Describing the columns of any table before it is modelled."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,11 +35,11 @@ def distinct_estimate(value: Column) -> Column:
     return F.hll_sketch_estimate(sketch)
 
 
-def describe_columns(frame: DataFrame) -> DataFrame:
+def describe_columns(frame: DataFrame, **more: Callable[[Column], Column]) -> DataFrame:
     """One row per column, from a single pass: type, nulls, summary statistics, distinct values.
 
     NaN counts as a value, but the statistics cover finite numbers only. Text columns get neither
-    statistics nor a distinct count.
+    statistics nor a distinct count. `more` are further aggregates of the finite numbers, by name.
     """
 
     def measures(name: str) -> list[Column]:
@@ -57,6 +57,7 @@ def describe_columns(frame: DataFrame) -> DataFrame:
             F.min(finite).alias("min_value"),
             F.max(finite).alias("max_value"),
             distinct.cast("bigint").alias("approx_distinct"),
+            *(aggregate(finite).alias(label) for label, aggregate in more.items()),
         ]
 
     return summarise_columns(frame, frame.columns, measures)
