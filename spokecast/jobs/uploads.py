@@ -21,10 +21,13 @@ from spokecast.sources.upload_files import number_lines, read_raw_lines, with_po
 
 @contextmanager
 def classified_uploads(raw_lines: DataFrame, folder: str) -> Iterator[DataFrame]:
-    """The lines of uploads in `folder`, read and classified once for the length of a block."""
-    with cached(with_positions(raw_lines)) as positioned:
-        with cached(classify_lines(number_lines(positioned, folder))) as classified:
-            yield classified
+    """The lines of uploads in `folder` to load or set aside, classified once for a block.
+
+    Only the typed result is cached. It holds the text of a line only if that is set aside.
+    """
+    classified = classify_lines(number_lines(with_positions(raw_lines), folder))
+    with cached(classified.drop("folder", "missing_columns")) as lines:
+        yield lines
 
 
 def load_uploads(root: str, folder: str, settings: Settings) -> DataFrame:

@@ -14,6 +14,7 @@ from spokecast.plans.rehearsal import fresh_settings
 from spokecast.schema import CONDITIONS, NUMBERS, RECORD
 from spokecast.sources.tables import upload_lines
 from spokecast.sources.upload_files import restore_files, stream_raw_lines
+from spokecast.storage.workspace import materialise
 from spokecast.streaming.intake import SCORING_FILES, start_loading_files
 from spokecast.streaming.runner import StreamRun
 
@@ -105,8 +106,10 @@ def forecast_from_uploads(spark: SparkSession, tables: str) -> DataFrame:
     """Train on the uploaded training files, score the scoring files, and return the forecasts."""
     settings = fresh_settings(spark, "forecast-uploads")
     root = settings.path("uploads")
+    headed = uploads.with_headers(upload_lines(spark, tables))
+    lines = materialise(headed.select("folder", "file_id", "line_no", "line_text"))
     for folder in (TRAINING_FOLDER, SCORING_FOLDER):
-        restore_files(_lines_in(folder, spark, tables), f"{root}/{folder}")
+        restore_files(lines.where(F.col("folder") == folder), f"{root}/{folder}")
     return forecast_uploads(root, settings)
 
 

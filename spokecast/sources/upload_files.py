@@ -39,7 +39,7 @@ def _with_split(text: DataFrame) -> DataFrame:
 
 
 def with_positions(raw_lines: DataFrame) -> DataFrame:
-    """Add `position`, which counts up within a split. Cache the result for `number_lines`."""
+    """Add `position`, which counts up within a split; every pass over one scan gives the same."""
     return raw_lines.withColumn("position", F.monotonically_increasing_id())
 
 
