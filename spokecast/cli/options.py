@@ -12,7 +12,7 @@ from spokecast.operators.splits import SEED, TRAIN_SHARE, Split, with_random_sid
 from spokecast.settings import Settings
 from spokecast.sources import topics
 from spokecast.sources.csv_files import read_csv, read_csv_inferred
-from spokecast.storage.relational import URL_VARIABLE, Database
+from spokecast.storage.database import URL_VARIABLE, Database
 from spokecast.storage.tables import PERIODS
 from spokecast.streaming.runner import INTERVAL_SECONDS, StreamRun
 

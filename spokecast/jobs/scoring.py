@@ -28,30 +28,28 @@ def new_run_id() -> int:
     return secrets.randbits(63)
 
 
-def as_predictions(model: SavedModel, records: DataFrame, run_id: int, batch_id: int) -> DataFrame:
-    """Usable records with their forecast, marked with the run, batch and model that made it."""
-    origin = {"run_id": F.lit(run_id), "batch_id": F.lit(batch_id), "model_name": F.lit(model.name)}
-    return with_forecast(model.pipeline, records).withColumns(origin)
+def as_predictions(model: SavedModel, records: DataFrame) -> DataFrame:
+    """Usable records with their forecast, marked with the model that made it."""
+    return with_forecast(model.pipeline, records).withColumn("model_name", F.lit(model.name))
 
 
 def predict(requests: DataFrame, settings: Settings, run_id: int | None = None) -> DataFrame:
     """Append a forecast for every usable request to the predictions table; return them read back.
 
-    The append is all or nothing. Repeating a run under the same `run_id` adds no rows, so a
-    scheduler can retry it blindly. Unusable requests go to the run's quarantine.
+    The run is stored in bounded batches and marked as complete last. Repeating it under the same
+    `run_id` leaves each row once, so a scheduler can retry it blindly. Unusable requests go to the
+    run's quarantine.
     """
     run_id = new_run_id() if run_id is None else run_id
     model, predictions = settings.models().load(), settings.predictions()
     requests = requests.drop(LABEL)
-    forecasts = as_predictions(model, usable_records(requests), run_id, batch_id=0)
     writes = [
-        partial(predictions.insert_missing, forecasts),
+        partial(predictions.insert_run, as_predictions(model, usable_records(requests)), run_id),
         partial(settings.quarantine(f"scoring/{run_id}").replace, unusable_records(requests)),
     ]
     run_together(settings.spark, writes)
     log.info("stored run %d, scored by model version %d", run_id, model.version)
-    split_by = "file_id" if "file_id" in requests.columns else "request_id"
-    return predictions.read(split_by).where(F.col("run_id") == run_id)
+    return predictions.read("batch_id", run_id)
 
 
 def start_log(forecasts: DataFrame, settings: Settings) -> None:

@@ -22,6 +22,7 @@ HORIZON = timedelta(days=7)
 # The blocks shuffle about forty rows per event. Up to this many reports, joining costs less.
 CROWDED_SLOT = 1_000
 
+MODEL_DAY = ["model_name", "forecast_date"]
 DAILY_ERROR_COLUMNS = (
     "model_name string, forecast_date date, n_pairs bigint, rmse double, mae double"
 )
@@ -55,6 +56,35 @@ def daily_pair_errors(
     both ends included. A slot is crowded if it has more than `crowded_slot` reports; that number
     only chooses the method and does not change the result.
     """
+    return _pair_sums(events, horizon, crowded_slot).groupBy(*MODEL_DAY).agg(*_errors())
+
+
+def revised_errors(daily: DataFrame, known: DataFrame, new: DataFrame) -> DataFrame:
+    """The rows of `daily_pair_errors` that `new` events change or add.
+
+    `daily` is the result so far, and `known` holds its distinct events in the slots of the new ones.
+    The pairs of those slots are taken out of their days, and put back with the new events.
+    """
+    n_pairs, sums = F.col("n_pairs"), ("n_pairs", "squared", "absolute")
+    before = _pair_sums(known).select(*MODEL_DAY, *(-F.col(name) for name in sums))
+    gains = _pair_sums(known.unionByName(new).distinct()).union(before)
+    stored = daily.select(*MODEL_DAY, n_pairs, n_pairs * F.pow("rmse", 2), n_pairs * F.col("mae"))
+    both = gains.withColumn("gained", n_pairs).union(stored.withColumn("gained", F.lit(0)))
+    days = both.groupBy(*MODEL_DAY).agg(*_errors(), F.sum("gained").alias("gained"))
+    return days.where("gained > 0").drop("gained")
+
+
+def _errors() -> list[Column]:
+    def mean(name: str) -> Column:
+        return F.try_divide(F.greatest(F.sum(name), F.lit(0.0)), F.sum("n_pairs"))
+
+    rmse, mae = F.sqrt(mean("squared")), mean("absolute")
+    return [F.sum("n_pairs").alias("n_pairs"), rmse.alias("rmse"), mae.alias("mae")]
+
+
+def _pair_sums(
+    events: DataFrame, horizon: timedelta = HORIZON, crowded_slot: int = CROWDED_SLOT
+) -> DataFrame:
     span = horizon // timedelta(microseconds=1)
     events = events.withColumn("tick", epoch_micros(F.col("known_at")))
     forecasts, reports = events.where(~_is_report()), events.where(_is_report())
@@ -66,12 +96,8 @@ def daily_pair_errors(
         sums = _sums_by_join(forecasts, ordinary_reports, span).unionByName(
             _sums_by_blocks(_within_reach(events, crowded, span), span)
         )
-    n_pairs = F.sum("n_pairs")
-    return sums.groupBy("model_name", F.col("datetime").cast("date").alias("forecast_date")).agg(
-        n_pairs.alias("n_pairs"),
-        F.sqrt(F.sum("squared") / n_pairs).alias("rmse"),
-        (F.sum("absolute") / n_pairs).alias("mae"),
-    )
+    day = F.col("datetime").cast("date").alias("forecast_date")
+    return sums.select("model_name", day, "n_pairs", "squared", "absolute")
 
 
 def _is_report() -> Column:

@@ -3,7 +3,6 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from spokecast.jobs import training
 from spokecast.ml.evaluation import training_table
@@ -18,8 +17,7 @@ from spokecast.streaming.runner import StreamRun, catch_up
 
 
 def _predictions_of(run: StreamRun, settings: Settings, once_per: str = "batch_id") -> DataFrame:
-    table = settings.predictions(once_per).read(split_by="message_id")
-    return table.where(F.col("run_id") == run.run_id(settings.spark))
+    return settings.predictions(once_per).read(once_per, run.run_id(settings.spark))
 
 
 @returns("message_id bigint, station_id bigint, datetime timestamp_ntz, count double")

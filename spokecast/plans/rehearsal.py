@@ -13,11 +13,12 @@ from spokecast.settings import Settings
 from spokecast.sources.csv_files import read_csv, write_csv
 from spokecast.sources.tables import replayed
 from spokecast.sources.topics import BATCH_LIMIT, WAIT_LIMIT_MS, FolderTopic
+from spokecast.storage.database import Database
 from spokecast.storage.folders import Folder
-from spokecast.storage.relational import Database
 from spokecast.storage.workspace import new_workspace
 from spokecast.streaming.runner import StreamRun, catch_up
 
+EMBEDDED_SETTING = "spark.spokecast.embeddedDatabase"
 BATCH_LIMIT_SETTING = "spark.spokecast.batchLimit"
 FILES_PER_BATCH = 4
 CSV_FILE_ROWS = 50_000
@@ -29,15 +30,16 @@ def fresh_settings(spark: SparkSession, label: str) -> Settings:
     """Settings whose locations are all new.
 
     If the environment names a database, forecasts go to a new table there. Failing that, a session
-    in one JVM gets an embedded database; executors of a cluster could not open it, so there the
-    relational tables are Parquet.
+    in one JVM gets an embedded database, unless `spark.spokecast.embeddedDatabase` is false.
+    Executors of a cluster could not open it, so there the relational tables are Parquet.
     """
     # A replayed increment spans months, where a live one spans hours.
     settings = Settings(spark, new_workspace(spark, label), period="month")
     if shared := Database.from_environment():
         return replace(settings, database=shared, predictions_name=new_table_name("predictions"))
     one_jvm = spark.sparkContext.master.partition("[")[0] == "local"
-    if one_jvm and (local_home := Folder(spark, settings.home).local_path()):
+    embeds = one_jvm and spark.conf.get(EMBEDDED_SETTING, "true") == "true"
+    if embeds and (local_home := Folder(spark, settings.home).local_path()):
         return replace(settings, database=Database.embedded(spark, f"{local_home}/database"))
     return settings
 

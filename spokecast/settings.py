@@ -1,5 +1,6 @@
 """One set of settings for training, batch scoring and streams, so they cannot drift apart."""
 
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -7,10 +8,13 @@ from pyspark.sql import SparkSession
 
 from spokecast.operators.splits import SEED, TRAIN_SHARE
 from spokecast.schema import PREDICTIONS
+from spokecast.storage.database import Database
 from spokecast.storage.models import ModelStore
-from spokecast.storage.relational import Database, JdbcTable, KeyedParquetTable, RelationalTable
+from spokecast.storage.relational import JdbcTable, KeyedParquetTable, RelationalTable
 from spokecast.storage.tables import PeriodTable, VersionedTable
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -51,6 +55,11 @@ class Settings:
     def period_quarantine(self, name: str, time_column: str) -> PeriodTable:
         return PeriodTable(self.spark, self._quarantine_path(name), time_column, self.period)
 
+    def keyed_quarantine(
+        self, name: str, columns: Mapping[str, str], keys: Sequence[str]
+    ) -> KeyedParquetTable:
+        return KeyedParquetTable(self.spark, self._quarantine_path(name), columns, keys)
+
     def table(self, name: str) -> VersionedTable:
         return VersionedTable(self.spark, self.path(name))
 
@@ -58,15 +67,24 @@ class Settings:
         return PeriodTable(self.spark, self.path(name), time_column, self.period)
 
     def relational_table(
-        self, name: str, columns: Mapping[str, str], keys: Sequence[str]
+        self,
+        name: str,
+        columns: Mapping[str, str],
+        keys: Sequence[str],
+        stream_id: int | None = None,
     ) -> RelationalTable:
         if self.database:
-            return JdbcTable(self.spark, self.database, name, columns, keys)
+            log.info("the table %s is in the database", name)
+            return JdbcTable(self.spark, self.database, name, columns, keys, stream_id)
+        log.warning("no database is set, so the table %s is Parquet in %s", name, self.path(name))
         return KeyedParquetTable(self.spark, self.path(name), columns, keys)
 
-    def predictions(self, once_per: str = "batch_id") -> RelationalTable:
+    def predictions(
+        self, once_per: str = "batch_id", stream_id: int | None = None
+    ) -> RelationalTable:
         """The output table. Within a run, it takes each value of `once_per` a single time."""
-        return self.relational_table(self.predictions_name, PREDICTIONS, ["run_id", once_per])
+        keys = ["run_id", once_per]
+        return self.relational_table(self.predictions_name, PREDICTIONS, keys, stream_id)
 
     def _quarantine_path(self, name: str) -> str:
         return f"{self.quarantine_path or self.path('quarantine')}/{name}"

@@ -1,14 +1,13 @@
 """Relational output tables that take each write once, even if tasks or batches are retried."""
 
-from __future__ import annotations
-
+import json
 import logging
-import os
+import secrets
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import closing, contextmanager
-from dataclasses import dataclass, field
-from typing import Protocol
+from contextlib import contextmanager
+from math import ceil
+from typing import NamedTuple, Protocol
 
 from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
@@ -19,58 +18,22 @@ from pyspark.sql.types import StructType
 from spokecast.operators.frames import all_of, cached, report_frame
 from spokecast.operators.skew import salted_join
 from spokecast.schema import ddl
+from spokecast.storage.database import Database
 from spokecast.storage.tables import VersionedTable
+from spokecast.storage.workspace import materialise
 
 log = logging.getLogger(__name__)
 
-URL_VARIABLE = "SPOKECAST_JDBC_URL"
-OPTION_VARIABLES = {"user": "SPOKECAST_JDBC_USER", "password": "SPOKECAST_JDBC_PASSWORD"}
-CONNECTIONS = 8
-ROWS_PER_TRIP = 10_000
-
-# Spark would declare text as a large object, which many databases cannot compare.
-TEXT_TYPE = "VARCHAR(4000)"
-
+ROWS_PER_TRANSACTION = 250_000
+ROWS_PER_RUN_BATCH = 10_000
 
-@dataclass(frozen=True)
-class Database:
-    """Where a database is, and how many tasks may be connected to it at once.
-
-    `options` are Spark's JDBC options and the connection's properties, credentials among them.
-    Neither they nor the URL show when the settings are printed.
-    """
-
-    url: str = field(repr=False)
-    options: Mapping[str, str] = field(default_factory=dict, repr=False)
-    connections: int = CONNECTIONS
-
-    @classmethod
-    def from_environment(
-        cls,
-        url: str | None = None,
-        options: Mapping[str, str] | None = None,
-        connections: int = CONNECTIONS,
-    ) -> Database | None:
-        """The database at `url`, or at the one the environment names; None if there is neither."""
-        url = url or os.environ.get(URL_VARIABLE)
-        secrets = {
-            option: os.environ[variable]
-            for option, variable in OPTION_VARIABLES.items()
-            if variable in os.environ
-        }
-        return cls(url, {**secrets, **(options or {})}, connections) if url else None
-
-    @classmethod
-    def embedded(cls, spark: SparkSession, folder: str) -> Database:
-        """A Derby database in a local folder. It opens no port; only this one JVM can see it."""
-        properties = spark._jvm.java.lang.System.getProperties()
-        properties.putIfAbsent("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
-        properties.putIfAbsent("derby.storage.pageCacheSize", "4000")
-        return cls(f"jdbc:derby:{folder};create=true", connections=4)
+# Staged groups are dealt into so many buckets, and a transaction moves a range of them.
+BUCKETS = 1 << 30
+STAGING_COLUMNS = {"write_id": "bigint", "row_no": "bigint", "bucket": "int"}
 
 
 class RelationalTable(Protocol):
-    """A table whose rows come and go in groups: all rows with one value of its `keys`."""
+    """A table whose rows come and go in groups: all rows with one value of its integer `keys`."""
 
     def insert_missing(self, rows: DataFrame) -> None:
         """Add the groups that the table does not have yet. Other rows stay as they are."""
@@ -78,8 +41,11 @@ class RelationalTable(Protocol):
     def replace_matching(self, rows: DataFrame) -> None:
         """Add all groups, each in place of a stored group with the same key."""
 
-    def read(self, split_by: str) -> DataFrame:
-        """The table. A database is read in parallel, by ranges of the integer column `split_by`."""
+    def insert_run(self, rows: DataFrame, run_id: int) -> None:
+        """Add all rows of a run, cut into numbered batches, unless that run is complete already."""
+
+    def read(self, split_by: str, run_id: int | None = None) -> DataFrame:
+        """The table, or one run. A database is read in parallel, by ranges of `split_by`."""
 
 
 def _conform(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
@@ -88,19 +54,35 @@ def _conform(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     return rows.select(*(values[name].cast(kind).alias(name) for name, kind in columns.items()))
 
 
-def _numbers(sql: JavaObject, table: str, *aggregates: str) -> list[int]:
-    """The values of whole-number aggregates over `table`, with 0 for null."""
-    result = sql.executeQuery(f"SELECT {', '.join(aggregates)} FROM {table}")
+def _as_run(rows: DataFrame, run_id: int) -> DataFrame:
+    # By position and not by content, so that even copies of one row make bounded batches.
+    batch_id = F.expr(f"monotonically_increasing_id() div {ROWS_PER_RUN_BATCH}")
+    return rows.withColumns({"run_id": F.lit(run_id), "batch_id": batch_id})
+
+
+def _numbers(sql: JavaObject, source: str, *aggregates: str) -> list[int]:
+    """The values of whole-number aggregates over `source`, with 0 for null."""
+    result = sql.executeQuery(f"SELECT {', '.join(aggregates)} FROM {source}")
     result.next()
     return [result.getLong(place) for place, _ in enumerate(aggregates, start=1)]
 
 
+class _Staged(NamedTuple):
+    """Where the rows of one write are. A late task of an earlier write may add others there."""
+
+    table: str
+    write_id: int
+
+
 class JdbcTable:
     """A `RelationalTable` in a database. It is created, with an index on `keys`, if it is absent.
 
     Spark's JDBC writer commits task by task, so a failed job leaves part of its rows and a retried
     task leaves its rows twice. Executors therefore write numbered rows to a staging table, and the
-    database moves the distinct ones over in a single transaction.
+    database moves the distinct ones over: whole groups, about `ROWS_PER_TRANSACTION` rows at a time.
+
+    A stream names itself by `stream_id` and keeps one staging table, so its batches define no
+    tables. Complete runs are listed in `<name>_runs`.
     """
 
     def __init__(
@@ -110,122 +92,149 @@ class JdbcTable:
         name: str,
         columns: Mapping[str, str],
         keys: Sequence[str],
+        stream_id: int | None = None,
     ):
         self._spark, self._database = spark, database
         self._name, self._columns, self._keys = name, columns, keys
-        self._write(report_frame(spark, [], ddl(columns)), name, "ignore")
-        with self._connect() as connection:
-            self._quote = connection.getMetaData().getIdentifierQuoteString().strip()
-        self._ensure_index()
+        with database.transaction(spark) as sql:
+            self._quote = sql.getConnection().getMetaData().getIdentifierQuoteString().strip()
+        self._create(name, columns)
+        self._ensure_index(name, keys)
+        self._stream_staging = None if stream_id is None else f"{name}_{stream_id:x}"
+        if self._stream_staging:
+            self._create(self._stream_staging, {**columns, **STAGING_COLUMNS})
 
     def insert_missing(self, rows: DataFrame) -> None:
-        with self._staged(rows) as staging:
-            stored = f"SELECT 1 FROM {self._name} kept WHERE {self._same_key('kept', 'fresh')}"
-            self._move(staging, only=f"WHERE NOT EXISTS ({stored})")
+        with self._staged(self._dealt_out(rows)) as staged:
+            self._move(staged)
 
     def replace_matching(self, rows: DataFrame) -> None:
-        with self._staged(rows) as staging:
-            self._execute(self._index_on(staging))
-            incoming = f"SELECT 1 FROM {staging} fresh WHERE {self._same_key('fresh', self._name)}"
-            self._move(staging, before=[f"DELETE FROM {self._name} WHERE EXISTS ({incoming})"])
-
-    def read(self, split_by: str) -> DataFrame:
+        with self._staged(self._dealt_out(rows)) as staged:
+            self._ensure_index(staged.table, self._keys)
+            self._move(staged, replacing=True)
+
+    def insert_run(self, rows: DataFrame, run_id: int) -> None:
+        runs, own = f"{self._name}_runs", self._of_run(run_id)
+        self._create(runs, {"run_id": "bigint"})
+        if self._ask(f"{runs} WHERE {own}", "COUNT(*)") != [0]:
+            return
+        # Stored rows come in the same order on every attempt, without a shuffle or a sort.
+        batches = materialise(_conform(_as_run(rows, run_id), self._columns))
+        with self._staged(batches.coalesce(self._database.connections)) as staged:
+            self._take_back(run_id)
+            self._move(staged)
+        self._execute(f"INSERT INTO {runs} VALUES ({run_id:d})")
+
+    def read(self, split_by: str, run_id: int | None = None) -> DataFrame:
         column = self._listed([split_by])
-        with self._transaction() as sql:
-            lowest, highest = _numbers(sql, self._name, f"MIN({column})", f"MAX({column})")
-        options = {"fetchsize": ROWS_PER_TRIP, **self._database.options, "preferTimestampNTZ": True}
-        return self._spark.read.options(**options).jdbc(
-            self._database.url, self._name, split_by, lowest, highest, self._database.connections
-        )
+        source = self._name if run_id is None else f"{self._name} WHERE {self._of_run(run_id)}"
+        ends = self._ask(source, f"MIN({column})", f"MAX({column})")
+        rows = self._database.read(self._spark, self._name, split_by, *ends)
+        return rows if run_id is None else rows.where(F.col("run_id") == run_id)
 
-    @contextmanager
-    def _staged(self, rows: DataFrame) -> Iterator[str]:
-        staging = f"{self._name}_{uuid.uuid4().hex[:12]}"
+    def _dealt_out(self, rows: DataFrame) -> DataFrame:
         # The shuffle keeps the work upstream as parallel as it was, however few connections there
         # are. The sort makes a retried task give each of its rows the same number again.
-        numbered = (
-            _conform(rows, self._columns)
-            .repartition(self._database.connections)
-            .sortWithinPartitions(*self._columns)
-            .withColumn("row_no", F.monotonically_increasing_id())
-        )
-        self._write(numbered.limit(0), staging, "errorifexists")
+        dealt = _conform(rows, self._columns).repartition(self._database.connections)
+        return dealt.sortWithinPartitions(*self._columns)
+
+    @contextmanager
+    def _staged(self, rows: DataFrame) -> Iterator[_Staged]:
+        write_id, bucket = secrets.randbits(63), F.pmod(F.hash(*self._keys), F.lit(BUCKETS))
+        marks = F.lit(write_id), F.monotonically_increasing_id(), bucket
+        numbered = rows.withColumns(dict(zip(STAGING_COLUMNS, marks, strict=True)))
+        if staging := self._stream_staging:
+            self._execute(f"DELETE FROM {staging}")
+        else:
+            staging = f"{self._name}_{write_id:x}"
+            self._create(staging, {**self._columns, **STAGING_COLUMNS})
         try:
             self._write(numbered, staging, "append")
-            yield staging
+            yield _Staged(staging, write_id)
         finally:
-            self._execute(f"DROP TABLE {staging}")
-
-    def _move(self, staging: str, before: Sequence[str] = (), only: str = "") -> None:
-        """In one transaction, run the statements `before` and insert each staged row once."""
-        columns, row_no = self._listed(self._columns), self._listed(["row_no"])
+            if not self._stream_staging:
+                self._execute(f"DROP TABLE {staging}")
+
+    def _move(self, staged: _Staged, replacing: bool = False) -> None:
+        staging, own = staged.table, f"{self._listed(['write_id'])} = {staged.write_id}"
+        (n_rows,) = self._ask(staging, "COUNT(*)")
+        transactions = ceil(n_rows / ROWS_PER_TRANSACTION)
+        if transactions > 1 and not self._stream_staging:
+            self._ensure_index(staging, ["bucket"])
+        for part in range(transactions):
+            low, stop = (BUCKETS * edge // transactions for edge in (part, part + 1))
+            share = f"{own} AND {self._listed(['bucket'])} BETWEEN {low} AND {stop - 1}"
+            self._move_share(staging, share, replacing)
+
+    def _move_share(self, staging: str, share: str, replacing: bool) -> None:
+        """In one transaction, insert once each staged row that meets the condition `share`."""
+        table, columns, row_no = self._name, self._listed(self._columns), self._listed(["row_no"])
 
         def insert_from(source: str, sql: JavaObject) -> None:
-            rows = f"SELECT {columns} FROM {source} fresh {only}"
-            for statement in (*before, f"INSERT INTO {self._name} ({columns}) {rows}"):
-                sql.execute(statement)
-
-        with self._transaction() as sql:
+            rows = f"SELECT {columns} FROM {source} fresh WHERE {share}"
+            if replacing:
+                incoming = f"{staging} fresh WHERE {share} AND {self._same_key('fresh', table)}"
+                sql.execute(f"DELETE FROM {table} WHERE EXISTS (SELECT 1 FROM {incoming})")
+            else:
+                stored = f"{table} kept WHERE {self._same_key('kept', 'fresh')}"
+                rows += f" AND NOT EXISTS (SELECT 1 FROM {stored})"
+            sql.execute(f"INSERT INTO {table} ({columns}) {rows}")
+
+        with self._database.transaction(self._spark) as sql:
             insert_from(staging, sql)
             # DISTINCT doubles the cost, and only a retry calls for it. Looking for one afterwards
             # also catches a task that was given up as lost, yet commits while the insert starts.
-            n_rows, n_distinct = _numbers(sql, staging, "COUNT(*)", f"COUNT(DISTINCT {row_no})")
+            staged = f"{staging} WHERE {share}"
+            n_rows, n_distinct = _numbers(sql, staged, "COUNT(*)", f"COUNT(DISTINCT {row_no})")
             if n_rows > n_distinct:
                 sql.getConnection().rollback()
-                insert_from(f"(SELECT DISTINCT * FROM {staging})", sql)
+                insert_from(f"(SELECT DISTINCT * FROM {staged})", sql)
+
+    def _take_back(self, run_id: int) -> None:
+        """Delete what an unfinished attempt at a run has left, one batch per transaction."""
+        batch_id, left = self._listed(["batch_id"]), f"{self._name} WHERE {self._of_run(run_id)}"
+        while (last := self._ask(left, f"COALESCE(MAX({batch_id}), -1)")[0]) >= 0:
+            self._execute(f"DELETE FROM {left} AND {batch_id} = {last}")
 
-    def _index_on(self, table: str) -> str:
-        index = f"{table.rpartition('.')[2]}_{self._keys[-1]}"
-        return f"CREATE INDEX {index} ON {table} ({self._listed(self._keys)})"
+    def _create(self, table: str, columns: Mapping[str, str]) -> None:
+        self._write(report_frame(self._spark, [], ddl(columns)), table, "ignore")
 
-    def _ensure_index(self) -> None:
+    def _ensure_index(self, table: str, columns: Sequence[str]) -> None:
+        index = f"{table.rpartition('.')[2]}_{columns[-1]}"
         try:
-            self._execute(self._index_on(self._name))
+            self._execute(f"CREATE INDEX {index} ON {table} ({self._listed(columns)})")
         except Py4JJavaError as refusal:
             # SQL has no portable "if not exists". Results are the same without the index.
-            log.info("no new index on %s: %s", self._name, refusal.java_exception.getMessage())
+            log.info("no new index on %s: %s", table, refusal.java_exception.getMessage())
 
     def _listed(self, columns: Sequence[str]) -> str:
         return ", ".join(f"{self._quote}{name}{self._quote}" for name in columns)
 
+    def _of_run(self, run_id: int) -> str:
+        return f"{self._listed(['run_id'])} = {run_id:d}"
+
     def _same_key(self, left: str, right: str) -> str:
         keys = [self._listed([key]) for key in self._keys]
         return " AND ".join(f"{left}.{key} = {right}.{key}" for key in keys)
 
     def _write(self, rows: DataFrame, table: str, mode: str) -> None:
-        options = {"batchsize": ROWS_PER_TRIP, **self._database.options}
-        texts = [f"{name} {TEXT_TYPE}" for name, kind in self._columns.items() if kind == "string"]
-        if texts:
-            options["createTableColumnTypes"] = ", ".join(texts)
-        rows.write.save(format="jdbc", mode=mode, url=self._database.url, dbtable=table, **options)
-
-    def _connect(self) -> closing:
-        java = self._spark._jvm.java
-        properties = java.util.Properties()
-        for option, value in self._database.options.items():
-            properties.setProperty(option, str(value))
-        return closing(java.sql.DriverManager.getConnection(self._database.url, properties))
+        self._database.write(rows, table, mode)
 
-    @contextmanager
-    def _transaction(self) -> Iterator[JavaObject]:
-        """A JDBC statement whose work is committed if the block ends without an error."""
-        with self._connect() as connection:
-            connection.setAutoCommit(False)
-            try:
-                with closing(connection.createStatement()) as sql:
-                    yield sql
-                connection.commit()
-            except BaseException:
-                connection.rollback()
-                raise
+    def _ask(self, source: str, *aggregates: str) -> list[int]:
+        with self._database.transaction(self._spark) as sql:
+            return _numbers(sql, source, *aggregates)
 
     def _execute(self, statement: str) -> None:
-        with self._transaction() as sql:
+        with self._database.transaction(self._spark) as sql:
             sql.execute(statement)
 
 
 class KeyedParquetTable:
-    """A `RelationalTable` in a shared folder, for a cluster that has no database to write to."""
+    """A `RelationalTable` in a shared folder, for a cluster that has no database to write to.
+
+    An append is tagged with the range of its keys. Ids mostly rise, so a new group is compared with
+    few earlier appends, or with none.
+    """
 
     def __init__(
         self, spark: SparkSession, path: str, columns: Mapping[str, str], keys: Sequence[str]
@@ -236,12 +245,24 @@ class KeyedParquetTable:
 
     def insert_missing(self, rows: DataFrame) -> None:
         rows = _conform(rows, self._columns)
-        with cached(self._groups(rows)) as incoming, cached(self._stored_among(incoming)) as known:
+        ranges = [F.array(F.min(key), F.max(key)).alias(key) for key in self._keys]
+        ends = rows.agg(*ranges).first().asDict()
+        if [None, None] in ends.values():
+            return
+        tag = f"{uuid.uuid4().hex[:12]} {json.dumps(ends)}"
+        if not (tags := self._tags_near(ends)):
+            self._table.append(rows, tag)
+            return
+
+        in_range = all_of(F.col(key).between(*ends[key]) for key in self._keys)
+        nearby = self._groups(self._table.read_tagged(tags).where(in_range))
+        incoming = self._groups(rows)
+        with cached(nearby.join(incoming, list(self._keys), "left_semi")) as known:
             # Nearly always all groups are new, or all are a replay, and no row has to be shuffled.
-            if known.isEmpty():
-                self._table.append(rows)
-            elif known.count() < incoming.count():
-                self._table.append(self._without(rows, known))
+            if not (n_known := known.count()):
+                self._table.append(rows, tag)
+            elif n_known < incoming.count():
+                self._table.append(self._without(rows, known), tag)
 
     def replace_matching(self, rows: DataFrame) -> None:
         rows = _conform(rows, self._columns)
@@ -250,20 +271,30 @@ class KeyedParquetTable:
                 incoming, lambda stored: self._without(stored, incoming).unionByName(rows)
             )
 
-    def read(self, split_by: str) -> DataFrame:
-        return self._table.read()
+    def insert_run(self, rows: DataFrame, run_id: int) -> None:
+        tag = f"run {json.dumps({'run_id': [run_id, run_id]})}"
+        if tag not in self._table.tags():
+            self._table.append(_conform(_as_run(rows, run_id), self._columns), tag)
+
+    def read(self, split_by: str, run_id: int | None = None) -> DataFrame:
+        if run_id is None:
+            return self._table.read()
+        nearby = self._table.read_tagged(self._tags_near({"run_id": [run_id, run_id]}))
+        return nearby.where(F.col("run_id") == run_id)
+
+    def _tags_near(self, ends: Mapping[str, Sequence[int]]) -> list[str]:
+        """The appends that may hold a key within `ends`."""
+
+        def overlaps(tag: str) -> bool:
+            stored = json.loads(tag.partition(" ")[2] or "{}")
+            shared = stored.keys() & ends.keys()
+            return all(stored[k][0] <= ends[k][1] and ends[k][0] <= stored[k][1] for k in shared)
+
+        return list(filter(overlaps, self._table.tags()))
 
     def _groups(self, rows: DataFrame) -> DataFrame:
         return rows.select(*self._keys).distinct()
 
-    def _stored_among(self, groups: DataFrame) -> DataFrame:
-        # Ids mostly rise, so their range lets Parquet skip the bulk of a long table.
-        ranges = [F.array(F.min(key), F.max(key)).alias(key) for key in self._keys]
-        ends = groups.agg(*ranges).first()
-        in_range = all_of(F.col(key).between(*ends[key]) for key in self._keys)
-        nearby = self._groups(self._table.read().where(in_range))
-        return nearby.join(groups, list(self._keys), "left_semi")
-
     def _without(self, rows: DataFrame, groups: DataFrame) -> DataFrame:
         left = salted_join(rows, groups, self._keys, spread_by=rows.columns, how="left_anti")
         return left.select(*rows.columns)

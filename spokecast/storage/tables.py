@@ -1,6 +1,7 @@
 """Parquet tables that stay readable while they are replaced, appended to or merged into."""
 
 from collections.abc import Callable, Collection, Iterable, Sequence
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,16 @@ MergeRule = Callable[[DataFrame], DataFrame]
 
 PERIODS = ("day", "week", "month", "quarter", "year")
 
+# So many appends of a stream are rewritten as one, and so many of those again. A reader then lists
+# few folders however long the stream runs, and a row is rewritten only a handful of times.
+APPENDS_PER_FOLD = 50
+
+_REVISION = "revision_no"
+
+
+def _latest(rows: DataFrame, state: State) -> DataFrame:
+    return keep_latest(rows, state.notes["keys"], [*state.notes["order"], _REVISION])
+
 
 class _StoredTable:
     def __init__(self, spark: SparkSession, path: str):
@@ -37,13 +48,15 @@ class _StoredTable:
     def read(self) -> DataFrame:
         """The table as it is now; later changes do not show in the returned frame."""
         state = self._log.current()
-        return self._read(state, state.parts)
+        rows = self._read(state, state.parts)
+        return _latest(rows, state).drop(_REVISION) if _REVISION in rows.columns else rows
 
     def _state_for(self, rows: DataFrame) -> State:
         """The state that `rows` are about to join, once it is clear that they fit."""
         self.create_if_absent(rows.schema)
         state = self._log.current()
-        require_columns(rows, types_of(StructType.fromJson(state.notes["schema"])))
+        types = types_of(StructType.fromJson(state.notes["schema"]))
+        require_columns(rows, {name: kind for name, kind in types.items() if name != _REVISION})
         return state
 
     def _read(self, state: State, parts: Iterable[str]) -> DataFrame:
@@ -59,6 +72,16 @@ class _StoredTable:
         rows.write.partitionBy(*partition_by).parquet(self._log.folder.path_of(subfolder))
         return subfolder
 
+    def _fold(self, prefix: str, rule: MergeRule) -> None:
+        """Fold the appends called `<prefix>/<level>/...`, where there are enough of one level."""
+        for level in count():
+            state = self._log.current()
+            parts = [name for name in state.parts if name.startswith(f"{prefix}/{level}/")]
+            if len(parts) < APPENDS_PER_FOLD:
+                return
+            folded = self._write(state, rule(self._read(state, parts)))
+            self._log.commit(state, dict.fromkeys(parts) | {f"{prefix}/{level + 1}/{folded}": folded})
+
 
 class VersionedTable(_StoredTable):
     """A table that changes as a whole, or grows by appends."""
@@ -74,17 +97,27 @@ class VersionedTable(_StoredTable):
         subfolder = self._write(state, rows)
         self._log.commit(state, {tag or subfolder: subfolder})
 
-    def merge(self, rows: DataFrame, rule: MergeRule) -> None:
-        """Rewrite the table with `rows` merged in. For a large table, use `PeriodTable`."""
-        state = self._state_for(rows)
-        self._replace(state, rule(self._read(state, state.parts).unionByName(rows)))
+    def tags(self) -> Collection[str]:
+        return self._log.current().parts.keys()
+
+    def read_tagged(self, tags: Iterable[str]) -> DataFrame:
+        """The rows of these appends; the files of the others are not even listed."""
+        return self._read(self._log.current(), tags)
+
+    def upsert(
+        self, rows: DataFrame, keys: Sequence[str], order: Sequence[str] = (), **notes: object
+    ) -> None:
+        """Put each of `rows` in place of the stored row with its `keys`, unless that is later.
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Like `merge`, with each of `rows` in place of the stored row that has its `keys`."""
+        Later means higher in the columns `order`. The rows are only appended and `read` picks the
+        latest, so an upsert costs what its rows cost, however large the table is.
+        """
         state = self._state_for(rows)
-        stored = self._read(state, state.parts).withColumn("_is_new", F.lit(False))
-        both = stored.unionByName(rows.withColumn("_is_new", F.lit(True)))
-        self._replace(state, keep_latest(both, keys, ["_is_new"]).drop("_is_new"))
+        revised = rows.withColumn(_REVISION, F.lit(state.version).cast("bigint"))
+        subfolder = self._write(state, revised)
+        rule = {"schema": revised.schema.jsonValue(), "keys": list(keys), "order": list(order)}
+        self._log.commit(state, {f"upsert/0/{subfolder}": subfolder}, **rule, **notes)
+        self._fold("upsert", lambda appended: _latest(appended, self._log.current()))
 
     def rewrite_appends(self, keys: DataFrame, rewrite: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the appends that hold any of the distinct `keys` by `rewrite` of their rows."""
@@ -120,7 +153,20 @@ class PeriodTable(_StoredTable):
 
     def read_periods(self, periods: Collection[str]) -> DataFrame:
         """The rows of these periods; the files of the others are not even listed."""
-        return self._read(self._log.current(), periods)
+        state = self._log.current()
+        return self._read(state, _parts_of(state, periods))
+
+    def periods_of(self, rows: DataFrame) -> list[str]:
+        """The periods that `rows` fall into."""
+        return rows.agg(F.collect_set(self._period_of_row())).first()[0]
+
+    def append(self, rows: DataFrame, rule: MergeRule) -> None:
+        """Add `rows` to their periods without reading those. Readers must apply `rule` themselves."""
+        state = self._state_for(rows)
+        written = self._write_periods(state, rule(rows))
+        self._commit(state, rows, {f"{period}/0/{path}": path for period, path in written.items()})
+        for period in written:
+            self._fold(period, rule)
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole table."""
@@ -139,9 +185,9 @@ class PeriodTable(_StoredTable):
         twice, the first time for their time column alone.
         """
         state = self._state_for(rows)
-        touched = rows.agg(F.collect_set(self._period_of_row())).first()[0]
+        touched = self.periods_of(rows)
         if touched:
-            merged = rule(self._read(state, touched).unionByName(rows))
+            merged = rule(self._read(state, _parts_of(state, touched)).unionByName(rows))
             self._replace_periods(state, merged, touched)
         return touched
 
@@ -155,7 +201,7 @@ class PeriodTable(_StoredTable):
         written = self._write_periods(state, rows)
         if strays := sorted(written.keys() - set(periods)):
             raise ValueError(f"rows lie outside the periods that they are to replace: {strays}")
-        self._commit(state, rows, {**dict.fromkeys(periods), **written}, **notes)
+        self._commit(state, rows, {**dict.fromkeys(_parts_of(state, periods)), **written}, **notes)
 
     def _write_periods(self, state: State, rows: DataFrame) -> dict[str, str]:
         # Rebalancing gathers each period into few files, yet splits a large one over many tasks.
@@ -169,3 +215,8 @@ class PeriodTable(_StoredTable):
     def _commit(self, state: State, rows: DataFrame, changes: dict, **notes: object) -> None:
         schema = rows.schema.jsonValue()
         self._log.commit(state, changes, schema=schema, period=self._period, **notes)
+
+
+def _parts_of(state: State, periods: Collection[str]) -> list[str]:
+    periods = set(periods)
+    return [name for name in state.parts if name.partition("/")[0] in periods]

@@ -56,17 +56,16 @@ def start_encoding(messages: DataFrame, settings: Settings, run: StreamRun) -> S
 def start_sorting(messages: DataFrame, settings: Settings, run: StreamRun) -> StreamingQuery:
     """Pass usable messages on, and quarantine each of the others once, with its bytes and reason.
 
-    A redelivery has the intake stamp of its original, so it meets it in the same period of the
-    quarantine. That takes the place of deduplication state, which no watermark could ever expire.
+    A redelivery is looked up among the quarantine's appends with nearby message ids. That takes the
+    place of deduplication state, which no watermark could ever expire, and rewrites nothing.
     """
     parsed, run_id = parse_messages(messages), run.run_id(settings.spark)
-    sound = settings.table(SOUND_MESSAGES)
-    quarantine = settings.period_quarantine(REJECTED_MESSAGES, "received_at")
-    quarantine.create_if_absent(rejected_messages(parsed).schema)
+    sound, columns = settings.table(SOUND_MESSAGES), dict(rejected_messages(parsed).dtypes)
+    quarantine = settings.keyed_quarantine(REJECTED_MESSAGES, columns, ["message_id"])
 
     def sort_batch(batch: DataFrame, batch_id: int) -> None:
         sound.append(usable_messages(batch), tag=f"{run_id}/{batch_id}")
-        quarantine.merge(rejected_messages(batch), DataFrame.distinct)
+        quarantine.insert_missing(rejected_messages(batch).distinct())
 
     return run.each_batch(parsed, sort_batch)
 

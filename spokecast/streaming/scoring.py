@@ -19,6 +19,7 @@ UNSCORED_MESSAGES = "stream_scoring"
 STATION_FORECASTS = "station_forecasts"
 SLOT_FORECASTS = "slot_forecasts"
 DAILY_TOTALS = "daily_forecast_totals"
+STATION_DAY = ["station_id", "forecast_date"]
 
 
 def start_scoring(
@@ -39,7 +40,7 @@ def start_scoring(
     """
     models, run_id = settings.models(), run.run_id(settings.spark)
     model = models.load()
-    predictions = settings.predictions(once_per="message_id" if drop_redeliveries else "batch_id")
+    predictions = settings.predictions("message_id" if drop_redeliveries else "batch_id", run_id)
     quarantine = settings.quarantine(UNSCORED_MESSAGES)
 
     def set_aside(batch: DataFrame, batch_id: int) -> None:
@@ -47,8 +48,10 @@ def start_scoring(
             quarantine.append(faulty, tag=f"{run_id}/{batch_id}")
 
     def score(batch: DataFrame, batch_id: int) -> None:
-        usable = usable_messages(batch).distinct() if drop_redeliveries else usable_messages(batch)
-        predictions.insert_missing(as_predictions(model, usable, run_id, batch_id))
+        if not (usable := usable_messages(batch)).isEmpty():
+            forecasts = as_predictions(model, usable.distinct() if drop_redeliveries else usable)
+            origin = {"run_id": F.lit(run_id), "batch_id": F.lit(batch_id)}
+            predictions.insert_missing(forecasts.withColumns(origin))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         nonlocal model
@@ -69,42 +72,44 @@ def start_station_forecasts(
 ) -> StreamingQuery:
     """Keep one row per station: the conditions for its latest time, and their forecast.
 
-    The table is the only state. A batch scores just its newest message per station, and that one
-    competes with the stored row, so a late message for an older time changes nothing.
+    The table is the only state. A batch scores and upserts just its newest message per station,
+    and a late message for an older time loses to the stored row.
     """
     model, table = settings.models().load().pipeline, settings.table(STATION_FORECASTS)
-    newest = partial(keep_latest, keys=["station_id"], order=["datetime", "message_id"])
+    newest = {"keys": ["station_id"], "order": ["datetime", "message_id"]}
     usable = _from_known_stations(messages)
 
     def scored(batch: DataFrame) -> DataFrame:
         shown = ("station_id", "message_id", "datetime", "weather", "temp", LABEL)
-        return with_forecast(model, newest(batch)).select(*shown)
+        return with_forecast(model, keep_latest(batch, **newest)).select(*shown)
 
     table.create_if_absent(scored(usable).schema)
-    return run.each_batch(usable, lambda batch, _: table.merge(scored(batch), newest))
+    return run.each_batch(usable, lambda batch, _: table.upsert(scored(batch), **newest))
 
 
 def start_daily_totals(messages: DataFrame, settings: Settings, run: StreamRun) -> StreamingQuery:
     """Keep the sum of forecasts per station and day; per time, the highest message id counts.
 
-    A message may revise a day however late it comes, so the forecasts behind the sums are kept in a
-    table and not in expiring state. A batch sums again only the periods that it touches.
+    A message may revise a day however late it comes, so the forecasts behind the sums are appended
+    to a table and not kept in expiring state. A batch sums again only its own stations and days.
     """
     scored = with_forecast(settings.models().load().pipeline, _from_known_stations(messages))
-    forecasts = scored.select(*SLOT, "message_id", LABEL)
-    slots = settings.period_table(SLOT_FORECASTS, "datetime")
-    totals = settings.period_table(DAILY_TOTALS, "forecast_date")
+    day = F.col("datetime").cast("date").alias("forecast_date")
+    forecasts = scored.select(*SLOT, day, "message_id", LABEL)
+    slots, totals = settings.period_table(SLOT_FORECASTS, "datetime"), settings.table(DAILY_TOTALS)
     totals.create_if_absent(_sum_by_day(forecasts).schema)
+    counted = partial(keep_latest, keys=SLOT, order=["message_id"])
 
     def revise(batch: DataFrame, _: int) -> None:
-        touched = slots.merge(batch, partial(keep_latest, keys=SLOT, order=["message_id"]))
-        totals.replace_periods(_sum_by_day(slots.read_periods(touched)), touched)
+        slots.append(batch, counted)
+        nearby = slots.read_periods(slots.periods_of(batch))
+        touched = nearby.join(batch.select(*STATION_DAY).distinct(), STATION_DAY, "left_semi")
+        totals.upsert(_sum_by_day(counted(touched)), STATION_DAY)
 
     return run.each_batch(forecasts, revise)
 
 
 def _sum_by_day(forecasts: DataFrame) -> DataFrame:
-    day = F.col("datetime").cast("date").alias("forecast_date")
-    return forecasts.groupBy("station_id", day).agg(
+    return forecasts.groupBy(*STATION_DAY).agg(
         F.count("*").alias("n_slots"), F.sum(LABEL).alias("forecast_total")
     )

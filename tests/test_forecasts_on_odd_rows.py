@@ -4,14 +4,24 @@ A tree's forecasts cannot be stated in advance. Which rows get one can, and so c
 baselines, so those are worked out in pandas here.
 """
 
+from functools import partial
+
 import numpy as np
 import pandas as pd
 import pytest
 
+from spokecast.concurrency import run_together
 from spokecast.ml.regressors import MODEL_NAMES
-from spokecast.plans import live_scoring, modelling, scoring
+from spokecast.plans import incremental, live_scoring, modelling, rehearsal, scoring, uploads
 from spokecast.schema import CODES, SLOT
-from tests.helpers import assert_same_rows, rmse, usable_feed, usable_history, usable_requests
+from tests.helpers import (
+    assert_same_rows,
+    rmse,
+    rows_of,
+    usable_feed,
+    usable_history,
+    usable_requests,
+)
 
 
 class Expected:
@@ -175,3 +185,30 @@ def test_the_right_rows_get_finite_figures(result_of, expected, query):
 @pytest.mark.parametrize("query", [modelling.compare_models, modelling.cross_validate_models])
 def test_every_model_beats_the_mean_on_held_out_rows(result_of, query):
     assert all(row.rmse < row.baseline_rmse for row in result_of(query).collect())
+
+
+def test_relational_queries_give_the_same_rows_from_parquet(spark, expected, awkward_tables):
+    session = spark.newSession()
+    session.conf.set(rehearsal.EMBEDDED_SETTING, "false")
+
+    def from_both(query, *columns):
+        results = [query(own, awkward_tables) for own in (session, spark)]
+        assert [bool(result.inputFiles()) for result in results] == [True, False]
+        assert_same_rows(*(rows_of(result, *columns) for result in results))
+
+    def as_stated(query):
+        result, stated = query(session, awkward_tables), getattr(expected, query.__name__)()
+        assert result.inputFiles()
+        assert_same_rows(rows_of(result, *stated.columns), stated.itertuples(index=False))
+
+    run_together(
+        spark,
+        [
+            partial(from_both, uploads.forecast_from_uploads, "file_id", "line_no", "datetime"),
+            partial(from_both, incremental.append_forecast_batches),
+            partial(as_stated, live_scoring.resume_demand_stream),
+            partial(as_stated, live_scoring.stream_model_rollover),
+            partial(as_stated, live_scoring.predict_demand_stream),
+            partial(as_stated, scoring.predict_demand_batch),
+        ],
+    )

@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 from spokecast.operators.frames import report_frame
 from spokecast.operators.latest import keep_latest
 from spokecast.schema import SchemaError, ddl
-from spokecast.storage import workspace
+from spokecast.storage import relational, tables, workspace
 from spokecast.storage.commits import FULL_LISTING_EVERY, CommitLog
+from spokecast.storage.database import Database
 from spokecast.storage.models import ModelStore
-from spokecast.storage.relational import Database, JdbcTable, KeyedParquetTable
+from spokecast.storage.relational import JdbcTable, KeyedParquetTable
 from spokecast.storage.tables import PeriodTable, VersionedTable
 from tests.helpers import column_of, rows_of
 
@@ -66,6 +67,17 @@ def test_upserted_rows_win_whatever_their_values(spark, tmp_path):
     assert rows_of(table.read()) == [(JANUARY, 5), (FEBRUARY, 1), (MARCH, None)]
 
 
+def test_many_small_appends_are_folded_into_few_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "APPENDS_PER_FOLD", 2)
+    whole, divided = VersionedTable(spark, tmp_path / "a"), PeriodTable(spark, tmp_path / "b", "day")
+    for value in (3, 9, 4, 1, 2):
+        whole.upsert(days(spark, (JANUARY, value)), ["day"], order=["value"])
+        divided.append(days(spark, (JANUARY, value)), highest_per_day)
+
+    assert len(whole.tags()) == 2 and rows_of(whole.read()) == [(JANUARY, 9)]
+    assert rows_of(divided.read_periods([str(JANUARY)])) == [(JANUARY, 2), (JANUARY, 9)]
+
+
 def test_rows_of_another_shape_are_refused(spark, tmp_path):
     table = VersionedTable(spark, tmp_path)
     table.append(days(spark, (JANUARY, 1)))
@@ -243,6 +255,60 @@ def test_tasks_that_commit_twice_leave_their_rows_once(spark, database, write):
     assert column_of(names, "tablename") == ["BATCHES"]
 
 
+RUN_COLUMNS = {"run_id": "bigint", "batch_id": "bigint", "name": "string"}
+
+
+def test_a_run_is_stored_in_bounded_transactions_and_marked_last(spark, database, monkeypatch):
+    monkeypatch.setattr(relational, "ROWS_PER_RUN_BATCH", 2)
+    monkeypatch.setattr(relational, "ROWS_PER_TRANSACTION", 100)
+    shares = []
+
+    class FailingOnce(JdbcTable):
+        def _move_share(self, *share):
+            shares.append(share)
+            if len(shares) == 2:
+                raise ConnectionError
+            super()._move_share(*share)
+
+    table = FailingOnce(spark, database, "kept", RUN_COLUMNS, ["run_id", "batch_id"])
+    copies = spark.range(500).select(F.lit("same").alias("name"))
+    with pytest.raises(ConnectionError):
+        table.insert_run(copies, 7)
+    assert 0 < table.read("batch_id", 7).count() < 150
+    assert rows_of(database.read(spark, "kept_runs")) == []
+
+    for rows in (copies.repartition(2), copies.limit(1)):
+        table.insert_run(rows, 7)
+    assert table.read("batch_id", 7).count() == 500
+    assert rows_of(database.read(spark, "kept_runs")) == [(7,)]
+
+
+def test_the_batches_of_a_stream_define_no_tables(spark, database, monkeypatch):
+    table = JdbcTable(spark, database, "batches", BATCH_COLUMNS, ["batch_id"], stream_id=1)
+    defined = rows_of(database.read(spark, "(SELECT conglomerateid FROM sys.sysconglomerates) c"))
+    monkeypatch.delattr(JdbcTable, "_create")
+    for batch in [(1, "a"), (2, "b"), (2, "b")]:
+        table.insert_missing(batches(spark, batch))
+
+    assert column_of(table.read("batch_id"), "name") == ["a", "b"]
+    assert defined == rows_of(
+        database.read(spark, "(SELECT conglomerateid FROM sys.sysconglomerates) c")
+    )
+
+
+def test_a_new_batch_id_opens_no_earlier_parquet_file(spark, tmp_path):
+    table = KeyedParquetTable(spark, tmp_path, BATCH_COLUMNS, ["batch_id"])
+    table.insert_missing(batches(spark, (1, "a")))
+    contents = {file: file.read_bytes() for file in tmp_path.rglob("*.parquet")}
+    for file in contents:
+        file.write_bytes(b"made unreadable for the test")
+    table.insert_missing(batches(spark, (2, "b")))
+
+    for file, content in contents.items():
+        file.write_bytes(content)
+    assert column_of(table.read("batch_id"), "name") == ["a", "b"]
+
+
 def test_credentials_come_from_the_environment_and_are_not_printed(monkeypatch):
     # Made-up connection details; nothing connects to them.
     monkeypatch.delenv("SPOKECAST_JDBC_URL", raising=False)

@@ -3,19 +3,22 @@
 from dataclasses import replace
 from datetime import date, datetime, timedelta
 from functools import partial
+from pathlib import Path
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
 from spokecast.ml.regressors import with_forecast
 from spokecast.operators.messages import parse_messages, rejected_messages, usable_messages
+from spokecast.operators.pair_errors import as_events, daily_pair_errors
 from spokecast.plans import feed as feed_queries
 from spokecast.plans import live_scoring
 from spokecast.plans.rehearsal import Replay
 from spokecast.schema import CONDITIONS, FORECAST_LOG, HISTORY, MESSAGES, SLOT, ddl
-from spokecast.sources.tables import feed_messages
+from spokecast.sources.tables import feed_messages, forecast_log, rental_history
 from spokecast.sources.topics import FolderTopic
 from spokecast.sources.upload_files import stream_raw_lines
 from spokecast.storage.folders import Folder
@@ -174,6 +177,50 @@ def test_a_resent_message_revises_its_day_and_does_not_add_to_it(spark, serving)
     assert_same_rows(rows_of(stored), [(10, date(2025, 1, 5), 2, total)])
 
 
+def rows_on_disk(settings):
+    files = (file for file in Path(settings.home).rglob("*.parquet") if "topic" not in file.parts)
+    return sum(pq.read_metadata(file).num_rows for file in files)
+
+
+@pytest.mark.parametrize(
+    ("job", "body", "written", "rows_per_message"),
+    [
+        (scoring.start_daily_totals, line(), scoring.DAILY_TOTALS, 2),
+        (scoring.start_station_forecasts, line(), scoring.STATION_FORECASTS, 1),
+        (intake.start_sorting, "garbled", f"quarantine/{intake.REJECTED_MESSAGES}", 1),
+    ],
+)
+def test_small_batches_store_only_their_own_rows(spark, serving, job, body, written, rows_per_message):
+    replay, messages = Replay(serving, limit=4), [message(n, body, n) for n in range(24)]
+    replay.topic.publish(frame(spark, MESSAGES, messages))
+    replay.drain(job)
+    assert column_of(serving.table(written).read(), "station_id") == list(range(24))
+    assert rows_on_disk(serving) == 24 * rows_per_message
+
+
+def test_errors_from_small_batches_and_a_replay_equal_one_pass(spark, settings, awkward_tables):
+    sides = forecast_log(spark, awkward_tables), rental_history(spark, awkward_tables)
+    topics = [
+        FolderTopic(settings.path(f"topic/{number}"), 300, 300, ddl(dict(rows.dtypes)))
+        for number, rows in enumerate(sides)
+    ]
+    for topic, rows in zip(topics, sides, strict=True):
+        topic.publish(rows)
+
+    def job(_, *arguments):
+        return monitoring.start_error_monitor(*(t.subscribe(spark) for t in topics), *arguments)
+
+    replay = Replay(settings)
+    replay.fail_midway(job)
+    replay.drain(job)
+
+    events, errors = as_events(*sides), settings.table(monitoring.DAILY_ERRORS)
+    expected = rows_of(daily_pair_errors(events.distinct()))
+    assert_same_rows(rows_of(errors.read()), expected)
+    assert len(errors.tags()) >= 4
+    assert rows_on_disk(settings) <= events.count() + 600 + len(errors.tags()) * len(expected)
+
+
 def test_landing_keeps_every_delivery_with_its_text(spark, awkward_tables):
     def text_and_size(body):
         return (None, None) if body is None else (body.decode(errors="replace"), len(body))
