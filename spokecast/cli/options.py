@@ -72,6 +72,8 @@ def settings_options(parser: ArgumentParser) -> None:
     add("--jdbc-option", **PAIRS, help="a JDBC option; credentials come from the environment")
     add("--connections", type=int, default=Database.connections, help="tasks writing at once")
     add("--table", default=Settings.predictions_name, help="name of the relational output table")
+    add("--insert-only", action="store_true", help="the table is yours; only append its columns")
+    add("--store-conditions", action="store_true", help="keep the conditions beside each forecast")
     add("--period", choices=PERIODS, default=Settings.period, help="unit in which merges rewrite")
     add("--seed", type=int, default=SEED, help="seed of the split and of the tree models")
     add("--train-share", type=float, default=TRAIN_SHARE, help="share of the rows to train on")
@@ -113,6 +115,8 @@ class Call:
             quarantine_path=args.quarantine,
             database=Database.from_environment(args.jdbc_url, jdbc_options, args.connections),
             predictions_name=args.table,
+            insert_only=args.insert_only,
+            store_conditions=args.store_conditions,
             period=args.period,
             seed=args.seed,
             train_share=args.train_share,

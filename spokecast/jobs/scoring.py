@@ -38,18 +38,25 @@ def predict(requests: DataFrame, settings: Settings, run_id: int | None = None)
 
     The run is stored in bounded batches and marked as complete last. Repeating it under the same
     `run_id` leaves each row once, so a scheduler can retry it blindly. Unusable requests go to the
-    run's quarantine.
+    run's quarantine. Under `settings.insert_only` the table knows no runs: a retry appends again,
+    and the forecasts are returned as they were sent.
     """
     run_id = new_run_id() if run_id is None else run_id
-    model, predictions = settings.models().load(), settings.predictions()
-    requests = requests.drop(LABEL)
-    writes = [
-        partial(predictions.insert_run, as_predictions(model, usable_records(requests)), run_id),
-        partial(settings.quarantine(f"scoring/{run_id}").replace, unusable_records(requests)),
-    ]
-    run_together(settings.spark, writes)
+    model, requests = settings.models().load(), requests.drop(LABEL)
+    forecasts = as_predictions(model, usable_records(requests))
+
+    def store() -> DataFrame:
+        if settings.insert_only:
+            settings.existing_predictions().append(forecasts)
+            return forecasts
+        predictions = settings.predictions()
+        predictions.insert_run(forecasts, run_id)
+        return predictions.read("batch_id", run_id)
+
+    set_aside = partial(settings.quarantine(f"scoring/{run_id}").replace, unusable_records(requests))
+    stored, _ = run_together(settings.spark, [store, set_aside])
     log.info("stored run %d, scored by model version %d", run_id, model.version)
-    return predictions.read("batch_id", run_id)
+    return stored
 
 
 def start_log(forecasts: DataFrame, settings: Settings) -> None:

@@ -7,9 +7,10 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 
 from spokecast.operators.splits import SEED, TRAIN_SHARE
-from spokecast.schema import PREDICTIONS
+from spokecast.schema import CONDITIONS, PREDICTIONS, RECORD
 from spokecast.storage.database import Database
 from spokecast.storage.models import ModelStore
+from spokecast.storage.plain import PlainTable
 from spokecast.storage.relational import JdbcTable, KeyedParquetTable, RelationalTable
 from spokecast.storage.tables import PeriodTable, VersionedTable
 
@@ -23,6 +24,9 @@ class Settings:
     Everything lies under `home` unless it is given a location of its own. Without a `database`,
     relational tables are kept as Parquet under `home` too. `period` is the unit in which large,
     changing tables are divided and rewritten.
+
+    With `insert_only`, the predictions table is the user's own and forecasts are merely appended to
+    it. With `store_conditions`, the library's table holds each forecast's conditions too.
     """
 
     spark: SparkSession
@@ -32,6 +36,8 @@ class Settings:
     quarantine_path: str | None = None
     database: Database | None = None
     predictions_name: str = "predictions"
+    insert_only: bool = False
+    store_conditions: bool = False
     period: str = "day"
     seed: int = SEED
     train_share: float = TRAIN_SHARE
@@ -83,8 +89,14 @@ class Settings:
         self, once_per: str = "batch_id", stream_id: int | None = None
     ) -> RelationalTable:
         """The output table. Within a run, it takes each value of `once_per` a single time."""
-        keys = ["run_id", once_per]
-        return self.relational_table(self.predictions_name, PREDICTIONS, keys, stream_id)
+        conditions = {name: RECORD[name] for name in CONDITIONS if self.store_conditions}
+        columns, keys = PREDICTIONS | conditions, ["run_id", once_per]
+        return self.relational_table(self.predictions_name, columns, keys, stream_id)
+
+    def existing_predictions(self) -> PlainTable:
+        """The output table under `insert_only`. It fails at once if there is none."""
+        name = self.predictions_name
+        return PlainTable(self.spark, self.database, name, self.path(name))
 
     def _quarantine_path(self, name: str) -> str:
         return f"{self.quarantine_path or self.path('quarantine')}/{name}"

@@ -56,7 +56,7 @@ class Database:
         return cls(f"jdbc:derby:{folder};create=true", connections=4)
 
     def read(self, spark: SparkSession, table: str, *ranges: str | int) -> DataFrame:
-        """A table. Given an integer column with its least and greatest value, tasks share it."""
+        """A table. Given a numeric column and two whole numbers that span it, tasks share it."""
         options = {"fetchsize": ROWS_PER_TRIP, **self.options, "preferTimestampNTZ": True}
         split = (*ranges, self.connections) if ranges else ()
         return spark.read.options(**options).jdbc(self.url, table, *split)

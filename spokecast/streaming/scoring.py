@@ -33,14 +33,21 @@ def start_scoring(
 
     A batch that is replayed after a failure finds its rows in the table and adds none. With
     `drop_redeliveries` the same holds for each message id, however late it comes again: the table's
-    index remembers the ids, so the stream keeps no state that would have to expire.
+    index remembers the ids, so the stream keeps no state that would have to expire. Neither
+    holds under `settings.insert_only`, where a replayed batch is appended again.
 
     The model is loaded once, before the stream starts. With `follow_model`, a model that is
     published later takes over from the next batch on.
     """
     models, run_id = settings.models(), run.run_id(settings.spark)
     model = models.load()
-    predictions = settings.predictions("message_id" if drop_redeliveries else "batch_id", run_id)
+    if not settings.insert_only:
+        once_per = "message_id" if drop_redeliveries else "batch_id"
+        store = settings.predictions(once_per, stream_id=run_id).insert_missing
+    elif drop_redeliveries:
+        raise ValueError("a table that is only inserted into cannot tell redeliveries")
+    else:
+        store = settings.existing_predictions().append
     quarantine = settings.quarantine(UNSCORED_MESSAGES)
 
     def set_aside(batch: DataFrame, batch_id: int) -> None:
@@ -51,7 +58,7 @@ def start_scoring(
         if not (usable := usable_messages(batch)).isEmpty():
             forecasts = as_predictions(model, usable.distinct() if drop_redeliveries else usable)
             origin = {"run_id": F.lit(run_id), "batch_id": F.lit(batch_id)}
-            predictions.insert_missing(forecasts.withColumns(origin))
+            store(forecasts.withColumns(origin))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         nonlocal model

@@ -3,6 +3,8 @@
 from datetime import datetime
 
 import pytest
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException
 
 from spokecast.cli import build_parser, main
 from spokecast.schema import FORECAST_LOG, HISTORY, MESSAGES
@@ -72,6 +74,25 @@ def test_train_then_predict_and_stream_into_one_table(
     assert column_of(stored, "count") == pytest.approx([30, 40])
 
 
+@pytest.mark.parametrize("columns", ['"datetime" TIMESTAMP, "count" DOUBLE', '"COUNT" DOUBLE, DATETIME TIMESTAMP'])
+def test_both_applications_append_to_a_table_of_the_user(
+    spark, run, uploads, topic, database, linear_model_path, columns
+):
+    with database.transaction(spark) as sql:
+        sql.execute(f"CREATE TABLE predictions ({columns})")
+        sql.execute("INSERT INTO predictions VALUES (NULL, NULL)")
+    shared = ("--model", linear_model_path, "--jdbc-url", database.url, "--insert-only")
+    run("predict", "--input", uploads / "test", *shared)
+    run("stream", "--topic", topic, "--drain", *shared)
+    with pytest.raises((AnalysisException, Py4JJavaError), match="ABSENT"):
+        run("predict", "--input", uploads / "test", "--table", "absent", *shared)
+
+    times = column_of(database.read(spark, "predictions"), "datetime")
+    assert times == [None, datetime(2025, 1, 5, 8), datetime(2025, 1, 20, 6)]
+    defined = database.read(spark, "sys.systables").where("tabletype = 'T'")
+    assert column_of(defined, "tablename") == ["PREDICTIONS"]
+
+
 def test_malformed_lines_reach_the_quarantine_with_their_text(run, uploads, settings):
     # Made-up corrupt lines. The first has a decimal comma.
     reasons = {
