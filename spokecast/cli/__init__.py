@@ -30,5 +30,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = build_session(args.app_name or title, args.log_level, dict(args.conf))
     try:
         args.run(Call(spark, args))
-    except (FileNotFoundError, NoTrainingRows, SchemaError) as problem:
+    except (FileExistsError, FileNotFoundError, NoTrainingRows, SchemaError) as problem:
         raise SystemExit(f"{title}: {problem}") from problem

@@ -5,15 +5,16 @@ that any Spark program can load them. Fits and feature tables use column express
 cheaper per row; a tree model computes its input three times.
 """
 
-from pyspark.ml import Pipeline, Transformer
+from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokecast.functions.datetimes import calendar_parts
-from spokecast.operators.records import with_calendar_parts
-from spokecast.schema import CODED_COLUMNS, CODES, LABEL
+from spokecast.operators.frames import report_frame
+from spokecast.operators.records import usable_records, with_calendar_parts
+from spokecast.schema import CODED_COLUMNS, CODES, LABEL, RECORD, ddl
 
 # The thirteen inputs of a model, in the order of the feature vector.
 INPUTS = (
@@ -56,10 +57,30 @@ def model_inputs(records: DataFrame) -> DataFrame:
 def encoding_stages(records: DataFrame) -> list[Transformer]:
     """The fitted pipeline stages that lead from `model_inputs` to the `features` vector."""
     vectors = {name: f"{name}_vec" for name in CODED_COLUMNS}
-    encoder = OneHotEncoder(inputCols=list(vectors), outputCols=list(vectors.values()))
     columns = [vectors.get(name, name) for name in INPUTS]
-    assembler = VectorAssembler(inputCols=columns, outputCol="features")
-    return Pipeline(stages=[encoder, assembler]).fit(model_inputs(records)).stages
+    return [_encoder(records, vectors), VectorAssembler(inputCols=columns, outputCol="features")]
+
+
+def with_encoding(spark: SparkSession, pipeline: PipelineModel) -> PipelineModel:
+    """`pipeline`, after an encoder for each `<code>_vec` that it assembles but does not make."""
+
+    def columns(stage: Transformer, kind: str) -> set[str]:
+        if isinstance(stage, PipelineModel):
+            return {name for inner in stage.stages for name in columns(inner, kind)}
+        given = {param.name: value for param, value in stage.extractParamMap().items()}
+        return {*given.get(f"{kind}Cols", ()), given.get(f"{kind}Col", "")}
+
+    unmade = columns(pipeline, "input") - columns(pipeline, "output")
+    vectors = {code: name for code in CODED_COLUMNS for name in unmade if name.lower() == f"{code}_vec"}
+    if not vectors:
+        return pipeline
+    no_records = usable_records(report_frame(spark, [], ddl(RECORD)))
+    return PipelineModel([_encoder(no_records, vectors), *pipeline.stages])
+
+
+def _encoder(records: DataFrame, vectors: dict[str, str]) -> Transformer:
+    encoder = OneHotEncoder(inputCols=list(vectors), outputCols=list(vectors.values()))
+    return encoder.fit(model_inputs(records))
 
 
 def element_values() -> dict[str, Column]:

@@ -13,13 +13,8 @@ from pyspark.ml.regression import (
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokecast.ml.features import (
-    ELEMENT_NAMES,
-    encoding_stages,
-    labelled_vectors,
-    linear_terms,
-    model_inputs,
-)
+from spokecast.ml.features import ELEMENT_NAMES, encoding_stages, labelled_vectors, linear_terms
+from spokecast.operators.records import with_calendar_parts
 from spokecast.operators.splits import SEED
 from spokecast.schema import LABEL
 
@@ -90,5 +85,5 @@ def _linear_stages(records: DataFrame, params: dict) -> list:
 
 def with_forecast(model: PipelineModel, records: DataFrame, column: str = LABEL) -> DataFrame:
     """Add the model's forecast, neither rounded nor clipped, to a table or stream of records."""
-    scored = model.transform(model_inputs(records))
+    scored = model.transform(with_calendar_parts(records))
     return scored.select(*records.columns, F.col("prediction").alias(column))

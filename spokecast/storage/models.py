@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.ml import PipelineModel
 from pyspark.sql import SparkSession
 
+from spokecast.ml.features import with_encoding
 from spokecast.storage.commits import CommitLog
 
 log = logging.getLogger(__name__)
@@ -21,7 +22,12 @@ class SavedModel:
 
 
 class ModelStore:
-    """One location with one serving model. A half-saved model is never the serving one."""
+    """One location with one serving model. A half-saved model is never the serving one.
+
+    The location may also be an ordinary `PipelineModel` folder that was saved elsewhere. It serves
+    as version 0 under the name "external", with an encoder in front if it has none, and is never
+    written to.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
@@ -29,6 +35,8 @@ class ModelStore:
 
     def publish(self, name: str, pipeline: PipelineModel, **settings: object) -> None:
         """Save a fitted pipeline and, once all of it is written, make it the serving model."""
+        if self._is_external():
+            raise FileExistsError(f"{self._log.folder.path} holds a model that was saved elsewhere")
         state = self._log.current()
         subfolder = self._log.new_subfolder(state)
         pipeline.save(self._log.folder.path_of(subfolder))
@@ -42,8 +50,15 @@ class ModelStore:
     def load(self) -> SavedModel:
         """The serving model. It needs no training data, and fits nothing on what it scores."""
         state = self._log.current()
+        if self._is_external():
+            return SavedModel("external", 0, with_encoding(self._spark, self._read("")), {})
         if not state.version:
             raise FileNotFoundError(f"no model has been published to {self._log.folder.path}")
-        path = self._log.folder.path_of(state.parts["serving"])
-        pipeline = PipelineModel.read().session(self._spark).load(path)
+        pipeline = self._read(state.parts["serving"])
         return SavedModel(state.notes["name"], state.version, pipeline, state.notes["settings"])
+
+    def _is_external(self) -> bool:
+        return self._log.folder.has("metadata")
+
+    def _read(self, subfolder: str) -> PipelineModel:
+        return PipelineModel.read().session(self._spark).load(self._log.folder.path_of(subfolder))

@@ -5,8 +5,12 @@ from datetime import datetime
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.ml.regression import DecisionTreeRegressor
 
 from spokecast.cli import build_parser, main
+from spokecast.operators.records import usable_records, with_calendar_parts
 from spokecast.schema import FORECAST_LOG, HISTORY, MESSAGES
 from spokecast.settings import Settings
 from spokecast.sources.topics import FolderTopic
@@ -93,6 +97,32 @@ def test_both_applications_append_to_a_table_of_the_user(
     assert column_of(defined, "tablename") == ["PREDICTIONS"]
 
 
+@pytest.mark.parametrize("first_stage", [0, 1], ids=["with its encoder", "without"])
+def test_a_pipeline_saved_elsewhere_serves_as_it_is(
+    spark, run, uploads, topic, settings, tmp_path, first_stage
+):
+    codes = [{"season": 4, "weather": 4, "count": 9}, {"count": 70}]
+    records = frame(spark, HISTORY, [report(1, **values) for values in codes])
+    stages = [
+        OneHotEncoder(inputCols=["season", "weather"], outputCols=["season_Vec", "weather_Vec"]),
+        VectorAssembler(inputCols=["hour", "season_Vec", "weather_Vec"], outputCol="features"),
+        DecisionTreeRegressor(labelCol="count"),
+    ]
+    fitted = Pipeline(stages=stages).fit(with_calendar_parts(usable_records(records)))
+    folder = tmp_path / "outside"
+    PipelineModel(fitted.stages[first_stage:]).save(str(folder))
+    files = sorted(folder.rglob("*"))
+
+    run("predict", "--input", uploads / "test", "--model", folder)
+    run("stream", "--topic", topic, "--drain", "--follow-model", "--model", folder)
+    with pytest.raises(SystemExit, match="saved elsewhere"):
+        run("train", "--input", uploads / "train", "--regressor", "linear", "--model", folder)
+
+    stored = settings.table("predictions").read()
+    assert rows_of(stored, "model_name", "count") == [("external", 70)] * 2
+    assert sorted(folder.rglob("*")) == files
+
+
 def test_malformed_lines_reach_the_quarantine_with_their_text(run, uploads, settings):
     # Made-up corrupt lines. The first has a decimal comma.
     reasons = {
