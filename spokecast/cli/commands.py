@@ -18,6 +18,7 @@ from spokecast.ml.regressors import MODEL_NAMES
 from spokecast.operators.uploads import TRAINING_FOLDER
 from spokecast.plans.catalog import all_queries
 from spokecast.schema import FORECAST_LOG, HISTORY, REQUESTS, ddl
+from spokecast.sources.topics import BATCH_BYTES, watch_lines
 from spokecast.sources.upload_files import stream_raw_lines
 from spokecast.storage.commits import CommitLog
 from spokecast.storage.tables import VersionedTable
@@ -187,6 +188,17 @@ def stream(call: Call) -> None:
     )
 
 
+@command(
+    option("--inbox", required=True, help="folder in which headerless text files arrive"),
+    option("--batch-bytes", type=int, default=BATCH_BYTES, help="most text per batch"),
+    *STREAM,
+)
+def score_lines(call: Call) -> None:
+    """Score each line of arriving text files, and append the forecasts to the output table."""
+    lines = watch_lines(call.spark, call.args.inbox, call.args.batch_bytes)
+    call.run_stream(live_scoring.start_scoring, lines)
+
+
 @command(*TOPIC_STREAM)
 def station_forecasts(call: Call) -> None:
     """Keep each station's newest conditions and their forecast."""

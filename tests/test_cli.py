@@ -123,6 +123,19 @@ def test_a_pipeline_saved_elsewhere_serves_as_it_is(
     assert sorted(folder.rglob("*")) == files
 
 
+def test_typed_lines_are_scored_from_a_watched_folder(run, linear_model_path, settings, tmp_path):
+    inbox, typed = tmp_path / "inbox", "1/20/2011 0:00,1,0,1,1,10.5,11.25,56,26.5"
+    inbox.mkdir()
+    for number, text in enumerate([f"{typed}\r\nhello\r\ufeff{typed}\n", line()]):
+        (inbox / f"{number}.txt").write_bytes(text.encode())
+        options = ("--drain", "--store-conditions", "--model", linear_model_path)
+        run("score-lines", "--inbox", inbox, *options)
+
+    stored = rows_of(settings.table("predictions").read(), "datetime", "humidity")
+    assert stored == [(datetime(2011, 1, 20), 56)] * 2 + [(datetime(2025, 1, 5, 8), 60)]
+    assert column_of(settings.quarantine("stream_scoring").read(), "body") == [b"hello"]
+
+
 def test_malformed_lines_reach_the_quarantine_with_their_text(run, uploads, settings):
     # Made-up corrupt lines. The first has a decimal comma.
     reasons = {
