@@ -36,10 +36,25 @@ def _error() -> Column:
 
 def accuracy_by_model(log: DataFrame, history: DataFrame) -> DataFrame:
     """RMSE, mean absolute error and bias of each model's latest forecasts."""
+    return _accuracy(_forecasts(log, "model_name"), history, "model_name")
+
+
+def accuracy_by_lead_time(outlooks: DataFrame, history: DataFrame) -> DataFrame:
+    """The same per model and `lead_days`, the calendar days from writing a forecast to its time.
+
+    A forecast replaces only an earlier one of the same lead. Leads of 0 or less count too.
+    """
+    groups = ["model_name", "lead_days"]
+    lead = F.date_diff(F.col("datetime").cast("date"), F.col("written_at").cast("date"))
+    latest = F.max_by(LABEL, F.struct("written_at", "outlook_id")).alias("forecast")
+    leads = sound_forecasts(outlooks).withColumn("lead_days", lead)
+    return _accuracy(leads.groupBy(*SLOT, *groups).agg(latest), history, *groups)
+
+
+def _accuracy(forecasts: DataFrame, history: DataFrame, *groups: str) -> DataFrame:
     return (
-        _forecasts(log, "model_name")
-        .join(_actuals(history), list(SLOT), "left")
-        .groupBy("model_name")
+        forecasts.join(_actuals(history), list(SLOT), "left")
+        .groupBy(*groups)
         .agg(
             F.count("*").alias("n_forecasts"),
             F.count("actual").alias("n_pairs"),

@@ -6,7 +6,7 @@ from spokecast.operators import accuracy
 from spokecast.plans import sql_fragments as sql
 from spokecast.plans.catalog import returns
 from spokecast.plans.rehearsal import fresh_settings
-from spokecast.sources.tables import forecast_log, forecast_requests, rental_history
+from spokecast.sources.tables import forecast_log, forecast_requests, outlook_log, rental_history
 
 _FORECASTS_PER_MODEL = sql.latest_forecasts_by("model_name, station_id, datetime")
 
@@ -31,6 +31,33 @@ GROUP BY model_name
 """
 
 
+@returns(
+    "model_name string, lead_days int, n_forecasts bigint, n_pairs bigint",
+    "rmse double, mae double, bias double",
+)
+def forecast_error_by_lead_time(spark: SparkSession, tables: str) -> DataFrame:
+    """Show how each model's error grows with the days from writing a forecast to its hour."""
+    return accuracy.accuracy_by_lead_time(outlook_log(spark, tables), rental_history(spark, tables))
+
+
+ERROR_BY_LEAD_TIME_SQL = f"""
+WITH forecast AS (
+    SELECT *, (datetime::DATE - written_at::DATE)::INT AS lead_days FROM outlook_log
+    WHERE datetime IS NOT NULL AND isfinite(count)
+    QUALIFY row_number() OVER (
+        PARTITION BY model_name, station_id, datetime, lead_days
+        ORDER BY written_at DESC, outlook_id DESC) = 1
+)
+SELECT model_name, lead_days, count(*) AS n_forecasts, count(error) AS n_pairs,
+    sqrt(avg(error * error)) AS rmse, avg(abs(error)) AS mae, avg(error) AS bias
+FROM (
+    SELECT model_name, lead_days, forecast.count - actual.count AS error
+    FROM forecast LEFT JOIN {sql.ACTUALS} actual USING (station_id, datetime)
+)
+GROUP BY model_name, lead_days
+"""
+
+
 @returns("model_name string, n_pairs bigint, rmse double, naive_rmse double, skill double")
 def forecast_skill(spark: SparkSession, tables: str) -> DataFrame:
     """Tell whether each model beats simply repeating the station's count of the day before."""

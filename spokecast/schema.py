@@ -67,6 +67,11 @@ FORECAST_LOG = {
     LABEL: "double",
     "written_at": "timestamp_ntz",
 }
+OUTLOOK_LOG = {
+    "outlook_id": "bigint",
+    "run_id": "bigint",
+    **{name: kind for name, kind in FORECAST_LOG.items() if name not in ("forecast_id", "batch_id")},
+}
 
 # Batch and stream scoring share this table. A forecast fills the ids that its input has.
 PREDICTIONS = {

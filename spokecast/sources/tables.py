@@ -41,3 +41,8 @@ def upload_lines(spark: SparkSession, folder: str) -> DataFrame:
 def forecast_log(spark: SparkSession, folder: str) -> DataFrame:
     """Every forecast that earlier runs appended, retried batches included."""
     return spark.read.parquet(f"{folder}/forecast_log.parquet")
+
+
+def outlook_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Week-ahead forecasts: each slot is forecast again on every day that leads up to it."""
+    return spark.read.parquet(f"{folder}/outlook_log.parquet")

@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from spokecast.schema import CONDITIONS
-from tests.helpers import HEADER, TABLES, forecast, line, message, report, request
+from tests.helpers import HEADER, TABLES, as_outlook, forecast, line, message, report, request
 
 NAN, INF = float("nan"), float("inf")
 BIG = 2**62
@@ -69,11 +69,12 @@ def rows_by_table():
         "feed_messages": _messages(chance),
         "upload_lines": _upload_lines(chance),
         "forecast_log": _forecasts(chance),
+        "outlook_log": list(map(as_outlook, _forecasts(chance))),
     }
 
 
 def write_tables(folder, rows):
-    """Write the five input tables; those that `rows` does not name are empty."""
+    """Write the input tables; those that `rows` does not name are empty."""
     for name, columns in TABLES.items():
         schema = pa.schema({column: ARROW_TYPES[kind] for column, kind in columns.items()})
         pq.write_table(pa.Table.from_pylist(rows.get(name, []), schema), f"{folder}/{name}.parquet")

@@ -9,7 +9,7 @@ import pandas as pd
 
 from spokecast.operators.frames import report_frame
 from spokecast.plans import sql_fragments as sql
-from spokecast.schema import FORECAST_LOG, HISTORY, MESSAGES, REQUESTS, ddl
+from spokecast.schema import FORECAST_LOG, HISTORY, MESSAGES, OUTLOOK_LOG, REQUESTS, ddl
 
 UPLOAD_LINES = {"file_id": "bigint", "line_no": "bigint", "folder": "string", "line_text": "string"}
 TABLES = {
@@ -18,6 +18,7 @@ TABLES = {
     "feed_messages": MESSAGES,
     "upload_lines": UPLOAD_LINES,
     "forecast_log": FORECAST_LOG,
+    "outlook_log": OUTLOOK_LOG,
 }
 
 HEADER = "datetime,season,holiday,workingday,weather,temp,atemp,humidity,windspeed"
@@ -49,6 +50,10 @@ def forecast(forecast_id, time=datetime(2025, 1, 5, 8), **changes):
     return {**ids, "datetime": time, "count": 15.0, "written_at": datetime(2025, 1, 1), **changes}
 
 
+def as_outlook(logged):
+    return {"outlook_id": logged["forecast_id"], "run_id": logged["batch_id"], **logged}
+
+
 def line(time="5-1-2025 8:00", **changes):
     return ",".join(map(str, [time, *{**SOUND_CONDITIONS, **changes}.values()]))
 
