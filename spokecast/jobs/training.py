@@ -5,14 +5,18 @@ from functools import partial
 from math import isclose
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from spokecast.concurrency import run_together
 from spokecast.ml import selection
 from spokecast.ml.evaluation import METRICS, Holdout, Trial, best_trial, training_table
-from spokecast.ml.regressors import NoTrainingRows, fit_model
+from spokecast.ml.regressors import NoTrainingRows, fit_model, with_forecasts
 from spokecast.operators.frames import report_frame, spread
+from spokecast.operators.latest import REPORT_ORDER
+from spokecast.operators.recent import with_recent_demand
 from spokecast.operators.records import unusable_records, usable_records
 from spokecast.operators.splits import Split, with_random_side, with_stable_side
+from spokecast.schema import RECORD
 from spokecast.settings import Settings
 from spokecast.storage.workspace import materialise
 
@@ -102,6 +106,30 @@ def promote(history: DataFrame, settings: Settings) -> DataFrame:
     return settings.report("promotion").replace(report_frame(settings.spark, rows, schema))
 
 
+def compare_day_ahead(history: DataFrame, settings: Settings) -> DataFrame:
+    """Fit boosted trees without and with each station's recent demand; forecast all reports by both.
+
+    The latest quarter is the test `side`, and the two errors on it go to the `day_ahead` report.
+    Without earlier reports there is nothing to fit, and the forecasts are null.
+    """
+    usable = usable_records(history.select("station_id", *REPORT_ORDER, *RECORD))
+    reports = materialise(usable.distinct())
+    # A tree sets "nothing known" apart by `n_known`, whatever stands in for the mean.
+    informed = with_recent_demand(reports).withColumn("recent", F.zeroifnull("recent_mean"))
+    holdout = Holdout.by_side(materialise(informed.withColumn("side", selection.by_quarter(reports))))
+    inputs = {"plain": (), "recent": ("n_known", "recent")}
+    if not holdout.n_train:
+        log.warning("no usable rows lie before the latest quarter, so nothing is forecast")
+        unknown = F.lit(None).cast("double")
+        return holdout.records.withColumns({f"{name}_forecast": unknown for name in inputs})
+
+    fits = [partial(holdout.fit, "boosted", settings.seed, extra=extra) for extra in inputs.values()]
+    models = dict(zip(inputs, run_together(settings.spark, fits), strict=True))
+    settings.report("day_ahead").replace(selection.leaderboard(trials := holdout.measure(models)))
+    log.info("RMSE on the latest quarter: %s", {trial.name: trial.rmse for trial in trials})
+    return with_forecasts(models, holdout.records)
+
+
 def _publish(trial: Trial, settings: Settings, **notes: object) -> None:
     figures = {"seed": settings.seed, "n_train": trial.holdout.n_train, "rmse": trial.rmse}
     settings.models().publish(trial.name, trial.model, **figures, **trial.params, **notes)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from spokecast.functions.numbers import root_mean_square
 from spokecast.ml.features import labelled_vectors
-from spokecast.ml.regressors import fit_model, with_forecast
+from spokecast.ml.regressors import fit_model, with_forecasts
 from spokecast.operators.frames import spread
 from spokecast.operators.records import usable_records
 from spokecast.operators.splits import SEED, TEST, TRAIN
@@ -58,10 +58,8 @@ class Holdout:
 
     def measure(self, models: Mapping[str, PipelineModel]) -> list[Trial]:
         """The error of each named model, all from one pass over the test rows."""
-        scored, errors = self.test, []
-        for name, model in models.items():
-            scored = with_forecast(model, scored, f"{name}_forecast")
-            errors.append(root_mean_square(F.col(f"{name}_forecast") - F.col(LABEL)))
+        scored = with_forecasts(models, self.test)
+        errors = [root_mean_square(F.col(f"{name}_forecast") - F.col(LABEL)) for name in models]
         measured = zip(models.items(), scored.agg(*errors).first(), strict=True)
         return [Trial(name, {}, model, self, rmse) for (name, model), rmse in measured]
 

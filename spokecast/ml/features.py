@@ -5,6 +5,8 @@ that any Spark program can load them. Fits and feature tables use column express
 cheaper per row; a tree model computes its input three times.
 """
 
+from collections.abc import Sequence
+
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.functions import array_to_vector
@@ -54,10 +56,10 @@ def model_inputs(records: DataFrame) -> DataFrame:
     return with_calendar_parts(records.select(*(declared.get(c, c) for c in records.columns)))
 
 
-def encoding_stages(records: DataFrame) -> list[Transformer]:
-    """The fitted pipeline stages that lead from `model_inputs` to the `features` vector."""
+def encoding_stages(records: DataFrame, extra: Sequence[str] = ()) -> list[Transformer]:
+    """The fitted stages that lead from `model_inputs`, and `extra` columns, to `features`."""
     vectors = {name: f"{name}_vec" for name in CODED_COLUMNS}
-    columns = [vectors.get(name, name) for name in INPUTS]
+    columns = [vectors.get(name, name) for name in (*INPUTS, *extra)]
     return [_encoder(records, vectors), VectorAssembler(inputCols=columns, outputCol="features")]
 
 
@@ -107,7 +109,7 @@ def with_feature_array(records: DataFrame) -> DataFrame:
     return records.select("*", array.alias("features", metadata={"slot_names": ELEMENT_NAMES}))
 
 
-def labelled_vectors(records: DataFrame) -> DataFrame:
+def labelled_vectors(records: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     """The `features` vector and the label of usable records, as a regressor is fitted on them."""
-    vector = array_to_vector(F.array(*element_values().values()))
+    vector = array_to_vector(F.array(*element_values().values(), *extra))
     return records.select(vector.alias("features"), F.col(LABEL).cast("double"))

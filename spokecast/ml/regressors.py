@@ -1,5 +1,6 @@
 """The four regressors, each fitted as one pipeline with its encoding."""
 
+from collections.abc import Mapping, Sequence
 from math import ceil
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -38,12 +39,18 @@ class NoTrainingRows(ValueError):
 
 
 def fit_model(
-    name: str, records: DataFrame, seed: int = SEED, *, n_rows: int | None = None, **params: object
+    name: str,
+    records: DataFrame,
+    seed: int = SEED,
+    *,
+    n_rows: int | None = None,
+    extra: Sequence[str] = (),
+    **params: object,
 ) -> PipelineModel:
     """Fit the regressor `name` to usable, labelled records. `params` override its settings.
 
     Fitting passes over `records` several times, so hand it a stored table, not a long plan. Giving
-    their number as `n_rows` saves one pass.
+    their number as `n_rows` saves one pass. Tree models also learn from the `extra` columns.
     """
     if name not in MODEL_NAMES:
         raise ValueError(f"unknown model {name!r}; choose from {', '.join(MODEL_NAMES)}")
@@ -59,8 +66,8 @@ def fit_model(
         regressor = [estimator(labelCol=LABEL, seed=seed, **{**TREE_SHAPE, **standard, **params})]
     if name == "forest":
         regressor = _held_to_label_range(*regressor, records)
-    fitted = Pipeline(stages=regressor).fit(labelled_vectors(records))
-    return PipelineModel([*encoding_stages(records), *fitted.stages])
+    fitted = Pipeline(stages=regressor).fit(labelled_vectors(records, extra))
+    return PipelineModel([*encoding_stages(records, extra), *fitted.stages])
 
 
 def _held_to_label_range(forest: RandomForestRegressor, records: DataFrame) -> list:
@@ -87,3 +94,10 @@ def with_forecast(model: PipelineModel, records: DataFrame, column: str = LABEL)
     """Add the model's forecast, neither rounded nor clipped, to a table or stream of records."""
     scored = model.transform(with_calendar_parts(records))
     return scored.select(*records.columns, F.col("prediction").alias(column))
+
+
+def with_forecasts(models: Mapping[str, PipelineModel], records: DataFrame) -> DataFrame:
+    """Add `<name>_forecast` for each of the named models."""
+    for name, model in models.items():
+        records = with_forecast(model, records, f"{name}_forecast")
+    return records

@@ -118,6 +118,16 @@ def promote_better_model(spark: SparkSession, tables: str) -> DataFrame:
     return training.promote(rental_history(spark, tables), fresh_settings(spark, "promote"))
 
 
+@returns(
+    "record_id bigint, side string, count int, n_known int, recent_mean double",
+    "plain_forecast double, recent_forecast double",
+)
+def train_day_ahead_model(spark: SparkSession, tables: str) -> DataFrame:
+    """Add each station's recent demand, as known when the day began, and compare the forecasts."""
+    settings = fresh_settings(spark, "day-ahead")
+    return training.compare_day_ahead(rental_history(spark, tables), settings)
+
+
 @returns("term string, coefficient double")
 def linear_coefficients(spark: SparkSession, tables: str) -> DataFrame:
     """Report the linear effect of each feature on hourly rentals; codes count against code 4."""

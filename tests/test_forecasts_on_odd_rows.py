@@ -4,6 +4,7 @@ A tree's forecasts cannot be stated in advance. Which rows get one can, and so c
 baselines, so those are worked out in pandas here.
 """
 
+from collections import defaultdict
 from functools import partial
 
 import numpy as np
@@ -87,6 +88,19 @@ class Expected:
             for name, cutoff in {"incumbent": (last[0], 1), "challenger": last}.items()
         ]
 
+    def train_day_ahead_model(self):
+        reports = self.history.drop_duplicates("record_id").sort_values(["loaded_at", "record_id"])
+        by_slot, rows = defaultdict(list), []
+        for report in reports.itertuples():
+            by_slot[report.station_id, report.datetime.time(), report.datetime.toordinal()].append(report)
+        for (*place, day), own in by_slot.items():
+            past = (by_slot.get((*place, day - lag), []) for lag in range(1, 8))
+            known = [[r.count for r in slot if r.loaded_at.toordinal() < day] for slot in past]
+            counts = [slot[-1] for slot in known if slot]
+            recent = {"n_known": len(counts), "recent_mean": np.mean(counts) if counts else np.nan}
+            rows += [{"record_id": report.record_id, **recent} for report in own]
+        return rows
+
     def predict_demand_batch(self):
         return self.requests[["request_id", *SLOT]]
 
@@ -137,6 +151,7 @@ QUERIES = [
     modelling.cross_validate_models,
     modelling.tune_boosted_trees,
     modelling.promote_better_model,
+    modelling.train_day_ahead_model,
     modelling.compare_models,
     modelling.boosting_error_curve,
     modelling.train_demand_model,
