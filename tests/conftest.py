@@ -28,13 +28,20 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def small_tables():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+def data_folder():
+    if not (folder := os.environ.get("TEST_DATA_DIR")):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return folder
 
 
 @pytest.fixture(scope="session")
-def medium_tables():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+def small_tables(data_folder):
+    return f"{data_folder}/sf0.001"
+
+
+@pytest.fixture(scope="session")
+def medium_tables(data_folder):
+    return f"{data_folder}/sf0.01"
 
 
 @pytest.fixture(scope="session")
