@@ -9,7 +9,7 @@ from spokecast.concurrency import run_together
 from spokecast.operators.demand import by_calendar_part
 from spokecast.operators.encoding import CodeEncoding, largest_code
 from spokecast.operators.profiling import describe_columns, schema_report
-from spokecast.schema import RECORD
+from spokecast.schema import CODED_COLUMNS, RECORD
 from spokecast.settings import Settings
 
 PREVIEW_ROWS = 10
