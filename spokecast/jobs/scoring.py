@@ -53,7 +53,8 @@ def predict(requests: DataFrame, settings: Settings, run_id: int | None = None)
         predictions.insert_run(forecasts, run_id)
         return predictions.read("batch_id", run_id)
 
-    set_aside = partial(settings.quarantine(f"scoring/{run_id}").replace, unusable_records(requests))
+    quarantine = settings.quarantine(f"scoring/{run_id}")
+    set_aside = partial(quarantine.replace, unusable_records(requests))
     stored, _ = run_together(settings.spark, [store, set_aside])
     log.info("stored run %d, scored by model version %d", run_id, model.version)
     return stored

@@ -1,6 +1,7 @@
 """The applications that fit models and decide which one serves."""
 
 import logging
+from dataclasses import replace
 from functools import partial
 from math import isclose
 
@@ -107,7 +108,7 @@ def promote(history: DataFrame, settings: Settings) -> DataFrame:
 
 
 def compare_day_ahead(history: DataFrame, settings: Settings) -> DataFrame:
-    """Fit boosted trees without and with each station's recent demand; forecast all reports by both.
+    """Fit boosted trees without and with each station's recent demand, and forecast with both.
 
     The latest quarter is the test `side`, and the two errors on it go to the `day_ahead` report.
     Without earlier reports there is nothing to fit, and the forecasts are null.
@@ -116,14 +117,15 @@ def compare_day_ahead(history: DataFrame, settings: Settings) -> DataFrame:
     reports = materialise(usable.distinct())
     # A tree sets "nothing known" apart by `n_known`, whatever stands in for the mean.
     informed = with_recent_demand(reports).withColumn("recent", F.zeroifnull("recent_mean"))
-    holdout = Holdout.by_side(materialise(informed.withColumn("side", selection.by_quarter(reports))))
+    sided = informed.withColumn("side", selection.by_quarter(reports))
+    holdout = Holdout.by_side(materialise(sided))
     inputs = {"plain": (), "recent": ("n_known", "recent")}
     if not holdout.n_train:
         log.warning("no usable rows lie before the latest quarter, so nothing is forecast")
         unknown = F.lit(None).cast("double")
         return holdout.records.withColumns({f"{name}_forecast": unknown for name in inputs})
 
-    fits = [partial(holdout.fit, "boosted", settings.seed, extra=extra) for extra in inputs.values()]
+    fits = [partial(holdout.fit, "boosted", settings.seed, extra=own) for own in inputs.values()]
     models = dict(zip(inputs, run_together(settings.spark, fits), strict=True))
     settings.report("day_ahead").replace(selection.leaderboard(trials := holdout.measure(models)))
     log.info("RMSE on the latest quarter: %s", {trial.name: trial.rmse for trial in trials})

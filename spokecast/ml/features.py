@@ -73,7 +73,8 @@ def with_encoding(spark: SparkSession, pipeline: PipelineModel) -> PipelineModel
         return {*given.get(f"{kind}Cols", ()), given.get(f"{kind}Col", "")}
 
     unmade = columns(pipeline, "input") - columns(pipeline, "output")
-    vectors = {code: name for code in CODED_COLUMNS for name in unmade if name.lower() == f"{code}_vec"}
+    spelled = {name.lower(): name for name in unmade}
+    vectors = {code: spelled[f"{code}_vec"] for code in CODED_COLUMNS if f"{code}_vec" in spelled}
     if not vectors:
         return pipeline
     no_records = usable_records(report_frame(spark, [], ddl(RECORD)))

@@ -62,7 +62,7 @@ def daily_pair_errors(
 def revised_errors(daily: DataFrame, known: DataFrame, new: DataFrame) -> DataFrame:
     """The rows of `daily_pair_errors` that `new` events change or add.
 
-    `daily` is the result so far, and `known` holds its distinct events in the slots of the new ones.
+    `daily` is the result so far, and `known` has its distinct events in the slots of the new ones.
     The pairs of those slots are taken out of their days, and put back with the new events.
     """
     n_pairs, sums = F.col("n_pairs"), ("n_pairs", "squared", "absolute")

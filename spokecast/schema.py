@@ -70,7 +70,7 @@ FORECAST_LOG = {
 OUTLOOK_LOG = {
     "outlook_id": "bigint",
     "run_id": "bigint",
-    **{name: kind for name, kind in FORECAST_LOG.items() if name not in ("forecast_id", "batch_id")},
+    **{name: FORECAST_LOG[name] for name in ("model_name", *SLOT, LABEL, "written_at")},
 }
 
 # Batch and stream scoring share this table. A forecast fills the ids that its input has.

@@ -28,7 +28,7 @@ def build_session(
 
 
 def with_settings(frame: DataFrame, overrides: Mapping[str, str]) -> DataFrame:
-    """`frame` in a copy of its session with `overrides`, which no other user of the session sees."""
+    """`frame` in a copy of its session with `overrides`, which the session's users never see."""
     spark = frame.sparkSession
     copy = spark.newSession()
     inherited = copy.conf.getAll

@@ -79,7 +79,7 @@ class JdbcTable:
 
     Spark's JDBC writer commits task by task, so a failed job leaves part of its rows and a retried
     task leaves its rows twice. Executors therefore write numbered rows to a staging table, and the
-    database moves the distinct ones over: whole groups, about `ROWS_PER_TRANSACTION` rows at a time.
+    database moves the distinct ones over: whole groups, about `ROWS_PER_TRANSACTION` at a time.
 
     A stream names itself by `stream_id` and keeps one staging table, so its batches define no
     tables. Complete runs are listed in `<name>_runs`.

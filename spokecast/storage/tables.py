@@ -80,7 +80,8 @@ class _StoredTable:
             if len(parts) < APPENDS_PER_FOLD:
                 return
             folded = self._write(state, rule(self._read(state, parts)))
-            self._log.commit(state, dict.fromkeys(parts) | {f"{prefix}/{level + 1}/{folded}": folded})
+            changes = {**dict.fromkeys(parts), f"{prefix}/{level + 1}/{folded}": folded}
+            self._log.commit(state, changes)
 
 
 class VersionedTable(_StoredTable):
@@ -161,7 +162,7 @@ class PeriodTable(_StoredTable):
         return rows.agg(F.collect_set(self._period_of_row())).first()[0]
 
     def append(self, rows: DataFrame, rule: MergeRule) -> None:
-        """Add `rows` to their periods without reading those. Readers must apply `rule` themselves."""
+        """Add `rows` to their periods without reading those. Readers apply `rule` themselves."""
         state = self._state_for(rows)
         written = self._write_periods(state, rule(rows))
         self._commit(state, rows, {f"{period}/0/{path}": path for period, path in written.items()})

@@ -46,8 +46,8 @@ def materialise(frame: DataFrame, release_shuffles: bool = False) -> DataFrame:
     """Write `frame` to a `ScratchFolder` and read it back.
 
     This cuts the lineage in a way that outlives any executor. Unlike a checkpoint it is columnar,
-    so each later pass reads only the columns that it needs. With `release_shuffles`, Spark frees the
-    write's shuffle files at once, and not at some later garbage collection.
+    so each later pass reads only the columns that it needs. With `release_shuffles`, Spark frees
+    the write's shuffle files at once, and not at some later garbage collection.
     """
     spark = frame.sparkSession
     path = ScratchFolder(spark, "rows").path_of("table")

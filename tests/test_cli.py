@@ -78,7 +78,9 @@ def test_train_then_predict_and_stream_into_one_table(
     assert column_of(stored, "count") == pytest.approx([30, 40])
 
 
-@pytest.mark.parametrize("columns", ['"datetime" TIMESTAMP, "count" DOUBLE', '"COUNT" DOUBLE, DATETIME TIMESTAMP'])
+@pytest.mark.parametrize(
+    "columns", ['"datetime" TIMESTAMP, "count" DOUBLE', '"COUNT" DOUBLE, DATETIME TIMESTAMP']
+)
 def test_both_applications_append_to_a_table_of_the_user(
     spark, run, uploads, topic, database, linear_model_path, columns
 ):

@@ -92,7 +92,8 @@ class Expected:
         reports = self.history.drop_duplicates("record_id").sort_values(["loaded_at", "record_id"])
         by_slot, rows = defaultdict(list), []
         for report in reports.itertuples():
-            by_slot[report.station_id, report.datetime.time(), report.datetime.toordinal()].append(report)
+            time = report.datetime
+            by_slot[report.station_id, time.time(), time.toordinal()].append(report)
         for (*place, day), own in by_slot.items():
             past = (by_slot.get((*place, day - lag), []) for lag in range(1, 8))
             known = [[r.count for r in slot if r.loaded_at.toordinal() < day] for slot in past]

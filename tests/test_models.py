@@ -364,7 +364,7 @@ def test_a_challenger_that_does_not_win_leaves_the_serving_version(spark, settin
     assert settings.models().serving_version() == 1
 
 
-def test_the_incumbent_serves_although_the_challenger_cannot_be_fitted(spark, settings, monkeypatch):
+def test_the_incumbent_serves_if_the_challenger_cannot_be_fitted(spark, settings, monkeypatch):
     fit = Holdout.fit
 
     def fit_only_the_first_year(holdout, *arguments):

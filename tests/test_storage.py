@@ -69,7 +69,8 @@ def test_upserted_rows_win_whatever_their_values(spark, tmp_path):
 
 def test_many_small_appends_are_folded_into_few_folders(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(tables, "APPENDS_PER_FOLD", 2)
-    whole, divided = VersionedTable(spark, tmp_path / "a"), PeriodTable(spark, tmp_path / "b", "day")
+    whole = VersionedTable(spark, tmp_path / "whole")
+    divided = PeriodTable(spark, tmp_path / "divided", "day")
     for value in (3, 9, 4, 1, 2):
         whole.upsert(days(spark, (JANUARY, value)), ["day"], order=["value"])
         divided.append(days(spark, (JANUARY, value)), highest_per_day)

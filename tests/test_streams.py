@@ -190,7 +190,9 @@ def rows_on_disk(settings):
         (intake.start_sorting, "garbled", f"quarantine/{intake.REJECTED_MESSAGES}", 1),
     ],
 )
-def test_small_batches_store_only_their_own_rows(spark, serving, job, body, written, rows_per_message):
+def test_small_batches_store_only_their_own_rows(
+    spark, serving, job, body, written, rows_per_message
+):
     replay, messages = Replay(serving, limit=4), [message(n, body, n) for n in range(24)]
     replay.topic.publish(frame(spark, MESSAGES, messages))
     replay.drain(job)
@@ -236,7 +238,12 @@ def test_landing_takes_ten_thousand_messages_per_batch_however_many_wait(
     spark, tmp_path, monkeypatch
 ):
     streams, start = [], intake.start_landing
-    monkeypatch.setattr(intake, "start_landing", lambda *a: streams.append(start(*a)) or streams[-1])
+
+    def watched_start(*arguments):
+        streams.append(start(*arguments))
+        return streams[-1]
+
+    monkeypatch.setattr(intake, "start_landing", watched_start)
     tables = awkward.write_tables(tmp_path, {"feed_messages": list(map(message, range(45_000)))})
 
     assert feed_queries.land_feed_messages(spark, tables).count() == 45_000
@@ -245,7 +252,8 @@ def test_landing_takes_ten_thousand_messages_per_batch_however_many_wait(
 
 
 def test_a_file_that_would_break_the_batch_limit_stops_the_stream(spark, settings):
-    frame(spark, MESSAGES, map(message, range(11))).coalesce(1).write.parquet(settings.path("topic"))
+    messages = frame(spark, MESSAGES, map(message, range(11)))
+    messages.coalesce(1).write.parquet(settings.path("topic"))
     with pytest.raises(StreamingQueryException, match="has more than 2 rows"):
         Replay(settings, limit=10).drain(intake.start_landing)
 
