@@ -30,8 +30,8 @@ CALIBRATION_FOLD = 0
 MAX_TERMS = 20_000
 MAX_TERM_LENGTH = 40
 # A term is listed if the G-test of its link to the label exceeds this, and its weight reaches that.
-MIN_EVIDENCE = 15.0
-MIN_WEIGHT = 2.0
+MIN_EVIDENCE = 6.0
+MIN_WEIGHT = 2.5
 _BLOCK_BYTES = 1 << 22
 _ROWS_PER_FIT_TASK = 20_000
 
@@ -87,8 +87,9 @@ def fit_toxicity(
     """Learn from the documents whose `doc_id` has a `toxic` of 0 or 1 in `labels`.
 
     At most `max_training_rows` of them are used, picked by a hash of the id. Other labels and null
-    ids are ignored. An id counts once, with its least text, and as toxic if any label says so.
-    Without rows of both kinds to fit, the model gives every text the share of toxic labels, or 0.
+    ids are ignored. An id counts once, with its least text, and so do copies of a text; they are
+    toxic if any label says so. Without rows of both kinds to fit, the model gives every text the
+    share of toxic labels, or 0.
     """
     sample = frames.stored(_labelled_sample(docs, labels, max_training_rows, seed))
     sizes = np.zeros((FOLDS, 2), int)
@@ -102,7 +103,7 @@ def fit_toxicity(
     described = _with_features(sample, F.col("fold"), without_fold).drop("text")
     tasks = 1 + int(sizes.sum()) // _ROWS_PER_FIT_TASK
     booster = GBTClassifier(
-        maxIter=trees, maxDepth=depth, maxBins=128, stepSize=0.2, minInstancesPerNode=3, seed=seed
+        maxIter=trees, maxDepth=depth, maxBins=128, stepSize=0.2, minInstancesPerNode=8, seed=seed
     )
     with cached(frames.stored(described).coalesce(tasks).sortWithinPartitions("doc_id")) as rows:
         boosted = booster.fit(rows.where(F.col("fold") != CALIBRATION_FOLD))
@@ -117,17 +118,19 @@ def _labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int, seed: in
     draw = F.xxhash64("doc_id", F.lit(seed))
     chosen = F.broadcast(present.orderBy(draw, "doc_id").limit(max_rows))
     texts = docs.select("doc_id", "text").join(chosen, "doc_id")
-    once = texts.groupBy("doc_id", "label").agg(F.min(frames.valid_text()).alias("text"))
+    by_id = texts.groupBy("doc_id", "label").agg(F.min(frames.valid_text()).alias("text"))
+    # Copies in different folds would vouch for each other's words.
+    once = by_id.groupBy("text").agg(F.min("doc_id").alias("doc_id"), F.max("label").alias("label"))
     return once.withColumn("fold", F.pmod(draw, F.lit(FOLDS)).cast("int"))
 
 
 def _learn_lexicons(sample: DataFrame, sizes: np.ndarray) -> list[dict[str, float]]:
     """For each fold the lexicon of the other folds, and last that of all, of `MAX_TERMS` at most.
 
-    A term's weight is the log of how much likelier a toxic text is to hold it than a clean one.
+    A term's weight is the log of how much likelier a toxic text is to use it than a clean one.
     """
     partial_counts = frames.map_blocks(
-        sample, _count_by_fold, "term string, counts array<int>", _BLOCK_BYTES
+        sample, _count_by_fold, "term string, counts array<float>", _BLOCK_BYTES
     )
     totals = F.array(*(F.sum(F.col("counts")[cell]) for cell in range(2 * FOLDS))).alias("counts")
     terms = partial_counts.where(F.length("term") <= MAX_TERM_LENGTH).groupBy("term").agg(totals)

@@ -26,14 +26,18 @@ LOOKALIKES = bytes.maketrans(b"013457@$!", b"oieastasi")
 STEM_LENGTHS = (4, 5, 6, 7, 8)
 STEM_MARK = "*"
 NEARBY_WORDS = 4
+INSULT_WEIGHT = 4.0
+# A text counts fully for a term that makes up this share of its words, and less for a passing use.
+FULL_USE = 0.01
+# Added to a text's length, so that one listed word in a very short text is no flood.
+DAMPING_WORDS = 20
 
 FEATURES = (
     "log_words",
     "insult_density",
     "word_density",
-    "word_peak",
     "stem_density",
-    "stem_peak",
+    "lexicon_density",
     "lexicon_variety",
     "second_person_rate",
     "aimed_density",
@@ -123,14 +127,16 @@ def _without(words: pa.Array, pattern: str) -> pa.Array:
 
 
 def count_terms(texts: pa.Array, groups: np.ndarray, n_groups: int) -> Iterator[tuple]:
-    """Arrays of words and of stems, each with a matrix: the texts of each group that hold them."""
+    """Arrays of words and of stems, each with a matrix: how many texts of each group use them."""
     tokens = _Tokens(texts)
     for terms in (tokens.plain, *tokens.stems()):
         encoded = terms.fill_null("").dictionary_encode()
-        uses = np.sort(tokens.spread(encoded.indices).astype(np.int64) * len(texts) + tokens.owner)
-        term, owner = np.divmod(uses[arrays.changes(uses)], len(texts))
+        pairs = tokens.spread(encoded.indices).astype(np.int64) * len(texts) + tokens.owner
+        pairs, uses = np.unique(pairs, return_counts=True)
+        term, owner = np.divmod(pairs, len(texts))
+        extent = np.minimum(uses / tokens.counts[owner] / FULL_USE, 1)
         cells = len(encoded.dictionary) * n_groups
-        counts = np.bincount(term * n_groups + groups[owner], minlength=cells).reshape(-1, n_groups)
+        counts = np.bincount(term * n_groups + groups[owner], extent, cells).reshape(-1, n_groups)
         named = np.asarray(pc.not_equal(encoded.dictionary, ""))
         yield encoded.dictionary.filter(named), counts[named]
 
@@ -142,8 +148,8 @@ def dense_features(texts: pa.Array, lexicon: Lexicon) -> np.ndarray:
     is_address = tokens.spread(pc.is_in(tokens.plain, pa.array(SECOND_PERSON)))
     word_weight = tokens.spread(lexicon.weigh(tokens.plain))
     stem_weight = tokens.spread(np.max([lexicon.weigh(stems) for stems in tokens.stems()], axis=0))
-    weight = np.maximum(word_weight, stem_weight)
-    distances = tokens.distances(is_insult | (weight > 0), is_address)
+    weight = np.maximum(np.maximum(word_weight, stem_weight), is_insult * INSULT_WEIGHT)
+    distances = tokens.distances(weight > 0, is_address)
 
     listed = np.flatnonzero(weight)
     _, once = np.unique(tokens.owner[listed] << 32 | tokens.spelling[listed], return_index=True)
@@ -153,14 +159,14 @@ def dense_features(texts: pa.Array, lexicon: Lexicon) -> np.ndarray:
         return tokens.spread(pc.count_substring_regex(tokens.written, pattern))
 
     n_characters = np.maximum(pc.utf8_length(texts).fill_null(0).to_numpy(), 1)
-    is_shouted = pc.and_(pc.utf8_is_upper(tokens.written), pc.greater(pc.utf8_length(tokens.plain), 2))
+    is_long = pc.greater(pc.utf8_length(tokens.plain), 2)
+    is_shouted = pc.and_(pc.utf8_is_upper(tokens.written), is_long)
     values = {
         "log_words": np.log1p(tokens.counts),
         "insult_density": tokens.rate(is_insult),
         "word_density": tokens.rate(word_weight),
-        "word_peak": tokens.peak(word_weight),
         "stem_density": tokens.rate(stem_weight),
-        "stem_peak": tokens.peak(stem_weight),
+        "lexicon_density": tokens.total(weight) / (tokens.counts + DAMPING_WORDS),
         "lexicon_variety": variety / np.sqrt(np.maximum(tokens.counts, 1)),
         "second_person_rate": tokens.rate(is_address),
         "aimed_density": tokens.rate(distances <= NEARBY_WORDS),
