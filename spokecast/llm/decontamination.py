@@ -78,7 +78,9 @@ def _item_windows(items: DataFrame, length: int) -> DataFrame:
     return listed.select("item_id", F.explode("windows").alias("text")).distinct()
 
 
-def _occurrences(texts: DataFrame, windows: DataFrame, length: int, containment: float) -> DataFrame:
+def _occurrences(
+    texts: DataFrame, windows: DataFrame, length: int, containment: float
+) -> DataFrame:
     """Where windows occur: `KEY`, `start`, `end`, and the window's `text`."""
     fields = "text binary, size int, width int, offset int, token long"
     shingles = frames.stored(frames.map_blocks(windows, _list_shingles, fields))
@@ -88,7 +90,7 @@ def _occurrences(texts: DataFrame, windows: DataFrame, length: int, containment:
     count = partial(_count_tokens, wanted=_broadcast_filter(shingles))
     counts = frames.map_blocks(texts, count, "token long, n long")
     frequencies = frames.stored(counts.groupBy("token").agg(F.sum("n").alias("frequency")))
-    by_rarity = Window.partitionBy("text").orderBy(F.asc_nulls_first("frequency"), "token", "offset")
+    by_rarity = Window.partitionBy("text").orderBy(F.zeroifnull("frequency"), "token", "offset")
     rank = F.row_number().over(by_rarity)
     ranked = frames.look_up(shingles, frequencies, ["token"], "left").withColumn("rank", rank)
     in_prefix = F.col("rank") <= n_shingles - needed + 1

@@ -52,7 +52,7 @@ def visible_text(html: str) -> str:
     attribute or an inline style is left out; style sheets are not applied.
     """
     page = _Page()
-    source = html.replace("\r\n", "\n").replace("\r", "\n").replace("\0", "").lstrip("﻿")
+    source = html.replace("\r\n", "\n").replace("\r", "\n").replace("\0", "").lstrip("\ufeff")
     page.render(parse_html(source))
     return "\n".join(page.finish())
 

@@ -76,7 +76,8 @@ def parse_html(html: str) -> Element:
             builder.end(tag)
         elif tag in RAW_TEXT:
             start, at = at, _RAW_TEXT_ENDS[tag].search(html, at).start()
-            builder.add_text(html[start:at].replace("&", "&amp;") if tag == "xmp" else html[start:at])
+            raw = html[start:at]
+            builder.add_text(raw.replace("&", "&amp;") if tag == "xmp" else raw)
     builder.add_text(html[at:])
     return builder.root
 

@@ -93,7 +93,7 @@ def _normalised(texts: pa.Array) -> tuple[list[str], Words]:
 class _Scanner:
     def __init__(self, notices: Sequence[Notice]):
         phrases, _ = _normalised(pa.array([notice.phrase for notice in notices], pa.string()))
-        self._notices = [n._replace(phrase=phrase.strip(" ")) for n, phrase in zip(notices, phrases)]
+        self._notices = [n._replace(phrase=line.strip(" ")) for n, line in zip(notices, phrases)]
         if not notices or any(not 0 <= n.max_edits < len(n.phrase) for n in self._notices):
             raise ValueError("give one or more notices, each longer than its max_edits")
 

@@ -41,7 +41,8 @@ def segment(strings: pa.Array, model: PieceModel) -> pa.ListArray:
     ids = np.repeat(path.piece, counts)
     spelled_out = np.repeat(is_unknown, counts)
     ids[spelled_out] = model.byte_ids[text[positions[spelled_out]]]
-    return pa.ListArray.from_arrays(np.searchsorted(positions, bounds + np.arange(len(bounds))), ids)
+    offsets = np.searchsorted(positions, bounds + np.arange(len(bounds)))
+    return pa.ListArray.from_arrays(offsets, ids)
 
 
 def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:

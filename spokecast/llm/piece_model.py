@@ -29,7 +29,8 @@ class PieceModel:
     def __init__(self, content: bytes):
         fields = list(_fields(content))
         kinds = [dict(_fields(v)).get(_PIECE_TYPE, _NORMAL) for n, v in fields if n == _PIECES]
-        trainer, normaliser = (dict(_fields(dict(fields).get(n, b""))) for n in (_TRAINER, _NORMALISER))
+        trainer = dict(_fields(dict(fields).get(_TRAINER, b"")))
+        normaliser = dict(_fields(dict(fields).get(_NORMALISER, b"")))
         model_type = trainer.get(_MODEL_TYPE, _UNIGRAM)
         if (
             model_type not in (_UNIGRAM, _BPE)
@@ -40,7 +41,7 @@ class PieceModel:
             or normaliser.get(_SQUEEZE_SPACES, True)
             or not normaliser.get(_ESCAPE_SPACES, True)
         ):
-            raise ValueError("only lossless BPE and unigram models with byte fallback are supported")
+            raise ValueError("only lossless BPE and unigram models with byte fallback can be used")
         self.prefix = b" " * normaliser.get(_DUMMY_PREFIX, 1)
 
         source = sentencepiece.SentencePieceProcessor(model_proto=content)
@@ -94,7 +95,8 @@ class _MergeOrder:
         pair_scores = {}
         for name, piece in normal.items():
             for step, (parts, score) in enumerate(_merge_steps(name, score_of)):
-                self._first[piece, step], self._last[piece, step] = normal[parts[0]], normal[parts[-1]]
+                self._first[piece, step] = normal[parts[0]]
+                self._last[piece, step] = normal[parts[-1]]
                 self._next_score[piece, step] = score
             self._can_form[piece] = len(parts) == 1
             for cut in range(1, len(name)):

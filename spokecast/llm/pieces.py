@@ -99,4 +99,4 @@ def _readable(text: bytes) -> str:
     try:
         return text.decode()
     except UnicodeDecodeError:
-        return _ESCAPED_BYTE.sub("�", text.decode(errors="surrogateescape"))
+        return _ESCAPED_BYTE.sub("\ufffd", text.decode(errors="surrogateescape"))

@@ -56,8 +56,8 @@ def judge_quality(
     """Add the `COUNTS` of `measure`, `base_failed`, the names of `failed_signals`, and `kept`.
 
     The base rule fails texts that are too short or repetitive to be judged, null and empty ones
-    among them. All other rows, repeated ones included, shape the limits of `adaptive_limits`. A null
-    `lang` or `source` is a value like any other, and a signal exactly at its limit passes.
+    among them. All other rows, repeated ones included, shape the limits of `adaptive_limits`. A
+    null `lang` or `source` is a value like any other, and a signal exactly at its limit passes.
     """
     source = docs.select(*frames.document_key(), *GROUP, "text")
     measured = frames.stored(measure(source).drop("text"))
@@ -83,8 +83,8 @@ def measure(docs: DataFrame) -> DataFrame:
     """Add `COUNTS`, which are all 0 for a null or blank text. Words end at ASCII white space.
 
     `word_chars` counts code points in words, `n_symbols` the characters `#*$%&|<>`, `n_lines` the
-    lines with a word, `n_dup_lines` those equal to an earlier one, and `n_repeat_words` the words in
-    three-word windows that occur more than once.
+    lines with a word, `n_dup_lines` those equal to an earlier one, and `n_repeat_words` the words
+    in three-word windows that occur more than once.
     """
     words, lines, windows = (frames.unused_name() for _ in range(3))
     text = frames.valid_text()
@@ -123,7 +123,7 @@ def _repeated_words(windows: Column) -> Column:
         before, after = (F.get(windows, i + step)["phrase"] for step in (-1, 1))
         return (window["phrase"] == before) | (window["phrase"] == after)
 
-    covered = F.transform(F.filter(windows, is_repeated), lambda w: F.sequence(w["at"], w["at"] + 2))
+    covered = F.transform(F.filter(windows, is_repeated)["at"], lambda at: F.sequence(at, at + 2))
     return F.size(F.array_distinct(F.flatten(covered)))
 
 
@@ -153,7 +153,7 @@ def adaptive_limits(
     """Per `lang` and `source`, each signal's `low` and `high` limit.
 
     They lie `tolerance` spreads beyond the middle half of the group. That half is mirrored from the
-    lower quartile and the median, since junk drives most signals up and may fill the upper quartile.
+    lower quartile and the median, since junk drives most signals up and may fill the upper one.
     The language's quantiles weigh in like `prior_docs` documents, which steadies small sources.
     """
 

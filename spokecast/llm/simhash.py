@@ -155,7 +155,7 @@ def _grid_masks(points: int, max_distance: int, segment_bits: int) -> np.ndarray
         bands += 1
     ones = (1 << segment_bits) - 1
     masks = [
-        sum(ones << segment * segment_bits for segment in range(segments) if segment % bands in kept)
+        sum(ones << place * segment_bits for place in range(segments) if place % bands in kept)
         for kept in combinations(range(bands), bands - max_distance)
     ]
     return np.array(masks, np.uint64).view(np.int64)

@@ -12,7 +12,8 @@ from spokecast.operators.frames import report_frame
 
 BLANK_WORD = re.compile(r"[^\x20\x09-\x0D]+")
 PLAIN_WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
-ODD_TEXTS = [None, "", " \t\n\v\f\r", "x", "a\0b", "ÄÖÜ İ ß 漢字 😀  \x85 end", "?!", "a  b\r\nc"]
+NON_ASCII = "ÄÖÜ İ ß 漢字 😀\xa0\u2028\x85 end"
+ODD_TEXTS = [None, "", " \t\n\v\f\r", "x", "a\0b", NON_ASCII, "?!", "a  b\r\nc"]
 # Names that the operators use for their own working columns.
 CLASHING = (
     "id tag start end count anchor tile cell row original features label probability prediction"

@@ -40,7 +40,7 @@ def test_runs_hold_each_window_once_and_equal_windows_agree_on_the_anchor(values
             seen.append((owner, at - bounds[owner]))
             assert 0 <= anchor - at <= extra
             assert leads.setdefault(data[at : at + window].tobytes(), anchor - at) == anchor - at
-    assert seen == [(i, at) for i, text in enumerate(values) for at in range(len(text) - window + 1)]
+    assert seen == [(i, at) for i, own in enumerate(values) for at in range(len(own) - window + 1)]
 
 
 @checked

@@ -34,7 +34,7 @@ LAYOUTS = {
         "stray\ncap\nrow\nsum"
     ),
     "<table><tr><td><table><tr><td>a<td>b<tr><td>c</table><td>outer</table>": "a  b  outer\nc",
-    "<head><title>x</title><style>p{}</style><script>'</p><p>x'</script>shown<!-- <p>x -->": "shown",
+    "<head><title>x</title><style>p{}</style><script>'</p><p>x'</script>a<!-- <p>x -->": "a",
     "<p hidden>x<p>a<span style='DISPLAY: none !important'>x</span><template><p>x</template>": "a",
     "<div style='visibility:hidden'>x<b style='visibility:visible'>a</b>x</div>": "a",
     "<details><summary>a</summary>x</details><details open>b</details><dialog>x</dialog>": "a\nb",
@@ -72,9 +72,11 @@ def test_hostile_pages_are_rendered_at_a_bounded_size(unit):
 
 def test_odd_rows_and_an_empty_table(spark):
     rows = [(1, None), (2, ""), (None, "<p>a"), (3, "b"), (3, "b"), (4, "<p>word " * 100_000)]
-    pages = corpus.with_clashing_columns(report_frame(spark, rows, "page_id long, html string"), "text")
+    pages = report_frame(spark, rows, "page_id long, html string")
+    pages = corpus.with_clashing_columns(pages, "text")
     result = corpus.records(extract_text(pages))
-    assert [row["text"] for row in result] == ["", "", "a", "b", "b", "\n\n".join(["word"] * 100_000)]
+    long = "\n\n".join(["word"] * 100_000)
+    assert [row["text"] for row in result] == ["", "", "a", "b", "b", long]
     corpus.assert_clashing_columns_kept(result)
     assert extract_text(pages.limit(0)).collect() == []
 

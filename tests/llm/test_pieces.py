@@ -16,6 +16,7 @@ from tests.llm import corpus
 
 checked = settings(deadline=None, database=None, max_examples=60)
 UNIGRAM, BPE = 1, 2
+SPACE_ID = 28_705
 
 
 @pytest.fixture(scope="module")
@@ -36,7 +37,10 @@ def model_file(scores: dict[str, float], model_type: int, squeezes_spaces: bool
 
     entries = [("<unk>", 0, 2), *((f"<0x{code:02X}>", 0, 6) for code in range(256))]
     entries += [(name, score, 1) for name, score in scores.items()]
-    listed = [field(1, name.encode()) + struct.pack("<BfBB", 21, s, 24, k) for name, s, k in entries]
+    listed = [
+        field(1, name.encode()) + struct.pack("<BfBB", 21, score, 24, kind)
+        for name, score, kind in entries
+    ]
     trainer, normaliser = bytes([24, model_type, 0x98, 2, 1]), bytes([32, squeezes_spaces])
     return b"".join(field(1, entry) for entry in listed) + field(2, trainer) + field(3, normaliser)
 
@@ -58,7 +62,7 @@ def test_every_piece_and_random_chains_of_pieces(model, library):
     rng = random.Random(17)
     names = [library.id_to_piece(i) for i in range(library.get_piece_size())]
     texts = names + ["".join(rng.choices(names, k=5)).replace("▁", "") for _ in range(5_000)]
-    texts += [unit * count for unit in (" ", "=", "a", "ha", " a") for count in (*range(40), 20_001)]
+    texts += [unit * n for unit in (" ", "=", "a", "ha", " a") for n in (*range(40), 20_001)]
     assert pieces.encode_texts(pa.array(texts), model).to_pylist() == library.encode(texts)
 
 
@@ -79,7 +83,7 @@ def test_a_model_that_rewrites_its_input_is_refused():
 
 
 @checked
-@given(st.lists(st.lists(st.integers(0, 300) | st.integers(0, 31_999) | st.just(28_705)), min_size=1))
+@given(st.lists(st.lists(st.integers(0, 300) | st.integers(0, 31_999) | st.just(SPACE_ID))))
 def test_decoding_equals_the_library(model, library, lists):
     decoded = pieces.decode_ids(pa.array(lists, pa.list_(pa.int32())), model)
     assert decoded == [library.decode(ids) if ids else "" for ids in lists]

@@ -39,7 +39,9 @@ def test_worked_example(spark):
     chosen = [*start, ("assistant", "4"), ("user", "Sure?"), ("assistant", "Yes")]
     rejected = [*start, ("assistant", "5"), ("user", "Sure?")]
     [row] = corpus.records(preferences.format_preferences(pairs(spark, [(chosen, rejected)])))
-    assert row["prompt"] == "<|im_start|>system\nBe brief.<|im_end|>\n<|im_start|>user\n2+2?<|im_end|>\n"
+    assert row["prompt"] == (
+        "<|im_start|>system\nBe brief.<|im_end|>\n<|im_start|>user\n2+2?<|im_end|>\n"
+    )
     assert row["rejected_completion"] == rendered(rejected[2:])
     assert corpus.span_pairs(row["chosen_loss_spans"]) == [(22, 33), (89, 102)]
     assert (row["prompt_turns"], row["is_trainable"]) == (2, True)
@@ -64,7 +66,8 @@ def test_odd_pairs_equal_brute_force_and_decode_again(spark, decode):
         shared = os.path.commonprefix([cleaned(row["chosen"]), cleaned(row["rejected"])])
         assert row["prompt"] == decode(row["prompt_ids"]) == rendered(shared)
         for side in preferences.SIDES:
-            rest, text, ids = cleaned(row[side])[len(shared) :], row[f"{side}_completion"], row[f"{side}_ids"]
+            rest = cleaned(row[side])[len(shared) :]
+            text, ids = row[f"{side}_completion"], row[f"{side}_ids"]
             replies = [f"{reply}<|im_end|>" for role, reply in rest if role == "assistant"]
             assert text == decode(ids) == rendered(rest)
             assert [text[a:b] for a, b in corpus.span_pairs(row[f"{side}_loss_spans"])] == replies
@@ -75,7 +78,7 @@ def test_odd_pairs_equal_brute_force_and_decode_again(spark, decode):
 
 
 def test_turns_are_gathered_in_a_defined_order(spark):
-    rows = [(1, None, "user", "last"), (1, 1, "user", "b"), (1, 1, "user", "a"), (1, 1, "user", "a")]
+    rows = [(1, None, "user", "last"), (1, 1, "user", "b"), *[(1, 1, "user", "a")] * 2]
     rows += [(1, 0, None, None), (None, 0, "user", "x"), (None, 1, "user", "y")]
     turns = report_frame(spark, rows, "conv_id long, turn long, role string, text string")
     gathered = preferences.gather_turns(corpus.with_clashing_columns(turns, "turns", "apart"))

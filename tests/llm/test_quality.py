@@ -58,8 +58,9 @@ def test_limits_follow_the_source(two_sources, monkeypatch, broadcast_limit):
 def test_sketches_of_parts_merge_into_those_of_the_whole(two_sources):
     measured = quality.measure(two_sources.where("doc_id % 4 = 0"))
     parts = [quality.sketch_signals(measured.where(f"doc_id % 8 = {rest}")) for rest in (0, 4)]
-    merged, whole = quality.merge_sketches(parts[0].union(parts[1])), quality.sketch_signals(measured)
-    assert set(quality.adaptive_limits(merged).collect()) == set(quality.adaptive_limits(whole).collect())
+    merged = quality.adaptive_limits(quality.merge_sketches(parts[0].union(parts[1])))
+    whole = quality.adaptive_limits(quality.sketch_signals(measured))
+    assert set(merged.collect()) == set(whole.collect())
 
 
 def test_odd_rows(spark):
@@ -94,6 +95,6 @@ def test_report_keeps_clean_documents_and_drops_junk(spark, medium_tables):
         assert not (failed and found["kept"])
     labels = corpus.table_rows(medium_tables, "labels")
     judged = [(row["quality"], report[row["doc_id"]]) for row in labels]
-    outcomes = Counter((label, found["kept"]) for label, found in judged if not found["base_failed"])
+    outcomes = Counter((label, row["kept"]) for label, row in judged if not row["base_failed"])
     assert outcomes[1, False] <= 0.02 * outcomes[1, True]
     assert outcomes[0, True] <= 0.2 * outcomes[0, False]

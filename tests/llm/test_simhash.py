@@ -30,7 +30,8 @@ def groups_of(nodes, edges) -> set[frozenset]:
 
 
 def links_of(values, distance: int):
-    return [(a, b) for a, b in combinations(values, 2) if ((a ^ b) & ALL_BITS).bit_count() <= distance]
+    pairs = combinations(values, 2)
+    return [(a, b) for a, b in pairs if ((a ^ b) & ALL_BITS).bit_count() <= distance]
 
 
 def expected_rows(rows) -> list[tuple]:
@@ -43,7 +44,7 @@ def expected_rows(rows) -> list[tuple]:
     return [(doc_id, value, least[value]) for doc_id, value in prints]
 
 
-@pytest.mark.parametrize("distance, segment_bits, tile_points", [(4, 2, 1_000), (4, 8, 5), (0, 4, 9)])
+@pytest.mark.parametrize("distance, segment_bits, tile_points", [(4, 2, 999), (4, 8, 5), (0, 4, 9)])
 def test_links_connect_what_brute_force_connects(spark, distance, segment_bits, tile_points):
     rng = random.Random(5)
     values = [rng.getrandbits(64) for _ in range(20)] + [0, ALL_BITS]
@@ -67,7 +68,8 @@ def test_some_grid_leaves_out_any_four_coordinates(points):
 def test_components_of_a_long_chain_and_a_star(spark):
     edges = [(i, i + 1) for i in range(150)] + [(1_000, i) for i in range(1_001, 1_300)] + [(7, 7)]
     labels = dict(connected_components(report_frame(spark, edges, "a long, b long")).collect())
-    assert groups_of(labels, labels.items()) == {frozenset(range(151)), frozenset(range(1_000, 1_300))}
+    chain, star = frozenset(range(151)), frozenset(range(1_000, 1_300))
+    assert groups_of(labels, labels.items()) == {chain, star}
 
 
 @pytest.fixture(scope="module")
