@@ -73,7 +73,7 @@ class ToxicityModel:
 
 def is_held_out() -> Column:
     """True for the fifth of all `doc_id` whose labels are kept back, to measure a model on."""
-    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    return (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(0)
 
 
 def fit_toxicity(
