@@ -71,7 +71,8 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 100) -> DataFrame:
     Every row stays, even if its text becomes empty. A null text stays null.
     """
     row = frames.unused_name()
-    packed = docs.select("doc_id", "text", F.struct("*").alias(row))
+    others = F.struct("*").withField("text", F.lit(""))
+    packed = docs.select("doc_id", "text", others.alias(row))
     cut = with_kept_bytes(find_repeats(packed, min_bytes), whole_characters=True)
     text = F.when(F.col("text").isNotNull(), F.col("kept_bytes").cast("string"))
     return cut.select(F.col(row).withField("text", text).alias(row)).select(f"{row}.*")
