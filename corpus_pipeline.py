@@ -2,13 +2,18 @@
 
 Every stage takes a session, the documents that the stage before it kept, and the folder with the
 tables `labels` and `benchmark`. All but the last return the columns that they were given.
+
+    spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py TABLES OUTPUT
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokecast.llm import decontamination, frames, pieces, simhash, suffix_dedup, toxicity
 from spokecast.llm.queries import read_table
+from spokecast.session import build_session
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,3 +60,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = frames.stored(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("tables", help="folder with documents, labels and benchmark as Parquet")
+    parser.add_argument("output", help="new Parquet folder for the encoded documents")
+    args = parser.parse_args()
+    run(build_session("corpus pipeline"), args.tables).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
