@@ -58,6 +58,33 @@ def contamination_report(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+CONTAMINATION_SQL = r"""
+WITH texts AS (
+    SELECT *, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[0-9a-z\x{80}-\x{10FFFF}]+') AS words
+    FROM (SELECT doc_id, text FROM documents UNION ALL BY NAME SELECT item_id, text FROM benchmark)
+), sizes AS (
+    SELECT DISTINCT least(len(words), 10) AS size FROM texts WHERE doc_id IS NULL AND len(words) > 0
+), windows AS (
+    SELECT doc_id, item_id, size, unnest([
+        {'place': i, 'phrase': array_to_string(words[i + 1:i + size], ' ')}
+        FOR i IN range(len(words) - size + 1)], recursive := true)
+    FROM texts JOIN sizes ON doc_id IS NOT NULL OR size = least(len(words), 10)
+), hits AS (
+    SELECT own.doc_id, item.item_id::VARCHAR AS item, own.place + unnest(range(own.size)) AS word
+    FROM windows own JOIN windows item USING (phrase)
+    WHERE own.doc_id IS NOT NULL AND item.doc_id IS NULL
+)
+SELECT doc_id, n_words, count(DISTINCT word) AS n_hit, count(DISTINCT item) AS n_items,
+    sha256(coalesce(string_agg(DISTINCT item, ',' ORDER BY item), '')) AS items_sha256,
+    n_hit > 0 AS contaminated
+FROM (SELECT doc_id, len(words) AS n_words FROM texts WHERE doc_id IS NOT NULL)
+LEFT JOIN hits USING (doc_id)
+GROUP BY doc_id, n_words
+"""
+
+
 def quality_report(spark: SparkSession, tables: str) -> DataFrame:
     """Per document: its counts, and whether it is within the limits of its language and source."""
     return quality.judge_quality(read_table(spark, tables, "documents")).select(
@@ -82,6 +109,31 @@ def repeated_words_report(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+REPEATED_WORDS_SQL = r"""
+WITH words AS (
+    SELECT doc_id, unnest(list) AS word, unnest(range(len(list))) AS place, len(list) AS n_words
+    FROM (SELECT doc_id, regexp_extract_all(text, '[^\x20\x09-\x0D]+') AS list FROM documents)
+), windows AS (
+    SELECT *, sha256(array_to_string(list(word) OVER (
+        PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 49 FOLLOWING), ' ')) AS key
+    FROM words
+), repeats AS (
+    SELECT *, place + 50 <= n_words AND min(doc_id) OVER (PARTITION BY key) < doc_id AS repeated
+    FROM windows
+), marked AS (
+    SELECT *,
+        bool_or(repeated) OVER (in_order ROWS 49 PRECEDING) AS removed,
+        bool_or(repeated) OVER (in_order ROWS BETWEEN 50 PRECEDING AND 1 PRECEDING) AS continues
+    FROM repeats WINDOW in_order AS (PARTITION BY doc_id ORDER BY place)
+)
+SELECT doc_id, count(word) AS n_words, count(*) FILTER (removed) AS n_removed,
+    sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), '')) AS kept_sha256,
+    count(*) FILTER (removed AND continues IS NOT TRUE) AS n_spans
+FROM (SELECT doc_id FROM documents) LEFT JOIN marked USING (doc_id)
+GROUP BY doc_id
+"""
+
+
 def near_duplicate_groups(spark: SparkSession, tables: str) -> DataFrame:
     """Per document: its SimHash fingerprint in hexadecimal, and the least id in its group."""
     grouped = simhash.group_near_duplicates(read_table(spark, tables, "documents"))
