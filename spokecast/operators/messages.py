@@ -61,6 +61,11 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     return with_columns_once(cut, record).withColumn("reason", reason).drop("fields")
 
 
+def without_usable_bodies(parsed: DataFrame) -> DataFrame:
+    """Keep the bytes of only those parsed messages that go to a quarantine, as for a cache."""
+    return parsed.withColumn("body", F.when(F.col("reason").isNotNull(), F.col("body")))
+
+
 def _lacks_a_number() -> Column:
     return any_of(F.col(name).isNull() for name in CONDITIONS)
 

@@ -13,6 +13,7 @@ from spokecast.operators.messages import (
     rejected_messages,
     usable_messages,
     well_formed_records,
+    without_usable_bodies,
 )
 from spokecast.operators.records import with_time
 from spokecast.operators.uploads import SCORING_FOLDER, loadable_records, set_aside_lines
@@ -67,7 +68,7 @@ def start_sorting(messages: DataFrame, settings: Settings, run: StreamRun) -> St
         sound.append(usable_messages(batch), tag=f"{run_id}/{batch_id}")
         quarantine.insert_missing(rejected_messages(batch).distinct())
 
-    return run.each_batch(parsed, sort_batch)
+    return run.each_batch(without_usable_bodies(parsed), sort_batch)
 
 
 def start_loading_files(raw_lines: DataFrame, settings: Settings, run: StreamRun) -> StreamingQuery:

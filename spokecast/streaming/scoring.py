@@ -10,7 +10,12 @@ from spokecast.concurrency import run_together
 from spokecast.jobs.scoring import as_predictions
 from spokecast.ml.regressors import with_forecast
 from spokecast.operators.latest import keep_latest
-from spokecast.operators.messages import parse_messages, rejected_messages, usable_messages
+from spokecast.operators.messages import (
+    parse_messages,
+    rejected_messages,
+    usable_messages,
+    without_usable_bodies,
+)
 from spokecast.schema import LABEL, SLOT
 from spokecast.settings import Settings
 from spokecast.streaming.runner import StreamRun
@@ -67,7 +72,7 @@ def start_scoring(
         writes = [partial(write, batch, batch_id) for write in (score, set_aside)]
         run_together(settings.spark, writes)
 
-    return run.each_batch(parse_messages(messages), handle)
+    return run.each_batch(without_usable_bodies(parse_messages(messages)), handle)
 
 
 def _from_known_stations(messages: DataFrame) -> DataFrame:
