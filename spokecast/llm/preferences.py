@@ -33,20 +33,6 @@ class ChatTemplate(NamedTuple):
 CHATML = ChatTemplate()
 
 
-def gather_turns(turns: DataFrame) -> DataFrame:
-    """From rows of `conv_id`, `turn`, `role` and `text`, one row per `conv_id` with its `turns`.
-
-    Repeated rows count once. Turns are ordered by number, null last, and ties by role and text.
-    A turn without a `conv_id` is a conversation of its own.
-    """
-    distinct = turns.select("conv_id", "turn", "role", "text").distinct()
-    ranked = F.struct(F.col("turn").isNull().alias("is_unnumbered"), "turn", "role", "text")
-    apart = F.when(F.col("conv_id").isNull(), ranked).alias("apart")
-    gathered = distinct.groupBy("conv_id", apart).agg(F.collect_list(ranked).alias("turns"))
-    in_order = F.transform(F.sort_array("turns"), lambda t: t.dropFields("is_unnumbered", "turn"))
-    return gathered.select("conv_id", in_order.alias("turns"))
-
-
 def format_preferences(pairs: DataFrame, template: ChatTemplate = CHATML) -> DataFrame:
     """Split conversations `chosen` and `rejected`, arrays of (`role`, `text`), where they part.
 
@@ -58,12 +44,49 @@ def format_preferences(pairs: DataFrame, template: ChatTemplate = CHATML) -> Dat
     Null conversations and texts count as empty ones, and a null role as `missing_role`. Equal
     conversations are all prompt. No row is dropped or shortened, and each is formatted alone.
     """
+    return _formatted(pairs, template, has_parted=F.lit(False))
+
+
+def format_conversations(
+    turns: DataFrame, template: ChatTemplate = CHATML, part_turns: int = 1_000
+) -> DataFrame:
+    """`format_preferences` for rows of `conv_id`, `side` (one of `SIDES`), `turn`, `role`, `text`.
+
+    A result row is one `part` of a pair: the turn numbers from `part * part_turns` on. So a usual
+    pair is one row, and no task holds all of a very long one. Its prompt and its completions are
+    those of its parts, one after another.
+
+    Repeated rows count once. Turns are ordered by number and then by role and text, and those
+    without a number open part 0. Without a `conv_id`, each distinct turn is a pair of its own.
+    """
+    part = F.zeroifnull(F.expr(f"turn div {part_turns:d}")).alias("part")
+    turns = turns.select("conv_id", "side", "turn", "role", "text", part)
+    long = frames.stored(turns.where("part != 0").select("conv_id").distinct())
+    chosen, rejected = (_clean(side, template) for side in SIDES)
+    differing = _gathered(turns.join(long, "conv_id", "left_semi")).where(chosen != rejected)
+    partings = frames.stored(differing.groupBy("conv_id").agg(F.min("part").alias("parting")))
+    parts = _gathered(turns).join(partings, "conv_id", "left")
+    return _formatted(parts, template, F.col("part") > F.col("parting")).drop("parting")
+
+
+def _gathered(turns: DataFrame) -> DataFrame:
+    numbered = F.struct("turn", "role", "text")
+
+    def in_order(side: str) -> Column:
+        own = F.sort_array(F.collect_set(F.when(F.col("side") == side, numbered)))
+        return F.transform(own, lambda turn: turn.dropFields("turn")).alias(side)
+
+    apart = F.when(F.col("conv_id").isNull(), numbered).alias("apart")
+    return turns.groupBy("conv_id", "part", apart).agg(*map(in_order, SIDES)).drop("apart")
+
+
+def _formatted(pairs: DataFrame, template: ChatTemplate, has_parted: Column) -> DataFrame:
     turns = {side: frames.unused_name() for side in SIDES}
     shared = frames.unused_name()
     cleaned = with_columns_once(pairs, {turns[side]: _clean(side, template) for side in SIDES})
     agreement = F.zip_with(*turns.values(), lambda a, b: a.eqNullSafe(b))
     common = (F.array_position(F.array_append(agreement, False), False) - 1).cast("int")
-    split = with_columns_once(cleaned, {shared: common})
+    split = with_columns_once(cleaned, {shared: F.when(has_parted, 0).otherwise(common)})
 
     prompt = F.slice(turns["chosen"], 1, F.col(shared))
     columns = {"prompt_turns": F.col(shared), "prompt": _rendered(prompt, template)}

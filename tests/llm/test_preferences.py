@@ -12,6 +12,7 @@ from spokecast.operators.frames import report_frame
 from tests.llm import corpus
 
 TURNS = "array<struct<role: string, text: string>>"
+TURN_ROWS = "side string, conv_id long, turn long, role string, text string"
 OPENER, CLOSER = 50_257, 50_258
 
 
@@ -77,18 +78,39 @@ def test_odd_pairs_equal_brute_force_and_decode_again(spark, decode):
         assert row["is_trainable"] == (any(row["chosen_mask"]) and any(row["rejected_mask"]))
 
 
-def test_turns_are_gathered_in_a_defined_order(spark):
-    rows = [(1, None, "user", "last"), (1, 1, "user", "b"), *[(1, 1, "user", "a")] * 2]
+def test_odd_turns_are_gathered_in_a_defined_order(spark):
+    rows = [(1, None, "user", "first"), (1, 1, "user", "b"), *[(1, 1, "user", "a")] * 2]
     rows += [(1, 0, None, None), (None, 0, "user", "x"), (None, 1, "user", "y")]
-    turns = report_frame(spark, rows, "conv_id long, turn long, role string, text string")
-    gathered = preferences.gather_turns(corpus.with_clashing_columns(turns, "turns", "apart"))
-    assert gathered.orderBy("conv_id", "turns").collect() == [
-        (None, [("user", "x")]),
-        (None, [("user", "y")]),
-        (1, [(None, None), ("user", "a"), ("user", "b"), ("user", "last")]),
+    turns = report_frame(spark, [("chosen", *row) for row in rows], TURN_ROWS)
+    clashing = corpus.with_clashing_columns(turns, "part", "apart", "chosen")
+    formatted = preferences.format_conversations(clashing).select("conv_id", *preferences.SIDES)
+    assert formatted.orderBy("conv_id", "chosen").collect() == [
+        (None, [("user", "x")], []),
+        (None, [("user", "y")], []),
+        (1, [("user", "first"), (None, None), ("user", "a"), ("user", "b")], []),
     ]
 
 
+def test_the_parts_of_a_long_conversation_add_up_to_the_whole(spark):
+    chosen = [(("user", "assistant")[turn % 2], f"turn {turn}") for turn in range(35)]
+    others = {at: [*chosen[:at], ("assistant", "no"), *chosen[at + 1 :]] for at in (0, 15, 20, 35)}
+    rows = [
+        (side, at, number, *turn)
+        for at, rejected in others.items()
+        for side, turns in zip(preferences.SIDES, (chosen, rejected))
+        for number, turn in enumerate(turns)
+    ]
+    table = report_frame(spark, rows, TURN_ROWS)
+    result = corpus.records(preferences.format_conversations(table, part_turns=10).orderBy("part"))
+
+    for at, rejected in others.items():
+        parts = [row for row in result if row["conv_id"] == at]
+        names = ("prompt", "chosen_completion", "rejected_completion")
+        texts = ["".join(part[name] for part in parts) for name in names]
+        assert len(parts) == 4
+        assert texts == [rendered(chosen[:at]), rendered(chosen[at:]), rendered(rejected[at:])]
+
+
 def test_empty_table(spark):
-    formatted = preferences.format_preferences(pairs(spark, []))
+    formatted = preferences.format_conversations(report_frame(spark, [], TURN_ROWS))
     assert preferences.tokenize_preferences(formatted).collect() == []
