@@ -4,8 +4,8 @@ Each document is cut into blocks of half of `min_words`, so any repeat of `min_w
 block of the document that it repeats.
 
 1. Every rolling window of a block's length probes the index of blocks. Consecutive windows travel
-   as one bundle under a route, a short phrase that equal windows agree on, and a bundle is opened
-   only if some block has its route.
+   as one bundle under a route, a short phrase that equal windows agree on. Each route has a bit
+   mask of its blocks' hashes, which rules out most windows where the bundle arrives.
 2. Each hit is extended in both directions, word by word, against the first place where the block's
    words stand in the corpus. A block that a million documents share costs a million extensions.
 3. A block can also stand in later contexts that differ from the first. The windows of `min_words`
@@ -79,16 +79,18 @@ def _repeats(docs: DataFrame, window: int) -> DataFrame:
     chains = frames.stored(_chains(_probes(texts, block), block))
     excerpts = frames.stored(_excerpts(texts, chains, block, window))
 
-    excerpt = F.when(_is_foreign(), F.col("excerpt")).alias("excerpt")
-    chain = F.struct(*_REFERENCE, "shift", "hits", "contested", "ref_start", excerpt)
+    chain = F.struct(*_REFERENCE, "shift", "hits", "ref_start", "excerpt")
     supplied = frames.look_up(chains, excerpts, [*_REFERENCE, "tile"], "left")
-    by_document = frames.stored(supplied.groupBy(*KEY).agg(F.collect_list(chain).alias("chains")))
+    by_document = supplied.groupBy(*KEY).agg(
+        F.collect_list(F.when(F.col("tile").isNotNull(), chain)).alias("chains"),
+        F.flatten(F.collect_list("contested")).alias("contested"),
+    )
     extend = partial(_extend_hits, block=block, window=window)
     fields = (
         f"{KEY_FIELDS}, repeats array<struct<{_REPEAT_FIELDS}>>,"
         " open array<struct<start int, high long, low long>>"
     )
-    hit_texts = frames.look_up(texts, by_document, KEY)
+    hit_texts = frames.look_up(texts, frames.stored(by_document), KEY)
     extended = frames.stored(frames.map_blocks(hit_texts, extend, fields))
     late = _match_open_windows(extended.select(*KEY, F.inline("open")), window)
     return extended.select(*KEY, F.inline("repeats")).unionByName(late)
@@ -97,13 +99,14 @@ def _repeats(docs: DataFrame, window: int) -> DataFrame:
 def _probes(texts: DataFrame, block: int) -> DataFrame:
     """The rolling windows that may equal a block, as `KEY`, `start` and the hash `probe`."""
     bundle = partial(_bundle_windows, block=block)
-    routes = frames.map_blocks(texts, bundle, "route long, has_block boolean").groupBy("route")
-    usage = routes.agg((F.bool_or("has_block") & (F.count("*") > 1)).alias("is_live"))
-    live = frames.stored(usage.where("is_live").select("route"))
+    routes = frames.map_blocks(texts, bundle, "route long, block_bit long").groupBy("route")
+    masks = routes.agg(F.when(F.count("*") > 1, F.bit_or("block_bit")).alias("mask"))
+    live = frames.stored(masks.where("mask != 0"))
 
     fields = f"{KEY_FIELDS}, route long, first int, hashes array<int>"
-    opened = frames.look_up(frames.map_blocks(texts, bundle, fields), live, ["route"], "left_semi")
-    windows = opened.select(*KEY, "route", "first", F.posexplode("hashes").alias("step", "hash"))
+    opened = frames.look_up(frames.map_blocks(texts, bundle, fields), live, ["route"])
+    windows = opened.select("*", F.posexplode("hashes").alias("step", "hash"))
+    windows = windows.where(F.bit_get("mask", F.col("hash").bitwiseAND(63)) == 1)
     start, probe = F.col("first") + F.col("step"), F.xxhash64("route", "hash")
     return frames.stored(windows.select(*KEY, start.alias("start"), probe.alias("probe")))
 
@@ -115,13 +118,16 @@ def _bundle_windows(rows: pa.RecordBatch, block: int) -> Iterator[Columns]:
     routes = rolling.of_width(phrase)
     runs = arrays.anchored_runs(routes, words.bounds, phrase, block)
     hashes = rolling.of_width(block)[arrays.ranges(runs.first, runs.count)].view(np.int64) >> 32
-    first = runs.first - words.bounds[runs.owner]
+    first, offsets = runs.first - words.bounds[runs.owner], arrays.bounds_of(runs.count)
+    # A run is no longer than a block, so one block at most starts in it.
+    to_block = -first % block
+    block_hashes = hashes.take(offsets[:-1] + to_block, mode="clip")
     yield {
         **arrays.keys_of(rows, runs.owner),
         "route": routes[runs.anchor].view(np.int64),
-        "has_block": -first % block < runs.count,
+        "block_bit": np.where(to_block < runs.count, 1 << (block_hashes & 63), 0),
         "first": first,
-        "hashes": pa.ListArray.from_arrays(arrays.bounds_of(runs.count), hashes),
+        "hashes": pa.ListArray.from_arrays(offsets, hashes),
     }
 
 
@@ -138,36 +144,40 @@ def _is_foreign() -> Column:
 def _chains(probes: DataFrame, block: int) -> DataFrame:
     """The starts of a document's hits, per diagonal and reference tile.
 
-    A hit is `contested` if its block stands in three or more places: two of them may then share
-    a context that the first lacks.
+    A place is `contested` if its block stands in three or more: two of them may then share a
+    context that the first lacks. A chain has a `tile` if it is worth extending. A lone contested
+    hit is not, since periodic text makes one of every word, each on a diagonal of its own.
     """
-    is_block = F.bool_or(F.col("start") % block == 0).alias("is_block")
-    counted = probes.groupBy("probe").agg(is_block, F.count("*").alias("places"))
-    index = frames.stored(counted.where("is_block AND places > 1").drop("is_block"))
-    hits = frames.stored(frames.look_up(probes, index, ["probe"]))
-    firsts = frames.stored(hits.groupBy("probe").agg(_first_place()).select("probe", "first.*"))
-
-    placed = frames.look_up(hits, firsts, ["probe"]).withColumns(
-        {
-            "shift": F.col("ref_start") - F.col("start"),
-            "tile": F.floor(F.col("ref_start") / TILE_WORDS).cast("int"),
-        }
+    places = probes.groupBy("probe").agg(
+        _first_place(),
+        F.max(F.struct(*KEY)).alias("last"),
+        F.bool_or(F.col("start") % block == 0).alias("is_block"),
+        (F.count("*") > 2).alias("is_contested"),
     )
+    shared = places.select("*", "first.*", "last.*").where(F.col("is_block") & _is_foreign())
+    index = frames.stored(shared.select("probe", *_REFERENCE, "ref_start", "is_contested"))
+
+    # The places in the first one's own document make a single chain, without a diagonal.
+    shift = F.when(_is_foreign(), F.col("ref_start") - F.col("start"))
+    tile = F.when(_is_foreign(), F.floor(F.col("ref_start") / TILE_WORDS).cast("int"))
+    is_worthwhile = (F.size("hits") > 1) | (F.size("contested") == 0)
     return (
-        placed.where(_is_foreign() | (F.col("shift") != 0))
-        .select(*_DIAGONAL, "tile", "start", "places")
+        frames.look_up(probes, index, ["probe"])
+        .withColumns({"shift": shift, "tile": tile})
+        .select(*_DIAGONAL, "tile", "start", "is_contested")
         .repartition(*_DIAGONAL, "tile")
         .groupBy(*_DIAGONAL, "tile")
         .agg(
             F.collect_set("start").alias("hits"),
-            F.collect_set(F.when(F.col("places") > 2, F.col("start"))).alias("contested"),
+            F.collect_set(F.when(F.col("is_contested"), F.col("start"))).alias("contested"),
         )
+        .withColumn("tile", F.when(is_worthwhile, F.col("tile")))
     )
 
 
 def _excerpts(texts: DataFrame, chains: DataFrame, block: int, window: int) -> DataFrame:
-    """Each reference tile that is hit from another document, cut once however often it is hit."""
-    wanted = chains.where(_is_foreign()).groupBy(*_REFERENCE).agg(F.collect_set("tile"))
+    """The words of each tile that a chain is extended in, cut once however many chains need it."""
+    wanted = chains.dropna(subset="tile").groupBy(*_REFERENCE).agg(F.collect_set("tile"))
     references = frames.look_up(texts, frames.stored(wanted.toDF(*KEY, "tiles")), KEY)
     cut = partial(_cut_tiles, block=block, window=window)
     fields = f"{KEY_FIELDS}, tile int, ref_start int, excerpt binary"
@@ -189,10 +199,9 @@ def _extend_hits(rows: pa.RecordBatch, block: int, window: int) -> Iterator[Colu
     words = Words.of(rows["text"], SPLIT_AT_BLANKS)
     is_open = np.zeros(words.bounds[-1], bool)
     all_repeats = []
-    for row, (text, chains) in enumerate(zip(rows["text"].to_pylist(), rows["chains"])):
-        own_words, repeats, contested = text.split(), [], []
-        for chain in (scalar.as_py() for scalar in chains):
-            contested += chain["contested"]
+    for row, text in enumerate(rows["text"].to_pylist()):
+        own_words, repeats, contested = text.split(), [], rows["contested"][row].values.to_numpy()
+        for chain in rows["chains"][row].as_py():
             source = chain["ref_id"], chain["ref_tag"], chain["shift"]
             repeats += [(*source, *span) for span in _extensions(own_words, chain, window)]
         all_repeats.append(repeats)
@@ -218,8 +227,6 @@ def _extend_hits(rows: pa.RecordBatch, block: int, window: int) -> Iterator[Colu
 
 def _extensions(words: list[bytes], chain: dict, window: int) -> Iterator[tuple[int, int]]:
     """Extend each hit of a chain to the first differing word on either side, within the excerpt."""
-    if chain["excerpt"] is None:
-        return
     origin = max(chain["ref_start"] - chain["shift"], 0)
     theirs = chain["excerpt"].split()[origin + chain["shift"] - chain["ref_start"] :]
     agreement = bytes(map(operator.eq, words[origin : origin + len(theirs)], theirs)) + b"\0"
