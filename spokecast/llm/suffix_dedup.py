@@ -10,7 +10,8 @@ compared where the anchor's hash sends them:
 
 Step 3 first runs where the pieces are cut, which thins out copies before the shuffle. An anchor
 that is still crowded, such as a stock phrase in countless contexts, is not sent to one task. Its
-pieces go through the steps again with each whole window as its own anchor.
+pieces are compared in salted shares, and the windows that are new in their share go through the
+steps again, each as its own anchor.
 """
 
 from collections.abc import Iterator
@@ -19,6 +20,7 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,8 +35,12 @@ PIECES_PER_SORT = 10_000
 _SEGMENT = [*KEY, "start"]
 _SPAN_FIELDS = f"{KEY_FIELDS}, start int, end int"
 _PIECE_COLUMNS = ["anchor", *KEY, "start", "lead", "text"]
-# A row is a piece, or a repeated span if it has an `end`.
-_FINDING_FIELDS = f"{_SPAN_FIELDS}, anchor long, lead int, text binary"
+# A finding is a repeated span if it has an `end`. Else it is a piece that was first with some
+# window, and says where in its text the first and the last such window start.
+_NOVEL_COLUMNS = ["first_novel", "last_novel"]
+_FINDING_FIELDS = (
+    f"{_SPAN_FIELDS}, anchor long, lead int, text binary, first_novel int, last_novel int"
+)
 
 
 def find_repeats(docs: DataFrame, min_bytes: int = 100, crowd: int = 1_000) -> DataFrame:
@@ -92,21 +98,37 @@ def _repeated_spans(segments: DataFrame, gram: int, window: int, crowd: int) ->
     lone = _lone_runs(segments, gram, window)
     marked = frames.look_up(segments, lone, _SEGMENT, "left")
     cut = partial(_cut_pieces, gram=gram, window=window)
-    findings = frames.stored(frames.map_blocks(marked, cut, _FINDING_FIELDS))
-    found = findings.where(F.col("end").isNotNull()).select(*KEY, "start", "end")
-    pieces = findings.where(F.col("end").isNull()).select(*_PIECE_COLUMNS)
+    found, pieces = _stored_findings(frames.map_blocks(marked, cut, _FINDING_FIELDS))
 
     if gram < window:
-        sizes = pieces.groupBy("anchor").count()
-        crowded = frames.stored(sizes.where(F.col("count") > crowd).select("anchor"))
+        sizes = pieces.groupBy("anchor").agg(F.ceil(F.count("*") / crowd).alias("shares"))
+        crowded = frames.stored(sizes.where("shares > 1"))
         if not crowded.isEmpty():
-            again = pieces.join(crowded, "anchor", "left_semi").select(*_SEGMENT, "text").distinct()
-            found = found.union(_repeated_spans(frames.stored(again), window, window, crowd))
+            found = found.union(_crowded_spans(pieces.join(crowded, "anchor"), window, crowd))
             pieces = pieces.join(crowded, "anchor", "left_anti")
+    return found.union(_compared_by_anchor(pieces, window, keep_novel=False))
 
-    by_anchor = pieces.repartition("anchor").sortWithinPartitions("anchor")
-    compare = partial(_compare_stream, window=window)
-    return found.union(frames.map_batches(by_anchor, compare, _SPAN_FIELDS))
+
+def _crowded_spans(pieces: DataFrame, window: int, crowd: int) -> DataFrame:
+    salted = F.xxhash64("anchor", F.pmod(F.xxhash64(*_SEGMENT), "shares"))
+    compared = _compared_by_anchor(pieces.withColumn("anchor", salted), window, keep_novel=True)
+    found, novel = _stored_findings(compared)
+    first, last = map(F.col, _NOVEL_COLUMNS)
+    text = F.substring("text", first + 1, last - first + window)
+    trimmed = novel.select(*KEY, (F.col("start") + first).alias("start"), text.alias("text"))
+    return found.union(_repeated_spans(trimmed, window, window, crowd))
+
+
+def _stored_findings(findings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The spans and the pieces among `findings`."""
+    findings, is_span = frames.stored(findings), F.col("end").isNotNull()
+    return findings.where(is_span).select(*KEY, "start", "end"), findings.where(~is_span)
+
+
+def _compared_by_anchor(pieces: DataFrame, window: int, keep_novel: bool) -> DataFrame:
+    by_anchor = pieces.select(*_PIECE_COLUMNS).repartition("anchor").sortWithinPartitions("anchor")
+    compare = partial(_compare_stream, window=window, keep_novel=keep_novel)
+    return frames.map_batches(by_anchor, compare, _FINDING_FIELDS if keep_novel else _SPAN_FIELDS)
 
 
 def _lone_runs(segments: DataFrame, gram: int, window: int) -> DataFrame:
@@ -160,23 +182,33 @@ def _cut_pieces(block: pa.RecordBatch, gram: int, window: int) -> Iterator[Colum
             "text": arrays.substrings(data, first, first + count + window - 1),
         }
         found, novel = _compare(pa.record_batch(pieces), window)
-        yield dict.fromkeys(_PIECE_COLUMNS, pa.nulls(len(found["end"]))) | found
-        yield {**dict(zip(novel.column_names, novel.columns)), "end": pa.nulls(len(novel))}
+        yield from (found, _as_findings(novel))
 
 
-def _compare_stream(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[Columns]:
+def _compare_stream(
+    batches: Iterator[pa.RecordBatch], window: int, keep_novel: bool
+) -> Iterator[Columns]:
     """Compare pieces that arrive by anchor. Of an unfinished anchor, the novel ones are carried."""
     carried: list[pa.RecordBatch] = []
     for batch in batches:
         for begin in range(0, len(batch), PIECES_PER_SORT):
-            pieces = pa.concat_batches([*carried, batch.slice(begin, PIECES_PER_SORT)])
+            parts = [*carried, batch.slice(begin, PIECES_PER_SORT)]
+            pieces = pa.concat_batches([part.select(_PIECE_COLUMNS) for part in parts])
             found, novel = _compare(pieces, window)
-            anchors = novel["anchor"].to_numpy()
-            carried = [novel.filter(anchors == anchors[-1])]
+            is_finished = novel["anchor"].to_numpy() != novel["anchor"][-1].as_py()
+            carried = [novel.filter(~is_finished)]
             yield found
+            if keep_novel:
+                yield _as_findings(novel.filter(is_finished))
+    if keep_novel:
+        yield from map(_as_findings, carried)
+
 
+def _as_findings(novel: pa.RecordBatch) -> Columns:
+    return {**dict(zip(novel.column_names, novel.columns)), "end": pa.nulls(len(novel))}
 
-def _compare(pieces: pa.RecordBatch, window: int) -> tuple[dict, pa.RecordBatch]:
+
+def _compare(pieces: pa.RecordBatch, window: int) -> tuple[Columns, pa.RecordBatch]:
     """The spans that repeat among `pieces`, and the pieces that are first with some window."""
     identity = ["anchor", *_SEGMENT]
     pieces = pieces.sort_by([(name, "ascending") for name in identity])
@@ -184,25 +216,27 @@ def _compare(pieces: pa.RecordBatch, window: int) -> tuple[dict, pa.RecordBatch]
     opens = arrays.changes(pieces["anchor"].to_numpy())
     contested = ~(opens & np.append(opens[1:], True))
     rivals = pieces.filter(contested)
-    first, last, is_spent = _repeated_windows(rivals, opens[contested], window)
 
-    is_novel = np.ones(len(pieces), bool)
-    is_novel[contested] = ~is_spent
+    novel = np.zeros((2, len(pieces)), np.int64)
+    novel[1] = pc.binary_length(pieces["text"]).to_numpy() - window
+    (first, last), novel[:, contested] = _classify_windows(rivals, opens[contested], window)
+    for name, starts in zip(_NOVEL_COLUMNS, novel):
+        pieces = pieces.append_column(name, pa.array(starts))
+
     hit = np.flatnonzero(last >= 0)
     ids, tags, starts = (rivals[name].to_numpy()[hit] for name in _SEGMENT)
     # Each document is stood for by one of its rows, so that its spans can be united.
     rows = pd.Series(hit).groupby([ids, tags], sort=False).transform("first").to_numpy()
     rows, start, end = arrays.merge_spans(rows, starts + first[hit], starts + last[hit] + window)
-    return {**arrays.keys_of(rivals, rows), "start": start, "end": end}, pieces.filter(is_novel)
+    found = dict.fromkeys(pieces.column_names, pa.nulls(len(rows))) | arrays.keys_of(rivals, rows)
+    return found | {"start": start, "end": end}, pieces.filter(novel[1] >= 0)
 
 
-def _repeated_windows(
-    pieces: pa.RecordBatch, opens_group: np.ndarray, window: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Per piece: where its first and last repeated windows start (or -1), and if all repeat.
+def _classify_windows(pieces: pa.RecordBatch, opens_group: np.ndarray, window: int) -> np.ndarray:
+    """For repeated and for novel windows: where in each piece the first and last start, or -1.
 
     The pieces are grouped by anchor, in corpus order. All windows of a piece overlap in its
-    anchor, so those two windows cover whatever the ones between them do.
+    anchor, so two of them cover whatever the ones between them do.
     """
     data, bounds = arrays.flat_bytes(pieces["text"])
     before = pieces["lead"].to_numpy().astype(np.int64)
@@ -211,17 +245,16 @@ def _repeated_windows(
     forward = sort_suffixes(data, anchors, after, opens_group)
     backward = sort_suffixes(data[::-1], len(data) - anchors, before, opens_group)
 
-    first, last = np.full((2, len(pieces)), -1)
-    unseen = np.diff(bounds) - window + 1
+    extents = np.full((2, 2, len(pieces)), -1)
     for lead in range(before.max(initial=-1) + 1):
         holders = np.flatnonzero((before >= lead) & (after >= window - lead))
         content = backward.classes(lead, holders) * (len(pieces) + 1)
         content += forward.classes(window - lead, holders)
-        later = holders[pd.Index(content).duplicated()]
-        first[later] = before[later] - lead
-        last[later] = np.maximum(last[later], first[later])
-        unseen[later] -= 1
-    return first, last, unseen == 0
+        is_later = pd.Index(content).duplicated()
+        for (first, last), rows in zip(extents, (holders[is_later], holders[~is_later])):
+            first[rows] = starts = before[rows] - lead
+            last[rows] = np.maximum(last[rows], starts)
+    return extents
 
 
 def _cut_spans(texts: pa.Array, repeats: pa.Array, whole_characters: bool) -> Columns:
