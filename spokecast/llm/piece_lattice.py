@@ -50,11 +50,16 @@ def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
     padded = np.concatenate((text, np.zeros(8, np.uint8)))
     keys = np.ndarray(len(text), ">u8", padded, strides=1).astype(np.uint64)
     order, seen = np.argsort(keys), 8
+    opens = arrays.changes(keys[order])
     while seen < depth:
-        ranks = np.zeros(len(text) + seen, np.uint64)
-        ranks[order] = np.cumsum(arrays.changes(keys[order]))
-        keys = ranks[:-seen] << np.uint64(32) | ranks[seen:]
-        order, seen = np.argsort(keys), 2 * seen
+        ranks = np.zeros(len(text) + seen, np.int64)
+        ranks[order] = np.cumsum(opens)
+        # Only the suffixes that still tie with a neighbour are sorted again.
+        tied = np.flatnonzero(~(opens & np.append(opens[1:], True)))
+        keys = ranks[order[tied]] << 32 | ranks[order[tied] + seen]
+        closer = np.argsort(keys, kind="stable")
+        order[tied], opens[tied] = order[tied[closer]], arrays.changes(keys[closer])
+        seen *= 2
     return order.astype(np.int32)
 
 

@@ -1,7 +1,7 @@
 """Encoding texts as SentencePiece ids and decoding them again, without a shuffle."""
 
 import re
-from functools import lru_cache, partial
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -17,9 +17,9 @@ from spokecast.llm.piece_model import WORD_MARK, PieceModel
 from spokecast.llm.vocabularies import read_vocabulary
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
-# A block is large, since each of its distinct words is segmented once; a lattice is small.
-_BLOCK_BYTES = 1 << 23
-_LATTICE_BYTES = 1 << 19
+_BLOCK_BYTES = 1 << 22
+_LATTICE_BYTES = 1 << 18
+_REMEMBERED_BYTES = 1 << 23
 _ESCAPED_BYTE = re.compile("[\udc80-\udcff]")
 
 _parse_model = lru_cache(maxsize=2)(PieceModel)
@@ -31,7 +31,12 @@ def encode_pieces(docs: DataFrame, model_file: str = DEFAULT_MODEL) -> DataFrame
     A null or empty text has no ids. A character that is no piece is spelled out in byte pieces.
     Each row is encoded alone. See `PieceModel` for the models that can be used.
     """
-    encode = partial(_encode, model=_shared_model(docs, model_file))
+    model, encoder = _shared_model(docs, model_file), BatchEncoder()
+
+    # Each task unpickles an encoder of its own.
+    def encode(texts: pa.Array) -> Columns:
+        return {"piece_ids": encoder.encode(texts, model.value)}
+
     inputs = {"text": frames.valid_text()}
     return frames.annotate(docs, inputs, encode, "piece_ids array<int>", _BLOCK_BYTES)
 
@@ -43,7 +48,11 @@ def decode_pieces(encoded: DataFrame, model_file: str = DEFAULT_MODEL) -> DataFr
     an empty text. Control ids give nothing, a null or foreign id reads as the unknown piece, and a
     byte that completes no character as U+FFFD.
     """
-    decode = partial(_decode, model=_shared_model(encoded, model_file))
+    model = _shared_model(encoded, model_file)
+
+    def decode(ids: pa.Array) -> Columns:
+        return {"decoded_text": decode_ids(ids, model.value)}
+
     return frames.annotate(encoded, {"ids": F.col("piece_ids")}, decode, "decoded_text string")
 
 
@@ -51,33 +60,46 @@ def _shared_model(frame: DataFrame, model_file: str) -> Broadcast:
     return frames.share(frame, _parse_model(read_vocabulary(model_file)))
 
 
-def _encode(texts: pa.Array, model: Broadcast) -> Columns:
-    return {"piece_ids": encode_texts(texts, model.value)}
-
+class BatchEncoder:
+    """Encodes one batch of texts after another, and segments only the words that are new to it.
 
-def _decode(ids: pa.Array, model: Broadcast) -> Columns:
-    return {"decoded_text": decode_ids(ids, model.value)}
-
-
-def encode_texts(texts: pa.Array, model: PieceModel) -> pa.ListArray:
-    """The ids of each text of one batch."""
-    texts = pc.replace_substring(texts.fill_null(""), WORD_MARK, " ").cast(pa.binary())
-    prefixes = pc.if_else(pc.equal(texts, b""), b"", model.prefix)
-    data, bounds = arrays.flat_bytes(pc.binary_join_element_wise(prefixes, texts, b""))
-
-    is_cut = np.zeros(len(data) + 1, bool)
-    if model.splits_at_spaces:
-        is_space = data == arrays.SPACE
-        np.greater(is_space[1:], is_space[:-1], out=is_cut[1:-1])
-    is_cut[bounds] = True
-    cuts = np.flatnonzero(is_cut)
-    words = arrays.binary_array(data, cuts).dictionary_encode()
+    When the words that it remembers outgrow a fixed size, it forgets them and starts again.
+    """
 
-    distinct = words.dictionary
-    parts = [segment(distinct[rows], model) for rows in arrays.blocks(distinct, _LATTICE_BYTES)]
-    by_word = pa.chunked_array(parts, pa.list_(pa.int32())).combine_chunks().take(words.indices)
-    offsets = by_word.offsets.to_numpy()[np.searchsorted(cuts, bounds)]
-    return pa.ListArray.from_arrays(offsets, by_word.values)
+    def __init__(self):
+        self._forget()
+
+    def encode(self, texts: pa.Array, model: PieceModel) -> pa.ListArray:
+        """The ids of each text. Give every call the same `model`."""
+        texts = pc.replace_substring(texts.fill_null(""), WORD_MARK, " ").cast(pa.binary())
+        prefixes = pc.if_else(pc.equal(texts, b""), b"", model.prefix)
+        data, bounds = arrays.flat_bytes(pc.binary_join_element_wise(prefixes, texts, b""))
+
+        is_cut = np.zeros(len(data) + 1, bool)
+        if model.splits_at_spaces:
+            is_space = data == arrays.SPACE
+            np.greater(is_space[1:], is_space[:-1], out=is_cut[1:-1])
+        is_cut[bounds] = True
+        cuts = np.flatnonzero(is_cut)
+        words = arrays.binary_array(data, cuts).dictionary_encode()
+
+        by_word = self._segmented(words.dictionary, model).take(words.indices)
+        offsets = by_word.offsets.to_numpy()[np.searchsorted(cuts, bounds)]
+        return pa.ListArray.from_arrays(offsets, by_word.values)
+
+    def _segmented(self, distinct: pa.Array, model: PieceModel) -> pa.ListArray:
+        if self._words.nbytes > _REMEMBERED_BYTES:
+            self._forget()
+        places = pc.index_in(distinct, self._words).fill_null(-1).to_numpy().copy()
+        new = distinct.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new))
+        lattices = (segment(new[rows], model) for rows in arrays.blocks(new, _LATTICE_BYTES))
+        self._ids = pa.concat_arrays([self._ids, *lattices])
+        self._words = pa.concat_arrays([self._words, new])
+        return self._ids.take(places)
+
+    def _forget(self) -> None:
+        self._words, self._ids = pa.array([], pa.large_binary()), pa.array([], pa.list_(pa.int32()))
 
 
 def decode_ids(lists: pa.Array, model: PieceModel) -> list[str]:

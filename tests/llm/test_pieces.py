@@ -29,6 +29,10 @@ def model():
     return PieceModel(read_vocabulary(pieces.DEFAULT_MODEL))
 
 
+def encoded(texts: list[str], model: PieceModel) -> list[list[int]]:
+    return pieces.BatchEncoder().encode(pa.array(texts), model).to_pylist()
+
+
 def model_file(scores: dict[str, float], model_type: int, squeezes_spaces: bool = False) -> bytes:
     """A made-up model, written out as a protocol buffer."""
 
@@ -55,7 +59,7 @@ def test_suffix_array_is_sorted_to_its_depth(text):
 @checked
 @given(st.lists(st.text(max_size=40) | st.text(" \t▁=-ethинå梦", max_size=90), min_size=1))
 def test_encoding_equals_the_library(model, library, texts):
-    assert pieces.encode_texts(pa.array(texts), model).to_pylist() == library.encode(texts)
+    assert encoded(texts, model) == library.encode(texts)
 
 
 def test_every_piece_and_random_chains_of_pieces(model, library):
@@ -63,7 +67,7 @@ def test_every_piece_and_random_chains_of_pieces(model, library):
     names = [library.id_to_piece(i) for i in range(library.get_piece_size())]
     texts = names + ["".join(rng.choices(names, k=5)).replace("▁", "") for _ in range(5_000)]
     texts += [unit * n for unit in (" ", "=", "a", "ha", " a") for n in (*range(40), 20_001)]
-    assert pieces.encode_texts(pa.array(texts), model).to_pylist() == library.encode(texts)
+    assert encoded(texts, model) == library.encode(texts)
 
 
 @pytest.mark.parametrize("seed", range(6))
@@ -74,7 +78,15 @@ def test_other_models_with_tied_scores_and_pieces_across_words(model_type, seed)
     content = model_file({name: -rng.randint(1, 9) for name in names}, model_type)
     texts = ["".join(rng.choices("ab é", [9, 9, 4, 0.2], k=rng.randrange(200))) for _ in range(100)]
     expected = SentencePieceProcessor(model_proto=content).encode(texts)
-    assert pieces.encode_texts(pa.array(texts), PieceModel(content)).to_pylist() == expected
+    assert encoded(texts, PieceModel(content)) == expected
+
+
+def test_remembering_and_forgetting_words_changes_no_id(model, library, monkeypatch):
+    monkeypatch.setattr(pieces, "_REMEMBERED_BYTES", 2_000)
+    rng, encoder = random.Random(20), pieces.BatchEncoder()
+    for _ in range(12):
+        texts = [corpus.prose(rng, rng.randrange(60), 300) for _ in range(2)]
+        assert encoder.encode(pa.array(texts), model).to_pylist() == library.encode(texts)
 
 
 def test_a_model_that_rewrites_its_input_is_refused():
@@ -108,6 +120,6 @@ def test_odd_rows_and_an_empty_table(spark, library):
 
 def test_report_equals_the_library(spark, small_tables, library):
     rows = corpus.table_rows(small_tables, "documents")
-    encoded = [(row["doc_id"], library.encode(row["text"])) for row in rows]
-    expected = sorted((doc_id, ids, len(ids), True) for doc_id, ids in encoded)
+    pairs = [(row["doc_id"], library.encode(row["text"])) for row in rows]
+    expected = sorted((doc_id, ids, len(ids), True) for doc_id, ids in pairs)
     assert sorted(queries.document_pieces(spark, small_tables).collect()) == expected
