@@ -1,12 +1,20 @@
 """Connected components: of a graph within one task, and of a graph in a DataFrame."""
 
-from itertools import count
+from collections.abc import Iterator
+from functools import partial
+from itertools import batched, count
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokecast.llm.frames import stored
+from spokecast.llm.arrays import Columns
+from spokecast.llm.frames import map_batches, stored
+
+# Arrow batches of edges, 10,000 each by default, that a task holds at once.
+BATCHES_PER_UNION = 50
 
 
 def unite(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
@@ -21,16 +29,18 @@ def unite(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
 def connected_components(edges: DataFrame) -> DataFrame:
     """`node` and `component`, one of its nodes, for both ends of all edges (`a`, `b`).
 
-    In each round every node merges into the neighbour, or itself, that comes first in a new random
-    order. That removes a constant share of the nodes whatever the graph's shape, so even a long
-    chain takes a logarithmic number of rounds. Every round is stored, and none collects rows.
+    A round puts the nodes in a new random order. Each task unites a bounded share of the edges, and
+    every node merges into the first node that any task connects it with. That removes a constant
+    share of the nodes whatever the graph's shape, so even a long chain takes a logarithmic number
+    of rounds. Every round is stored, and none collects rows.
     """
     edges, merges = stored(edges.select("a", "b").distinct()), []
     for round_number in count():
-        ends = edges.select(F.explode(F.array("a", "b")).alias("node"), "a", "b")
-        near = ends.select("node", F.explode(F.array("a", "b")).alias("near"))
-        leader = F.min_by("near", F.xxhash64("near", F.lit(round_number))).alias("component")
-        merges.append(stored(near.groupBy("node").agg(leader)))
+        rank = partial(F.xxhash64, F.lit(round_number))
+        ranked = edges.select("a", "b", rank("a").alias("a_rank"), rank("b").alias("b_rank"))
+        offers = map_batches(ranked, _local_leaders, "node long, leader long")
+        leader = F.min_by("leader", rank("leader")).alias("component")
+        merges.append(stored(offers.groupBy("node").agg(leader)))
         moved = _relabel(_relabel(edges, "a", merges[-1]), "b", merges[-1]).where("a != b")
         ordered = moved.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
         edges = stored(ordered.distinct())
@@ -43,6 +53,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return components
 
 
+def _local_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    for share in batched(batches, BATCHES_PER_UNION):
+        edges = pa.Table.from_batches(share)
+        ends, ranks = (np.concatenate([edges[f"a{of}"], edges[f"b{of}"]]) for of in ("", "_rank"))
+        nodes = pd.Index(ends[np.lexsort((ends, ranks))]).unique()
+        roots = np.arange(len(nodes))
+        unite(roots, *nodes.get_indexer(ends).reshape(2, -1))
+        yield {"node": nodes.to_numpy(), "leader": nodes.to_numpy()[roots]}
+
+
 def _relabel(frame: DataFrame, column: str, merges: DataFrame) -> DataFrame:
     lookup = merges.select(F.col("node").alias(column), F.col("component").alias("merged"))
     joined = frame.join(lookup, column, "left")

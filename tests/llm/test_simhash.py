@@ -65,7 +65,10 @@ def test_some_grid_leaves_out_any_four_coordinates(points):
     assert (np.array(changed, np.uint64)[:, None] & masks == 0).any(axis=1).all()
 
 
-def test_components_of_a_long_chain_and_a_star(spark):
+def test_components_of_a_long_chain_and_a_star_from_small_shares(spark, monkeypatch):
+    monkeypatch.setattr("spokecast.llm.components.BATCHES_PER_UNION", 1)
+    spark = spark.newSession()
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 20)
     edges = [(i, i + 1) for i in range(150)] + [(1_000, i) for i in range(1_001, 1_300)] + [(7, 7)]
     labels = dict(connected_components(report_frame(spark, edges, "a long, b long")).collect())
     chain, star = frozenset(range(151)), frozenset(range(1_000, 1_300))
