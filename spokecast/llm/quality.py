@@ -86,7 +86,7 @@ def measure(docs: DataFrame) -> DataFrame:
     lines with a word, `n_dup_lines` those equal to an earlier one, and `n_repeat_words` the words
     in three-word windows that occur more than once.
     """
-    words, lines, windows = (frames.unused_name() for _ in range(3))
+    words, lines, keys, windows = (frames.unused_name() for _ in range(4))
     text = frames.valid_text()
     has_word = F.lit(f"[^{_BLANK}]")
     parts = {
@@ -94,7 +94,8 @@ def measure(docs: DataFrame) -> DataFrame:
         lines: F.filter(F.split(text, "\n"), lambda line: F.rlike(line, has_word)),
     }
     split = with_columns_once(docs, parts)
-    split = with_columns_once(split, {windows: _sorted_windows(F.col(words))})
+    split = with_columns_once(split, {keys: _window_keys(F.col(words))})
+    split = with_columns_once(split, {windows: _suspect_windows(F.col(words), F.col(keys))})
     counts = {
         "n_words": F.size(words),
         "word_chars": F.length(F.concat_ws("", words)),
@@ -104,18 +105,31 @@ def measure(docs: DataFrame) -> DataFrame:
         "n_repeat_words": _repeated_words(F.col(windows)),
     }
     counted = split.withColumns({name: value.cast("long") for name, value in counts.items()})
-    return counted.drop(words, lines, windows)
+    return counted.drop(words, lines, keys, windows)
 
 
-def _sorted_windows(words: Column) -> Column:
-    """The three-word windows as (`phrase`, `at`), with equal phrases next to each other."""
+def _window_keys(words: Column) -> Column:
+    """One sorted number per three-word window: its hash in the high half, its start below."""
 
-    def window(word: Column, at: Column) -> Column:
-        phrase = F.concat_ws(" ", word, words[at + 1], words[at + 2])
-        return F.struct(phrase.alias("phrase"), at.alias("at"))
+    def key(word: Column, at: Column) -> Column:
+        return F.shiftleft(F.xxhash64(word, words[at + 1], words[at + 2]), 32) + at
 
     openers = F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0)))
-    return F.sort_array(F.transform(openers, window))
+    return F.sort_array(F.transform(openers, key))
+
+
+def _suspect_windows(words: Column, keys: Column) -> Column:
+    """The windows that share their hash, as (`phrase`, `at`), with equal phrases side by side."""
+
+    def if_tied(a: Column, b: Column) -> Column:
+        return F.when(F.shiftright(a.bitwiseXOR(b), 32) == 0, F.array(a, b))
+
+    def window(key: Column) -> Column:
+        at = key.bitwiseAND(0xFFFFFFFF).cast("int")
+        return F.struct(F.concat_ws(" ", F.slice(words, at + 1, 3)).alias("phrase"), at.alias("at"))
+
+    ties = F.array_compact(F.zip_with(keys, F.slice(keys, 2, F.size(keys)), if_tied))
+    return F.sort_array(F.transform(F.array_distinct(F.flatten(ties)), window))
 
 
 def _repeated_words(windows: Column) -> Column:
