@@ -31,6 +31,9 @@ ROWS_PER_RUN_BATCH = 10_000
 BUCKETS = 1 << 30
 STAGING_COLUMNS = {"write_id": "bigint", "row_no": "bigint", "bucket": "int"}
 
+# The least and greatest value of each key column. A column that is not named may hold any.
+KeyRanges = Mapping[str, Sequence[int]]
+
 
 class RelationalTable(Protocol):
     """A table whose rows come and go in groups: all rows with one value of its integer `keys`."""
@@ -229,11 +232,26 @@ class JdbcTable:
             sql.execute(statement)
 
 
+def _ranges_in(tag: str) -> KeyRanges:
+    return json.loads(tag.partition(" ")[2] or "{}")
+
+
+def _span_of(tags: Sequence[str]) -> KeyRanges:
+    """The narrowest ranges that hold those of all `tags`."""
+    ranges = [_ranges_in(tag) for tag in tags]
+    return {
+        key: [min(own[key][0] for own in ranges), max(own[key][1] for own in ranges)]
+        for key in ranges[0]
+        if all(key in own for own in ranges)
+    }
+
+
 class KeyedParquetTable:
     """A `RelationalTable` in a shared folder, for a cluster that has no database to write to.
 
     An append is tagged with the range of its keys. Ids mostly rise, so a new group is compared with
-    few earlier appends, or with none.
+    few earlier appends, or with none. Appends are folded together with their ranges, so the list
+    that each batch looks through stays short.
     """
 
     def __init__(
@@ -249,9 +267,8 @@ class KeyedParquetTable:
         ends = rows.agg(*ranges).first().asDict()
         if [None, None] in ends.values():
             return
-        tag = f"{uuid.uuid4().hex[:12]} {json.dumps(ends)}"
         if not (tags := self._tags_near(ends)):
-            self._table.append(rows, tag)
+            self._append(rows, ends)
             return
 
         in_range = all_of(F.col(key).between(*ends[key]) for key in self._keys)
@@ -260,9 +277,9 @@ class KeyedParquetTable:
         with cached(nearby.join(incoming, list(self._keys), "left_semi")) as known:
             # Nearly always all groups are new, or all are a replay, and no row has to be shuffled.
             if not (n_known := known.count()):
-                self._table.append(rows, tag)
+                self._append(rows, ends)
             elif n_known < incoming.count():
-                self._table.append(self._without(rows, known), tag)
+                self._append(self._without(rows, known), ends)
 
     def replace_matching(self, rows: DataFrame) -> None:
         rows = _conform(rows, self._columns)
@@ -282,11 +299,15 @@ class KeyedParquetTable:
         nearby = self._table.read_tagged(self._tags_near({"run_id": [run_id, run_id]}))
         return nearby.where(F.col("run_id") == run_id)
 
-    def _tags_near(self, ends: Mapping[str, Sequence[int]]) -> list[str]:
+    def _append(self, rows: DataFrame, ends: KeyRanges) -> None:
+        self._table.append(rows, f"groups/0/{uuid.uuid4().hex[:12]} {json.dumps(ends)}")
+        self._table.fold("groups", label=lambda tags: f" {json.dumps(_span_of(tags))}")
+
+    def _tags_near(self, ends: KeyRanges) -> list[str]:
         """The appends that may hold a key within `ends`."""
 
         def overlaps(tag: str) -> bool:
-            stored = json.loads(tag.partition(" ")[2] or "{}")
+            stored = _ranges_in(tag)
             shared = stored.keys() & ends.keys()
             return all(stored[k][0] <= ends[k][1] and ends[k][0] <= stored[k][1] for k in shared)
 

@@ -72,16 +72,24 @@ class _StoredTable:
         rows.write.partitionBy(*partition_by).parquet(self._log.folder.path_of(subfolder))
         return subfolder
 
-    def _fold(self, prefix: str, rule: MergeRule) -> None:
-        """Fold the appends called `<prefix>/<level>/...`, where there are enough of one level."""
+    def fold(
+        self,
+        prefix: str,
+        rule: MergeRule = lambda rows: rows,
+        label: Callable[[list[str]], str] = lambda names: "",
+    ) -> None:
+        """Fold the appends called `<prefix>/<level>/...`, where there are enough of one level.
+
+        The name of a folded append ends in the `label` of the names that it replaces.
+        """
         for level in count():
             state = self._log.current()
             parts = [name for name in state.parts if name.startswith(f"{prefix}/{level}/")]
             if len(parts) < APPENDS_PER_FOLD:
                 return
             folded = self._write(state, rule(self._read(state, parts)))
-            changes = {**dict.fromkeys(parts), f"{prefix}/{level + 1}/{folded}": folded}
-            self._log.commit(state, changes)
+            name = f"{prefix}/{level + 1}/{folded}{label(parts)}"
+            self._log.commit(state, {**dict.fromkeys(parts), name: folded})
 
 
 class VersionedTable(_StoredTable):
@@ -98,6 +106,17 @@ class VersionedTable(_StoredTable):
         subfolder = self._write(state, rows)
         self._log.commit(state, {tag or subfolder: subfolder})
 
+    def append_batch(self, rows: DataFrame, stream_id: int, batch_id: int) -> None:
+        """Add one batch of a stream. A batch that is replayed adds nothing.
+
+        Batches come in order, so the table notes only the last id and can fold their folders.
+        """
+        state, reached = self._state_for(rows), f"last batch of {stream_id}"
+        if batch_id > state.notes.get(reached, -1):
+            subfolder = self._write(state, rows)
+            self._log.commit(state, {f"batch/0/{subfolder}": subfolder}, **{reached: batch_id})
+        self.fold("batch")
+
     def tags(self) -> Collection[str]:
         return self._log.current().parts.keys()
 
@@ -118,7 +137,7 @@ class VersionedTable(_StoredTable):
         subfolder = self._write(state, revised)
         rule = {"schema": revised.schema.jsonValue(), "keys": list(keys), "order": list(order)}
         self._log.commit(state, {f"upsert/0/{subfolder}": subfolder}, **rule, **notes)
-        self._fold("upsert", lambda appended: _latest(appended, self._log.current()))
+        self.fold("upsert", lambda appended: _latest(appended, self._log.current()))
 
     def rewrite_appends(self, keys: DataFrame, rewrite: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the appends that hold any of the distinct `keys` by `rewrite` of their rows."""
@@ -167,7 +186,7 @@ class PeriodTable(_StoredTable):
         written = self._write_periods(state, rule(rows))
         self._commit(state, rows, {f"{period}/0/{path}": path for period, path in written.items()})
         for period in written:
-            self._fold(period, rule)
+            self.fold(period, rule)
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole table."""

@@ -65,7 +65,7 @@ def start_sorting(messages: DataFrame, settings: Settings, run: StreamRun) -> St
     quarantine = settings.keyed_quarantine(REJECTED_MESSAGES, columns, ["message_id"])
 
     def sort_batch(batch: DataFrame, batch_id: int) -> None:
-        sound.append(usable_messages(batch), tag=f"{run_id}/{batch_id}")
+        sound.append_batch(usable_messages(batch), run_id, batch_id)
         quarantine.insert_missing(rejected_messages(batch).distinct())
 
     return run.each_batch(without_usable_bodies(parsed), sort_batch)
@@ -81,9 +81,8 @@ def start_loading_files(raw_lines: DataFrame, settings: Settings, run: StreamRun
     table.create_if_absent(StructType.fromDDL(ddl(SCORING_FILE_COLUMNS)))
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
-        tag = f"{run_id}/{batch_id}"
         with classified_uploads(batch, SCORING_FOLDER) as lines:
-            table.append(with_time(loadable_records(lines).drop(LABEL)), tag)
-            quarantine.append(set_aside_lines(lines), tag)
+            table.append_batch(with_time(loadable_records(lines).drop(LABEL)), run_id, batch_id)
+            quarantine.append_batch(set_aside_lines(lines), run_id, batch_id)
 
     return run.each_batch(raw_lines, load_batch)

@@ -57,7 +57,7 @@ def start_scoring(
 
     def set_aside(batch: DataFrame, batch_id: int) -> None:
         if not (faulty := rejected_messages(batch)).isEmpty():
-            quarantine.append(faulty, tag=f"{run_id}/{batch_id}")
+            quarantine.append_batch(faulty, run_id, batch_id)
 
     def score(batch: DataFrame, batch_id: int) -> None:
         if not (usable := usable_messages(batch)).isEmpty():

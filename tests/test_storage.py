@@ -54,6 +54,34 @@ def test_a_reader_keeps_its_version_while_the_table_is_replaced(spark, tmp_path)
     assert rows_of(after) == [(None, 3), (JANUARY, 2)]
 
 
+def test_batches_of_streams_are_stored_once_and_in_few_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "APPENDS_PER_FOLD", 2)
+    batches = [(7, 0), (7, 1), (7, 1), (8, 0), (7, 3), (7, 3), (8, 0), (8, 1)]
+    for stream_id, batch_id in batches:
+        rows = days(spark, *[(JANUARY, 10 * stream_id + batch_id)] * 2)
+        VersionedTable(spark, tmp_path).append_batch(rows, stream_id, batch_id)
+    table = VersionedTable(spark, tmp_path)
+    assert column_of(table.read(), "value") == sorted([70, 71, 73, 80, 81] * 2)
+    assert len(table.tags()) == 2
+
+
+def test_folded_appends_still_know_their_keys(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "APPENDS_PER_FOLD", 2)
+    columns = {"run_id": "bigint", "message_id": "bigint"}
+    by_message, by_run = (
+        KeyedParquetTable(spark, tmp_path, columns, [key]) for key in ("message_id", "run_id")
+    )
+    for message_ids in ([1, 2], [5], [2, 3], [9], [1], [9]):
+        by_message.insert_missing(report_frame(spark, [(0, n) for n in message_ids], ddl(columns)))
+    (tag,) = VersionedTable(spark, tmp_path).tags()
+    assert tag.endswith('{"message_id": [1, 9]}')
+
+    for table, row in [(by_run, (4, 20)), (by_message, (0, 10))] * 2:
+        table.insert_missing(report_frame(spark, [row], ddl(columns)))
+    assert column_of(by_message.read("run_id"), "message_id") == [1, 2, 3, 5, 9, 10, 20]
+    assert rows_of(by_run.read("run_id", run_id=4)) == [(4, 20)]
+
+
 def test_an_append_under_a_known_tag_replaces_the_earlier_one(spark, tmp_path):
     for value, tag in [(1, "a"), (2, "b"), (3, "a"), (4, None), (4, None)]:
         VersionedTable(spark, tmp_path).append(days(spark, (JANUARY, value)), tag)
