@@ -31,9 +31,12 @@ _LOW_HALF = np.uint64(0xFFFFFFFF)
 def blocks(texts: pa.Array, max_bytes: int = BLOCK_BYTES) -> Iterator[slice]:
     """Consecutive row ranges of at most `max_bytes`; a longer text makes a block of its own.
 
-    Of lists, the items are counted.
+    Of lists, the items are counted. Integers are taken as the sizes themselves.
     """
-    sizes = texts.value_lengths() if pa.types.is_list(texts.type) else pc.binary_length(texts)
+    if pa.types.is_integer(texts.type):
+        sizes = texts
+    else:
+        sizes = texts.value_lengths() if pa.types.is_list(texts.type) else pc.binary_length(texts)
     ends = np.cumsum(sizes.fill_null(0).to_numpy(), dtype=np.int64)
     first = 0
     while first < len(ends):

@@ -148,7 +148,7 @@ def annotate(
 ) -> DataFrame:
     """Add the columns `fields`, which `work` computes from one block of `inputs` at a time.
 
-    Only the inputs travel to Python. The first is the text whose size bounds a block.
+    Only the inputs travel to Python. The first bounds a block: it is a text, or a size in bytes.
     """
     schema = _arrow_schema(fields)
 

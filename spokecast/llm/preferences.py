@@ -1,16 +1,17 @@
 """Preference pairs for tuning: one shared prompt, and two completions with their loss masks."""
 
 import base64
-from functools import partial
+from functools import cache, partial
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 import tiktoken
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokecast.llm import frames, spans
+from spokecast.llm import arrays, frames, spans
 from spokecast.llm.arrays import Columns
 from spokecast.llm.vocabularies import read_vocabulary
 from spokecast.operators.frames import with_columns_once
@@ -115,23 +116,25 @@ def tokenize_preferences(
         "chat", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=markers
     )
     shared = frames.share(formatted, encoding)
+    cut = F.col("prompt_turns")
+    # Each turn travels to Python once, and its rendering not at all.
     inputs = {
-        "text": F.concat("prompt", *(f"{side}_completion" for side in SIDES)),
-        "prompt_turns": F.col("prompt_turns"),
-        **{side: _clean(side, template) for side in SIDES},
+        "size": sum(map(F.octet_length, ("prompt", *(f"{side}_completion" for side in SIDES)))),
+        "prompt": _clean(F.slice("chosen", 1, cut), template),
+        **{side: _clean(F.slice(side, cut + 1, F.array_size(side)), template) for side in SIDES},
     }
     sides = ", ".join(f"{side}_ids array<int>, {side}_mask array<boolean>" for side in SIDES)
     encode = partial(_encode_pairs, encoding=shared, template=template)
     return frames.annotate(formatted, inputs, encode, f"prompt_ids array<int>, {sides}")
 
 
-def _clean(side: str, template: ChatTemplate) -> Column:
+def _clean(turns: Column | str, template: ChatTemplate) -> Column:
     def filled(turn: Column) -> Column:
         role = F.make_valid_utf8(F.coalesce(turn["role"], F.lit(template.missing_role)))
         text = F.make_valid_utf8(F.coalesce(turn["text"], F.lit("")))
         return F.struct(role.alias("role"), text.alias("text"))
 
-    return F.coalesce(F.transform(side, filled), F.array())
+    return F.coalesce(F.transform(turns, filled), F.array())
 
 
 def _header(turn: Column, template: ChatTemplate) -> Column:
@@ -160,26 +163,32 @@ def _loss_spans(turns: Column, template: ChatTemplate) -> Column:
 
 
 def _encode_pairs(
-    _: pa.Array, shared: pa.Array, *sides: pa.Array, encoding: Broadcast, template: ChatTemplate
+    _: pa.Array, prompts: pa.Array, *sides: pa.Array, encoding: Broadcast, template: ChatTemplate
 ) -> Columns:
-    plain = encoding.value.encode_ordinary
-    opener, closer = map(encoding.value.encode_single_token, (template.opener, template.closer))
-
-    def encode(turns: list[dict]) -> tuple[list[int], list[bool]]:
-        ids, mask = [], []
-        for turn in turns:
-            for part, is_trained in (
-                ([opener, *plain(f"{turn['role']}\n")], False),
-                ([*plain(turn["text"]), closer], turn["role"] == template.trained_role),
-                (plain("\n"), False),
-            ):
-                ids += part
-                mask += [is_trained] * len(part)
-        return ids, mask
-
-    cuts, conversations = shared.to_pylist(), [side.to_pylist() for side in sides]
-    columns = {"prompt_ids": [encode(turns[:cut])[0] for turns, cut in zip(conversations[0], cuts)]}
-    for side, own in zip(SIDES, conversations):
-        encoded = [encode(turns[cut:]) for turns, cut in zip(own, cuts)]
-        columns[f"{side}_ids"], columns[f"{side}_mask"] = zip(*encoded)
+    encode = partial(_encode_turns, encoding=encoding.value, template=template)
+    columns = {"prompt_ids": encode(prompts)[0]}
+    for side, completions in zip(SIDES, sides):
+        columns[f"{side}_ids"], columns[f"{side}_mask"] = encode(completions)
     return columns
+
+
+def _encode_turns(
+    conversations: pa.Array, encoding: tiktoken.Encoding, template: ChatTemplate
+) -> tuple[pa.ListArray, pa.ListArray]:
+    """The ids and the loss mask of each list of turns."""
+    plain = partial(encoding.encode_to_numpy, disallowed_special=())
+    markers = map(encoding.encode_single_token, (template.opener, template.closer))
+    opener, closer = (np.array([marker], np.uint32) for marker in markers)
+    header, line_end = cache(lambda role: np.append(opener, plain(f"{role}\n"))), plain("\n")
+
+    roles, texts = (field.to_pylist() for field in conversations.flatten().flatten())
+    turns = ((header(role), plain(text), closer, line_end) for role, text in zip(roles, texts))
+    parts = [part for turn in turns for part in turn]
+    is_trained = np.array([role == template.trained_role for role in roles], bool)
+    is_learnt = np.outer(is_trained, [False, True, True, False])
+
+    sizes = np.array([len(part) for part in parts], np.int64)
+    first_turns = arrays.bounds_of(conversations.value_lengths().to_numpy())
+    offsets = arrays.bounds_of(sizes.reshape(is_learnt.shape).sum(axis=1))[first_turns]
+    ids, mask = np.concatenate([np.empty(0, np.uint32), *parts]), np.repeat(is_learnt, sizes)
+    return pa.ListArray.from_arrays(offsets, ids), pa.ListArray.from_arrays(offsets, mask)
