@@ -38,6 +38,15 @@ def with_columns_once(frame: DataFrame, columns: Mapping[str, Column]) -> DataFr
     return frame.select(*kept, F.inline(F.array(values))).select(*map(quoted, in_order))
 
 
+def shuffled_once(frame: DataFrame) -> DataFrame:
+    """`frame`, such that all its uses in one plan share the scans and shuffles that lead to it.
+
+    Spark reuses a shuffle only for equal subplans, and pushing each use's own filters and columns
+    down would make them differ. Nothing is cached or stored.
+    """
+    return with_columns_once(frame, {name: F.col(quoted(name)) for name in frame.columns})
+
+
 def column_values(frame: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """One row per input row and numeric column: `keep`, `column_name` and `value` as a double."""
     doubles = [F.col(quoted(name)).cast("double").alias(name) for name in columns]

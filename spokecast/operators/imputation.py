@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokecast.functions.numbers import finite_or_null
-from spokecast.operators.frames import any_of
+from spokecast.operators.frames import any_of, shuffled_once
 from spokecast.operators.records import with_time
 from spokecast.operators.skew import salted_join
 from spokecast.schema import CODES, READINGS
@@ -28,13 +28,14 @@ def fill_weather(history: DataFrame) -> DataFrame:
     readings = {name: finite_or_null(F.col(name)).cast("double") for name in READINGS}
     history = history.withColumns(readings)
     has_gap = any_of(F.col(name).isNull() for name in FILLED)
-    # Most reports are complete. They need neither their time parsed nor a join.
-    complete = history.where(~has_gap).select("record_id", *FILLED).distinct()
-
     dated = with_time(history).select("record_id", "city_id", day_no.alias("day_no"), *FILLED)
-    reports = dated.distinct()
+    reports = shuffled_once(dated.distinct())
+
+    # Most reports are complete, and need no join.
+    complete = reports.where(~has_gap).select("record_id", *FILLED)
+    gappy, fills = reports.where(has_gap), _fills(reports, has_gap)
     with_fills = salted_join(
-        reports.where(has_gap), _fills(reports), ["city_id", "day_no"], spread_by=["record_id"]
+        gappy, fills, ["city_id", "day_no"], spread_by=["record_id"], counted_in="n_gappy"
     )
     got_one = [F.col(name).isNull() & F.col(f"{name}_fill").isNotNull() for name in FILLED]
     repaired = with_fills.select(
@@ -45,9 +46,10 @@ def fill_weather(history: DataFrame) -> DataFrame:
     return complete.withColumn("n_filled", F.lit(0)).unionByName(repaired)
 
 
-def _fills(reports: DataFrame) -> DataFrame:
-    """Per city and day, the value that each missing column takes."""
+def _fills(reports: DataFrame, has_gap: Column) -> DataFrame:
+    """Per city and day, the value that each missing column takes, and how many reports need any."""
     days = reports.groupBy("city_id", "day_no").agg(
+        F.count_if(has_gap).alias("n_gappy"),
         *(F.sum(name).alias(f"{name}_sum") for name in READINGS),
         *(F.count(name).alias(f"{name}_n") for name in READINGS),
         *(F.count_if(F.col("weather") == code).alias(f"weather_{code}") for code in CODES),
@@ -56,7 +58,7 @@ def _fills(reports: DataFrame) -> DataFrame:
     # The window sees one row per day, however many reports the city has.
     of_city = _typical(lambda total: F.sum(total).over(Window.partitionBy("city_id")))
     fills = [F.coalesce(of_day[name], of_city[name]).alias(f"{name}_fill") for name in FILLED]
-    return days.select("city_id", "day_no", *fills)
+    return days.select("city_id", "day_no", "n_gappy", *fills)
 
 
 def _typical(total: Callable[[str], Column]) -> dict[str, Column]:

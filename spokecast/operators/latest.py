@@ -57,7 +57,9 @@ def latest_forecasts(log: DataFrame, keys: Sequence[str] = SLOT) -> DataFrame:
 
 def latest_attempts(log: DataFrame) -> DataFrame:
     """All rows of each batch's last write attempt; an earlier attempt may be incomplete."""
-    last = log.groupBy("batch_id").agg(F.max("written_at").alias("last_written_at"))
-    attempts = salted_join(log, last, ["batch_id"], spread_by=["forecast_id"])
+    last = log.groupBy("batch_id").agg(
+        F.max("written_at").alias("last_written_at"), F.count("*").alias("n_rows")
+    )
+    attempts = salted_join(log, last, ["batch_id"], spread_by=["forecast_id"], counted_in="n_rows")
     # Written as >=, because an equality would be planned as one more join key.
     return attempts.where(F.col("written_at") >= F.col("last_written_at")).select(*log.columns)

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spokecast.operators.frames import shuffled_once
+
 ROWS_PER_SALT = 10_000
 MAX_SALTS = 50_000
 MAX_SALTED_KEYS = 100_000
@@ -17,6 +19,7 @@ def salted_join(
     spread_by: Sequence[str],
     how: str = "inner",
     rows_per_salt: int = ROWS_PER_SALT,
+    counted_in: str | None = None,
 ) -> DataFrame:
     """`rows.join(lookup, keys, how)`, with each hot key of `rows` split over many tasks.
 
@@ -26,12 +29,19 @@ def salted_join(
     broadcast list holds the `MAX_SALTED_KEYS` largest keys at most; any other key is joined
     unsalted and has less than one in that many of the rows.
 
+    Counting the rows of each key takes a pass over `rows`. A lookup with exactly one row for each
+    of their keys can save it, by bringing those counts along in the column `counted_in`.
+
     `how` is an inner, left, left semi or left anti join. The result does not depend on the salts.
     """
     keys = list(keys)
+    if counted_in:
+        whole = shuffled_once(lookup)
+        sizes, lookup = whole.select(*keys, F.col(counted_in).alias("_n")), whole.drop(counted_in)
+    else:
+        sizes = rows.groupBy(*keys).agg(F.count("*").alias("_n"))
     hot_keys = F.broadcast(
-        rows.groupBy(*keys)
-        .agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts"))
+        sizes.select(*keys, F.ceil(F.col("_n") / rows_per_salt).alias("_salts"))
         .where(F.col("_salts") > 1)
         .orderBy(F.desc("_salts"), *keys)
         .limit(MAX_SALTED_KEYS)

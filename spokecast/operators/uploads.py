@@ -48,9 +48,10 @@ def with_headers(lines: DataFrame) -> DataFrame:
     top = F.struct(
         F.col("line_no").alias("header_no"), "folder", F.col("line_text").alias("header_text")
     )
-    headers = lines.groupBy("file_id").agg(F.min(top).alias("top")).select("file_id", "top.*")
+    files = lines.groupBy("file_id").agg(F.min(top).alias("top"), F.count("*").alias("n_lines"))
+    headers = describe_headers(files.select("file_id", "top.*", "n_lines"))
     texts = lines.select("file_id", "line_no", "line_text")
-    return salted_join(texts, describe_headers(headers), ["file_id"], spread_by=["line_no"])
+    return salted_join(texts, headers, ["file_id"], spread_by=["line_no"], counted_in="n_lines")
 
 
 def _is_header() -> Column:

@@ -84,3 +84,8 @@ def test_calendar_report_reads_two_columns_and_shuffles_once(plan_of):
     plan = plan_of(*OPERATORS["calendar"])
     assert "ReadSchema: struct<datetime:string,count:int>" in plan
     assert plan.count(") Exchange") == 1
+
+
+@pytest.mark.parametrize("name, scans", [("lines", 2), ("last attempts", 2), ("weather fills", 1)])
+def test_hot_keys_are_found_without_a_scan_of_their_own(plan_of, name, scans):
+    assert plan_of(*OPERATORS[name]).count(") Scan parquet") == scans
