@@ -30,6 +30,8 @@ HASH_SEED = 42
 # Grids are refined until a cell is expected to hold so few unrelated points, or they are too many.
 POINTS_PER_CELL = 16
 MAX_GRIDS = 500
+# A cell with up to so many shares costs one task less than it costs to cut it.
+WHOLE_CELL_SHARES = 4
 LINKS_PER_UNION = 50_000
 SHINGLES_PER_VOTE = 1 << 17
 
@@ -66,16 +68,18 @@ def _members(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFram
     distinct = prints.groupBy("fingerprint").agg(F.min(F.struct(*KEY)).alias("first"))
     distinct = frames.stored(distinct)
     components = connected_components(spanning_links(distinct, max_distance))
-    components = components.withColumnRenamed("node", "fingerprint")
-
-    def with_component(rows: DataFrame) -> DataFrame:
-        joined = frames.look_up(rows, components, ["fingerprint"], "left")
-        return joined.withColumn("component", F.coalesce("component", "fingerprint"))
-
+    with_component = partial(_with_component, components=components)
     firsts = with_component(distinct).groupBy("component").agg(F.min("first").alias("first"))
     return frames.look_up(with_component(prints), frames.stored(firsts), ["component"])
 
 
+def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
+    """Add `component`; a fingerprint without links is its own."""
+    lookup = components.withColumnRenamed("node", "fingerprint")
+    joined = frames.look_up(rows, lookup, ["fingerprint"], "left")
+    return joined.withColumn("component", F.coalesce("component", "fingerprint"))
+
+
 def _fingerprint(rows: pa.RecordBatch, shingle_words: int) -> Iterator[Columns]:
     words = Words.of(rows["text"], FOLD_AND_SPLIT_AT_BLANKS)
     widths = np.minimum(words.counts(), shingle_words)
@@ -103,8 +107,9 @@ def spanning_links(
 ) -> DataFrame:
     """Edges (`a`, `b`) that connect a stored table of distinct `fingerprint` just as links do.
 
-    A cell with more than `tile_points` points is cut into shares, and each pair of shares is a tile
-    that any task may take. Neither that nor `segment_bits` has an effect on what is connected.
+    A crowded cell is cut into shares of `tile_points` that any task may take. They are linked
+    within themselves first, and then with each other as far as that can still join groups. Neither
+    `tile_points` nor `segment_bits` has an effect on what is connected.
     """
     if not 0 < segment_bits <= 32 or BITS % segment_bits:
         raise ValueError("segment_bits must be 1, 2, 4, 8, 16 or 32")
@@ -117,14 +122,46 @@ def spanning_links(
     cells = placed.select("fingerprint", "point", cell)
 
     sizes = cells.groupBy("cell").agg(F.ceil(F.count("*") / tile_points).alias("shares"))
-    shares = F.coalesce("shares", F.lit(1))
-    tiled = cells.join(frames.stored(sizes.where("shares > 1")), "cell", "left").select(
-        "*",
-        F.pmod(F.xxhash64("fingerprint"), shares).alias("own"),
-        F.explode(F.sequence(F.lit(0), shares - 1)).alias("other"),
+    crowded = frames.stored(sizes.where(F.col("shares") > WHOLE_CELL_SHARES))
+    if crowded.isEmpty():
+        return _links_by_tile(cells, F.col("cell"), max_distance)
+    tile = F.xxhash64("cell", _share_of(F.col("shares")))
+    within = frames.stored(_links_by_tile(cells.join(crowded, "cell", "left"), tile, max_distance))
+    crowds = _with_component(cells.join(crowded, "cell", "left_semi"), connected_components(within))
+    return within.union(_links_of_strays(frames.stored(crowds), tile_points, max_distance))
+
+
+def _links_of_strays(crowds: DataFrame, tile_points: int, max_distance: int) -> DataFrame:
+    """Compare the points outside each cell's largest `component`, its core, with all of the cell.
+
+    A crowd of near copies is mostly core, and links within the core would connect nothing new.
+    Strays and core are cut into shares apart, and a tile pairs a share of strays with any share.
+    """
+    size = F.col("count")
+    cores = crowds.groupBy("cell", "component").count().groupBy("cell")
+    cores = cores.agg(
+        F.max_by("component", size).alias("core"),
+        F.ceil(F.max(size) / tile_points).alias("core_shares"),
+        F.ceil((F.sum(size) - F.max(size)) / tile_points).alias("stray_shares"),
     )
-    tile = F.xxhash64("cell", F.least("own", "other"), F.greatest("own", "other")).alias("tile")
-    by_tile = tiled.select(tile, "point", "fingerprint").repartition("tile")
+    core_shares, stray_shares = F.col("core_shares"), F.col("stray_shares")
+    is_stray = F.col("component") != F.col("core")
+    own = F.when(is_stray, _share_of(stray_shares)).otherwise(stray_shares + _share_of(core_shares))
+    partners = stray_shares + F.when(is_stray, core_shares).otherwise(0)
+    unsettled = frames.look_up(crowds, frames.stored(cores.where(stray_shares > 0)), ["cell"])
+    other = F.explode(F.sequence(F.lit(0), partners - 1))
+    paired = unsettled.select("*", own.alias("own"), other.alias("other"))
+    tile = F.xxhash64("cell", F.least("own", "other"), F.greatest("own", "other"))
+    return _links_by_tile(paired, tile, max_distance)
+
+
+def _share_of(shares: Column) -> Column:
+    # Each cell deals its points differently, so the links of one bridge the shares of another.
+    return F.pmod(F.xxhash64("cell", "fingerprint"), shares)
+
+
+def _links_by_tile(points: DataFrame, tile: Column, max_distance: int) -> DataFrame:
+    by_tile = points.select(tile.alias("tile"), "point", "fingerprint").repartition("tile")
     link = partial(_link_tiles, max_distance=max_distance)
     return frames.map_batches(by_tile.sortWithinPartitions("tile"), link, "a long, b long")
 

@@ -57,6 +57,21 @@ def test_links_connect_what_brute_force_connects(spark, distance, segment_bits,
     assert groups_of(signed, edges) == groups_of(signed, links_of(signed, distance))
 
 
+def test_strays_around_a_crowd_keep_their_links(spark):
+    rng = random.Random(22)
+
+    def flipped(value: int, bits: range, count: int) -> int:
+        return value ^ sum(1 << bit for bit in rng.sample(bits, count))
+
+    crowd = [flipped(0, range(14), rng.randint(1, 4)) for _ in range(900)]
+    # A stray links to one point of the crowd at most, and its follower to the stray alone.
+    strays = [flipped(rng.choice(crowd), range(14, 40), rng.randint(4, 5)) for _ in range(150)]
+    values = sorted({*crowd, *strays, *(flipped(stray, range(40, 63), 4) for stray in strays)})
+    table = report_frame(spark, zip(values), "fingerprint long")
+    edges = simhash.spanning_links(table, tile_points=20).collect()
+    assert groups_of(values, edges) == groups_of(values, links_of(values, 4))
+
+
 @pytest.mark.parametrize("points", [10, 10**5, 10**7, 10**11])
 def test_some_grid_leaves_out_any_four_coordinates(points):
     masks = simhash._grid_masks(points, 4, 2).view(np.uint64)
