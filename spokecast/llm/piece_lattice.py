@@ -36,11 +36,16 @@ def segment(strings: pa.Array, model: PieceModel) -> pa.ListArray:
     path = _best_path(edges, len(text), model)
 
     is_unknown = path.piece == NO_PIECE
-    counts = np.where(is_unknown, path.end - path.start, 1)
+    if len(model.byte_ids):
+        counts, stand_ins = np.where(is_unknown, path.end - path.start, 1), model.byte_ids
+    else:
+        # Without byte pieces, a run of unknown characters is one unknown piece.
+        counts = np.where(is_unknown & np.isin(path.start, path.end[is_unknown]), 0, 1)
+        stand_ins = np.full(256, model.unknown_id)
     positions = arrays.ranges(path.start, counts)
     ids = np.repeat(path.piece, counts)
-    spelled_out = np.repeat(is_unknown, counts)
-    ids[spelled_out] = model.byte_ids[text[positions[spelled_out]]]
+    unknown = np.repeat(is_unknown, counts)
+    ids[unknown] = stand_ins[text[positions[unknown]]]
     offsets = np.searchsorted(positions, bounds + np.arange(len(bounds)))
     return pa.ListArray.from_arrays(offsets, ids)
 

@@ -5,6 +5,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 
 WORD_MARK = "▁"
@@ -12,7 +13,7 @@ NO_PIECE = -1
 UNKNOWN_PENALTY = 10.0
 
 # Field numbers and values in the model file's protocol buffer.
-_PIECES, _TRAINER, _NORMALISER = 1, 2, 3
+_PIECES, _TRAINER, _NORMALISER, _DENORMALISER = 1, 2, 3, 5
 _PIECE_TYPE, _NORMAL, _USER_DEFINED, _UNUSED = 3, 1, 4, 5
 _MODEL_TYPE, _UNIGRAM, _BPE = 3, 1, 2
 _SPACE_AS_SUFFIX, _BYTE_FALLBACK = 24, 35
@@ -20,38 +21,42 @@ _CHARACTER_MAP, _DUMMY_PREFIX, _SQUEEZE_SPACES, _ESCAPE_SPACES = 2, 3, 4, 5
 
 
 class PieceModel:
-    """A BPE or unigram model that leaves its input unnormalised and falls back to bytes.
+    """A BPE or unigram model whose word mark opens a word, with or without byte fallback.
 
-    Other models, and those with user-defined or unused pieces, are refused with `ValueError`.
-    Pieces are kept as UTF-8, with a plain space for the word mark.
+    Other models, those with user-defined or unused pieces, and those that rewrite decoded text are
+    refused with `ValueError`. Pieces are kept as UTF-8, with a plain space for the word mark.
     """
 
     def __init__(self, content: bytes):
         fields = list(_fields(content))
         kinds = [dict(_fields(v)).get(_PIECE_TYPE, _NORMAL) for n, v in fields if n == _PIECES]
-        trainer = dict(_fields(dict(fields).get(_TRAINER, b"")))
-        normaliser = dict(_fields(dict(fields).get(_NORMALISER, b"")))
+        trainer, normaliser, denormaliser = (
+            dict(_fields(dict(fields).get(number, b"")))
+            for number in (_TRAINER, _NORMALISER, _DENORMALISER)
+        )
         model_type = trainer.get(_MODEL_TYPE, _UNIGRAM)
         if (
             model_type not in (_UNIGRAM, _BPE)
             or {_USER_DEFINED, _UNUSED} & set(kinds)
-            or not trainer.get(_BYTE_FALLBACK)
             or trainer.get(_SPACE_AS_SUFFIX)
-            or normaliser.get(_CHARACTER_MAP)
-            or normaliser.get(_SQUEEZE_SPACES, True)
+            or denormaliser.get(_CHARACTER_MAP)
             or not normaliser.get(_ESCAPE_SPACES, True)
         ):
-            raise ValueError("only lossless BPE and unigram models with byte fallback can be used")
+            raise ValueError("only plain BPE and unigram models, without custom pieces, can be used")
         self.prefix = b" " * normaliser.get(_DUMMY_PREFIX, 1)
+        self.squeezes_spaces = bool(normaliser.get(_SQUEEZE_SPACES, True))
 
         source = sentencepiece.SentencePieceProcessor(model_proto=content)
+        rewrites_text = self.squeezes_spaces or normaliser.get(_CHARACTER_MAP)
+        self._normaliser = source if rewrites_text else None
         ids = range(len(kinds))
         names = [source.id_to_piece(i).replace(WORD_MARK, " ") for i in ids]
         normal = {names[i]: i for i in ids if kinds[i] == _NORMAL}
         if " " not in normal:
             raise ValueError("the model has no piece for a space")
-        self.byte_ids = np.array([source.piece_to_id(f"<0x{code:02X}>") for code in range(256)])
-        self.unknown_id = source.unk_id()
+        codes = range(256 if trainer.get(_BYTE_FALLBACK) else 0)
+        self.byte_ids = np.array([source.piece_to_id(f"<0x{code:02X}>") for code in codes])
+        self.unknown_id, self.space_id = source.unk_id(), normal[" "]
         self.surfaces = _surfaces(source, normal, self.byte_ids)
         # Whether no piece has a space after another character, so that words are independent.
         self.splits_at_spaces = not any(" " in name.lstrip(" ") for name in normal)
@@ -63,6 +68,15 @@ class PieceModel:
         self._merges = _MergeOrder(normal, scores) if model_type == _BPE else None
         self._scores = np.append(scores[:-1], scores[self.ids].min() - UNKNOWN_PENALTY)
 
+    def normalised(self, texts: pa.Array) -> pa.Array:
+        """The bytes that are segmented: each text by the model's rules, after its prefix."""
+        texts, prefix = texts.fill_null(""), self.prefix
+        if self._normaliser is not None:
+            texts, prefix = pa.array(map(self._normaliser.normalize, texts.to_pylist()), "str"), b""
+        spaced = pc.replace_substring(texts, WORD_MARK, " ").cast(pa.binary())
+        prefixes = pc.if_else(pc.equal(spaced, b""), b"", prefix)
+        return pc.binary_join_element_wise(prefixes, spaced, b"")
+
     def gains(self, previous: np.ndarray, pieces: np.ndarray) -> np.ndarray:
         """What each piece adds to a path that ends in `previous`; `NO_PIECE` is unknown text.
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from spokecast.llm import arrays, frames
 from spokecast.llm.arrays import Columns
 from spokecast.llm.piece_lattice import segment
-from spokecast.llm.piece_model import WORD_MARK, PieceModel
+from spokecast.llm.piece_model import PieceModel
 from spokecast.llm.vocabularies import read_vocabulary
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
@@ -28,8 +28,9 @@ _parse_model = lru_cache(maxsize=2)(PieceModel)
 def encode_pieces(docs: DataFrame, model_file: str = DEFAULT_MODEL) -> DataFrame:
     """Add `piece_ids`: what the SentencePiece library gives for `text`, without control ids.
 
-    A null or empty text has no ids. A character that is no piece is spelled out in byte pieces.
-    Each row is encoded alone. See `PieceModel` for the models that can be used.
+    A null or empty text has no ids. A character that is no piece is spelled out in byte pieces, or
+    is the unknown piece if the model has none. Each row is encoded alone. See `PieceModel` for the
+    models that can be used.
     """
     model, encoder = _shared_model(docs, model_file), BatchEncoder()
 
@@ -44,9 +45,9 @@ def encode_pieces(docs: DataFrame, model_file: str = DEFAULT_MODEL) -> DataFrame
 def decode_pieces(encoded: DataFrame, model_file: str = DEFAULT_MODEL) -> DataFrame:
     """Add `decoded_text`, the text of `piece_ids`.
 
-    That is the text that was encoded, except that U+2581 comes back as a space. A null list gives
-    an empty text. Control ids give nothing, a null or foreign id reads as the unknown piece, and a
-    byte that completes no character as U+FFFD.
+    That is the text that was encoded, as the model normalised it, with U+2581 as a space. A null
+    list gives an empty text. Control ids give nothing, a null or foreign id reads as the unknown
+    piece, and a byte that completes no character as U+FFFD.
     """
     model = _shared_model(encoded, model_file)
 
@@ -71,10 +72,7 @@ class BatchEncoder:
 
     def encode(self, texts: pa.Array, model: PieceModel) -> pa.ListArray:
         """The ids of each text. Give every call the same `model`."""
-        texts = pc.replace_substring(texts.fill_null(""), WORD_MARK, " ").cast(pa.binary())
-        prefixes = pc.if_else(pc.equal(texts, b""), b"", model.prefix)
-        data, bounds = arrays.flat_bytes(pc.binary_join_element_wise(prefixes, texts, b""))
-
+        data, bounds = arrays.flat_bytes(model.normalised(texts))
         is_cut = np.zeros(len(data) + 1, bool)
         if model.splits_at_spaces:
             is_space = data == arrays.SPACE
@@ -107,14 +105,16 @@ def decode_ids(lists: pa.Array, model: PieceModel) -> list[str]:
     ids = lists.flatten().fill_null(-1).to_numpy()
     ids = np.where((ids >= 0) & (ids < len(model.surfaces)), ids, model.unknown_id)
     data, piece_bounds = arrays.flat_bytes(model.surfaces.take(ids))
-    bounds = piece_bounds[arrays.bounds_of(lists.value_lengths().fill_null(0).to_numpy())]
+    bounds = arrays.bounds_of(lists.value_lengths().fill_null(0).to_numpy())
 
     # Encoding put a space before the text. It is in the first piece that shows anything.
-    starts, rows = bounds[:-1].copy(), np.flatnonzero(np.diff(bounds))
-    first_ids = ids[np.searchsorted(piece_bounds, starts[rows], "right") - 1]
-    has_prefix = (data[starts[rows]] == arrays.SPACE) & np.isin(first_ids, model.ids)
-    starts[rows[has_prefix]] += len(model.prefix)
-    return [_readable(text) for text in arrays.substrings(data, starts, bounds[1:])]
+    shows = (np.diff(piece_bounds) > 0) & ~((ids == model.space_id) & model.squeezes_spaces)
+    shown = np.flatnonzero(np.append(shows, True))
+    first = np.minimum(shown[np.searchsorted(shown, bounds[:-1])], bounds[1:])
+    starts, rows = piece_bounds[first], np.flatnonzero(first < bounds[1:])
+    has_prefix = (data[starts[rows]] == arrays.SPACE) & np.isin(ids[first[rows]], model.ids)
+    starts[rows[has_prefix]] += bool(model.prefix or model.squeezes_spaces)
+    return [_readable(text) for text in arrays.substrings(data, starts, piece_bounds[bounds[1:]])]
 
 
 def _readable(text: bytes) -> str:

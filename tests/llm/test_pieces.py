@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 
 from spokecast.llm import pieces, queries
 from spokecast.llm.piece_lattice import suffix_array
@@ -15,7 +15,7 @@ from spokecast.llm.vocabularies import read_vocabulary
 from tests.llm import corpus
 
 checked = settings(deadline=None, database=None, max_examples=60)
-UNIGRAM, BPE = 1, 2
+UNIGRAM, BPE, WHOLE_WORDS = 1, 2, 3
 SPACE_ID = 28_705
 
 
@@ -33,19 +33,21 @@ def encoded(texts: list[str], model: PieceModel) -> list[list[int]]:
     return pieces.BatchEncoder().encode(pa.array(texts), model).to_pylist()
 
 
-def model_file(scores: dict[str, float], model_type: int, squeezes_spaces: bool = False) -> bytes:
+def model_file(
+    scores: dict[str, float], model_type: int, squeezes_spaces: bool = False, has_bytes: bool = True
+) -> bytes:
     """A made-up model, written out as a protocol buffer."""
 
     def field(number: int, content: bytes) -> bytes:
         return bytes([number << 3 | 2, len(content)]) + content
 
-    entries = [("<unk>", 0, 2), *((f"<0x{code:02X}>", 0, 6) for code in range(256))]
+    entries = [("<unk>", 0, 2), *((f"<0x{code:02X}>", 0, 6) for code in range(256 * has_bytes))]
     entries += [(name, score, 1) for name, score in scores.items()]
     listed = [
         field(1, name.encode()) + struct.pack("<BfBB", 21, score, 24, kind)
         for name, score, kind in entries
     ]
-    trainer, normaliser = bytes([24, model_type, 0x98, 2, 1]), bytes([32, squeezes_spaces])
+    trainer, normaliser = bytes([24, model_type, 0x98, 2, has_bytes]), bytes([32, squeezes_spaces])
     return b"".join(field(1, entry) for entry in listed) + field(2, trainer) + field(3, normaliser)
 
 
@@ -89,9 +91,39 @@ def test_remembering_and_forgetting_words_changes_no_id(model, library, monkeypa
         assert encoder.encode(pa.array(texts), model).to_pylist() == library.encode(texts)
 
 
-def test_a_model_that_rewrites_its_input_is_refused():
-    with pytest.raises(ValueError, match="lossless"):
-        PieceModel(model_file({"▁": -1}, BPE, squeezes_spaces=True))
+@pytest.mark.parametrize("has_bytes", [True, False])
+@pytest.mark.parametrize("squeezes_spaces", [True, False])
+@pytest.mark.parametrize("rule", ["identity", "nmt_nfkc_cf"])
+@pytest.mark.parametrize("model_type", [UNIGRAM, BPE])
+def test_models_that_rewrite_text_or_lack_byte_pieces(model_type, rule, squeezes_spaces, has_bytes):
+    rng = random.Random(21)
+    names = [*"ab▁", *("".join(rng.choices("ab▁", k=rng.randint(2, 4))) for _ in range(30))]
+    scores = {name: -rng.randint(1, 9) for name in names}
+    # Protocol buffers that stand one after another are read as one.
+    content = SentencePieceNormalizer(rule_name=rule).serialized_model_proto()
+    content += model_file(scores, model_type, squeezes_spaces, has_bytes)
+    library = SentencePieceProcessor(model_proto=content)
+    model = PieceModel(library.serialized_model_proto())
+
+    texts = ["".join(rng.choices("aabb  Ａ\tB▁é漢\u0301", k=rng.randrange(30))) for _ in range(300)]
+    assert encoded(texts, model) == library.encode(texts)
+    ids = [*range(library.get_piece_size()), *[model.space_id] * library.get_piece_size()]
+    lists = library.encode(texts) + [rng.choices(ids, k=rng.randrange(6)) for _ in range(300)]
+    decoded = pieces.decode_ids(pa.array(lists, pa.list_(pa.int32())), model)
+    assert decoded == [library.decode(own) if own else "" for own in lists]
+
+
+def test_a_normalising_model_reaches_the_tasks(spark, tmp_path):
+    path = tmp_path / "pieces.model"
+    path.write_bytes(model_file({"▁": -1, "a": -2, "▁a": -1}, UNIGRAM, True, has_bytes=False))
+    docs = corpus.documents(spark, [(1, "  a   漢字a ")], partitions=1)
+    [row] = pieces.decode_pieces(pieces.encode_pieces(docs, str(path)), str(path)).collect()
+    assert (row.piece_ids, row.decoded_text) == ([3, 1, 0, 2], "a  ⁇ a")
+
+
+def test_another_kind_of_model_is_refused():
+    with pytest.raises(ValueError, match="BPE and unigram"):
+        PieceModel(model_file({"▁": -1}, WHOLE_WORDS))
 
 
 @checked
