@@ -25,21 +25,30 @@ _ESCAPED_BYTE = re.compile("[\udc80-\udcff]")
 _parse_model = lru_cache(maxsize=2)(PieceModel)
 
 
-def encode_pieces(docs: DataFrame, model_file: str = DEFAULT_MODEL) -> DataFrame:
+def encode_pieces(
+    docs: DataFrame, model_file: str = DEFAULT_MODEL, verify: bool = False
+) -> DataFrame:
     """Add `piece_ids`: what the SentencePiece library gives for `text`, without control ids.
 
     A null or empty text has no ids. A character that is no piece is spelled out in byte pieces, or
     is the unknown piece if the model has none. Each row is encoded alone. See `PieceModel` for the
     models that can be used.
+
+    `verify` adds `round_trip`: whether decoding the ids gives the text back. Unlike a following
+    `decode_pieces`, it needs no second Python worker in each task.
     """
     model, encoder = _shared_model(docs, model_file), BatchEncoder()
 
     # Each task unpickles an encoder of its own.
     def encode(texts: pa.Array) -> Columns:
-        return {"piece_ids": encoder.encode(texts, model.value)}
-
-    inputs = {"text": frames.valid_text()}
-    return frames.annotate(docs, inputs, encode, "piece_ids array<int>", _BLOCK_BYTES)
+        ids = encoder.encode(texts, model.value)
+        if not verify:
+            return {"piece_ids": ids}
+        decoded = pa.array(decode_ids(ids, model.value), texts.type)
+        return {"piece_ids": ids, "round_trip": pc.equal(decoded, texts)}
+
+    fields = "piece_ids array<int>, round_trip boolean" if verify else "piece_ids array<int>"
+    return frames.annotate(docs, {"text": frames.valid_text()}, encode, fields, _BLOCK_BYTES)
 
 
 def decode_pieces(encoded: DataFrame, model_file: str = DEFAULT_MODEL) -> DataFrame:

@@ -173,10 +173,6 @@ def page_texts(spark: SparkSession, tables: str) -> DataFrame:
 
 def document_pieces(spark: SparkSession, tables: str) -> DataFrame:
     """Per document: its SentencePiece ids, and whether decoding them gives the text back."""
-    coded = pieces.decode_pieces(pieces.encode_pieces(read_table(spark, tables, "documents")))
-    return coded.select(
-        "doc_id",
-        "piece_ids",
-        F.size("piece_ids").cast("long").alias("n_pieces"),
-        (F.col("decoded_text") == F.coalesce("text", F.lit(""))).alias("round_trip"),
-    )
+    coded = pieces.encode_pieces(read_table(spark, tables, "documents"), verify=True)
+    n_pieces = F.size("piece_ids").cast("long").alias("n_pieces")
+    return coded.select("doc_id", "piece_ids", n_pieces, "round_trip")

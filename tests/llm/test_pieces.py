@@ -150,6 +150,12 @@ def test_odd_rows_and_an_empty_table(spark, library):
     assert pieces.encode_pieces(docs.limit(0)).collect() == []
 
 
+def test_verifying_flags_only_the_text_that_decoding_changes(spark):
+    docs = corpus.documents(spark, [*enumerate(corpus.ODD_TEXTS), (None, "a▁b")])
+    verified = pieces.encode_pieces(corpus.with_clashing_columns(docs, "round_trip"), verify=True)
+    assert [row["text"] for row in corpus.records(verified) if not row["round_trip"]] == ["a▁b"]
+
+
 def test_report_equals_the_library(spark, small_tables, library):
     rows = corpus.table_rows(small_tables, "documents")
     pairs = [(row["doc_id"], library.encode(row["text"])) for row in rows]
