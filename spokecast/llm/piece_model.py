@@ -42,7 +42,7 @@ class PieceModel:
             or denormaliser.get(_CHARACTER_MAP)
             or not normaliser.get(_ESCAPE_SPACES, True)
         ):
-            raise ValueError("only plain BPE and unigram models, without custom pieces, can be used")
+            raise ValueError("only plain BPE and unigram models without custom pieces can be used")
         self.prefix = b" " * normaliser.get(_DUMMY_PREFIX, 1)
         self.squeezes_spaces = bool(normaliser.get(_SQUEEZE_SPACES, True))
 
