@@ -16,8 +16,8 @@ MergeRule = Callable[[DataFrame], DataFrame]
 
 PERIODS = ("day", "week", "month", "quarter", "year")
 
-# So many appends of a stream are rewritten as one, and so many of those again. A reader then lists
-# few folders however long the stream runs, and a row is rewritten only a handful of times.
+# So many appends are rewritten as one, and so many of those again. A reader then lists few folders
+# however long the table grows, and a row is rewritten only a handful of times.
 APPENDS_PER_FOLD = 50
 
 _REVISION = "revision_no"
@@ -101,10 +101,14 @@ class VersionedTable(_StoredTable):
         return self.read()
 
     def append(self, rows: DataFrame, tag: str | None = None) -> None:
-        """Add `rows`. Under a `tag` that was used before, they replace that earlier append."""
+        """Add `rows`. Under a `tag` that was used before, they replace that earlier append.
+
+        Appends without a tag are never asked for one by one, so their folders are folded.
+        """
+        self.fold("append")
         state = self._state_for(rows)
         subfolder = self._write(state, rows)
-        self._log.commit(state, {tag or subfolder: subfolder})
+        self._log.commit(state, {tag or f"append/0/{subfolder}": subfolder})
 
     def append_batch(self, rows: DataFrame, stream_id: int, batch_id: int) -> None:
         """Add one batch of a stream. A batch that is replayed adds nothing.

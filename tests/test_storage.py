@@ -349,3 +349,14 @@ def test_credentials_come_from_the_environment_and_are_not_printed(monkeypatch):
 
     assert database.options == {"user": "scorer", "password": "not-a-real-password"}
     assert "password" not in repr(database) and "example" not in repr(database)
+
+
+def test_untagged_appends_are_folded_and_tagged_ones_stay_apart(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("spokecast.storage.tables.APPENDS_PER_FOLD", 3)
+    table = VersionedTable(spark, str(tmp_path / "log"))
+    table.append(spark.range(-1, 0, numPartitions=1), "named")
+    for number in range(10):
+        table.append(spark.range(number, number + 1, numPartitions=1))
+    assert sorted(row.id for row in table.read().collect()) == list(range(-1, 10))
+    assert len(table.tags()) == 3
+    assert table.read_tagged(["named"]).collect() == [(-1,)]
