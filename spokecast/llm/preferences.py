@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import tiktoken
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokecast.llm import arrays, frames, spans
@@ -20,6 +20,11 @@ SIDES = ("chosen", "rejected")
 DEFAULT_RANKS = "byte_bpe_50k.tiktoken"
 # How byte-level BPE vocabularies of this family split text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# A part is crowded once it has so many distinct turns for each number that it spans.
+CROWDED_TURNS_PER_NUMBER = 4
+
+_PART = ["conv_id", "part"]
+_NO_NUMBER = -(1 << 63)
 
 
 class ChatTemplate(NamedTuple):
@@ -59,15 +64,43 @@ def format_conversations(
 
     Repeated rows count once. Turns are ordered by number and then by role and text, and those
     without a number open part 0. Without a `conv_id`, each distinct turn is a pair of its own.
+
+    A part that is crowded with turns of equal or no number is cut again, into a row for each
+    `share` of about `part_turns` turns. A hash deals the turns of one number into their shares. Any
+    other part is share 0.
     """
     part = F.zeroifnull(F.expr(f"turn div {part_turns:d}")).alias("part")
-    turns = turns.select("conv_id", "side", "turn", "role", "text", part)
-    long = frames.stored(turns.where("part != 0").select("conv_id").distinct())
+    turns = _with_share(turns.select("conv_id", "side", "turn", "role", "text", part), part_turns)
+    long = frames.stored(turns.where("part != 0 OR share != 0").select("conv_id").distinct())
     chosen, rejected = (_clean(side, template) for side in SIDES)
     differing = _gathered(turns.join(long, "conv_id", "left_semi")).where(chosen != rejected)
-    partings = frames.stored(differing.groupBy("conv_id").agg(F.min("part").alias("parting")))
+    place = F.struct("part", "share")
+    partings = frames.stored(differing.groupBy("conv_id").agg(F.min(place).alias("parting")))
     parts = _gathered(turns).join(partings, "conv_id", "left")
-    return _formatted(parts, template, F.col("part") > F.col("parting")).drop("parting")
+    return _formatted(parts, template, place > F.col("parting")).drop("parting")
+
+
+def _with_share(turns: DataFrame, part_turns: int) -> DataFrame:
+    """Add `share`, which rises with the turn number and is equal for equal turns of both sides."""
+    crowd = CROWDED_TURNS_PER_NUMBER * part_turns
+    # Counting rows reads no text, and clears all but a few parts.
+    sizes = turns.where(F.col("conv_id").isNotNull()).groupBy(*_PART).count()
+    large = frames.stored(sizes.where(F.col("count") > crowd))
+    if large.isEmpty():
+        return turns.withColumn("share", F.lit(0).cast("long"))
+
+    numbered = turns.withColumn("number", F.coalesce("turn", F.lit(_NO_NUMBER)))
+    content, tied, in_part = F.xxhash64("role", "text"), F.col("tied"), Window.partitionBy(*_PART)
+    by_number = numbered.join(large, _PART, "left_semi").groupBy(*_PART, "number")
+    ties = by_number.agg(F.count_distinct(content).alias("tied")).withColumns(
+        {
+            "earlier": F.sum(tied).over(in_part.orderBy("number")) - tied,
+            "crowded": F.sum(tied).over(in_part) > crowd,
+        }
+    )
+    placed = numbered.join(frames.stored(ties.where("crowded")), [*_PART, "number"], "left")
+    share = F.floor((F.col("earlier") + F.pmod(content, tied)) / part_turns)
+    return placed.select(*turns.columns, F.zeroifnull(share).alias("share"))
 
 
 def _gathered(turns: DataFrame) -> DataFrame:
@@ -78,7 +111,7 @@ def _gathered(turns: DataFrame) -> DataFrame:
         return F.transform(own, lambda turn: turn.dropFields("turn")).alias(side)
 
     apart = F.when(F.col("conv_id").isNull(), numbered).alias("apart")
-    return turns.groupBy("conv_id", "part", apart).agg(*map(in_order, SIDES)).drop("apart")
+    return turns.groupBy(*_PART, "share", apart).agg(*map(in_order, SIDES)).drop("apart")
 
 
 def _formatted(pairs: DataFrame, template: ChatTemplate, has_parted: Column) -> DataFrame:

@@ -111,6 +111,27 @@ def test_the_parts_of_a_long_conversation_add_up_to_the_whole(spark):
         assert texts == [rendered(chosen[:at]), rendered(chosen[at:]), rendered(rejected[at:])]
 
 
+def test_turns_that_share_a_number_are_cut_into_bounded_shares(spark):
+    said = [(None, "user", f"unnumbered {n}") for n in range(300)] + [(0, "user", "question")]
+    said += [(2, "assistant", f"tied {n}") for n in range(300)]
+    rows = [(side, 1, *turn) for side in preferences.SIDES for turn in said]
+    rows += [("chosen", 1, 1, "assistant", "yes"), ("rejected", 1, 1, "assistant", "no")]
+    rows += [("chosen", 2, number, "user", "repeated") for number in range(10)] * 50
+    table = corpus.with_clashing_columns(report_frame(spark, rows, TURN_ROWS), "share", "number")
+    formatted = preferences.format_conversations(table, part_turns=10)
+    *shares, repeated = corpus.records(formatted.orderBy("conv_id", "part", "share"))
+
+    assert (repeated["conv_id"], repeated["share"], len(repeated["chosen"])) == (2, 0, 10)
+    assert sum(share["prompt_turns"] for share in shares) == 301
+    for side, reply in zip(preferences.SIDES, ("yes", "no")):
+        whole = [turn for share in shares for turn in cleaned(share[side])]
+        assert max(len(share[side]) for share in shares) <= 40
+        assert whole[300:302] == [("user", "question"), ("assistant", reply)]
+        assert sorted(whole[:301] + whole[302:]) == sorted(turn[1:] for turn in said)
+        assert "".join(share["prompt"] for share in shares) == rendered(whole[:301])
+        assert "".join(share[f"{side}_completion"] for share in shares) == rendered(whole[301:])
+
+
 def test_empty_table(spark):
     formatted = preferences.format_conversations(report_frame(spark, [], TURN_ROWS))
     assert preferences.tokenize_preferences(formatted).collect() == []
