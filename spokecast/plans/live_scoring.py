@@ -9,7 +9,7 @@ from spokecast.ml.evaluation import training_table
 from spokecast.ml.regressors import fit_model
 from spokecast.operators.splits import increments
 from spokecast.plans.catalog import returns
-from spokecast.plans.rehearsal import Replay, fresh_settings, replay_feed
+from spokecast.plans.rehearsal import BacklogReplay, fresh_settings, replay_feed
 from spokecast.settings import Settings
 from spokecast.sources.tables import feed_messages, rental_history
 from spokecast.streaming import scoring
@@ -36,7 +36,7 @@ def resume_demand_stream(spark: SparkSession, tables: str) -> DataFrame:
     """
     settings = fresh_settings(spark, "resume")
     training.train_on_all(rental_history(spark, tables), settings)
-    replay, job = Replay(settings), partial(scoring.start_scoring, drop_redeliveries=True)
+    replay, job = BacklogReplay(settings), partial(scoring.start_scoring, drop_redeliveries=True)
     first, second, third = increments(feed_messages(spark, tables), "received_at", 3)
     replay.topic.publish(first)
     replay.drain(job)
@@ -56,7 +56,7 @@ def stream_model_rollover(spark: SparkSession, tables: str) -> DataFrame:
     settings = fresh_settings(spark, "rollover")
     models, records = settings.models(), training_table(rental_history(spark, tables))
     models.publish("linear", fit_model("linear", records))
-    replay = Replay(settings)
+    replay = BacklogReplay(settings)
     earlier, later = increments(feed_messages(spark, tables), "message_id", 2)
     with replay.live(partial(scoring.start_scoring, follow_model=True)) as stream:
         replay.topic.publish(earlier)

@@ -16,9 +16,14 @@ from spokecast.operators.messages import parse_messages, rejected_messages, usab
 from spokecast.operators.pair_errors import as_events, daily_pair_errors
 from spokecast.plans import feed as feed_queries
 from spokecast.plans import live_scoring
-from spokecast.plans.rehearsal import Replay
+from spokecast.plans.rehearsal import BATCH_LIMIT_SETTING, EMBEDDED_SETTING, BacklogReplay, Replay
 from spokecast.schema import CONDITIONS, FORECAST_LOG, HISTORY, MESSAGES, SLOT, ddl
-from spokecast.sources.tables import feed_messages, forecast_log, rental_history
+from spokecast.sources.tables import (
+    REPLAY_BYTES_SETTING,
+    feed_messages,
+    forecast_log,
+    rental_history,
+)
 from spokecast.sources.topics import FolderTopic
 from spokecast.sources.upload_files import stream_raw_lines
 from spokecast.storage.folders import Folder
@@ -127,6 +132,42 @@ def test_the_recovery_drill_leaves_one_forecast_per_message(result_of, history,
     assert_follows_demand(with_conditions(result, feed), history)
 
 
+def test_the_recovery_drill_catches_up_on_a_backlog_in_few_batches(spark, tmp_path, monkeypatch):
+    streams, start = [], scoring.start_scoring
+
+    def watched_start(*arguments, **options):
+        streams.append(start(*arguments, **options))
+        return streams[-1]
+
+    monkeypatch.setattr(scoring, "start_scoring", watched_start)
+    stamps = (datetime(2025, 1, 5) + timedelta(seconds=n) for n in range(45_000))
+    backlog = [message(n % 44_000, received_at=stamp) for n, stamp in enumerate(stamps)]
+    rows = {"feed_messages": backlog, "rental_history": [report(1)]}
+    session = spark.newSession()
+    session.conf.set(EMBEDDED_SETTING, "false")
+
+    result = live_scoring.resume_demand_stream(session, awkward.write_tables(tmp_path, rows))
+    assert column_of(result, "message_id") == list(range(44_000))
+    assert [stream.exception() is not None for stream in streams] == [False, True, False, False]
+    done = [[b.batchId for b in stream.recentProgress if b.numInputRows] for stream in streams]
+    assert done == [[0], [], [1, 2], []]
+
+
+@pytest.mark.parametrize(
+    ("setting", "limit", "sizes"),
+    [(REPLAY_BYTES_SETTING, "1", [3, 3]), (BATCH_LIMIT_SETTING, "4", [4, 2])],
+)
+def test_a_backlog_is_taken_in_bounded_batches(spark, settings, setting, limit, sizes):
+    session = spark.newSession()
+    session.conf.set(setting, limit)
+    replay = BacklogReplay(replace(settings, spark=session))
+    for _ in range(2):
+        replay.topic.publish(frame(session, MESSAGES, map(message, range(3))).coalesce(1))
+    stream = replay.start(intake.start_parsing)
+    stream.awaitTermination()
+    assert [batch.numInputRows for batch in stream.recentProgress] == sizes
+
+
 def test_a_published_model_takes_over_between_batches(result_of, history, feed):
     result = result_of(live_scoring.stream_model_rollover).toPandas()
     linear, boosted = (result[result.model_name == name] for name in ("linear", "boosted"))
