@@ -2,7 +2,7 @@
 
 import pytest
 
-from spokecast.plans import modelling
+from spokecast.plans import modelling, scoring
 from tests.fit_probe import largest_fit_task
 
 
@@ -12,6 +12,7 @@ from tests.fit_probe import largest_fit_task
         modelling.promote_better_model,
         modelling.backtest_by_quarter,
         modelling.feature_importance,
+        scoring.weather_scenarios,
     ],
 )
 def test_no_task_of_a_tree_fit_holds_more_than_its_bound(spark, tmp_path, query):
