@@ -292,6 +292,19 @@ def test_landing_takes_ten_thousand_messages_per_batch_however_many_wait(
     assert (max(sizes), sum(sizes)) == (10_000, 45_000)
 
 
+@pytest.mark.parametrize(
+    "query", [feed_queries.land_feed_messages, feed_queries.consume_live_topic]
+)
+def test_a_stored_feed_that_mixes_its_days_lands_in_few_files(spark, tmp_path, query):
+    n_messages, n_days, n_topic_files = 20_000, 20, 8
+    stamps = (datetime(2025, 1, 1 + n % n_days) for n in range(n_messages))
+    mixed = [message(n, received_at=stamp) for n, stamp in enumerate(stamps)]
+
+    landed = query(spark, awkward.write_tables(tmp_path, {"feed_messages": mixed}))
+    assert column_of(landed, "message_id") == list(range(n_messages))
+    assert len(landed.inputFiles()) <= n_days + n_topic_files
+
+
 def test_a_file_that_would_break_the_batch_limit_stops_the_stream(spark, settings):
     messages = frame(spark, MESSAGES, map(message, range(11)))
     messages.coalesce(1).write.parquet(settings.path("topic"))
